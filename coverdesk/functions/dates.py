@@ -50,9 +50,9 @@ def utc_midnight(day: ColumnOrName) -> Column:
     return F.timestamp_micros(F.unix_date(day) * MICROS_PER_DAY)
 
 
-def period_number(timestamp: ColumnOrName, days: int) -> Column:
-    """Which of the back-to-back periods of `days` days, counted from 1970, holds an instant."""
-    return F.floor(F.unix_date(utc_date(timestamp)) / days)
+def period_number(day: ColumnOrName, length: int) -> Column:
+    """Which of the back-to-back periods of `length` days, counted from 1970, holds a day."""
+    return F.floor(F.unix_date(day) / length)
 
 
 def parse_date(text: Column) -> Column:

@@ -6,7 +6,7 @@ so a group of a million members costs a million rows, not a million squared.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverdesk.operators.frames import union_all
@@ -14,20 +14,27 @@ from coverdesk.operators.joins import group_join
 from coverdesk.sinks.folders import materialize
 
 
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` by their leaders, where they have one."""
+    followed = group_join(rows, leaders.toDF(column, "_leader"), [column], "left")
+    return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+
+
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `leader`: whichever of itself and its neighbours draws the lowest number."""
-    first_wins = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    winner = F.when(first_wins, F.col("a")).otherwise(F.col("b"))
-    votes = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("leader"))
-    lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    return votes.groupBy("node").agg(lowest.alias("leader"))
+    """Each `node` with its `leader`: a node near it that tends to lead its neighbours as well.
 
+    Every node draws a number and picks the neighbour with the lowest. Its leader is its pick or
+    its pick's pick, whichever drew lower. That merges a whole star in one pass.
+    """
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    followed = group_join(rows, lookup, [column], "left")
-    return followed.withColumn(column, F.coalesce("_next", column)).drop("_next")
+    def draw(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    arcs = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
+    picks = arcs.groupBy("node").agg(F.min_by("neighbour", draw("neighbour")).alias("pick"))
+    both = _follow(picks.withColumn("onward", F.col("pick")), "onward", picks)
+    leader = F.when(draw("pick") < draw("onward"), F.col("pick")).otherwise(F.col("onward"))
+    return both.select("node", leader.alias("leader"))
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -39,16 +46,16 @@ def with_components(memberships: DataFrame, member: str, group: Sequence[str]) -
     """Add `component`: equal for members connected through shared groups, by any chain.
 
     `member` is a non-null bigint column. The component is one of its members, but not any
-    particular one. Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each pass
-    merges nodes into their leaders, which shrinks the graph by a constant factor, so even a long
-    chain takes a logarithmic number of passes.
+    particular one. This is a randomised contraction (after Bögeholz, Brand and Todor, 2020): each
+    pass merges nodes into their leaders, which shrinks the graph by a constant factor, so even a
+    long chain takes a logarithmic number of passes.
     """
     anchors = memberships.groupBy(*group).agg(F.min(member).alias("a"))
     stars = group_join(memberships, anchors, group).select("a", F.col(member).alias("b"))
     edges = materialize(_simple_edges(stars))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = _elect_leaders(edges, seed=len(passes))
+        leaders = materialize(_elect_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges = materialize(_simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders)))
 

@@ -17,6 +17,7 @@ MISS_RATE = 0.01
 
 # With more aggregates than this in one step, Spark stops generating code for it.
 _HASHES_PER_STEP = 48
+_ITEMS_PER_PART = 100_000
 
 
 def _masked_keys(text: str, length: Column) -> Column:
@@ -109,9 +110,13 @@ def similar_sets(
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)))
     owners = members.groupBy(*owner).agg(digest.alias("set"), F.count("*").alias("size"))
     owners = materialize(owners.where(F.col("size") >= min_size))
-    set_items = materialize(members.join(owners, list(owner)).drop(*owner).distinct())
+    sets = owners.groupBy("set", "size").agg(F.min(F.struct(*owner)).alias("sample"))
+    set_items = members.join(sets.select("set", "size", "sample.*"), list(owner)).drop(*owner)
+    # With a set's items side by side, its MinHash values are complete before they are shuffled.
+    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _ITEMS_PER_PART))
+    set_items = materialize(set_items.repartition("set", part))
 
-    equal = owners.select("set", "set", "size", F.lit(1.0)).distinct()
+    equal = sets.select("set", "set", "size", F.lit(1.0))
     set_pairs = _similar_distinct_sets(set_items, owners.count(), threshold).union(equal)
     named = owners.select("set", F.struct(*owner))
     pairs = set_pairs.join(named.toDF("set_a", "a"), "set_a").join(named.toDF("set_b", "b"), "set_b")

@@ -9,7 +9,7 @@ from coverdesk.functions.lines import support_end, support_has_ended
 from coverdesk.functions.numbers import total
 from coverdesk.operators.frames import amounts_as_double, require
 from coverdesk.plans.pricing import rules
-from coverdesk.sources.schemas import SERVICE_CODES, SUPPORT_CODES
+from coverdesk.sources.schemas import SERVICE_CODES
 from coverdesk.sources.tables import CUSTOMER
 
 _LINE = (*CUSTOMER, "contract_number", "product_id")
@@ -17,15 +17,15 @@ _LINE = (*CUSTOMER, "contract_number", "product_id")
 
 def uplift_prices(installed_base: DataFrame, price_list: DataFrame) -> DataFrame:
     """Every line with the price of its recommended support upgrade."""
-    price = rules.uplift_price().alias("uplift_price")
-    priced = rules.with_prices(installed_base, price_list, SUPPORT_CODES)
-    return amounts_as_double(priced.select(*_LINE, "contract_type", "sntc_sspt_offer_flag", price))
+    priced = rules.with_prices(installed_base, price_list, [rules.support_prices()])
+    shown = *_LINE, "contract_type", "sntc_sspt_offer_flag", "uplift_price"
+    return amounts_as_double(rules.with_uplift_price(priced).select(*shown))
 
 
 def level_prices(installed_base: DataFrame, price_list: DataFrame) -> DataFrame:
     """Every line priced by service level and multiplier, as combined services are."""
     prices = rules.base_price().alias("base_price"), rules.level_price().alias("level_price")
-    priced = rules.with_prices(installed_base, price_list, rules.SERVICE_LEVEL_PRICES.values())
+    priced = rules.with_prices(installed_base, price_list, [rules.support_prices()])
     return amounts_as_double(priced.select(*_LINE, "service_level", *prices))
 
 

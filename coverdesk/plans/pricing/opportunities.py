@@ -7,17 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverdesk.functions.lines import current_amount, is_appliance, is_covered
-from coverdesk.functions.numbers import total
+from coverdesk.functions.numbers import or_zero, total
 from coverdesk.functions.verdicts import sign_check
 from coverdesk.operators.frames import amounts_as_double, require
 from coverdesk.operators.groups import most_frequent, top_per_key
 from coverdesk.plans.pricing import rules
 from coverdesk.plans.reports.attachment import links_by_account, request_totals
 from coverdesk.sinks.folders import materialize
-from coverdesk.sources.schemas import SUPPORT_CODES
 from coverdesk.sources.tables import CUSTOMER, with_account
 
 LEVEL2_CODES = ("l2nbd", "l2swt")
+OPPORTUNITIES = ("baseline_usd", "support_usd", "track_usd")
 
 # Expert care as a percentage of the covered contract value, per product band. These are planning
 # assumptions, not list prices; pass the agreed rates to `expert_care`.
@@ -28,20 +28,13 @@ def _in_thousands(usd: Column) -> Column:
     return (usd / 1000).cast("double")
 
 
-def _support_margin() -> Column:
-    return F.col("uplift_price") - current_amount()
-
-
-def _gains_from_support() -> Column:
-    return rules.open_to_support_upgrade() & (_support_margin() >= 0)
-
-
 def _track_estimate() -> Column:
     return F.col("l2nbd") + F.col("l2swt")
 
 
-def _gains_from_track() -> Column:
-    return rules.open_to_track() & (_track_estimate() >= current_amount())
+def _gain(new_price: Column) -> Column:
+    """What a line brings in more at a new price; null if there is none, or if it would be a loss."""
+    return F.when(new_price >= current_amount(), new_price - current_amount())
 
 
 def baseline(installed_base: DataFrame, price_list: DataFrame, run_time: datetime) -> DataFrame:
@@ -63,14 +56,12 @@ def baseline(installed_base: DataFrame, price_list: DataFrame, run_time: datetim
 def support_upgrade(installed_base: DataFrame, price_list: DataFrame) -> DataFrame:
     """Each account's gain from the support upgrade, on the lines where it doesn't cost less."""
     lines = require(installed_base, *CUSTOMER).where(rules.open_to_support_upgrade())
-    gain = F.bround(F.sum(_support_margin()), 1).alias("opportunity_usd")
-    return amounts_as_double(
-        rules.with_prices(lines, price_list, SUPPORT_CODES)
-        .withColumn("uplift_price", rules.uplift_price())
-        .where(_gains_from_support())
-        .groupBy(*CUSTOMER)
-        .agg(F.count("*").alias("line_count"), gain)
+    priced = rules.with_uplift_price(rules.with_prices(lines, price_list, [rules.support_prices()]))
+    gain = _gain(F.col("uplift_price"))
+    accounts = priced.groupBy(*CUSTOMER).agg(
+        F.count(gain).alias("line_count"), F.bround(F.sum(gain), 1).alias("opportunity_usd")
     )
+    return amounts_as_double(accounts.where("line_count > 0"))
 
 
 def track_upgrade(installed_base: DataFrame, price_list: DataFrame) -> DataFrame:
@@ -78,7 +69,7 @@ def track_upgrade(installed_base: DataFrame, price_list: DataFrame) -> DataFrame
     lines = require(installed_base, *CUSTOMER).where(rules.open_to_track())
     return amounts_as_double(
         rules.with_prices(lines, price_list, LEVEL2_CODES)
-        .where(_gains_from_track())
+        .where(_track_estimate() >= current_amount())
         .groupBy(*CUSTOMER)
         .agg(
             F.count("*").alias("line_count"),
@@ -92,27 +83,23 @@ def track_upgrade(installed_base: DataFrame, price_list: DataFrame) -> DataFrame
 
 def combined(installed_base: DataFrame, price_list: DataFrame, run_time: datetime) -> DataFrame:
     """All three opportunities of each account that has one, as exact decimals, from one pass."""
-    codes = "snt", *SUPPORT_CODES, *LEVEL2_CODES
-    lines = (
-        rules.with_prices(require(installed_base, *CUSTOMER), price_list, codes)
-        .withColumn("uplift_price", rules.uplift_price())
-        .withColumns(
-            {
-                "basic": rules.open_to_basic_service(run_time),
-                "support": _gains_from_support(),
-                "track": _gains_from_track(),
-            }
+    prices = "snt", rules.support_prices(), *LEVEL2_CODES
+    lines = rules.with_prices(require(installed_base, *CUSTOMER), price_list, prices)
+    basic = F.when(rules.open_to_basic_service(run_time), or_zero("snt"))
+    support = F.when(rules.open_to_support_upgrade(), _gain(F.col("uplift_price")))
+    track = F.when(rules.open_to_track(), _gain(_track_estimate()))
+    return (
+        rules.with_uplift_price(lines)
+        .groupBy(*CUSTOMER)
+        .agg(
+            F.sum(basic).alias("baseline_usd"),
+            F.bround(F.sum(support), 1).alias("support_usd"),
+            F.bround(F.sum(track), 1).alias("track_usd"),
         )
+        .dropna("all", subset=OPPORTUNITIES)
+        .fillna(0)
+        .withColumn("total_usd", sum(map(F.col, OPPORTUNITIES)))
     )
-    basic, support, track = map(F.col, ("basic", "support", "track"))
-    accounts = lines.groupBy(*CUSTOMER).agg(
-        F.bool_or(basic | support | track).alias("has_any"),
-        total("snt", basic).alias("baseline_usd"),
-        F.bround(total(_support_margin(), support), 1).alias("support_usd"),
-        F.bround(total(_track_estimate() - current_amount(), track), 1).alias("track_usd"),
-    )
-    together = F.col("baseline_usd") + F.col("support_usd") + F.col("track_usd")
-    return accounts.where("has_any").drop("has_any").withColumn("total_usd", together)
 
 
 def ranking(
@@ -124,8 +111,8 @@ def ranking(
         most_frequent(lines, CUSTOMER, "segment"), list(CUSTOMER)
     )
     best = top_per_key(accounts, ["segment"], [F.desc("total_usd"), *CUSTOMER], places)
-    amounts = "baseline_usd", "support_usd", "track_usd", "total_usd"
-    return amounts_as_double(best.select(*CUSTOMER, "segment", "place", *amounts))
+    shown = *CUSTOMER, "segment", "place", *OPPORTUNITIES, "total_usd"
+    return amounts_as_double(best.select(*shown))
 
 
 def recommended_service(

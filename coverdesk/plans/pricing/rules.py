@@ -1,6 +1,6 @@
 """The commercial rules: which lines may move to which offer, and at which list price."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from coverdesk.functions.lines import is_covered, is_uncovered, support_has_ende
 from coverdesk.functions.numbers import or_zero
 from coverdesk.functions.text import none_of
 from coverdesk.operators.joins import lookup_join
+from coverdesk.sources.schemas import SUPPORT_CODES
 
 # Product types for which basic service isn't sold.
 UNSERVICED_PRODUCT_TYPES = ("APPLIANCE", "CABLE", "APPSWIND", "POWER", "DOC")
@@ -45,7 +46,7 @@ SERVICE_LEVEL_PRICES = {
     "SNTC NO RMA": "sssw",
 }
 
-# The support upgrade's price columns per contract type; the first that holds a price counts.
+# The support upgrade's price column per contract type, then the one to use if that is empty.
 # These types are priced alike in every offer group...
 OVERRIDING_UPLIFTS = {
     "LSNT": ("sssnt",),
@@ -127,19 +128,30 @@ def open_to_track() -> Column:
     )
 
 
-def _first_match(cases: Iterable[tuple[Column, Column]]) -> Column:
-    """The value of the first case whose condition holds; 0 if none does."""
-    (condition, value), *others = cases
-    choice = F.when(condition, value)
-    for condition, value in others:
-        choice = choice.when(condition, value)
-    return choice.otherwise(0)
+def support_prices() -> Column:
+    """For `with_prices`: a product's support upgrade prices, in the order of `SUPPORT_CODES`.
+
+    The rules below look up a place in this array. As a chain of forty cases they would compile
+    to a method too large for the JVM to optimise.
+    """
+    return F.array(*SUPPORT_CODES).alias("support_prices")
+
+
+def _places(rules: Mapping[str, Sequence[str]], key: str) -> Column:
+    """The places in `support_prices` that the rule for a line's `key` names; null without one."""
+    places = [[SUPPORT_CODES.index(code) for code in codes] for codes in rules.values()]
+    return F.try_element_at(F.map_from_arrays(F.lit(list(rules)), F.lit(places)), key)
+
+
+def _price_at(places: Column, choice: int) -> Column:
+    return F.get("support_prices", F.get(places, choice))
 
 
 def base_price() -> Column:
     """The price that a line's service level names; 0 for a level that names none."""
-    level = F.col("service_level")
-    return _first_match((level == name, F.col(code)) for name, code in SERVICE_LEVEL_PRICES.items())
+    by_level = {level: [code] for level, code in SERVICE_LEVEL_PRICES.items()}
+    price = _price_at(_places(by_level, "service_level"), 0)
+    return F.when(F.col("service_level").isin(*by_level), price).otherwise(0)
 
 
 def level_price() -> Column:
@@ -147,19 +159,19 @@ def level_price() -> Column:
     return or_zero(F.when(F.isnotnull("uplift"), base_price() * F.col("multiplier")))
 
 
-def uplift_price() -> Column:
-    """The yearly price of the support upgrade recommended for a line; 0 if there is none."""
-    offer, contract_type = F.col("sntc_sspt_offer_flag"), F.col("contract_type")
-
-    def cases(uplifts: Mapping[str, tuple[str, ...]], scope: Column) -> list[tuple[Column, Column]]:
-        return [(scope & (contract_type == t), F.coalesce(*codes)) for t, codes in uplifts.items()]
-
-    ranked = cases(OVERRIDING_UPLIFTS, F.lit(True))
-    for group, uplifts in OFFER_UPLIFTS.items():
-        ranked += cases(uplifts, offer == group)
-    ranked.append((offer == COMBINED_SERVICES, level_price()))
-    ranked += cases(STANDARD_UPLIFTS, F.lit(True))
-    return or_zero(_first_match(ranked))
+def with_uplift_price(priced_lines: DataFrame) -> DataFrame:
+    """Add `uplift_price`: what a line's recommended support upgrade costs a year; 0 without one."""
+    offer = F.col("sntc_sspt_offer_flag")
+    is_combined = offer.eqNullSafe(COMBINED_SERVICES)
+    places = F.coalesce(
+        _places(OVERRIDING_UPLIFTS, "contract_type"),
+        *(F.when(offer == name, _places(own, "contract_type")) for name, own in OFFER_UPLIFTS.items()),
+        F.when(~is_combined, _places(STANDARD_UPLIFTS, "contract_type")),
+    )
+    rule = F.col("_rule")
+    listed = F.coalesce(_price_at(rule, 0), _price_at(rule, 1), F.lit(0))
+    price = F.when(rule.isNull() & is_combined, level_price()).otherwise(listed)
+    return priced_lines.withColumn("_rule", places).withColumn("uplift_price", price).drop("_rule")
 
 
 def display_class(run_time: datetime) -> Column:

@@ -1,14 +1,18 @@
 """Finding values that would break a report, or that its filling of nulls would hide."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 from coverdesk.functions.lines import ANNUALIZED_AMOUNT, is_covered, support_end
 from coverdesk.functions.text import none_of, or_blank
-from coverdesk.operators.frames import require
+from coverdesk.operators.frames import require, union_all
 from coverdesk.plans.requests.accounts import ACCOUNT_TYPES
 
+COLUMNS_PER_SCAN = 13
+
 # The quantiles that describe line values. Each is off by at most one place in this many.
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 4000
@@ -42,9 +46,16 @@ def _column_profile(field: StructField) -> str:
 
 
 def null_profile(rows: DataFrame, table: str) -> DataFrame:
-    """One row per column with its nulls (NaN included), blank texts and zeros, from one pass."""
-    profiles = rows.agg(F.array(*(F.expr(_column_profile(f)) for f in rows.schema)).alias("all"))
-    return profiles.select(F.lit(table).alias("table_name"), F.inline("all"))
+    """One row per column with its nulls (NaN included), blank texts and zeros.
+
+    Columns are profiled a few at a time. Parquet still has each read only once, and narrow
+    aggregates run several times faster than one that is too wide to compile.
+    """
+    profiles = union_all(
+        rows.agg(F.array(*(F.expr(_column_profile(field)) for field in fields)).alias("columns"))
+        for fields in batched(rows.schema, COLUMNS_PER_SCAN)
+    )
+    return profiles.select(F.lit(table).alias("table_name"), F.inline("columns"))
 
 
 def line_value_quantiles(installed_base: DataFrame) -> DataFrame:

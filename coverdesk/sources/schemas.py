@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -16,7 +15,6 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
-BOOLEAN = BooleanType()
 INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()

@@ -1,5 +1,6 @@
 """Live figures from the collectors' readings."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +13,8 @@ from coverdesk.operators.joins import group_join
 from coverdesk.plans.devices.readings import ACTIVE, device_readings, with_serial
 from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.keyed_table import KeyedTable
-from coverdesk.sources.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIMESTAMP, schema_of
-from coverdesk.streaming.history import EventHistory, periods_of
+from coverdesk.sources.schemas import BIGINT, DATE, TEXT, TIMESTAMP, schema_of
+from coverdesk.streaming.history import EventHistory
 from coverdesk.streaming.runner import StreamJob
 
 # A collector that is silent for this long has ended its spell of reporting.
@@ -23,9 +24,6 @@ SILENCE_DAYS = 20
 MATCH_DAYS = 7
 
 ACCOUNT_DAY = ("id", "account_identifier", "day")
-SIGHTINGS = schema_of(
-    id=TEXT, account_identifier=TEXT, serial=TEXT, collection_date=TIMESTAMP, active=BOOLEAN
-)
 DAILY_COUNTS = schema_of(
     id=TEXT,
     account_identifier=TEXT,
@@ -40,7 +38,6 @@ SPELLS = schema_of(
     last_collection=TIMESTAMP,
     collection_count=BIGINT,
 )
-DEVICE_EVENTS = schema_of(serial=TEXT, at=TIMESTAMP, incident_id=BIGINT, batch=BIGINT)
 MATCHES = schema_of(
     incident_id=BIGINT,
     serial=TEXT,
@@ -50,6 +47,11 @@ MATCHES = schema_of(
 )
 
 
+def _with_news(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All events, old and new, of the keys that have a new one."""
+    return group_join(history, history.where("is_new").select(*keys).distinct(), keys, "left_semi")
+
+
 def _daily_counts(sightings: DataFrame) -> DataFrame:
     devices = sightings.groupBy(*ACCOUNT_DAY, "serial").agg(
         F.count_distinct("collection_date").alias("readings"), F.bool_or("active").alias("active")
@@ -66,18 +68,15 @@ def count_daily(job: StreamJob, telemetry: DataFrame) -> DataFrame:
 
     A batch recounts just the days of the accounts that it has readings for.
     """
-    history = EventHistory(job.output / "telemetry_sightings", SIGHTINGS, "collection_date")
+    history = EventHistory(job.output / "telemetry_sightings", "collection_date")
     counts = KeyedTable(job.output / "telemetry_daily", DAILY_COUNTS, ACCOUNT_DAY)
     quarantine = AppendTable(job.output / "telemetry_quarantine", "batch")
-    day = utc_date("collection_date")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         quarantine.append(require(batch, "set_aside").select("set_aside.*"), number)
-        usable = batch.where(F.isnull("set_aside")).withColumn("day", day)
-        history.record(usable)
-        past = history.read(periods_of(usable, "collection_date")).withColumn("day", day)
-        touched = group_join(past, usable.select(*ACCOUNT_DAY).distinct(), ACCOUNT_DAY, "left_semi")
-        counts.upsert(_daily_counts(touched), number)
+        known = history.add(batch.where(F.isnull("set_aside")).drop("set_aside"), number)
+        dated = known.withColumn("day", utc_date("collection_date"))
+        counts.upsert(_daily_counts(_with_news(dated, ACCOUNT_DAY)), number)
 
     needed = "id", "account_identifier", "serial", "collection_date"
     sightings = with_serial(telemetry).select(
@@ -102,7 +101,7 @@ def _join_spells(spells: DataFrame) -> DataFrame:
     ]
     # No silence fits between spells that start in the same stretch of that length. Merging those
     # first leaves a collector, however busy, only as many rows as the calendar has stretches.
-    stretch = period_number("first_collection", SILENCE_DAYS).alias("stretch")
+    stretch = period_number(utc_date("first_collection"), SILENCE_DAYS).alias("stretch")
     stretches = spells.groupBy("appliance_id", stretch).agg(*extent)
     in_order = Window.partitionBy("appliance_id").orderBy("stretch")
     heard_until = F.max("last_collection").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -117,37 +116,41 @@ def _join_spells(spells: DataFrame) -> DataFrame:
 def track_spells(job: StreamJob, telemetry: DataFrame, run_time: datetime) -> DataFrame:
     """Keep `collector_spells` current, and return them with whether they `ended` by `run_time`.
 
-    Every new collection enters as a spell of its own, which may extend or bridge stored ones. The
-    state is one entry per collection, not per reading.
+    Every new collection enters as a spell of its own, which may extend or bridge stored ones.
     """
+    history = EventHistory(job.output / "collections", "collection_date")
     spells = KeyedTable(job.output / "collector_spells", SPELLS, ["appliance_id"])
     collection = "appliance_id", "collection_date"
-    collections = require(telemetry, *collection).select(*collection).dropDuplicates()
-    new_spells = collections.select(*collection, "collection_date", F.lit(1)).toDF(*SPELLS.names)
-    job.drain(new_spells, lambda batch, number: spells.merge(batch, _join_spells, number))
-    return spells.read().withColumn("ended", _is_silence(F.col("last_collection"), instant(run_time)))
-
-
-def _new_matches(events: DataFrame, number: int) -> DataFrame:
-    """The pairs of case and reading of which at least one first came in batch `number`."""
-    distinct = events.groupBy("serial", "at", "incident_id").agg(F.min("batch").alias("since"))
-    week = period_number("at", MATCH_DAYS)
-    readings = distinct.where(F.isnull("incident_id")).select(
-        "serial", week.alias("week"), F.col("at").alias("collection_date"), "since"
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        new = history.add(batch, number).where("is_new")
+        single = new.select(*collection, "collection_date", F.lit(1)).toDF(*SPELLS.names)
+        spells.merge(single, _join_spells, number)
+
+    job.drain(require(telemetry, *collection).select(*collection), apply_batch)
+    ended = _is_silence(F.col("last_collection"), instant(run_time))
+    return spells.read().withColumn("ended", ended)
+
+
+def _new_matches(events: DataFrame) -> DataFrame:
+    """The pairs of case and reading of which at least one half is new."""
+    week = period_number(utc_date("at"), MATCH_DAYS)
+    readings = events.where(F.isnull("incident_id")).select(
+        "serial", week.alias("week"), F.col("at").alias("collection_date"), "is_new"
     )
     # Joining on the week as well keeps a case from meeting all readings of a long-lived device.
-    cases = require(distinct, "incident_id").select(
+    cases = require(events, "incident_id").select(
         "serial",
         F.explode(F.sequence(week - 1, week + 1)).alias("week"),
         "incident_id",
         F.col("at").alias("incdt_creation_date"),
-        F.col("since").alias("case_since"),
+        F.col("is_new").alias("is_new_case"),
     )
     offset = F.unix_micros("collection_date") - F.unix_micros("incdt_creation_date")
     return (
         readings.join(cases, ["serial", "week"])
         .where(F.abs(offset) <= MATCH_DAYS * MICROS_PER_DAY)
-        .where(F.greatest("since", "case_since") == number)
+        .where("is_new OR is_new_case")
         .withColumn("phase", F.when(offset < 0, "before").otherwise("after"))
         .select(*MATCHES.names)
     )
@@ -158,7 +161,7 @@ def match_cases(job: StreamJob, support_cases: DataFrame, telemetry: DataFrame)
 
     A pair is appended by the batch that brings the later of its two halves, hence exactly once.
     """
-    history = EventHistory(job.output / "device_events", DEVICE_EVENTS, "at")
+    history = EventHistory(job.output / "device_events", "at")
     matches = AppendTable(job.output / "case_readings", "batch")
     cases = support_cases.select(
         clean_serial("current_serial_number").alias("serial"),
@@ -168,10 +171,7 @@ def match_cases(job: StreamJob, support_cases: DataFrame, telemetry: DataFrame)
     readings = device_readings(telemetry).select("serial", F.col("collection_date").alias("at"))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        history.record(batch.withColumn("batch", F.lit(number).cast("bigint")))
-        nearby = history.read(periods_of(batch, "at", MATCH_DAYS))
-        same_devices = group_join(nearby, batch.select("serial").distinct(), ["serial"], "left_semi")
-        matches.append(_new_matches(same_devices, number), number)
+        matches.append(_new_matches(history.add(batch, number, MATCH_DAYS)), number)
 
     job.drain(union_all([require(cases, "serial", "at"), readings]), apply_batch)
     return matches.read(MATCHES)

@@ -6,47 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverdesk.functions.dates import period_number
+from coverdesk.functions.dates import period_number, utc_date
 from coverdesk.operators.frames import empty_frame
+from coverdesk.operators.joins import group_join
 from coverdesk.sinks.folders import Folder
+from coverdesk.sources.schemas import BIGINT, extended
 
 PERIOD_DAYS = 28
 
 
-def periods_of(rows: DataFrame, time_column: str, margin_days: int = 0) -> set[int]:
-    """The periods within `margin_days` of the rows' times. The calendar bounds their number."""
-    margin = F.make_dt_interval(hours=F.lit(24 * margin_days))
-    first, last = (
-        period_number(edge, PERIOD_DAYS)
-        for edge in (F.col(time_column) - margin, F.col(time_column) + margin)
-    )
-    touched = rows.select(F.explode(F.sequence(first, last))).distinct()
-    return {period for [period] in touched.collect()}
-
-
 @dataclass(frozen=True)
 class EventHistory:
-    """A set of events in Parquet, partitioned into periods of whole days.
+    """The distinct events of a stream, in Parquet, partitioned into periods of whole days.
 
-    Without a watermark, Spark's state store would hold every reading forever. Here old events
-    cost only storage, and a batch reads just the periods that its own rows fall into. A repeated
-    batch stores its events again, so readers must treat the rows as a set.
+    Without a watermark, Spark's state store would hold every event forever, and would send all
+    copies of an event to one task. Here old events cost only storage, copies are merged before
+    the shuffle, and a batch reads just the periods that its own rows fall into.
     """
 
     folder: Folder
-    schema: StructType
     time_column: str
 
-    def record(self, events: DataFrame) -> None:
-        """Add events."""
-        rows = events.withColumn("period", period_number(self.time_column, PERIOD_DAYS))
-        rows = rows.select(*self.schema.names, "period").distinct()
-        rows.write.mode("append").partitionBy("period").parquet(self.folder.path)
-
-    def read(self, periods: set[int]) -> DataFrame:
-        """The events of these periods."""
+    def add(self, events: DataFrame, batch: int, margin_days: int = 0) -> DataFrame:
+        """Store the events that aren't known yet, and return the history around all of them.
+
+        The result has every stored event of the same day as a given one, or up to `margin_days`
+        from it, once. `is_new` marks those that came first in this batch, even if it is repeated.
+        """
+        periods = self._periods(events, margin_days)
+        schema = extended(events.schema, batch=BIGINT)
+        unseen = group_join(events.distinct(), self._read(periods, schema), events.columns, "left_anti")
+        unseen = unseen.withColumn("batch", F.lit(batch).cast(BIGINT))
+        unseen = unseen.withColumn("period", period_number(utc_date(self.time_column), PERIOD_DAYS))
+        writer = unseen.hint("rebalance", "period").write.mode("append").partitionBy("period")
+        writer.parquet(self.folder.path)
+        return self._read(periods, schema).withColumn("is_new", F.col("batch") == batch).drop("batch")
+
+    def _periods(self, events: DataFrame, margin_days: int) -> set[int]:
+        """The periods near the events. The calendar bounds their number."""
+        day = utc_date(self.time_column)
+        near = F.sequence(*(period_number(day + n, PERIOD_DAYS) for n in (-margin_days, margin_days)))
+        return {period for [period] in events.select(F.explode(near)).distinct().collect()}
+
+    def _read(self, periods: set[int], schema: StructType) -> DataFrame:
         stored = {f"period={period}" for period in periods}.intersection(self.folder.names())
         if not stored:
-            return empty_frame(self.folder.spark, self.schema)
+            return empty_frame(self.folder.spark, schema)
         paths = [(self.folder / name).path for name in sorted(stored)]
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        return self.folder.spark.read.schema(schema).parquet(*paths)

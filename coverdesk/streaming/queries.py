@@ -23,8 +23,8 @@ def stream_sheet_upsert(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep a live copy of the intake sheet from the stream of its row versions."""
-    job = StreamJob(output_folder(spark, output_dir), "sheet_upsert")
-    return requests.follow_sheet(job, job.read(input_dir, "sheet_rows", batches))
+    job = StreamJob(output_folder(spark, output_dir), "sheet_upsert", batches)
+    return requests.follow_sheet(job, job.read(input_dir, "sheet_rows"))
 
 
 def stream_request_reports(
@@ -35,9 +35,9 @@ def stream_request_reports(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Publish each pending request's report as soon as the request arrives."""
-    job = StreamJob(output_folder(spark, output_dir), "request_reports")
+    job = StreamJob(output_folder(spark, output_dir), "request_reports", batches)
     facts = read_tables(spark, input_dir, "installed_base", "telemetry")
-    return requests.report_on_arrival(job, job.read(input_dir, "requests", batches), *facts)
+    return requests.report_on_arrival(job, job.read(input_dir, "requests"), *facts)
 
 
 def stream_tracker_outcomes(
@@ -48,8 +48,8 @@ def stream_tracker_outcomes(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Follow the call log and keep each request's upload status current."""
-    job = StreamJob(output_folder(spark, output_dir), "tracker_outcomes")
-    calls = job.read(input_dir, "tracker_calls", batches)
+    job = StreamJob(output_folder(spark, output_dir), "tracker_outcomes", batches)
+    calls = job.read(input_dir, "tracker_calls")
     return requests.follow_calls(job, calls, read_table(spark, input_dir, "requests"))
 
 
@@ -61,8 +61,8 @@ def stream_telemetry_daily(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Count, as readings arrive, the devices seen and not under contract per account and day."""
-    job = StreamJob(output_folder(spark, output_dir), "telemetry_daily")
-    return devices.count_daily(job, job.read(input_dir, "telemetry", batches))
+    job = StreamJob(output_folder(spark, output_dir), "telemetry_daily", batches)
+    return devices.count_daily(job, job.read(input_dir, "telemetry"))
 
 
 def stream_collector_spells(
@@ -74,8 +74,9 @@ def stream_collector_spells(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Track each collector's spells of regular reporting, and notice those that have ended."""
-    job = StreamJob(output_folder(spark, output_dir), "collector_spells")
-    return devices.track_spells(job, job.read(input_dir, "telemetry", batches), run_time)
+    job = StreamJob(output_folder(spark, output_dir), "collector_spells", batches)
+    collections = job.read(input_dir, "telemetry", "appliance_id", "collection_date")
+    return devices.track_spells(job, collections, run_time)
 
 
 def stream_case_device_readings(
@@ -86,6 +87,8 @@ def stream_case_device_readings(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Match arriving cases with arriving readings of their device from a week before or after."""
-    job = StreamJob(output_folder(spark, output_dir), "case_device_readings")
-    streams = [job.read(input_dir, table, batches) for table in ("support_cases", "telemetry")]
-    return devices.match_cases(job, *streams)
+    job = StreamJob(output_folder(spark, output_dir), "case_device_readings", batches)
+    opening = "incident_id", "current_serial_number", "incdt_creation_date"
+    cases = job.read(input_dir, "support_cases", *opening)
+    readings = job.read(input_dir, "telemetry", "serial_number", "collection_date")
+    return devices.match_cases(job, cases, readings)

@@ -15,6 +15,7 @@ from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.keyed_table import KeyedTable
 from coverdesk.sources.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, schema_of
 from coverdesk.sources.tables import with_account
+from coverdesk.streaming.history import EventHistory
 from coverdesk.streaming.runner import StreamJob
 
 REPORT_SUMMARY = schema_of(
@@ -105,15 +106,17 @@ def _combine_statuses(statuses: DataFrame) -> DataFrame:
 def follow_calls(job: StreamJob, calls: DataFrame, requests: DataFrame) -> DataFrame:
     """Keep each request's row in `upload_status` current; set aside calls for unknown requests.
 
-    The state is the ids of the calls seen, so that a call which is delivered twice counts once.
+    A call that is delivered several times counts once.
     """
+    history = EventHistory(job.output / "tracker_call_history", "called_at")
     statuses = KeyedTable(job.output / "upload_status", UPLOAD_STATUS, ["request_id"])
     quarantine = AppendTable(job.output / "tracker_calls_quarantine", "batch")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        quarantine.append(batch.join(requests, "request_id", "left_anti"), number)
+        new = history.add(batch, number).where("is_new").drop("is_new")
+        quarantine.append(new.join(requests, "request_id", "left_anti"), number)
         succeeded = tracker.call_succeeded()
-        single_calls = batch.join(requests, "request_id", "left_semi").select(
+        single_calls = new.join(requests, "request_id", "left_semi").select(
             "request_id",
             F.lit(1).alias("attempts"),
             (~succeeded).cast("int").alias("failures"),
@@ -124,5 +127,5 @@ def follow_calls(job: StreamJob, calls: DataFrame, requests: DataFrame) -> DataF
         )
         statuses.merge(single_calls, _combine_statuses, number)
 
-    job.drain(calls.dropDuplicates(["call_id"]), apply_batch)
+    job.drain(calls, apply_batch)
     return statuses.read().drop("last_call_id")

@@ -19,30 +19,34 @@ LANDING_FILE_BYTES = 8 * 1024 * 1024
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream's output folder. Its progress is kept there too, beside the tables it belongs to."""
+    """One stream. Its progress is kept in its output folder, beside the tables that it writes.
+
+    The whole content of a source is worked through in about `batches` batches.
+    """
 
     output: Folder
     name: str
+    batches: int = DEFAULT_BATCHES
 
     @property
     def _own_files(self) -> Folder:
         return self.output / "streams" / self.name
 
-    def read(self, input_dir: str, table: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """A source table as a stream, whose present content comes in about `batches` batches.
+    def read(self, input_dir: str, table: str, *columns: str) -> DataFrame:
+        """A source table, or some of its columns, as a stream.
 
         A table that is a folder is followed in place, so later runs pick up files added to it.
         Spark can't take a single file in parts, so such a table is first copied into several.
         """
         source = Folder(self.output.spark, table_path(input_dir, table))
+        rows = source.read(SCHEMAS[table]).select(*columns or "*")
         if source.is_file():
-            pieces = batches * math.ceil(source.size() / batches / LANDING_FILE_BYTES)
-            landing = self._own_files / "landing" / table
-            landing.write_once(source.read(SCHEMAS[table]).repartition(pieces), landing.staging())
-            source = landing
+            pieces = self.batches * math.ceil(source.size() / self.batches / LANDING_FILE_BYTES)
+            source = self._own_files / "landing" / table
+            source.write_once(rows.repartition(pieces), source.staging())
         files = sum(not name.startswith(("_", ".")) for name in source.names())
-        per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
-        reader = self.output.spark.readStream.schema(SCHEMAS[table])
+        per_batch = min(max(files // self.batches, 1), MAX_FILES_PER_BATCH)
+        reader = self.output.spark.readStream.schema(rows.schema)
         return reader.option("maxFilesPerTrigger", per_batch).parquet(source.path)
 
     def drain(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
