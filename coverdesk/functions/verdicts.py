@@ -9,6 +9,7 @@ NEGATIVE = "Negative Value"
 EMPTY = "Empty Value"
 TOO_LONG = "Big value"
 HEADER_OVERFLOW = "QA Package Info"
+NO_INSTALLED_BASE = "No IB data"
 
 # A dashboard tile cuts off figures of this many characters.
 LENGTH_LIMIT = 8

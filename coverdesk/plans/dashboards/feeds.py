@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverdesk.functions.lines import current_amount, support_end
 from coverdesk.operators.frames import amounts_as_double, conform, fill_by_type
 from coverdesk.operators.groups import most_frequent
 from coverdesk.operators.joins import lookup_join
-from coverdesk.plans.pricing.rules import with_prices
+from coverdesk.plans.pricing.rules import support_prices, with_prices, with_uplift_price
 from coverdesk.sinks.folders import Folder
 from coverdesk.sources.schemas import INT, SUPPORT_CASES, TRACK_CODES, extended
 
@@ -18,7 +19,11 @@ CASE_EXTRACT = extended(
     max_severity_int=INT,
 )
 
-# What dashboards show of a contract type.
+# What dashboards show of an installed-base line, and of a contract type.
+LINE_COLUMNS = """
+    customer_id account_identifier coverage contract_number contract_type product_id product_family
+    item_quantity
+""".split()
 CONTRACT_TYPE_DETAILS = ("convertsto", "sntc_sspt_offer_flag", "current_sspt_flag", "service_level")
 
 # The prices that the device dashboard compares, named with their group to keep them apart.
@@ -64,3 +69,30 @@ def device_feed(telemetry: DataFrame, price_list: DataFrame) -> DataFrame:
     return with_family_band(priced, price_list).select(
         *shown, F.isnotnull("listed").alias("priced"), *DEVICE_PRICES, "family_band"
     )
+
+
+def line_feed(installed_base: DataFrame, contract_types: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Every line, described and priced by today's mappings instead of by its own copy of them."""
+    lines = installed_base.select(
+        *LINE_COLUMNS, support_end().alias("support_end"), current_amount().alias("current_amount")
+    )
+    details = contract_types.select("contract_type", *CONTRACT_TYPE_DETAILS, "multiplier", "uplift")
+    described = lookup_join(lines, details, ["contract_type"], "left")
+    priced = with_prices(described, price_list, ["snt", support_prices(), *TRACK_CODES])
+    enriched = with_family_band(with_uplift_price(priced), price_list)
+    prices = "snt", "uplift_price", *TRACK_CODES
+    return amounts_as_double(
+        enriched.select(*lines.columns, *CONTRACT_TYPE_DETAILS, *prices, "family_band")
+    )
+
+
+def coverage_feed(asset_coverage: DataFrame) -> DataFrame:
+    """Every asset coverage row, with 0 for missing numbers and the quantity cut to whole units."""
+    whole_units = F.col("item_quantity").cast("bigint")
+    return amounts_as_double(asset_coverage.fillna(0).withColumn("item_quantity", whole_units))
+
+
+def subscription_feed(ea_details: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Every agreement product, with 0 for missing numbers and with its family's band."""
+    banded = with_family_band(amounts_as_double(ea_details.fillna(0)), price_list)
+    return banded.select(*ea_details.columns, "family_band")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverdesk.plans.dashboards import feeds
 from coverdesk.sinks.folders import output_folder
 from coverdesk.sources.csv_files import csv_writer
+from coverdesk.sources.exports import import_exports
 from coverdesk.sources.tables import read_table, read_tables
 
 # The case columns whose types or nulls an extract changes most, and that are worth a look.
@@ -51,3 +52,32 @@ def telemetry_datasource(
     """Write the readings, enriched with three groups of prices and the family's band, as CSV."""
     sources = read_tables(spark, input_dir, "telemetry", "price_list")
     return _replace_datasource(feeds.device_feed(*sources), output_dir, "devices")
+
+
+def installed_base_datasource(
+    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Write the installed base, enriched from the contract types and the price list, as CSV."""
+    sources = read_tables(spark, input_dir, "installed_base", "contract_types", "price_list")
+    return _replace_datasource(feeds.line_feed(*sources), output_dir, "installed_base")
+
+
+def coverage_datasource(
+    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Write the asset coverage rows, without missing numbers, as CSV."""
+    assets = read_table(spark, input_dir, "asset_coverage")
+    return _replace_datasource(feeds.coverage_feed(assets), output_dir, "coverage")
+
+
+def subscription_datasource(
+    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Write the enterprise agreement products, with their family's band, as CSV."""
+    sources = read_tables(spark, input_dir, "ea_details", "price_list")
+    return _replace_datasource(feeds.subscription_feed(*sources), output_dir, "subscriptions")
+
+
+def import_portal_exports(spark: SparkSession, input_dir: str, *, export_dir: str) -> DataFrame:
+    """Load the reporting portal's CSV exports for the account types that requests use."""
+    return import_exports(export_dir, read_table(spark, input_dir, "requests"))

@@ -1,6 +1,6 @@
--- uses: serviceable_lines
+-- uses: line_gains
 SELECT customer_id, account_identifier, count(*) AS line_count,
-       sum(coalesce(snt, 0)) / 1000 AS opportunity_kusd,
-       sum(sum(coalesce(snt, 0))) OVER () / 1000 AS total_kusd
-FROM serviceable_lines LEFT JOIN price_list ON product_sku = product_id
+       sum(gain) / 1000 AS opportunity_kusd, sum(sum(gain)) OVER () / 1000 AS total_kusd
+FROM line_gains
+WHERE sale = 'baseline'
 GROUP BY customer_id, account_identifier

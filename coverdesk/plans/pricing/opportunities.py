@@ -81,33 +81,50 @@ def track_upgrade(installed_base: DataFrame, price_list: DataFrame) -> DataFrame
     )
 
 
-def combined(installed_base: DataFrame, price_list: DataFrame, run_time: datetime) -> DataFrame:
-    """All three opportunities of each account that has one, as exact decimals, from one pass."""
+def _fully_priced(installed_base: DataFrame, price_list: DataFrame) -> DataFrame:
     prices = "snt", rules.support_prices(), *LEVEL2_CODES
     lines = rules.with_prices(require(installed_base, *CUSTOMER), price_list, prices)
-    basic = F.when(rules.open_to_basic_service(run_time), or_zero("snt"))
-    support = F.when(rules.open_to_support_upgrade(), _gain(F.col("uplift_price")))
-    track = F.when(rules.open_to_track(), _gain(_track_estimate()))
-    return (
-        rules.with_uplift_price(lines)
-        .groupBy(*CUSTOMER)
-        .agg(
-            F.sum(basic).alias("baseline_usd"),
-            F.bround(F.sum(support), 1).alias("support_usd"),
-            F.bround(F.sum(track), 1).alias("track_usd"),
-        )
-        .dropna("all", subset=OPPORTUNITIES)
-        .fillna(0)
-        .withColumn("total_usd", sum(map(F.col, OPPORTUNITIES)))
+    return rules.with_uplift_price(lines)
+
+
+def _opportunity_sums(run_time: datetime) -> dict[str, Column]:
+    """Aggregates for all three opportunities at once; each is null if no line qualifies."""
+    gains = (
+        F.when(rules.open_to_basic_service(run_time), or_zero("snt")),
+        F.when(rules.open_to_support_upgrade(), _gain(F.col("uplift_price"))),
+        F.when(rules.open_to_track(), _gain(_track_estimate())),
     )
+    return {name: F.sum(gain).alias(name) for name, gain in zip(OPPORTUNITIES, gains, strict=True)}
+
+
+def _as_reported(sums: DataFrame) -> DataFrame:
+    rounded = sums.withColumns({name: F.bround(name, 1) for name in ("support_usd", "track_usd")})
+    return rounded.withColumn("total_usd", sum(map(or_zero, OPPORTUNITIES)))
+
+
+def overall(installed_base: DataFrame, price_list: DataFrame, run_time: datetime) -> DataFrame:
+    """One row with the three opportunities over all accounts; null where no line qualifies."""
+    sums = _fully_priced(installed_base, price_list).agg(*_opportunity_sums(run_time).values())
+    return amounts_as_double(_as_reported(sums))
+
+
+def per_request(
+    installed_base: DataFrame, price_list: DataFrame, links: DataFrame, run_time: datetime
+) -> DataFrame:
+    """The three opportunities of each request that receives lines; null where none qualifies."""
+    lines = with_account(_fully_priced(installed_base, price_list), "installed_base")
+    sums = request_totals(lines, links, _opportunity_sums(run_time))
+    return amounts_as_double(_as_reported(sums))
 
 
 def ranking(
     installed_base: DataFrame, price_list: DataFrame, run_time: datetime, places: int
 ) -> DataFrame:
     """The accounts with the greatest combined opportunity in each sales segment."""
+    priced = _fully_priced(installed_base, price_list)
+    sums = priced.groupBy(*CUSTOMER).agg(*_opportunity_sums(run_time).values())
     lines = require(installed_base, *CUSTOMER).withColumnRenamed("sales_level_2", "segment")
-    accounts = combined(installed_base, price_list, run_time).join(
+    accounts = _as_reported(sums.dropna("all", subset=OPPORTUNITIES).fillna(0)).join(
         most_frequent(lines, CUSTOMER, "segment"), list(CUSTOMER)
     )
     best = top_per_key(accounts, ["segment"], [F.desc("total_usd"), *CUSTOMER], places)

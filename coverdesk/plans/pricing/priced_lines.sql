@@ -1,5 +1,5 @@
 -- Every line with the prices that follow from each of its product's price list rows.
-SELECT line.*,
+SELECT line.*, snt,
        CASE service_level WHEN '24x7x2' THEN sss2p WHEN '24x7x2OS' THEN ssc2p
             WHEN '24x7x4' THEN sssnp WHEN '24x7x4OS' THEN ssc4p WHEN '8x5x4' THEN sssne
             WHEN '8x5x4OS' THEN ssc4s WHEN 'NBD' THEN sssnt WHEN '8x5xNDBOS' THEN sscs

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverdesk.defaults import RUN_TIME
 from coverdesk.plans.pricing import line_prices, opportunities
-from coverdesk.plans.requests.selection import in_process
+from coverdesk.plans.reports.attachment import links_by_id
+from coverdesk.plans.requests.selection import in_process, pending
 from coverdesk.sources.tables import read_table, read_tables
 
 
@@ -67,6 +68,21 @@ def opportunity_ranking(
     return opportunities.ranking(*_lines_and_prices(spark, input_dir), run_time, places)
 
 
+def opportunity_totals(
+    spark: SparkSession, input_dir: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Add up the basic service, support upgrade and track opportunities over all accounts."""
+    return opportunities.overall(*_lines_and_prices(spark, input_dir), run_time)
+
+
+def request_opportunities(
+    spark: SparkSession, input_dir: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Compute the three opportunity figures that each pending request's report should show."""
+    links = links_by_id(pending(read_table(spark, input_dir, "requests")))
+    return opportunities.per_request(*_lines_and_prices(spark, input_dir), links, run_time)
+
+
 def recommended_estimate(
     spark: SparkSession, input_dir: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:

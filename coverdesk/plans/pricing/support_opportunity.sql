@@ -1,15 +1,7 @@
--- uses: priced_lines
-WITH accounts AS (
-    SELECT customer_id, account_identifier, count(*) AS line_count,
-           sum(uplift_price - current_price) AS gain
-    FROM priced_lines
-    WHERE customer_id IS NOT NULL AND account_identifier IS NOT NULL AND coverage = 'COVERED'
-      AND eligible = 'Y' AND adjusted_category IN ('High', 'Mid') AND convertsto IS NOT NULL
-      AND offer IN ('Combined Services', 'Partner Support', 'Smartnet Total Care', 'SP Base',
-                    'TELEPRESENCE CUSTOMERS')
-      AND uplift_price >= current_price
-    GROUP BY ALL
-)
-SELECT * EXCLUDE (gain),
-       if(gain % 0.2 = 0.05, trunc(gain, 1), round(gain, 1))::DOUBLE AS opportunity_usd
-FROM accounts
+-- uses: line_gains
+SELECT customer_id, account_identifier, count(*) AS line_count,
+       if(sum(gain) % 0.2 = 0.05, trunc(sum(gain), 1), round(sum(gain), 1))::DOUBLE
+           AS opportunity_usd
+FROM line_gains
+WHERE sale = 'support'
+GROUP BY customer_id, account_identifier

@@ -1,16 +1,9 @@
--- uses: priced_lines
-WITH accounts AS (
-    SELECT customer_id, account_identifier, count(*) AS line_count,
-           count(*) FILTER (regexp_matches(product_id, 'DN[12]-HW-APL')) AS appliance_lines,
-           sum(track_price)::DOUBLE AS estimate_usd, sum(current_price)::DOUBLE AS current_usd,
-           sum(track_price - current_price) AS gain
-    FROM priced_lines
-    WHERE customer_id IS NOT NULL AND account_identifier IS NOT NULL AND coverage = 'COVERED'
-      AND adjusted_category IN ('High', 'Mid') AND track_price >= current_price
-      AND coalesce(contract_type, '') NOT IN ('L1NB3', 'L1NB5', 'L1NBD', 'L1SWT', 'L24H3', 'L24H5',
-                                              'L24HR', 'L2NB3', 'L2NB5', 'L2NBD', 'L2SWT')
-    GROUP BY ALL
-)
-SELECT * EXCLUDE (gain),
-       if(gain % 0.2 = 0.05, trunc(gain, 1), round(gain, 1))::DOUBLE AS opportunity_usd
-FROM accounts
+-- uses: line_gains
+SELECT customer_id, account_identifier, count(*) AS line_count,
+       count(*) FILTER (regexp_matches(product_id, 'DN[12]-HW-APL')) AS appliance_lines,
+       sum(current_price + gain)::DOUBLE AS estimate_usd, sum(current_price)::DOUBLE AS current_usd,
+       if(sum(gain) % 0.2 = 0.05, trunc(sum(gain), 1), round(sum(gain), 1))::DOUBLE
+           AS opportunity_usd
+FROM line_gains
+WHERE sale = 'track'
+GROUP BY customer_id, account_identifier

@@ -15,7 +15,7 @@ from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.folders import Folder
 from coverdesk.sources.schemas import DATE, schema_of
 
-BACKUP_SUFFIX = "_bkp"
+SUFFIX = "_bkp"
 
 
 class BackupError(RuntimeError):
@@ -30,11 +30,6 @@ class TablePair:
     source: Folder
     backup: Folder
 
-    @classmethod
-    def twin(cls, name: str, source: Folder, backups: Folder) -> "TablePair":
-        """Pair a table with the folder `NAME_bkp` inside `backups`."""
-        return cls(name, source, backups / f"{name}{BACKUP_SUFFIX}")
-
     @property
     def snapshots(self) -> AppendTable:
         """The backup table, partitioned by snapshot date."""

@@ -7,12 +7,12 @@ from coverdesk.functions import verdicts
 from coverdesk.functions.lines import ANNUAL_AMOUNT, current_amount, is_covered
 from coverdesk.functions.numbers import or_zero, printed_length, ratio, total
 from coverdesk.functions.text import none_of
-from coverdesk.operators.frames import amounts_as_double
+from coverdesk.operators.frames import amounts_as_double, union_all
 from coverdesk.operators.groups import heaviest
 from coverdesk.plans.pricing.rules import open_to_track
 from coverdesk.plans.reports.attachment import request_totals
 from coverdesk.plans.requests.accounts import report_key
-from coverdesk.sources.tables import with_account
+from coverdesk.sources.tables import ACCOUNT, with_account
 
 
 def _list_price_measures() -> dict[str, Column]:
@@ -106,3 +106,25 @@ def quality_table(
     checked = figures.join(requests, "request_id").withColumns(checks)
     colour = verdicts.colour(*checks).alias("colour")
     return checked.select("request_id", report_key(), "customer_name", *checks, colour)
+
+
+def unchecked_requests(
+    requests: DataFrame, installed_base: DataFrame, asset_coverage: DataFrame, links: DataFrame
+) -> DataFrame:
+    """The requests that the quality table leaves out for lack of covered assets, and what they have."""
+    lines = with_account(installed_base, "installed_base").select(*ACCOUNT, F.lit(1).alias("line"))
+    assets = with_account(asset_coverage, "asset_coverage").select(*ACCOUNT, "coverage")
+    measures = {
+        "installed_base_rows": F.count("line"),
+        "asset_coverage_rows": F.count_if(F.isnull("line")),
+        "covered_rows": F.count_if(is_covered()),
+    }
+    counts = request_totals(union_all([lines, assets]), links, measures)
+    verdict = (
+        F.when(F.col("installed_base_rows") == 0, verdicts.NO_INSTALLED_BASE)
+        .when(F.col("asset_coverage_rows") == 0, "No coverage data")
+        .otherwise("Nothing covered")
+    )
+    unchecked = requests.join(counts, "request_id", "left").fillna(0).where("covered_rows = 0")
+    shown = "request_id", "customer_name", "installed_base_rows", "asset_coverage_rows"
+    return unchecked.select(*shown, verdict.alias("verdict"))

@@ -13,10 +13,12 @@ from coverdesk.plans.reports.attachment import attach, with_party_view
 from coverdesk.plans.requests.accounts import report_key
 from coverdesk.sinks.append_table import AppendTable, Run
 from coverdesk.sinks.folders import Folder
-from coverdesk.sources.tables import with_account
+from coverdesk.sources.tables import FACT_TABLES, with_account
 
 log = logging.getLogger(__name__)
 
+PUBLISHED_TABLES = tuple(f"published_{table}" for table in (*FACT_TABLES, "requests"))
+
 # The columns of each published table, in order, after report_key and request_id.
 PUBLISHED_COLUMNS = {
     "installed_base": """

@@ -1,5 +1,6 @@
 """Entry points for the two report runs and for each of their steps."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from coverdesk.defaults import LEAD_ANALYST, LINK_PREFIX, RUN_DATE
 from coverdesk.functions.verdicts import LENGTH_LIMIT
 from coverdesk.plans.reports import attachment, backup, coverage_run, daily_run, metrics, tracker
-from coverdesk.plans.reports.publishing import publish, published_rows, published_table
+from coverdesk.plans.reports.publishing import (
+    PUBLISHED_TABLES,
+    publish,
+    published_rows,
+    published_table,
+)
 from coverdesk.plans.requests.selection import pending
 from coverdesk.sinks.folders import Folder, output_folder
 from coverdesk.sources.tables import FACT_TABLES, read_table, read_tables, table_path
@@ -26,6 +32,15 @@ def _pending_figures(spark: SparkSession, input_dir: str) -> DataFrame:
     return metrics.report_figures(*facts, _pending_links(spark, input_dir))
 
 
+def _pending_tracker_rows(
+    spark: SparkSession, input_dir: str, user: str, run_date: date, link_prefix: str
+) -> DataFrame:
+    requests = _pending_requests(spark, input_dir)
+    facts = read_tables(spark, input_dir, "installed_base", "telemetry")
+    row_counts = tracker.report_row_counts(*facts, attachment.links_by_id(requests))
+    return tracker.after_run(requests, row_counts, user, run_date, link_prefix)
+
+
 def _publish_pending(
     table: str, spark: SparkSession, input_dir: str, output_dir: str | None, run_date: date
 ) -> DataFrame:
@@ -66,6 +81,12 @@ def uncovered_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return coverage_run.of_requested_accounts(coverage_run.uncovered_view(lines), requests)
 
 
+def contract_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pull the contract lines of every requested account, under readable column names."""
+    requests, lines = read_tables(spark, input_dir, "requests", "installed_base")
+    return coverage_run.of_requested_accounts(coverage_run.contracts_view(lines), requests)
+
+
 def publish_installed_base(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -141,6 +162,13 @@ def report_qa_table(
     return metrics.quality_table(_pending_figures(spark, input_dir), requests, length_limit)
 
 
+def report_qa_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the pending requests that are missing from the quality table, and say why."""
+    requests = _pending_requests(spark, input_dir)
+    facts = read_tables(spark, input_dir, "installed_base", "asset_coverage")
+    return metrics.unchecked_requests(requests, *facts, attachment.links_by_id(requests))
+
+
 def cross_type_attachments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find pending reports that get another customer's lines because only the ids are compared."""
     lines = read_table(spark, input_dir, "installed_base")
@@ -160,14 +188,19 @@ def tracker_update(
 
     The stored rows have all of a request's columns; those that the update sets are returned.
     """
-    requests = _pending_requests(spark, input_dir)
-    facts = read_tables(spark, input_dir, "installed_base", "telemetry")
-    row_counts = tracker.report_row_counts(*facts, attachment.links_by_id(requests))
-    rows = tracker.after_run(requests, row_counts, user, run_date, link_prefix)
+    rows = _pending_tracker_rows(spark, input_dir, user, run_date, link_prefix)
     stored = publish(published_table(output_folder(spark, output_dir), "requests"), rows, run_date)
     return stored.select("request_id", "report_key", *tracker.SET_BY_RUN)
 
 
+def tracker_post_bodies(
+    spark: SparkSession, input_dir: str, *, link_prefix: str = LINK_PREFIX
+) -> DataFrame:
+    """Prepare, for whatever posts to the tracker, each pending request's link and report type."""
+    rows = _pending_tracker_rows(spark, input_dir, LEAD_ANALYST, RUN_DATE, link_prefix)
+    return tracker.post_bodies(rows)
+
+
 def tracker_close_out(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -177,6 +210,28 @@ def tracker_close_out(
     return stored.select("request_id", "status", "uploaded_time", "attempts")
 
 
+def back_up_tables(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    pairs: Sequence[str] = PUBLISHED_TABLES,
+) -> DataFrame:
+    """Append a snapshot of tables in `input_dir` to their backups, and list all snapshots' sizes.
+
+    A pair is 'TABLE=BACKUP', or just 'TABLE' for the backup 'TABLE_bkp'. By default the tables
+    are the eight that the daily run publishes, so `input_dir` is that run's output folder.
+    """
+    sources, backups = Folder(spark, input_dir), output_folder(spark, output_dir)
+    tables = [
+        backup.TablePair(name, sources / name, backups / (twin or name + backup.SUFFIX))
+        for name, _, twin in (pair.partition("=") for pair in pairs)
+    ]
+    backup.back_up(spark, tables, run_date)
+    return backup.snapshot_sizes(spark, tables)
+
+
 def backup_published_tables(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -186,7 +241,9 @@ def backup_published_tables(
     """
     backups = output_folder(spark, output_dir)
     pairs = [
-        backup.TablePair.twin(table, Folder(spark, table_path(input_dir, table)), backups)
+        backup.TablePair(
+            table, Folder(spark, table_path(input_dir, table)), backups / (table + backup.SUFFIX)
+        )
         for table in (*FACT_TABLES, "requests")
     ]
     for snapshot_date in (run_date - timedelta(days=1), run_date, run_date):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverdesk.functions.dates import or_missing_date, utc_date, utc_text
+from coverdesk.functions.verdicts import NO_INSTALLED_BASE
 from coverdesk.operators.frames import union_all
 from coverdesk.plans.reports.attachment import request_totals
 from coverdesk.plans.requests.accounts import report_key
@@ -50,7 +51,7 @@ def after_run(
             "oa_package_type": package_type(),
             "oa_url": F.when(package_type() == NO_REPORT, "N/A").otherwise(link),
             "assigned_da": F.lit(user),
-            "rejected_reason": F.when(F.col("status") == "N/A", "No IB data").otherwise(""),
+            "rejected_reason": F.when(F.col("status") == "N/A", NO_INSTALLED_BASE).otherwise(""),
             "da_assigned_date": F.lit(str(run_date)),
             "op_complete_date": F.lit(str(run_date)),
             "date_created": or_missing_date(utc_date("date_created")),
@@ -60,6 +61,12 @@ def after_run(
     return updated.select(report_key(), *requests.columns)
 
 
+def post_bodies(tracker_rows: DataFrame) -> DataFrame:
+    """The JSON `body` that tells the tracker about each request's finished report."""
+    news = F.col("oa_url").alias("opUrl"), F.col("oa_package_type").alias("oaPackageType")
+    return tracker_rows.select("request_id", F.to_json(F.struct(*news)).alias("body"))
+
+
 def call_succeeded() -> Column:
     """Whether the tracker accepted a call. No answer is a failure."""
     return F.coalesce(F.col("http_status").between(200, 299), F.lit(False))

@@ -77,6 +77,18 @@ def id_lists(requests: DataFrame, separator: str) -> DataFrame:
     return lists.joined_text(ids, F.col("account_id"), separator, "id_list", counts)
 
 
+def id_pages(requests: DataFrame, page_size: int, separator: str) -> DataFrame:
+    """The distinct ids of each account type, in text order, as lists of `page_size` ids at most."""
+    accounts = requested_accounts(requests)
+    in_order = OrderedGroups(listed_accounts(requests), ["account_type"], ["account_id"])
+    ids = F.array_join(F.sort_array(F.collect_list("account_id")), separator)
+    return (
+        in_order.numbered(accounts, "number")
+        .groupBy("account_type", F.ceil(F.col("number") / page_size).alias("page"))
+        .agg(ids.alias("id_list"), F.count("*").alias("id_count"))
+    )
+
+
 def cav_names(requests: DataFrame, asset_coverage: DataFrame) -> DataFrame:
     """The most used spelling of the name of each requested CAV account that has assets."""
     wanted = requested_accounts(requests.where(F.col("id_type") == "CAV ID"))

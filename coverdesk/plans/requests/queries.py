@@ -19,6 +19,14 @@ def id_lists_by_type(spark: SparkSession, input_dir: str, *, separator: str = ";
     return accounts.id_lists(read_table(spark, input_dir, "requests"), separator)
 
 
+def pending_id_pages(
+    spark: SparkSession, input_dir: str, *, page_size: int = 1000, separator: str = ","
+) -> DataFrame:
+    """List all pending ids of each type, in pages short enough for another system's id filter."""
+    requests = selection.pending(read_table(spark, input_dir, "requests"))
+    return accounts.id_pages(requests, page_size, separator)
+
+
 def account_names(spark: SparkSession, input_dir: str) -> DataFrame:
     """Look up the name of every requested CAV account."""
     return accounts.cav_names(*read_tables(spark, input_dir, "requests", "asset_coverage"))

@@ -57,6 +57,18 @@ def sheet_to_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     return layout.as_table(read_table(spark, input_dir, "sheet_rows"))
 
 
+def sheet_changed_rows(
+    spark: SparkSession, input_dir: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Fetch every sheet row that changed within the look-back, whatever its status."""
+    return intake.changed_rows(read_table(spark, input_dir, "sheet_rows"), run_date)
+
+
+def sheet_tail_rows(spark: SparkSession, input_dir: str, *, row_count: int = 100) -> DataFrame:
+    """Show the rows at the bottom of the sheet, where new requests are added."""
+    return layout.last_rows(layout.as_table(read_table(spark, input_dir, "sheet_rows")), row_count)
+
+
 def sheet_column_map(spark: SparkSession, input_dir: str) -> DataFrame:
     """Map each column title to its current column id, type and position."""
     return layout.column_map(read_table(spark, input_dir, "sheet_rows"))

@@ -17,12 +17,18 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_DIALECT, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How a header line ends. Left to find out itself, Spark also rewrites breaks within values."""
+    headers = spark.read.text(path, lineSep="\n").take(1)
+    return "\r\n" if headers and headers[0].value.endswith("\r") else "\n"
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV with declared types. An empty field is null.
 
     A header that doesn't match the schema, or a value that doesn't fit its type, stops the job
     instead of turning into nulls. Because values can span lines, Spark reads each file in one
     task: deliver a large export as many files.
     """
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "lineSep": line_end}
-    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**_DIALECT, **strict).csv(path, schema, lineSep=_line_end(spark, path))
