@@ -98,6 +98,7 @@ def _opportunity_sums(run_time: datetime) -> dict[str, Column]:
 
 
 def _as_reported(sums: DataFrame) -> DataFrame:
+    """Round the two upgrades and add `total_usd`, in which a missing opportunity counts as 0."""
     rounded = sums.withColumns({name: F.bround(name, 1) for name in ("support_usd", "track_usd")})
     return rounded.withColumn("total_usd", sum(map(or_zero, OPPORTUNITIES)))
 
