@@ -67,8 +67,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coverdesk", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=job.__doc__.split("\n")[0], description=job.__doc__)
-        command.add_argument("input_dir", help="the folder that holds the source tables")
+        summary = job.__doc__.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=job.__doc__)
+        command.add_argument("input_dir", help="the source tables' folder, or catalog:DATABASE")
         command.add_argument("--result-dir", help="a new folder for the result; else it is shown")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

@@ -1,6 +1,7 @@
 """Reshaping whole frames by their column types, and putting frames together."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once for all actions in the block. Lost parts are simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def require(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike `dropna`, this reaches the scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

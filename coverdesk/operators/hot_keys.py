@@ -1,22 +1,33 @@
 """Finding the keys that hold more rows than one task should get, and where to cut them."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 8192
 SAMPLES_PER_SLICE = 32
 
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+class Cut(NamedTuple):
+    """A place at which a hot key is cut. `point` is (`key_hash`, *order) as a JSON object."""
+
+    key_hash: int
+    point: str
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """One number that stands for the key. Without key columns, all rows share it."""
     return F.xxhash64(F.lit(0), *keys).alias("key_hash")
 
 
-def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Row]:
-    """Rows of (`key_hash`, *order), ascending, that cut each hot key into slices of like size.
+def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
+    """The cuts that divide each hot key, along `order`, into slices of like size.
 
     A slice is a fraction of an even shuffle partition; a key smaller than that gets no cut. The
     cuts come from a sample of fixed size, and there are about `MAX_SLICES` at most. They only
@@ -27,9 +38,12 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     points = rows.select(key_hash(keys), *order)
     sample = points.sample(sample_size / max(points.count(), sample_size), seed=0)
     place = F.row_number().over(Window.partitionBy("key_hash").orderBy(*points.columns))
-    cuts = (
-        sample.select(F.struct("*").alias("point"), place.alias("place"))
-        .where(F.col("place") % SAMPLES_PER_SLICE == 0)
-        .collect()
-    )
-    return [cut.point for cut in sorted(cuts, key=lambda cut: (cut.point.key_hash, cut.place))]
+    cuts = sample.withColumn("_place", place).where(F.col("_place") % SAMPLES_PER_SLICE == 0)
+    point = F.to_json(F.struct(*points.columns), _JSON_OPTIONS)
+    return [Cut(*row) for row in cuts.select("key_hash", point).collect()]
+
+
+def sorted_points(cuts: Sequence[Cut], point_type: StructType) -> Column:
+    """The cuts' points as one constant array, in ascending order."""
+    text = f"[{','.join(cut.point for cut in cuts)}]"
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(point_type), _JSON_OPTIONS))

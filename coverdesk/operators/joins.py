@@ -32,28 +32,43 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows and say whether every executor can be given a copy.
 
     Spark's own estimate is no help here: it is far too high after a join and too low after an
-    explode. A session that has turned broadcasts off gets none.
+    explode. The limit is `BROADCAST_SETTING`, in bytes; 0 allows no broadcast at all.
     """
-    settings = rows.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if limit <= 0:
         return False
     fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.schema))
     variable = [size for size in map(_variable_bytes, rows.schema) if size is not None]
     [[measured]] = rows.agg(total(sum(variable, fixed))).collect()
-    return measured <= int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return measured <= limit
+
+
+class Lookup:
+    """The smaller side of joins with large tables, which may still be too big to broadcast.
+
+    Its size is measured once, however many tables are joined to it.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, list(keys)
+        self._is_small = fits_broadcast(rows)
+
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join without shuffling the facts if the lookup is small, else with hot keys salted."""
+        if self._is_small:
+            return facts.join(F.broadcast(self._rows), self._keys, how)
+        return salted_join(facts, self._rows, self._keys, how)
+
+    def thin_out(self, facts: DataFrame) -> DataFrame:
+        """Ahead of a later join, drop the facts without a partner, unless that takes a shuffle."""
+        return self.join(facts, "left_semi") if self._is_small else facts
 
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a large table to a smaller one that may still be too big to broadcast.
-
-    The facts aren't shuffled at all if the lookup's measured size allows a broadcast. Otherwise
-    both sides are shuffled, with the facts' hot keys salted.
-    """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    """Join a large table to a `Lookup` that is needed only once."""
+    return Lookup(lookup, keys).join(facts, how)
 
 
 def salted_join(
@@ -65,7 +80,7 @@ def salted_join(
     row comes from: it separates identical rows, and a retried task gives each row the same salt
     again, which a random number would not.
     """
-    cuts = Counter(point.key_hash for point in cut_points(facts, keys))
+    cuts = Counter(cut.key_hash for cut in cut_points(facts, keys))
     if not cuts:
         return facts.join(lookup.hint("merge"), list(keys), how)
     key = key_hash(keys)

@@ -4,10 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from coverdesk.functions.numbers import or_zero
-from coverdesk.operators.hot_keys import cut_points, key_hash
+from coverdesk.operators.hot_keys import cut_points, key_hash, sorted_points
 from coverdesk.operators.joins import group_join
 
 
@@ -38,19 +37,16 @@ class OrderedGroups:
         self._in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
         self._over_slices = Window.partitionBy(*keys, "_hot_key").orderBy("_slice")
         self._cuts = cut_points(sample_from, keys, order)
+        self._is_hot = key_hash(keys).isin(sorted({cut.key_hash for cut in self._cuts}))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, which rises along a hot group's order and is null in other groups."""
         if not self._cuts:
             return rows.withColumn("_slice", F.lit(None).cast("int"))
         point = F.struct(key_hash(self._keys), *self._order)
-        point_type = rows.select(point).schema[0].dataType.toNullable()
-        cuts = F.array(*(F.struct(*map(F.lit, cut)) for cut in self._cuts))
-        number = _count_up_to(cuts.cast(ArrayType(point_type)), len(self._cuts), point)
-        return rows.withColumn("_slice", F.when(self._is_hot(), number))
-
-    def _is_hot(self) -> Column:
-        return key_hash(self._keys).isin(*{cut.key_hash for cut in self._cuts})
+        cuts = sorted_points(self._cuts, rows.select(point).schema[0].dataType)
+        number = _count_up_to(cuts, len(self._cuts), point)
+        return rows.withColumn("_slice", F.when(self._is_hot, number))
 
     def _with_carried(
         self, rows: DataFrame, summary: Column, carried: Mapping[str, Column]
@@ -59,7 +55,7 @@ class OrderedGroups:
         if not self._cuts:
             return self._sliced(rows).withColumns(dict.fromkeys(carried, F.lit(None)))
         per_slice = (
-            self._sliced(rows.where(self._is_hot()))
+            self._sliced(rows.where(self._is_hot))
             .groupBy(*self._keys, "_slice")
             .agg(summary.alias("_summary"), F.first(key_hash(self._keys)).alias("_hot_key"))
             .withColumns(dict(carried))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from coverdesk.operators.joins import group_join
 from coverdesk.sinks.folders import materialize
 
-# Texts are cut into this many segments, so they need at least this many characters.
-TEXT_SEGMENTS = 8
+# Texts are cut into segments of this many characters. Only so many different texts can agree
+# outside of one segment, however alike the texts are.
+SEGMENT_LENGTH = 2
 
 # The chance of missing a pair of sets that only just qualifies; closer pairs are missed less.
 MISS_RATE = 0.01
@@ -19,29 +20,30 @@ MISS_RATE = 0.01
 _HASHES_PER_STEP = 48
 _ITEMS_PER_PART = 100_000
 
+# A bucket with more sets than this is cut into blocks, and each two blocks meet in their own task.
+SETS_PER_BLOCK = 500
 
-def _masked_keys(text: str, length: Column) -> Column:
-    """Hashes of the text with one segment left out, if segments are laid out for `length`."""
 
-    def without(segment: int) -> Column:
-        start, end = (F.floor(length * edge / TEXT_SEGMENTS) for edge in (segment, segment + 1))
-        head, tail = F.left(text, start.cast("int")), F.right(text, (length - end).cast("int"))
-        return F.xxhash64(length, F.lit(segment), head, tail)
+def _masked(texts: DataFrame, text: str, length: Column) -> DataFrame:
+    """Each text once per segment of a text of `length`, with a `_key` that ignores the segment."""
+    size, start = F.col("_length"), F.col("_start")
+    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(SEGMENT_LENGTH))
+    head, tail = F.left(text, start), F.right(text, size - start - SEGMENT_LENGTH)
+    segments = texts.withColumn("_length", length).withColumn("_start", F.explode(starts))
+    return segments.select(text, F.xxhash64(size, start, head, tail).alias("_key"))
 
-    return F.explode(F.array(*map(without, range(TEXT_SEGMENTS)))).alias("_key")
 
-
-def within_one_edit(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
+def within_one_edit(
+    left: DataFrame, left_text: str, right: DataFrame, right_text: str
+) -> DataFrame:
     """All pairs of distinct values of two text columns whose edit `distance` is 0 or 1.
 
     One edit touches one segment of a text and leaves all that is before and after it intact. So
     only texts that agree outside of one segment are compared, and no pair is missed.
     """
     lengths = F.explode(F.sequence(F.length(left_text) - 1, F.length(left_text) + 1))
-    probes = left.select(left_text).distinct().withColumn("_length", lengths)
-    probes = probes.select(left_text, _masked_keys(left_text, F.col("_length")))
-    index = right.select(right_text).distinct()
-    index = index.select(right_text, _masked_keys(right_text, F.length(right_text)))
+    probes = _masked(left.select(left_text).distinct(), left_text, lengths)
+    index = _masked(right.select(right_text).distinct(), right_text, F.length(right_text))
     distance = F.levenshtein(left_text, right_text, threshold=1).alias("distance")
     pairs = index.join(probes, "_key").select(left_text, right_text, distance)
     return pairs.where("distance >= 0").distinct()
@@ -73,17 +75,26 @@ def _buckets(set_items: DataFrame, bands: int, length: int) -> DataFrame:
     return signatures.select("set", "size", F.explode("bands").alias("bucket"))
 
 
-def _similar_distinct_sets(set_items: DataFrame, set_count: int, threshold: float) -> DataFrame:
+def _bucket_mates(buckets: DataFrame, block_size: int) -> DataFrame:
+    """The sets that share a bucket, as `set_a` < `set_b`, once per bucket that they share."""
+    shared = buckets.groupBy("bucket").count().where("count > 1")
+    blocks = shared.select("bucket", F.ceil(F.col("count") / block_size).alias("blocks"))
+    members = group_join(buckets, blocks, ["bucket"])
+    own = F.pmod(F.xxhash64("set"), "blocks")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    meeting = ["bucket", "block_a", "block_b"]
+    first = members.select("set", "size", "bucket", own, every).toDF("set_a", "size_a", *meeting)
+    second = members.select("set", "size", "bucket", every, own).toDF("set_b", "size_b", *meeting)
+    return first.join(second.hint("merge"), meeting).where("set_a < set_b").drop(*meeting)
+
+
+def _similar_distinct_sets(
+    set_items: DataFrame, set_count: int, threshold: float, block_size: int
+) -> DataFrame:
     """Pairs of different sets that share a bucket and, counted exactly, reach the threshold."""
-    buckets = _buckets(set_items, *_band_shape(set_count, threshold))
+    buckets = materialize(_buckets(set_items, *_band_shape(set_count, threshold)))
     sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    candidates = (
-        buckets.toDF("set_a", "size_a", "bucket")
-        .join(buckets.toDF("set_b", "size_b", "bucket").hint("merge"), "bucket")
-        .where((F.col("set_a") < F.col("set_b")) & sizes_allow)
-        .drop("bucket")
-        .distinct()
-    )
+    candidates = _bucket_mates(buckets, block_size).where(sizes_allow).distinct()
     items = set_items.select("set", "item")
     similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     return (
@@ -97,7 +108,12 @@ def _similar_distinct_sets(set_items: DataFrame, set_count: int, threshold: floa
 
 
 def similar_sets(
-    rows: DataFrame, owner: Sequence[str], item: str, threshold: float, min_size: int
+    rows: DataFrame,
+    owner: Sequence[str],
+    item: str,
+    threshold: float,
+    min_size: int,
+    block_size: int = SETS_PER_BLOCK,
 ) -> DataFrame:
     """Pairs of owners whose sets of items have a Jaccard `similarity` of at least `threshold`.
 
@@ -117,9 +133,13 @@ def similar_sets(
     set_items = materialize(set_items.repartition("set", part))
 
     equal = sets.select("set", "set", "size", F.lit(1.0))
-    set_pairs = _similar_distinct_sets(set_items, owners.count(), threshold).union(equal)
+    alike = _similar_distinct_sets(set_items, owners.count(), threshold, block_size)
     named = owners.select("set", F.struct(*owner))
-    pairs = set_pairs.join(named.toDF("set_a", "a"), "set_a").join(named.toDF("set_b", "b"), "set_b")
-    return pairs.where("set_a != set_b OR a < b").select(
-        F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"), "shared", "similarity"
+    ends = F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second")
+    return (
+        alike.union(equal)
+        .join(named.toDF("set_a", "a"), "set_a")
+        .join(named.toDF("set_b", "b"), "set_b")
+        .where("set_a != set_b OR a < b")
+        .select(*ends, "shared", "similarity")
     )

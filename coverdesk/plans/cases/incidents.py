@@ -108,9 +108,9 @@ def on_uncovered_devices(support_cases: DataFrame, telemetry: DataFrame) -> Data
     # Readings have no incident_id, so they sort before incidents of the same instant.
     devices = OrderedGroups(timeline(support_cases, readings), ["serial"], ["at", "incident_id"])
     incidents = latest_incidents(support_cases, "current_serial_number", opened)
-    events = devices.previous(timeline(incidents, final_readings(readings)), F.col("reading"), "last")
+    events = timeline(incidents, final_readings(readings))
     return (
-        require(events, "incident_id", "last")
+        require(devices.previous(events, F.col("reading"), "last"), "incident_id", "last")
         .select("incident_id", "serial", F.col("at").alias(opened), "last.*")
         .where(none_of("contract_lines_status", [ACTIVE]))
     )

@@ -50,7 +50,9 @@ def with_family_band(rows: DataFrame, price_list: DataFrame) -> DataFrame:
     return lookup_join(rows, usual, ["product_family"], "left")
 
 
-def case_feed(support_cases: DataFrame, contract_types: DataFrame, price_list: DataFrame) -> DataFrame:
+def case_feed(
+    support_cases: DataFrame, contract_types: DataFrame, price_list: DataFrame
+) -> DataFrame:
     """Every case with its contract type's details and its product's band and track prices."""
     shown = "incident_id", "id", "flag", "contract_type", "sr_product_id"
     cases = support_cases.select(*shown, F.col("sr_product_id").alias("product_id"))
@@ -71,7 +73,9 @@ def device_feed(telemetry: DataFrame, price_list: DataFrame) -> DataFrame:
     )
 
 
-def line_feed(installed_base: DataFrame, contract_types: DataFrame, price_list: DataFrame) -> DataFrame:
+def line_feed(
+    installed_base: DataFrame, contract_types: DataFrame, price_list: DataFrame
+) -> DataFrame:
     """Every line, described and priced by today's mappings instead of by its own copy of them."""
     lines = installed_base.select(
         *LINE_COLUMNS, support_end().alias("support_end"), current_amount().alias("current_amount")

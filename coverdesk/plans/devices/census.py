@@ -9,6 +9,7 @@ from coverdesk.operators.frames import amounts_as_double, require, union_all
 from coverdesk.operators.joins import group_join
 from coverdesk.operators.ordered import OrderedGroups
 from coverdesk.plans.devices.readings import device_readings, with_serial
+from coverdesk.sinks.folders import materialize
 from coverdesk.sources.tables import CUSTOMER, FACT_TABLES
 
 # A sketch has 2 ** 14 registers: about 8 kB at most, for a standard error of 0.8%.
@@ -18,15 +19,19 @@ SKETCH_PRECISION = 14
 def reporting_sites(telemetry: DataFrame) -> DataFrame:
     """Each account's parties (sites) with readings, its collectors and its last collection."""
     account = list(FACT_TABLES["telemetry"])
-    readings = require(telemetry, *account).withColumn("party", or_zero("party_id"))
-    parties = OrderedGroups(readings, account, ["party"]).joined_text(
-        readings.select(*account, "party").distinct(),
+    sites = materialize(
+        require(telemetry, *account)
+        .groupBy(*account, or_zero("party_id").alias("party"), "appliance_id")
+        .agg(F.max("collection_date").alias("collection_date"))
+    )
+    parties = OrderedGroups(sites, account, ["party"]).joined_text(
+        sites.select(*account, "party").distinct(),
         text=F.col("party").cast("string"),
         separator=",",
         name="party_list",
         sums={"party_count": F.lit(1)},
     )
-    collectors = readings.groupBy(*account).agg(
+    collectors = sites.groupBy(*account).agg(
         F.count_distinct("appliance_id").alias("collector_count"),
         F.max("collection_date").alias("last_collection"),
     )
@@ -66,7 +71,7 @@ def monthly_sketches(telemetry: DataFrame) -> DataFrame:
 
 
 def device_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct devices per family and month, and over all time (month null), from sketches alone."""
+    """Distinct devices per family and month and over all time (month null), from the sketches."""
     all_time = sketches.groupBy("product_family").agg(
         F.sum("reading_count").alias("reading_count"), F.hll_union_agg("sketch").alias("sketch")
     )

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverdesk.defaults import RUN_DATE
 from coverdesk.plans.devices import census, inventory, readings
 from coverdesk.sinks.folders import output_folder
 from coverdesk.sources.tables import read_table, read_tables
@@ -38,6 +39,14 @@ def device_contract_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return readings.contract_history(read_table(spark, input_dir, "telemetry"))
 
 
+def expiring_device_contracts(
+    spark: SparkSession, input_dir: str, *, run_date: date = RUN_DATE, within_days: int = 90
+) -> DataFrame:
+    """List the contracts under which devices in use are about to lose their cover."""
+    telemetry = read_table(spark, input_dir, "telemetry")
+    return readings.expiring_contracts(telemetry, run_date, within_days)
+
+
 def device_inventory_merge(
     spark: SparkSession,
     input_dir: str,

@@ -1,12 +1,16 @@
 """Readings of identifiable devices, and the history of contract states that they add up to."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverdesk.functions.numbers import total
 from coverdesk.functions.text import clean_serial
-from coverdesk.operators.frames import require
+from coverdesk.operators.frames import amounts_as_double, require
 from coverdesk.operators.groups import last_per_key
 from coverdesk.operators.ordered import OrderedGroups
+from coverdesk.sources.tables import FACT_TABLES
 
 ACTIVE = "ACTIVE"
 CONTRACT_STATE = ("contract_number", "contract_lines_status")
@@ -31,6 +35,27 @@ def final_readings(readings: DataFrame) -> DataFrame:
     return last_per_key(readings.select(*seen, *LOAD_ORDER), seen, LOAD_ORDER)
 
 
+def expiring_contracts(telemetry: DataFrame, run_date: date, within_days: int) -> DataFrame:
+    """Per account and contract, the devices whose cover ends in the next `within_days` days.
+
+    A device's newest reading in the account decides, so a renewed device doesn't count.
+    """
+    account, end = FACT_TABLES["telemetry"], F.col("contract_line_end_date")
+    device, recency = [*account, "serial"], ["collection_date", *LOAD_ORDER, end, "snt"]
+    readings = require(device_readings(telemetry), *account).select(*device, *recency)
+    due = F.datediff(end, F.lit(run_date)).between(0, within_days)
+    return amounts_as_double(
+        last_per_key(readings, device, recency)
+        .where((F.col("contract_lines_status") == ACTIVE) & due)
+        .groupBy(*account, "contract_number")
+        .agg(
+            F.count("*").alias("device_count"),
+            F.min(end).alias("first_end_date"),
+            total("snt").alias("basic_service_usd"),
+        )
+    )
+
+
 def contract_history(telemetry: DataFrame) -> DataFrame:
     """Each device's periods with an unchanged contract state; the current one has no `valid_to`.
 
@@ -45,8 +70,9 @@ def contract_history(telemetry: DataFrame) -> DataFrame:
     rows = newest_first.previous(rows, F.struct("collection_date", "state"), "next")
     change = F.when(F.col("next.state") != F.col("state"), F.col("next.collection_date"))
     rows = newest_first.previous(rows, change, "later_change")
+    valid_to = F.coalesce(change, "later_change").alias("valid_to")
     return (
-        rows.groupBy("serial", F.coalesce(change, "later_change").alias("valid_to"), *CONTRACT_STATE)
+        rows.groupBy("serial", valid_to, *CONTRACT_STATE)
         .agg(F.min("collection_date").alias("valid_from"), F.count("*").alias("reading_count"))
         .select("serial", "valid_from", "valid_to", *CONTRACT_STATE, "reading_count")
     )

@@ -50,7 +50,8 @@ def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) ->
     distinct combinations of features instead of over the table. A faint prior on the labels 0
     and 1 keeps the fit defined when the examples have a single outcome, or there are none.
     """
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1e-3 AS weight")
+    labels = examples.sparkSession.range(2, numPartitions=1).toDF("label")
+    prior = labels.withColumn("weight", F.lit(1e-3))
     hasher = FeatureHasher(
         inputCols=list(features),
         categoricalCols=list(features),
@@ -113,6 +114,6 @@ def with_estimated_price(lines: DataFrame, priced_lines: DataFrame) -> DataFrame
         )
     )
     specific = markups.where(~F.col("overall") & (F.col("lines") >= MIN_MARKUP_LINES))
-    matched = lookup_join(lines, specific.select(*MARKUP_FEATURES, "markup"), MARKUP_FEATURES, "left")
+    matched = lookup_join(lines, specific.drop("lines", "overall"), MARKUP_FEATURES, "left")
     markup = F.coalesce("markup", markups.where("overall").select("markup").scalar(), F.lit(1.0))
     return matched.select(*lines.columns, (list_price * markup).alias("estimated_price"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from coverdesk.operators.frames import require
 from coverdesk.operators.groups import top_per_key
-from coverdesk.operators.joins import group_join
 from coverdesk.operators.ordered import OrderedGroups
 from coverdesk.sinks.folders import materialize
 from coverdesk.sources.tables import CUSTOMER
@@ -90,7 +89,9 @@ def _most_similar(owned: DataFrame, families: Sequence[str], places: int) -> Dat
 
     packed = baskets.select(F.struct(*CUSTOMER).alias("account"), "basket")
     account_type = packed.schema["account"].dataType.simpleString()
-    scored = packed.mapInArrow(recommend, f"account {account_type}, place int, number int, score double")
+    scored = packed.mapInArrow(
+        recommend, f"account {account_type}, place int, number int, score double"
+    )
     return scored.select("account.*", "place", F.get(names, "number").alias(FAMILY), "score")
 
 

@@ -15,7 +15,8 @@ from coverdesk.sources.tables import CUSTOMER
 
 ENTITY = "business_entity_name"
 
-# Clustering looks at the most common entities only. Means and distances cover all of them.
+# For clustering, this many of the most common entities get an axis each, and any others are
+# hashed onto those axes. Means and distances keep all entities apart.
 MAX_AXES = 64
 ACCOUNTS_PER_TASK = 50_000
 
@@ -27,11 +28,14 @@ def _assign(counts: DataFrame, segment_count: int) -> DataFrame:
     line_count = F.sum("lines").alias("line_count")
     if not axes:
         return counts.groupBy(*CUSTOMER).agg(line_count, F.lit(0).alias("segment"))
-    shares = [total("lines", F.col(ENTITY) == axis[ENTITY]) / F.sum("lines") for axis in axes]
+    own_axis = F.nullifzero(F.array_position(F.lit([row[ENTITY] for row in axes]), F.col(ENTITY)))
+    axis = F.pmod(F.coalesce(own_axis - 1, F.xxhash64(ENTITY)), len(axes))
+    shares = [total("lines", F.col("axis") == n) / F.sum("lines") for n in range(len(axes))]
     # The first centres are drawn by position. Laying the rows out by their content alone makes a
     # rerun give the same split, however the input is stored.
     mixes = (
-        counts.groupBy(*CUSTOMER)
+        counts.withColumn("axis", axis)
+        .groupBy(*CUSTOMER)
         .agg(line_count, F.array(*shares).alias("mix"))
         .repartition(math.ceil(axes[0].accounts / ACCOUNTS_PER_TASK) + 1, *CUSTOMER)
         .sortWithinPartitions(*CUSTOMER)

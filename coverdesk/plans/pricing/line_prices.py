@@ -64,7 +64,11 @@ def price_gaps(installed_base: DataFrame, price_list: DataFrame) -> DataFrame:
     quoted = (
         price_list.unpivot("product_sku", SERVICE_CODES, "service_code", "price")
         .groupBy(F.col("product_sku").alias("product_id"), "service_code")
-        .agg(F.count("price").alias("prices"), F.min("price").alias("low"), F.max("price").alias("high"))
+        .agg(
+            F.count("price").alias("prices"),
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
+        )
     )
     conflict = F.col("low") < F.col("high")
     problem = (

@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverdesk.functions.lines import current_amount, is_appliance, is_covered
 from coverdesk.functions.numbers import or_zero, total
 from coverdesk.functions.verdicts import sign_check
 from coverdesk.operators.frames import amounts_as_double, require
-from coverdesk.operators.groups import most_frequent, top_per_key
+from coverdesk.operators.groups import heaviest, top_per_key
 from coverdesk.plans.pricing import rules
 from coverdesk.plans.reports.attachment import links_by_account, request_totals
 from coverdesk.sinks.folders import materialize
@@ -33,7 +33,7 @@ def _track_estimate() -> Column:
 
 
 def _gain(new_price: Column) -> Column:
-    """What a line brings in more at a new price; null if there is none, or if it would be a loss."""
+    """What a line brings in more at a new price; null without one, or if it would be a loss."""
     return F.when(new_price >= current_amount(), new_price - current_amount())
 
 
@@ -81,8 +81,8 @@ def track_upgrade(installed_base: DataFrame, price_list: DataFrame) -> DataFrame
     )
 
 
-def _fully_priced(installed_base: DataFrame, price_list: DataFrame) -> DataFrame:
-    prices = "snt", rules.support_prices(), *LEVEL2_CODES
+def _fully_priced(installed_base: DataFrame, price_list: DataFrame, *also: Column) -> DataFrame:
+    prices = "snt", rules.support_prices(), *LEVEL2_CODES, *also
     lines = rules.with_prices(require(installed_base, *CUSTOMER), price_list, prices)
     return rules.with_uplift_price(lines)
 
@@ -122,12 +122,20 @@ def ranking(
     installed_base: DataFrame, price_list: DataFrame, run_time: datetime, places: int
 ) -> DataFrame:
     """The accounts with the greatest combined opportunity in each sales segment."""
-    priced = _fully_priced(installed_base, price_list)
-    sums = priced.groupBy(*CUSTOMER).agg(*_opportunity_sums(run_time).values())
-    lines = require(installed_base, *CUSTOMER).withColumnRenamed("sales_level_2", "segment")
-    accounts = _as_reported(sums.dropna("all", subset=OPPORTUNITIES).fillna(0)).join(
-        most_frequent(lines, CUSTOMER, "segment"), list(CUSTOMER)
+    # A line comes once per price list row of its product, but has only one vote for a segment.
+    listing = F.row_number().over(Window.partitionBy("product_sku").orderBy("snt"))
+    votes = F.count_if(or_zero("listing") <= 1).alias("votes")
+    sums = (
+        _fully_priced(installed_base, price_list, listing.alias("listing"))
+        .groupBy(*CUSTOMER, "sales_level_2")
+        .agg(votes, *_opportunity_sums(run_time).values())
+        .groupBy(*CUSTOMER)
+        .agg(
+            heaviest("sales_level_2", "votes").alias("segment"),
+            *(F.sum(name).alias(name) for name in OPPORTUNITIES),
+        )
     )
+    accounts = _as_reported(sums.dropna("all", subset=OPPORTUNITIES).fillna(0))
     best = top_per_key(accounts, ["segment"], [F.desc("total_usd"), *CUSTOMER], places)
     shown = *CUSTOMER, "segment", "place", *OPPORTUNITIES, "total_usd"
     return amounts_as_double(best.select(*shown))
@@ -146,7 +154,8 @@ def recommended_service(
         F.min("snt").alias("basic_price"),
         F.min(F.when(F.col("sspt_yorn") == "Y", F.col("sssnt"))).alias("upgrade_price"),
     )
-    lines = with_account(installed_base, "installed_base").where(rules.open_to_basic_service(run_time))
+    serviceable = installed_base.where(rules.open_to_basic_service(run_time))
+    lines = with_account(serviceable, "installed_base")
     may_upgrade = (F.col("eligible") == "Y") & F.col("adjusted_category").isin(*rules.UPGRADE_BANDS)
     offer = (
         F.when(may_upgrade & F.isnotnull("upgrade_price"), "upgrade")

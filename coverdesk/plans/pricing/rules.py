@@ -95,7 +95,9 @@ STANDARD_UPLIFTS = {
 }
 
 
-def with_prices(rows: DataFrame, price_list: DataFrame, columns: Iterable[Column | str]) -> DataFrame:
+def with_prices(
+    rows: DataFrame, price_list: DataFrame, columns: Iterable[Column | str]
+) -> DataFrame:
     """Each row once per price list row of its `product_id`, or once with nulls if there is none."""
     prices = price_list.select(F.col("product_sku").alias("product_id"), *columns)
     return lookup_join(rows, prices, ["product_id"], "left")
@@ -163,9 +165,13 @@ def with_uplift_price(priced_lines: DataFrame) -> DataFrame:
     """Add `uplift_price`: what a line's recommended support upgrade costs a year; 0 without one."""
     offer = F.col("sntc_sspt_offer_flag")
     is_combined = offer.eqNullSafe(COMBINED_SERVICES)
+    within_offers = [
+        F.when(offer == name, _places(uplifts, "contract_type"))
+        for name, uplifts in OFFER_UPLIFTS.items()
+    ]
     places = F.coalesce(
         _places(OVERRIDING_UPLIFTS, "contract_type"),
-        *(F.when(offer == name, _places(own, "contract_type")) for name, own in OFFER_UPLIFTS.items()),
+        *within_offers,
         F.when(~is_combined, _places(STANDARD_UPLIFTS, "contract_type")),
     )
     rule = F.col("_rule")

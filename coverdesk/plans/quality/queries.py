@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverdesk.defaults import RUN_DATE
 from coverdesk.operators.frames import amounts_as_double, union_all
 from coverdesk.operators.parallel import run_each
-from coverdesk.plans.quality import row_counts, validation
+from coverdesk.plans.quality import mappings, row_counts, validation
 from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.folders import output_folder
 from coverdesk.sources.tables import FACT_TABLES, read_table, read_tables, read_verified_table
@@ -41,6 +41,11 @@ def approx_line_value_quantiles(spark: SparkSession, input_dir: str) -> DataFram
     return validation.line_value_quantiles(read_table(spark, input_dir, "installed_base"))
 
 
+def contract_type_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find lines whose contract type details, which set their price, differ from the mapping."""
+    return mappings.stale_copies(*read_tables(spark, input_dir, "installed_base", "contract_types"))
+
+
 def installed_base_quarantine(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -57,4 +62,5 @@ def installed_base_quarantine(
         quarantine: lines.where("reasons != ''"),
     }
     run_each(spark, lambda table: table.append(loads[table], run_date, keep_empty=True), loads)
-    return amounts_as_double(quarantine.read_run(run_date, lines.schema).select(*QUARANTINE_SUMMARY))
+    set_aside = quarantine.read_run(run_date, lines.schema)
+    return amounts_as_double(set_aside.select(*QUARANTINE_SUMMARY))

@@ -20,8 +20,9 @@ QUANTILE_ACCURACY = 4000
 
 def with_reasons(installed_base: DataFrame) -> DataFrame:
     """Add `reasons`: the checks that a line fails, separated by commas; '' for a sound line."""
+    no_id = or_blank("customer_id") == ""
     failures = {
-        "no_account": (or_blank("customer_id") == "") | none_of("account_identifier", ACCOUNT_TYPES),
+        "no_account": no_id | none_of("account_identifier", ACCOUNT_TYPES),
         "bad_coverage": none_of("coverage", ["COVERED", "NOT COVERED"]),
         "bad_ldos": support_end().isNull(),
         "negative_amount": F.least("asset_list_amount", "default_service_list_price_usd") < 0,
@@ -61,8 +62,8 @@ def null_profile(rows: DataFrame, table: str) -> DataFrame:
 def line_value_quantiles(installed_base: DataFrame) -> DataFrame:
     """The range and the estimated quantiles of covered lines' yearly values, per product family."""
     amount = F.col(ANNUALIZED_AMOUNT).cast("double")
-    families = require(installed_base, ANNUALIZED_AMOUNT).where(is_covered()).groupBy("product_family")
-    summary = families.agg(
+    lines = require(installed_base, ANNUALIZED_AMOUNT).where(is_covered())
+    summary = lines.groupBy("product_family").agg(
         F.count("*").alias("line_count"),
         F.min(amount).alias("min_amount"),
         F.max(amount).alias("max_amount"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coverdesk.functions.numbers import total
 from coverdesk.operators.frames import amounts_as_double, require
-from coverdesk.operators.joins import group_join, lookup_join
+from coverdesk.operators.joins import Lookup, group_join
 from coverdesk.plans.requests.accounts import listed_accounts, requested_accounts
 from coverdesk.sources.tables import ACCOUNT, with_account
 
@@ -45,9 +45,14 @@ def cases_by_account(support_cases: DataFrame) -> DataFrame:
     return with_account(with_party_view(support_cases.where("flag != 'CR'")), "support_cases")
 
 
-def attach(facts: DataFrame, links: DataFrame) -> DataFrame:
+def receivers_of(links: DataFrame) -> Lookup:
+    """The links as a lookup from an account to the requests that receive its rows."""
+    return Lookup(links.select("request_id", *ACCOUNT), ACCOUNT)
+
+
+def attach(facts: DataFrame, receivers: Lookup) -> DataFrame:
     """Each fact row once per request that receives its account; other rows are left out."""
-    return lookup_join(require(facts, *ACCOUNT), links.select("request_id", *ACCOUNT), ACCOUNT)
+    return receivers.join(require(facts, *ACCOUNT))
 
 
 def linked_totals(

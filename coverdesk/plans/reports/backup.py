@@ -36,6 +36,14 @@ class TablePair:
         return AppendTable(self.backup, "snapshot_date")
 
 
+def named_pairs(names: Sequence[str], sources: Folder, backups: Folder) -> list[TablePair]:
+    """The pairs written 'TABLE=BACKUP', or just 'TABLE' for a backup with the usual suffix."""
+    return [
+        TablePair(table, sources / table, backups / (twin or table + SUFFIX))
+        for table, _, twin in (name.partition("=") for name in names)
+    ]
+
+
 def back_up(spark: SparkSession, pairs: Sequence[TablePair], snapshot_date: date) -> None:
     """Append every table, with the columns that it has, to its backup as a snapshot of this date.
 
@@ -51,6 +59,29 @@ def back_up(spark: SparkSession, pairs: Sequence[TablePair], snapshot_date: date
     run_each(spark, copy, [pair for pair in pairs if not pair.snapshots.holds(snapshot_date)])
 
 
+def compare_snapshots(pairs: Sequence[TablePair], snapshot_date: date) -> DataFrame:
+    """Whether each table's snapshot of this date is `identical` to the table as it is now.
+
+    Row counts and sums of row hashes are compared, so no row is shuffled and order is ignored.
+    """
+
+    def compare(pair: TablePair) -> DataFrame:
+        source = pair.source.read()
+        snapshot = pair.snapshots.read_run(snapshot_date, source.schema)
+        # Spark's hash skips nulls, so their places have to be hashed as well.
+        row_hash = F.xxhash64(*source.columns, *map(F.isnull, source.columns)).cast("decimal(19,0)")
+        hashes = [source.select(row_hash.alias("source")), snapshot.select(row_hash.alias("copy"))]
+        same_sum = F.sum("source").eqNullSafe(F.sum("copy"))
+        return union_all(hashes).agg(
+            F.lit(pair.name).alias("table_name"),
+            F.count("source").alias("source_rows"),
+            F.count("copy").alias("snapshot_rows"),
+            (same_sum & (F.count("source") == F.count("copy"))).alias("identical"),
+        )
+
+    return union_all(map(compare, pairs))
+
+
 def snapshot_sizes(spark: SparkSession, pairs: Sequence[TablePair]) -> DataFrame:
     """The rows in each stored snapshot, and in its backup table up to and including it."""
 

@@ -11,11 +11,25 @@ from coverdesk.functions.text import clean_serial, without_spaces
 from coverdesk.operators.frames import amounts_as_double, conform, require, union_all
 from coverdesk.operators.joins import lookup_join
 from coverdesk.operators.parallel import run_each
-from coverdesk.plans.reports.attachment import attach, cases_by_account, links_by_account
+from coverdesk.plans.reports.attachment import (
+    attach,
+    cases_by_account,
+    links_by_account,
+    receivers_of,
+)
 from coverdesk.plans.requests.accounts import requested_accounts
 from coverdesk.plans.requests.selection import in_process
 from coverdesk.sinks.folders import Folder
-from coverdesk.sources.schemas import AMOUNT, BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, extended, schema_of
+from coverdesk.sources.schemas import (
+    AMOUNT,
+    BIGINT,
+    DOUBLE,
+    INT,
+    TEXT,
+    TIMESTAMP,
+    extended,
+    schema_of,
+)
 from coverdesk.sources.tables import ACCOUNT, with_account
 
 SOURCES = ("requests", "installed_base", "asset_coverage", "support_cases")
@@ -139,7 +153,7 @@ def run(sources: Mapping[str, DataFrame], output: Folder, link_prefix: str) -> D
     serial number that it doesn't hold yet.
     """
     requests = in_process(sources["requests"])
-    links = links_by_account(requests)
+    receivers = receivers_of(links_by_account(requests))
     views = {
         "uncovered": uncovered_view(sources["installed_base"]),
         "contracts": contracts_view(sources["installed_base"]),
@@ -148,7 +162,7 @@ def run(sources: Mapping[str, DataFrame], output: Folder, link_prefix: str) -> D
     }
 
     def write_extract(view: str) -> None:
-        rows = attach(views[view], links).sortWithinPartitions("request_id")
+        rows = attach(views[view], receivers).sortWithinPartitions("request_id")
         (output / "extracts" / view).replace(rows.write.format("parquet"))
 
     run_each(output.spark, write_extract, views)

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from coverdesk.operators.frames import empty_frame, union_all
 from coverdesk.operators.parallel import run_each
 from coverdesk.plans.reports import metrics, tracker
-from coverdesk.plans.reports.attachment import links_by_id
-from coverdesk.plans.reports.publishing import publish, published_rows, published_table
+from coverdesk.plans.reports.attachment import links_by_id, receivers_of
+from coverdesk.plans.reports.publishing import publish, published_table, report_rows
 from coverdesk.plans.requests.selection import pending
 from coverdesk.plans.sheet import intake
 from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.folders import Folder, materialize
 from coverdesk.sources.schemas import BIGINT, REQUESTS, TEXT, schema_of
-from coverdesk.sources.tables import FACT_TABLES
+from coverdesk.sources.tables import FACT_TABLES, with_account
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +60,17 @@ def run(
         return empty_frame(output.spark, SUMMARY)
     requests = run_requests.read_run(run_date, REQUESTS)
     links = materialize(links_by_id(requests))
+    receivers = receivers_of(links)
+
+    def of_run_accounts(table: str) -> DataFrame:
+        return receivers.thin_out(with_account(sources[table], table))
 
     def publish_step(table: str) -> DataFrame:
         if table == "quality":
-            lines, assets = sources["installed_base"], sources["asset_coverage"]
+            lines, assets = of_run_accounts("installed_base"), of_run_accounts("asset_coverage")
             rows = metrics.quality_table(metrics.report_figures(lines, assets, links), requests)
         else:
-            rows = published_rows(table, sources[table], links)
+            rows = report_rows(table, sources[table], receivers)
         return publish(published_table(output, table), rows, run_date)
 
     steps = [*FACT_TABLES, "quality"]

@@ -111,7 +111,7 @@ def quality_table(
 def unchecked_requests(
     requests: DataFrame, installed_base: DataFrame, asset_coverage: DataFrame, links: DataFrame
 ) -> DataFrame:
-    """The requests that the quality table leaves out for lack of covered assets, and what they have."""
+    """The requests that the quality table leaves out for lack of covered assets, and why."""
     lines = with_account(installed_base, "installed_base").select(*ACCOUNT, F.lit(1).alias("line"))
     assets = with_account(asset_coverage, "asset_coverage").select(*ACCOUNT, "coverage")
     measures = {

@@ -9,6 +9,7 @@ from coverdesk.functions.dates import or_missing_date, utc_text
 from coverdesk.functions.numbers import or_zero
 from coverdesk.functions.text import is_digits, matches, whole_part
 from coverdesk.operators.frames import amounts_as_double, fill_by_type
+from coverdesk.operators.joins import Lookup
 from coverdesk.plans.reports.attachment import attach, with_party_view
 from coverdesk.plans.requests.accounts import report_key
 from coverdesk.sinks.append_table import AppendTable, Run
@@ -111,10 +112,10 @@ _SPECIAL_CLEANING = {
 }
 
 
-def published_rows(table: str, facts: DataFrame, links: DataFrame) -> DataFrame:
-    """The linked rows of a fact table, cleaned and in their published shape."""
-    cleaned = amounts_as_double(_SPECIAL_CLEANING.get(table, _zero_numbers)(facts))
-    attached = attach(with_account(cleaned, table), links)
+def report_rows(table: str, facts: DataFrame, receivers: Lookup) -> DataFrame:
+    """The rows that requests receive from a fact table, cleaned and with amounts still exact."""
+    cleaned = _SPECIAL_CLEANING.get(table, _zero_numbers)(facts)
+    attached = attach(with_account(cleaned, table), receivers)
     return attached.select(report_key(), "request_id", *PUBLISHED_COLUMNS[table])
 
 
@@ -125,6 +126,7 @@ def published_table(output: Folder, table: str, run_column: str = "run_date") ->
 
 def publish(target: AppendTable, rows: DataFrame, run: Run) -> DataFrame:
     """Append a run's rows, once, and return them as stored. No rows means an alert, not a write."""
-    if not target.append(rows, run):
+    published = amounts_as_double(rows)
+    if not target.append(published, run):
         log.warning("ALERT: run %s has no rows for %s; nothing written", run, target.folder.path)
-    return target.read_run(run, rows.schema)
+    return target.read_run(run, published.schema)

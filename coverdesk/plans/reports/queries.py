@@ -11,8 +11,8 @@ from coverdesk.plans.reports import attachment, backup, coverage_run, daily_run,
 from coverdesk.plans.reports.publishing import (
     PUBLISHED_TABLES,
     publish,
-    published_rows,
     published_table,
+    report_rows,
 )
 from coverdesk.plans.requests.selection import pending
 from coverdesk.sinks.folders import Folder, output_folder
@@ -44,9 +44,9 @@ def _pending_tracker_rows(
 def _publish_pending(
     table: str, spark: SparkSession, input_dir: str, output_dir: str | None, run_date: date
 ) -> DataFrame:
-    facts, links = read_table(spark, input_dir, table), _pending_links(spark, input_dir)
-    target = published_table(output_folder(spark, output_dir), table)
-    return publish(target, published_rows(table, facts, links), run_date)
+    receivers = attachment.receivers_of(_pending_links(spark, input_dir))
+    rows = report_rows(table, read_table(spark, input_dir, table), receivers)
+    return publish(published_table(output_folder(spark, output_dir), table), rows, run_date)
 
 
 def account_report_run(
@@ -223,15 +223,24 @@ def back_up_tables(
     A pair is 'TABLE=BACKUP', or just 'TABLE' for the backup 'TABLE_bkp'. By default the tables
     are the eight that the daily run publishes, so `input_dir` is that run's output folder.
     """
-    sources, backups = Folder(spark, input_dir), output_folder(spark, output_dir)
-    tables = [
-        backup.TablePair(name, sources / name, backups / (twin or name + backup.SUFFIX))
-        for name, _, twin in (pair.partition("=") for pair in pairs)
-    ]
+    tables = backup.named_pairs(pairs, Folder(spark, input_dir), output_folder(spark, output_dir))
     backup.back_up(spark, tables, run_date)
     return backup.snapshot_sizes(spark, tables)
 
 
+def check_backups(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    backup_dir: str,
+    run_date: date = RUN_DATE,
+    pairs: Sequence[str] = PUBLISHED_TABLES,
+) -> DataFrame:
+    """Confirm that the snapshots made by `back_up_tables` hold exactly their tables' rows."""
+    tables = backup.named_pairs(pairs, Folder(spark, input_dir), Folder(spark, backup_dir))
+    return backup.compare_snapshots(tables, run_date)
+
+
 def backup_published_tables(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -31,7 +31,9 @@ def package_type() -> Column:
     return F.when(F.col("installed_base_rows") > 0, kind).otherwise(NO_REPORT)
 
 
-def report_row_counts(installed_base: DataFrame, telemetry: DataFrame, links: DataFrame) -> DataFrame:
+def report_row_counts(
+    installed_base: DataFrame, telemetry: DataFrame, links: DataFrame
+) -> DataFrame:
     """The `installed_base_rows` and `telemetry_rows` of each request that receives any."""
     sources = {"installed_base": installed_base, "telemetry": telemetry}
     facts = union_all(

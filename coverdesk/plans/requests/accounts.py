@@ -42,7 +42,7 @@ def listed_ids() -> Column:
 
 
 def id_pieces(requests: DataFrame) -> DataFrame:
-    """One row per comma-separated piece of each request's id list, even an empty or repeated one."""
+    """One row per comma-separated piece of each request's id list, even if empty or repeated."""
     pieces = requests.select(
         "request_id", account_type(), F.posexplode(_raw_pieces()).alias("position", "raw_piece")
     )

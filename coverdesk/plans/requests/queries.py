@@ -85,6 +85,17 @@ def assign_analysts(
     return workload.assign(read_table(spark, input_dir, "requests"), cleared_analyst, capacity)
 
 
+def analyst_workload(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    capacity: int = workload.CAPACITY,
+) -> DataFrame:
+    """Show how many requests each analyst has in process, and how long the oldest has waited."""
+    return workload.analyst_loads(read_table(spark, input_dir, "requests"), run_date, capacity)
+
+
 def request_turnaround(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure the working days from request to finished report, per analyst and month."""
     return workload.turnaround(read_table(spark, input_dir, "requests"))

@@ -1,5 +1,7 @@
 """The analysts' work: handing out requests, timing them and sampling them for a second look."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,29 @@ def assign(
     )
 
 
+def with_assignments(requests: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The requests, with the analyst that `assign` found for those that were waiting."""
+    given = assignments.where("assigned").select("request_id", "analyst")
+    staffed = requests.join(given, "request_id", "left")
+    return staffed.withColumn("assigned_da", F.coalesce("analyst", "assigned_da")).drop("analyst")
+
+
+def analyst_loads(requests: DataFrame, run_date: date, capacity: int = CAPACITY) -> DataFrame:
+    """Each analyst's requests in process, room for more, and the oldest one's working days."""
+    is_open = F.col("op_status") == "In Process"
+    oldest = F.min(F.when(is_open, F.least(utc_date("date_created"), F.lit(run_date))))
+    return (
+        requests.where(F.col("assigned_da") != "")
+        .groupBy("assigned_da")
+        .agg(
+            F.count("*").alias("request_count"),
+            F.count_if(is_open).alias("in_process"),
+            F.greatest(capacity - F.count_if(is_open), F.lit(0)).alias("free_slots"),
+            working_days(oldest, F.lit(run_date)).alias("longest_wait_days"),
+        )
+    )
+
+
 def turnaround(requests: DataFrame) -> DataFrame:
     """Working days from creation to completion, per analyst and month of creation."""
     dated = requests.where(F.col("assigned_da") != "").select(

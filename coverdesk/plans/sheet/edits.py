@@ -98,8 +98,8 @@ def append_missing(copy: KeyedTable, requests: DataFrame, run_time: datetime) ->
         )
     )
     request_id, *others = (blank_to_null(field(t)).alias(COLUMN_NAMES[t]) for t in NEW_ROW_FIELDS)
-    appended = copy.read().where(F.col("row_id") < lowest_id)
-    return appended.select(request_id, "row_no", *others, F.size("cells").alias("cell_count"))
+    cell_count = F.size("cells").alias("cell_count")
+    return copy.last_change().select(request_id, "row_no", *others, cell_count)
 
 
 def update_fields(
@@ -116,7 +116,8 @@ def update_fields(
     edited = sheet.join(chosen, "row_id")
     blanks = _blank_cells(sheet, titles)
     for place, title in enumerate(titles):
-        edited = edited.withColumn("cells", with_field(title, F.get("values", place), blanks[title]))
+        cells = with_field(title, F.get("values", place), blanks[title])
+        edited = edited.withColumn("cells", cells)
     copy.upsert(edited.withColumn("modified_at", F.greatest("modified_at", instant(run_time))))
 
     updated = copy.last_change().select("row_id", F.lit(True).alias("updated"))

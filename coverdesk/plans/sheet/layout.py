@@ -23,7 +23,7 @@ def last_rows(rows: DataFrame, count: int) -> DataFrame:
 
 def column_map(versions: DataFrame) -> DataFrame:
     """Each title's column id, type and position, taken from the most recent cell that has it."""
-    cells = versions.select("modified_at", "row_id", F.posexplode("cells").alias("position", "cell"))
+    cells = versions.select("*", F.posexplode("cells").alias("position", "cell"))
     cells = require(cells.select("modified_at", "row_id", "position", "cell.*"), "title")
     sightings = cells.groupBy("title", "column_id", "type").agg(
         F.max(F.struct("modified_at", "row_id", "position")).alias("seen")

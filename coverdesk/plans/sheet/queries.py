@@ -7,11 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverdesk.defaults import RUN_DATE, RUN_TIME
-from coverdesk.plans.requests import selection
+from coverdesk.defaults import LEAD_ANALYST, RUN_DATE, RUN_TIME
+from coverdesk.plans.requests import selection, workload
 from coverdesk.plans.sheet import audit, edits, intake, layout
 from coverdesk.sinks.append_table import AppendTable
-from coverdesk.sinks.folders import output_folder
+from coverdesk.sinks.folders import materialize, output_folder
 from coverdesk.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -109,6 +109,23 @@ def sheet_insert_missing(
     return edits.append_missing(copy, requests, run_time)
 
 
+def sheet_insert_assigned(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    cleared_analyst: str = LEAD_ANALYST,
+    capacity: int = workload.CAPACITY,
+) -> DataFrame:
+    """Hand out the waiting requests, then append those that the sheet lacks with their analyst."""
+    versions, requests = read_tables(spark, input_dir, "sheet_rows", "requests")
+    assignments = workload.assign(requests, cleared_analyst, capacity)
+    copy = edits.refreshed_copy(output_folder(spark, output_dir), versions)
+    staffed = workload.with_assignments(requests, materialize(assignments))
+    return edits.append_missing(copy, staffed, run_time)
+
+
 def sheet_field_update(
     spark: SparkSession,
     input_dir: str,

@@ -28,8 +28,8 @@ class AppendTable:
 
     def runs(self) -> list[str]:
         """The runs that have been appended, as text."""
-        prefix = f"{self.run_column}="
-        return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
+        names = (name.partition("=") for name in self.folder.names())
+        return [run for column, _, run in names if column == self.run_column]
 
     def holds(self, run: Run) -> bool:
         """Whether the run has been appended."""

@@ -1,8 +1,6 @@
 """Folders on whichever file system Spark is set up for: outputs and shared scratch space."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -47,10 +45,6 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._files.getFileStatus(self._location).isFile()
 
-    def size(self) -> int:
-        """The bytes stored at or below this path."""
-        return self._files.getContentSummary(self._location).getLength()
-
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted; none if it doesn't exist."""
         entries = self._files.listStatus(self._location) if self.exists() else []
@@ -60,7 +54,9 @@ class Folder:
         """The Parquet rows in the folder. Giving the schema saves a job that looks it up."""
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path)
 
-    def write_once(self, rows: DataFrame, staging: "Folder", keep_empty: bool = True) -> bool:
+    def write_once(
+        self, rows: DataFrame, staging: "Folder", keep_empty: bool = True, **options: str | int
+    ) -> bool:
         """Create the folder with these rows unless it exists, and say whether it exists now.
 
         The rows are written below `staging` and then moved here by one rename. Readers never see
@@ -69,7 +65,7 @@ class Folder:
         if self.exists():
             return True
         draft = staging / uuid4().hex
-        rows.write.parquet(draft.path)
+        rows.write.options(**options).parquet(draft.path)
         if not keep_empty and draft.read(rows.schema).isEmpty():
             self._files.delete(draft._location, True)
             return False
@@ -132,14 +128,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder.path)
     return folder.read(rows.schema)
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for loops: the stored rows are given up at the end of the block."""
-    folder = scratch_folder(rows.sparkSession)
-    try:
-        rows.write.parquet(folder.path)
-        yield folder.read(rows.schema)
-    finally:
-        folder._files.delete(folder._location, True)

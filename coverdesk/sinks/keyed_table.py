@@ -3,12 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverdesk.operators.frames import empty_frame, union_all
+from coverdesk.operators.frames import empty_frame
 from coverdesk.sinks.folders import Folder
+from coverdesk.sources.schemas import BIGINT, extended
 
 
 @dataclass(frozen=True)
@@ -25,37 +26,50 @@ class KeyedTable:
     folder: Folder
     schema: StructType
     keys: Sequence[str]
-    compact_after: int = 8
+    compact_after: int = 24
 
     def _versions(self, kind: str) -> list[int]:
         names = (name.partition("=") for name in self.folder.names())
         return sorted(int(number) for prefix, _, number in names if prefix == kind)
 
     def _live_parts(self) -> list[Folder]:
+        """The newest snapshot, if there is one, and then the changes since, oldest first."""
         start = max(self._versions("snapshot"), default=-1)
         snapshot = [f"snapshot={start}"] if start >= 0 else []
         changes = [f"change={number}" for number in self._versions("change") if number > start]
         return [self.folder / name for name in snapshot + changes]
 
+    def _scan(self, parts: Sequence[Folder]) -> DataFrame:
+        """The rows of parts of one kind, each with its part's number as `_version`."""
+        if not parts:
+            return empty_frame(self.folder.spark, extended(self.schema, _version=BIGINT))
+        kind, _, _ = parts[0].name.partition("=")
+        reader = self.folder.spark.read.schema(extended(self.schema, **{kind: BIGINT}))
+        rows = reader.option("basePath", self.folder.path).parquet(*(part.path for part in parts))
+        return rows.withColumnRenamed(kind, "_version")
+
     def version(self) -> int:
         """The number of the last upsert; -1 before the first."""
         return max(self._versions("change") + self._versions("snapshot"), default=-1)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later upserts don't affect the returned frame."""
-        parts = [
-            part.read(self.schema).withColumn("_part", F.lit(number))
-            for number, part in enumerate(self._live_parts())
-        ]
-        if not parts:
-            return empty_frame(self.folder.spark, self.schema)
-        rows = parts[-1]
-        if len(parts) > 1:
-            older, newer = union_all(parts[:-1]).alias("older"), union_all(parts[1:]).alias("newer")
-            replaced = [F.col(f"older.{key}") == F.col(f"newer.{key}") for key in self.keys]
-            replaced.append(F.col("older._part") < F.col("newer._part"))
-            rows = rows.unionByName(older.join(newer, replaced, "left_anti"))
-        return rows.drop("_part")
+        parts = self._live_parts()
+        base, later = self._scan(parts[:1]), self._scan(parts[1:])
+        unchanged = base.join(later, list(self.keys), "left_anti")
+        changed = self._latest(later) if len(parts) > 2 else later
+        return changed.unionByName(unchanged).drop("_version")
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in `wanted`. Other keys' versions are never compared."""
+        parts = self._live_parts()
+        versions = self._scan(parts[:1]).unionByName(self._scan(parts[1:]))
+        found = versions.join(wanted.select(*self.keys).distinct(), list(self.keys))
+        return self._latest(found).select(*self.schema.names)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def last_change(self) -> DataFrame:
         """The rows that the last upsert stored."""
@@ -87,8 +101,7 @@ class KeyedTable:
         version: int | None = None,
     ) -> None:
         """Upsert what `combine` makes of `rows` together with the stored rows of their keys."""
-        stored = self.read().join(rows, list(self.keys), "left_semi")
-        self.upsert(combine(rows.unionByName(stored)), version)
+        self.upsert(combine(rows.unionByName(self.read_keys(rows))), version)
 
     def compact(self) -> Folder:
         """Store the current rows as one plain Parquet folder that any tool can read."""

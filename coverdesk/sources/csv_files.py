@@ -31,4 +31,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     task: deliver a large export as many files.
     """
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.options(**_DIALECT, **strict).csv(path, schema, lineSep=_line_end(spark, path))
+    reader = spark.read.options(**_DIALECT, **strict, lineSep=_line_end(spark, path))
+    return reader.csv(path, schema)

@@ -71,7 +71,8 @@ def import_exports(export_dir: str, requests: DataFrame) -> DataFrame:
 
     def read(account_type: str, export: str) -> DataFrame:
         headings = export_headings(account_type, export)
-        rows = read_csv(spark, export_path(export_dir, account_type, export), _file_schema(headings))
+        path = export_path(export_dir, account_type, export)
+        rows = read_csv(spark, path, _file_schema(headings))
         origin = {"export_name": F.lit(export), "account_type": F.lit(account_type)}
         return rows.withColumnsRenamed(headings).withColumns(origin)
 

@@ -1,10 +1,16 @@
-"""The source tables. An input folder holds each as `NAME.parquet`, a file or a folder of files."""
+"""The source tables.
+
+An input folder holds each as `NAME.parquet`, a file or a folder of files. In place of a folder,
+'catalog:DATABASE' names a database in any of Spark's catalogs, such as a warehouse's.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverdesk.sources.schemas import SCHEMAS
 
+CATALOG = "catalog:"
+
 # An account is an id together with a type. Types are numbered apart, so an id alone is ambiguous.
 ACCOUNT = ("account_id", "account_type")
 
@@ -32,8 +38,16 @@ def table_path(input_dir: str, table: str) -> str:
     return f"{input_dir}/{table}.parquet"
 
 
+def catalog_name(input_dir: str, table: str) -> str | None:
+    """The table's name in Spark's catalog; None if the input is a folder."""
+    place = str(input_dir)
+    return f"{place.removeprefix(CATALOG)}.{table}" if place.startswith(CATALOG) else None
+
+
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema. No file is opened until the rows are needed."""
+    if name := catalog_name(input_dir, table):
+        return spark.table(name).to(SCHEMAS[table])
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(input_dir, table))
 
 
@@ -47,7 +61,9 @@ def read_verified_table(spark: SparkSession, input_dir: str, table: str) -> Data
 
     A declared schema alone would read a missing column as nulls.
     """
-    stored = dict(spark.read.parquet(table_path(input_dir, table)).dtypes)
+    listed = catalog_name(input_dir, table)
+    as_stored = spark.table(listed) if listed else spark.read.parquet(table_path(input_dir, table))
+    stored = dict(as_stored.dtypes)
     rows = read_table(spark, input_dir, table)
     problems = [
         f"{name} should be {kind} but is {stored.get(name, 'missing')}"

@@ -1,6 +1,5 @@
 """Live figures from the collectors' readings."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,12 +8,11 @@ from pyspark.sql import functions as F
 from coverdesk.functions.dates import MICROS_PER_DAY, instant, period_number, utc_date
 from coverdesk.functions.text import clean_serial
 from coverdesk.operators.frames import require, union_all
-from coverdesk.operators.joins import group_join
 from coverdesk.plans.devices.readings import ACTIVE, device_readings, with_serial
 from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.keyed_table import KeyedTable
 from coverdesk.sources.schemas import BIGINT, DATE, TEXT, TIMESTAMP, schema_of
-from coverdesk.streaming.history import EventHistory
+from coverdesk.streaming.history import EventHistory, each_once
 from coverdesk.streaming.runner import StreamJob
 
 # A collector that is silent for this long has ended its spell of reporting.
@@ -47,11 +45,6 @@ MATCHES = schema_of(
 )
 
 
-def _with_news(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All events, old and new, of the keys that have a new one."""
-    return group_join(history, history.where("is_new").select(*keys).distinct(), keys, "left_semi")
-
-
 def _daily_counts(sightings: DataFrame) -> DataFrame:
     devices = sightings.groupBy(*ACCOUNT_DAY, "serial").agg(
         F.count_distinct("collection_date").alias("readings"), F.bool_or("active").alias("active")
@@ -74,13 +67,14 @@ def count_daily(job: StreamJob, telemetry: DataFrame) -> DataFrame:
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         quarantine.append(require(batch, "set_aside").select("set_aside.*"), number)
-        known = history.add(batch.where(F.isnull("set_aside")).drop("set_aside"), number)
-        dated = known.withColumn("day", utc_date("collection_date"))
-        counts.upsert(_daily_counts(_with_news(dated, ACCOUNT_DAY)), number)
+        usable = batch.where(F.isnull("set_aside")).drop("set_aside")
+        same_days = history.add(usable, number, usable.select(*ACCOUNT_DAY))
+        counts.upsert(_daily_counts(same_days), number)
 
     needed = "id", "account_identifier", "serial", "collection_date"
     sightings = with_serial(telemetry).select(
         *needed,
+        utc_date("collection_date").alias("day"),
         F.col("contract_lines_status").eqNullSafe(ACTIVE).alias("active"),
         F.when(F.greatest(*map(F.isnull, needed)), F.struct(*telemetry.columns)).alias("set_aside"),
     )
@@ -123,7 +117,7 @@ def track_spells(job: StreamJob, telemetry: DataFrame, run_time: datetime) -> Da
     collection = "appliance_id", "collection_date"
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        new = history.add(batch, number).where("is_new")
+        new = history.add_unseen(batch, number)
         single = new.select(*collection, "collection_date", F.lit(1)).toDF(*SPELLS.names)
         spells.merge(single, _join_spells, number)
 
@@ -132,16 +126,20 @@ def track_spells(job: StreamJob, telemetry: DataFrame, run_time: datetime) -> Da
     return spells.read().withColumn("ended", ended)
 
 
+def _nearby_week() -> Column:
+    """An event's own `week` and its two neighbours, which between them hold all its matches."""
+    return F.explode(F.sequence(F.col("week") - 1, F.col("week") + 1)).alias("week")
+
+
 def _new_matches(events: DataFrame) -> DataFrame:
     """The pairs of case and reading of which at least one half is new."""
-    week = period_number(utc_date("at"), MATCH_DAYS)
     readings = events.where(F.isnull("incident_id")).select(
-        "serial", week.alias("week"), F.col("at").alias("collection_date"), "is_new"
+        "serial", "week", F.col("at").alias("collection_date"), "is_new"
     )
     # Joining on the week as well keeps a case from meeting all readings of a long-lived device.
     cases = require(events, "incident_id").select(
         "serial",
-        F.explode(F.sequence(week - 1, week + 1)).alias("week"),
+        _nearby_week(),
         "incident_id",
         F.col("at").alias("incdt_creation_date"),
         F.col("is_new").alias("is_new_case"),
@@ -169,9 +167,11 @@ def match_cases(job: StreamJob, support_cases: DataFrame, telemetry: DataFrame)
         "incident_id",
     )
     readings = device_readings(telemetry).select("serial", F.col("collection_date").alias("at"))
+    events = union_all([require(cases, "serial", "at"), readings])
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        matches.append(_new_matches(history.add(batch, number, MATCH_DAYS)), number)
+        nearby = history.add(batch, number, batch.select("serial", _nearby_week()), MATCH_DAYS)
+        matches.append(_new_matches(each_once(nearby, number)), number)
 
-    job.drain(union_all([require(cases, "serial", "at"), readings]), apply_batch)
+    job.drain(events.withColumn("week", period_number(utc_date("at"), MATCH_DAYS)), apply_batch)
     return matches.read(MATCHES)

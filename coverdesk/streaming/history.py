@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,42 +10,56 @@ from coverdesk.functions.dates import period_number, utc_date
 from coverdesk.operators.frames import empty_frame
 from coverdesk.operators.joins import group_join
 from coverdesk.sinks.folders import Folder
-from coverdesk.sources.schemas import BIGINT, extended
+from coverdesk.sources.schemas import BIGINT
 
 PERIOD_DAYS = 28
 
 
+def each_once(arrivals: DataFrame, batch: int) -> DataFrame:
+    """One row per event. `is_new` marks those that came first in this batch."""
+    events = arrivals.groupBy(*arrivals.drop("batch").columns)
+    return events.agg((F.min("batch") == batch).alias("is_new"))
+
+
 @dataclass(frozen=True)
 class EventHistory:
-    """The distinct events of a stream, in Parquet, partitioned into periods of whole days.
+    """The events of a stream and the batches that brought them, partitioned by event time.
 
     Without a watermark, Spark's state store would hold every event forever, and would send all
     copies of an event to one task. Here old events cost only storage, copies are merged before
-    the shuffle, and a batch reads just the periods that its own rows fall into.
+    the shuffle, and a batch reads just the periods that its own rows fall into. Storing a batch
+    again, or only in part, after a stop does no harm, because readers count each event once.
     """
 
     folder: Folder
     time_column: str
 
-    def add(self, events: DataFrame, batch: int, margin_days: int = 0) -> DataFrame:
-        """Store the events that aren't known yet, and return the history around all of them.
+    def add(
+        self, events: DataFrame, batch: int, wanted: DataFrame, margin_days: int = 0
+    ) -> DataFrame:
+        """Store a batch's events and return the related arrivals, each with its `batch`.
 
-        The result has every stored event of the same day as a given one, or up to `margin_days`
-        from it, once. `is_new` marks those that came first in this batch, even if it is repeated.
+        Those are the stored events that agree with a row of `wanted` in its columns. The search
+        covers at least the given events' own days and `margin_days` on either side.
         """
         periods = self._periods(events, margin_days)
-        schema = extended(events.schema, batch=BIGINT)
-        unseen = group_join(events.distinct(), self._read(periods, schema), events.columns, "left_anti")
-        unseen = unseen.withColumn("batch", F.lit(batch).cast(BIGINT))
-        unseen = unseen.withColumn("period", period_number(utc_date(self.time_column), PERIOD_DAYS))
-        writer = unseen.hint("rebalance", "period").write.mode("append").partitionBy("period")
-        writer.parquet(self.folder.path)
-        return self._read(periods, schema).withColumn("is_new", F.col("batch") == batch).drop("batch")
+        arrivals = events.distinct().withColumn("batch", F.lit(batch).cast(BIGINT))
+        writer = arrivals.withColumn("period", self._period()).write.partitionBy("period")
+        writer.mode("append").parquet(self.folder.path)
+        stored = self._read(periods, arrivals.schema)
+        return group_join(stored, wanted.distinct(), wanted.columns, "left_semi")
+
+    def add_unseen(self, events: DataFrame, batch: int) -> DataFrame:
+        """Store a batch's events and return, once each, those that no earlier batch brought."""
+        arrivals = self.add(events, batch, wanted=events)
+        return each_once(arrivals, batch).where("is_new").drop("is_new")
+
+    def _period(self, days_later: int = 0) -> Column:
+        return period_number(utc_date(self.time_column) + days_later, PERIOD_DAYS)
 
     def _periods(self, events: DataFrame, margin_days: int) -> set[int]:
         """The periods near the events. The calendar bounds their number."""
-        day = utc_date(self.time_column)
-        near = F.sequence(*(period_number(day + n, PERIOD_DAYS) for n in (-margin_days, margin_days)))
+        near = F.sequence(self._period(-margin_days), self._period(margin_days))
         return {period for [period] in events.select(F.explode(near)).distinct().collect()}
 
     def _read(self, periods: set[int], schema: StructType) -> DataFrame:

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverdesk.functions.numbers import total
-from coverdesk.operators.frames import amounts_as_double
+from coverdesk.operators.frames import amounts_as_double, cached, union_all
 from coverdesk.operators.parallel import run_each
 from coverdesk.plans.reports import tracker
-from coverdesk.plans.reports.attachment import links_by_account, request_totals
-from coverdesk.plans.reports.publishing import published_rows
+from coverdesk.plans.reports.attachment import links_by_account, receivers_of
+from coverdesk.plans.reports.publishing import report_rows
 from coverdesk.plans.requests.selection import pending
 from coverdesk.plans.sheet.cells import fields, request_key
 from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.keyed_table import KeyedTable
 from coverdesk.sources.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, schema_of
-from coverdesk.sources.tables import with_account
 from coverdesk.streaming.history import EventHistory
 from coverdesk.streaming.runner import StreamJob
 
@@ -51,22 +50,26 @@ def follow_sheet(job: StreamJob, versions: DataFrame) -> DataFrame:
         .select("row_id", "newest.row_no", "modified_at", "first_modified_at", "newest.fields.*")
     )
     sheet = KeyedTable(job.output / "live_sheet", rows.schema, ["row_id"])
-    job.drain(rows, sheet.upsert, "update")
+    job.keep_current(rows, sheet)
     return sheet.read()
 
 
 def _report_summary(requests: DataFrame, lines: DataFrame, readings: DataFrame) -> DataFrame:
-    links = links_by_account(requests)
-    of_lines = {"installed_base_rows": F.count("*"), "asset_value": total("asset_list_amount")}
-    line_totals = request_totals(with_account(lines, "installed_base"), links, of_lines)
-    of_readings = {"telemetry_rows": F.count("*")}
-    reading_totals = request_totals(with_account(readings, "telemetry"), links, of_readings)
+    """Sum up the rows that were stored for each request."""
+    entries = [
+        requests.select("request_id"),
+        lines.select("request_id", "asset_list_amount", F.lit(1).alias("line")),
+        readings.select("request_id", F.lit(1).alias("reading")),
+    ]
     return amounts_as_double(
-        requests.join(line_totals, "request_id", "left")
-        .join(reading_totals, "request_id", "left")
+        union_all(entries)
+        .groupBy("request_id")
+        .agg(
+            F.count("line").alias("installed_base_rows"),
+            F.count("reading").alias("telemetry_rows"),
+            total("asset_list_amount").alias("asset_value"),
+        )
         .withColumn("package_type", tracker.package_type())
-        .select(*REPORT_SUMMARY.names)
-        .fillna(0)
     )
 
 
@@ -82,17 +85,35 @@ def report_on_arrival(
     summaries = AppendTable(job.output / "live_reports", "batch")
 
     def publish_batch(batch: DataFrame, number: int) -> None:
-        def publish_facts(table: str) -> None:
-            rows = published_rows(table, facts[table], links_by_account(batch))
-            AppendTable(job.output / f"live_{table}", "batch").append(rows, number)
+        receivers = receivers_of(links_by_account(batch))
 
-        run_each(job.output.spark, publish_facts, facts)
-        summaries.append(_report_summary(batch, installed_base, telemetry), number)
+        def store(table: str) -> DataFrame:
+            rows = report_rows(table, facts[table], receivers)
+            target = AppendTable(job.output / f"live_{table}", "batch")
+            target.append(rows, number)
+            return target.read_run(number, rows.schema)
+
+        lines, readings = run_each(job.output.spark, store, facts)
+        summaries.append(_report_summary(batch, lines, readings), number)
 
     job.drain(pending(requests), publish_batch)
     return summaries.read(REPORT_SUMMARY)
 
 
+def _status_per_call(calls: DataFrame) -> DataFrame:
+    """The upload status that each call would give if it were its request's only one."""
+    succeeded = tracker.call_succeeded()
+    return calls.select(
+        "request_id",
+        F.lit(1).alias("attempts"),
+        (~succeeded).cast("int").alias("failures"),
+        F.col("called_at").alias("last_called_at"),
+        F.col("call_id").alias("last_call_id"),
+        F.when(succeeded, tracker.CLOSED).otherwise(tracker.ON_HOLD).alias("status"),
+        F.when(succeeded, F.col("called_at")).alias("first_success_at"),
+    )
+
+
 def _combine_statuses(statuses: DataFrame) -> DataFrame:
     combined = statuses.groupBy("request_id").agg(
         F.sum("attempts").alias("attempts"),
@@ -111,21 +132,12 @@ def follow_calls(job: StreamJob, calls: DataFrame, requests: DataFrame) -> DataF
     history = EventHistory(job.output / "tracker_call_history", "called_at")
     statuses = KeyedTable(job.output / "upload_status", UPLOAD_STATUS, ["request_id"])
     quarantine = AppendTable(job.output / "tracker_calls_quarantine", "batch")
+    known = requests.select("request_id", F.lit(True).alias("known"))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        new = history.add(batch, number).where("is_new").drop("is_new")
-        quarantine.append(new.join(requests, "request_id", "left_anti"), number)
-        succeeded = tracker.call_succeeded()
-        single_calls = new.join(requests, "request_id", "left_semi").select(
-            "request_id",
-            F.lit(1).alias("attempts"),
-            (~succeeded).cast("int").alias("failures"),
-            F.col("called_at").alias("last_called_at"),
-            F.col("call_id").alias("last_call_id"),
-            F.when(succeeded, tracker.CLOSED).otherwise(tracker.ON_HOLD).alias("status"),
-            F.when(succeeded, F.col("called_at")).alias("first_success_at"),
-        )
-        statuses.merge(single_calls, _combine_statuses, number)
+        with cached(history.add_unseen(batch, number).join(known, "request_id", "left")) as new:
+            quarantine.append(new.where(F.isnull("known")).select(*calls.columns), number)
+            statuses.merge(_status_per_call(new.where("known")), _combine_statuses, number)
 
     job.drain(calls, apply_batch)
     return statuses.read().drop("last_call_id")

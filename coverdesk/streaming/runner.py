@@ -6,15 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from coverdesk.sinks.folders import Folder, materialized
+from coverdesk.operators.frames import cached
+from coverdesk.sinks.folders import Folder
+from coverdesk.sinks.keyed_table import KeyedTable
 from coverdesk.sources.schemas import SCHEMAS
-from coverdesk.sources.tables import table_path
+from coverdesk.sources.tables import catalog_name, table_path
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 DEFAULT_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-LANDING_FILE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -38,30 +39,46 @@ class StreamJob:
         A table that is a folder is followed in place, so later runs pick up files added to it.
         Spark can't take a single file in parts, so such a table is first copied into several.
         """
+        if name := catalog_name(input_dir, table):
+            reader = self.output.spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+            return reader.table(name).to(SCHEMAS[table]).select(*columns or "*")
         source = Folder(self.output.spark, table_path(input_dir, table))
         rows = source.read(SCHEMAS[table]).select(*columns or "*")
         if source.is_file():
-            pieces = self.batches * math.ceil(source.size() / self.batches / LANDING_FILE_BYTES)
             source = self._own_files / "landing" / table
-            source.write_once(rows.repartition(pieces), source.staging())
+            per_file = math.ceil(rows.count() / self.batches)
+            source.write_once(rows, source.staging(), maxRecordsPerFile=per_file)
         files = sum(not name.startswith(("_", ".")) for name in source.names())
-        per_batch = min(max(files // self.batches, 1), MAX_FILES_PER_BATCH)
+        per_batch = min(max(math.ceil(files / self.batches), 1), MAX_FILES_PER_BATCH)
         reader = self.output.spark.readStream.schema(rows.schema)
         return reader.option("maxFilesPerTrigger", per_batch).parquet(source.path)
 
-    def drain(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
+    def drain(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Hand over everything that has arrived since the last run, in batches, and return.
 
         After a stop, the unfinished batch comes again with the same number and rows, so `handle`
         has to be safe to repeat.
         """
 
-        def handle_stored(batch: DataFrame, number: int) -> None:
-            # Stateful steps must run exactly once per batch, whether `handle` reads the rows
-            # several times or, having seen them before, not at all.
-            with materialized(batch) as rows:
+        def handle_cached(batch: DataFrame, number: int) -> None:
+            with cached(batch) as rows:
                 handle(rows, number)
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_stored)
+        self._run(stream, "append", handle_cached)
+
+    def keep_current(self, aggregation: DataFrame, table: KeyedTable) -> None:
+        """Drain a streaming aggregation, upserting the groups that each batch changes."""
+
+        def upsert(changed: DataFrame, number: int) -> None:
+            if number > table.version():
+                table.upsert(changed, number)
+            else:
+                # The rows were stored before a stop, but Spark's state has yet to take them in.
+                changed.write.format("noop").mode("append").save()
+
+        self._run(aggregation, "update", upsert)
+
+    def _run(self, stream: DataFrame, output_mode: str, handle: BatchHandler) -> None:
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
         writer = writer.option("checkpointLocation", (self._own_files / "checkpoint").path)
         writer.trigger(availableNow=True).start().awaitTermination()

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from coverdesk.operators.joins import BROADCAST_SETTING
 from coverdesk.session import build_session
 from coverdesk.sinks.folders import Folder
 from tests.builders import write_tables
@@ -13,9 +14,14 @@ from tests.rough_tables import write_rough_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Hundreds of tiny jobs don't repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving time, to expose any dependence on the zone.
@@ -47,7 +53,7 @@ def configure(spark):
 @pytest.fixture
 def no_broadcasts(configure):
     """Make every join take the path that it takes when both sides are large."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "0"})
 
 
 @pytest.fixture(scope="session")

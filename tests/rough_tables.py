@@ -63,17 +63,22 @@ def _spoiled(value, chance):
     return value
 
 
+def _rough_rows(table, rows, chance):
+    hot = dict(zip(FACT_TABLES.get(table, ()), (HOT_ID, "GU"))) | HOT_VALUES.get(table, {})
+    kept = PROTECTED.get(table, set())
+    rows = [row | hot if chance.random() < 1 / 3 else row for row in rows]
+    rows = [
+        {name: value if name in kept else _spoiled(value, chance) for name, value in row.items()}
+        for row in rows
+    ]
+    if table in IDENTITY:
+        rows = list({tuple(row[name] for name in IDENTITY[table]): row for row in rows}.values())
+    if table != "requests":
+        rows += chance.sample(rows, len(rows) // 10)
+    return chance.sample(rows, len(rows))
+
+
 def write_rough_tables(source_dir, folder):
     chance = random.Random(7)
-    tables = {}
-    for table in SCHEMAS:
-        hot = dict(zip(FACT_TABLES.get(table, ()), (HOT_ID, "GU"))) | HOT_VALUES.get(table, {})
-        protected = PROTECTED.get(table, set())
-        rows = [row | hot if chance.random() < 1 / 3 else row for row in stored_rows(source_dir, table)]
-        rows = [{n: v if n in protected else _spoiled(v, chance) for n, v in r.items()} for r in rows]
-        if table in IDENTITY:
-            rows = list({tuple(row[name] for name in IDENTITY[table]): row for row in rows}.values())
-        if table != "requests":
-            rows += chance.sample(rows, len(rows) // 10)
-        tables[table] = chance.sample(rows, len(rows))
+    tables = {name: _rough_rows(name, stored_rows(source_dir, name), chance) for name in SCHEMAS}
     return write_tables(folder, tables)

@@ -52,7 +52,8 @@ def test_names_match_by_the_closest_spelling_unless_too_short(spark, inputs):
 def test_a_stored_null_is_told_from_a_subtotal_by_its_depth(spark, inputs):
     lines = [line(asset_list_amount=1), line(None, coverage=None, asset_list_amount=3)]
     rollup = queries.coverage_rollup(spark, inputs(installed_base=lines))
-    assert rows_of(rollup) == [(depth, None, None, None, 1, 2, 4.0, 1.0, 25.0) for depth in range(4)]
+    figures = 1, 2, 4.0, 1.0, 25.0
+    assert rows_of(rollup) == [(depth, None, None, None, *figures) for depth in range(4)]
     nothing = rows_of(queries.coverage_rollup(spark, inputs()))
     assert nothing == [(0, None, None, None, 0, 0, 0.0, 0.0, None)]
 

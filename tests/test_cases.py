@@ -9,7 +9,9 @@ from tests.builders import at, case, reading, rows_of
 def test_an_incident_counts_once_with_its_latest_extract(spark, inputs):
     hours = [0.0, 10.0, 10.0, 30.0, float("nan"), -1.0]
     extracted = {"data_extracted_date": at("2024-02-01")}
-    latest = [case(n, final_time_to_resolution=h, flag="GU", **extracted) for n, h in enumerate(hours)]
+    latest = [
+        case(n, final_time_to_resolution=h, flag="GU", **extracted) for n, h in enumerate(hours)
+    ]
     superseded = [
         case(0, final_time_to_resolution=99.0, flag="CAV"),
         case(0, final_time_to_resolution=99.0, flag="SAV", **extracted),
@@ -26,7 +28,8 @@ def test_the_backlog_fills_quiet_days_and_stops_before_the_run_date(spark, input
         case(3, "2023-12-30 10:00:00", closed_date=at("2023-12-30 09:00:00")),
         case(4, "2024-01-05", tech_name="Later"),
     ]
-    backlog = queries.open_case_backlog(spark, inputs(support_cases=cases), run_date=date(2024, 1, 5))
+    source = inputs(support_cases=cases)
+    backlog = queries.open_case_backlog(spark, source, run_date=date(2024, 1, 5))
     days = [(day.day, *counts) for _, day, *counts in rows_of(backlog)]
     assert days == [(1, 2, 0, 2), (2, 0, 0, 2), (3, 0, 1, 1), (4, 0, 0, 1)]
 
@@ -35,5 +38,6 @@ def test_a_reading_at_the_very_time_of_a_case_decides_it(spark, inputs):
     readings = [reading("A", "2024-01-01", "ACTIVE"), reading("a ", "2024-02-01")]
     times = ["2023-12-31", "2024-01-31 23:59:59", "2024-02-01", None]
     cases = [case(n, opened, current_serial_number=" a") for n, opened in enumerate(times)]
-    found = queries.cases_on_uncovered_devices(spark, inputs(support_cases=cases, telemetry=readings))
+    source = inputs(support_cases=cases, telemetry=readings)
+    found = queries.cases_on_uncovered_devices(spark, source)
     assert rows_of(found) == [(2, "A", at("2024-02-01"), at("2024-02-01"), None, None)]

@@ -22,8 +22,8 @@ def test_an_extract_of_a_vanished_type_does_not_survive_a_refresh(spark, inputs,
 def test_the_device_csv_holds_the_last_runs_rows_under_distinct_headings(spark, inputs, output):
     prices = [{"product_sku": "P", "product_family": "F", "adjusted_category": "Mid", "sntp": 1.5}]
     for serial in ("old", ' "new", 2'):
-        readings = [reading(serial, "2024-03-10 10:30:00.000001", product_id="P", product_family="F")]
-        source = inputs(telemetry=readings, price_list=prices)
+        seen = reading(serial, "2024-03-10 10:30:00.000001", product_id="P", product_family="F")
+        source = inputs(telemetry=[seen], price_list=prices)
         returned = queries.telemetry_datasource(spark, source, output_dir=output.path)
     folder = (output / "datasources" / "devices").path
     assert rows_of(read_csv(spark, folder, returned.schema)) == rows_of(returned)
@@ -34,10 +34,11 @@ def test_the_device_csv_holds_the_last_runs_rows_under_distinct_headings(spark,
 
 def test_lines_are_described_and_priced_by_the_mappings(spark, inputs):
     stale = {"sntc_sspt_offer_flag": "Combined Services", "ldos": "4/9/2027 0:00"}
+    family = {"product_family": "F"}
     source = inputs(
-        installed_base=[line(contract_type="SPAR2", product_id="P", product_family="F", **stale), {}],
+        installed_base=[line(contract_type="SPAR2", product_id="P", **family, **stale), {}],
         contract_types=[{"contract_type": "SPAR2", "sntc_sspt_offer_flag": "SP Base"}, {}],
-        price_list=[{"product_sku": "P", "product_family": "F", "adjusted_category": "Low", "sssne": 7}],
+        price_list=[{"product_sku": "P", "adjusted_category": "Low", "sssne": 7, **family}],
     )
     shown = "sntc_sspt_offer_flag", "uplift_price", "family_band", "support_end"
     assert rows_of(queries.installed_base_datasource(spark, source), *shown) == [

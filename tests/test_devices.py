@@ -37,10 +37,15 @@ def test_device_estimates_are_close_and_unmoved_by_repeats(spark, inputs, output
     unusable = [reading("N/A", "2024-01-01", product_family="F"), reading("s1", "2024-01-01")]
     source = inputs(telemetry=readings + unusable)
     estimates = queries.approx_distinct_devices(spark, source, output_dir=output.path)
-    exact = [(None, 20_510, 20_500), (date(2024, 1, 1), 20_000, 20_000), (date(2024, 2, 1), 510, 510)]
-    for (_, *counted, estimate), (*expected, devices) in zip(rows_of(estimates), exact, strict=True):
+    exact = [
+        (None, 20_510, 20_500),
+        (date(2024, 1, 1), 20_000, 20_000),
+        (date(2024, 2, 1), 510, 510),
+    ]
+    result = rows_of(estimates)
+    for (_, *counted, estimate), (*expected, devices) in zip(result, exact, strict=True):
         assert counted == expected and abs(estimate - devices) <= 0.03 * devices
-    assert rows_of(census.device_estimates((output / "device_sketches").read())) == rows_of(estimates)
+    assert rows_of(census.device_estimates((output / "device_sketches").read())) == result
 
     repeated = random.Random(0).sample(readings * 2, 2 * len(readings))
     again = queries.approx_distinct_devices(spark, inputs(telemetry=repeated))

@@ -34,7 +34,8 @@ def test_coverage_scores_beat_the_product_types_covered_share(spark, sample_dir,
     assert area_under_curve(scored.score, scored.covered) >= plain + 0.02
 
     model = PipelineModel.load((output / "models" / "coverage_propensity").path)
-    unseen = read_table(spark, inputs(installed_base=[{}, {"product_type": "NEW"}]), "installed_base")
+    source = inputs(installed_base=[{}, {"product_type": "NEW"}])
+    unseen = read_table(spark, source, "installed_base")
     assert as_pandas(predictions.with_coverage_score(unseen, model)).score.between(0, 1).all()
 
 
@@ -43,8 +44,9 @@ def test_predicted_hours_beat_the_mean(spark, sample_dir):
     cases = pd.read_parquet(table_path(sample_dir, "support_cases"))
     incidents = cases.sort_values(["data_extracted_date", "flag"], ascending=[False, True])
     incidents = incidents.drop_duplicates("incident_id")
-    training = incidents[(incidents.final_time_to_resolution >= 0) & (incidents.incident_id % 5 > 0)]
-    assert sorted(predicted.incident_id) == sorted({*incidents.incident_id} - {*training.incident_id})
+    learned = (incidents.final_time_to_resolution >= 0) & (incidents.incident_id % 5 > 0)
+    training = incidents[learned]
+    assert sorted(predicted.incident_id) == sorted(incidents[~learned].incident_id)
     assert (predicted.predicted_hours >= 0).all()
     actual, guessed = np.log1p(predicted.actual_hours), np.log1p(predicted.predicted_hours)
     mean = np.log1p(training.final_time_to_resolution).mean()
@@ -61,7 +63,8 @@ def test_most_estimated_prices_are_within_a_tenth(spark, sample_dir):
 
 def test_models_answer_even_with_nothing_to_learn_from(spark, inputs):
     held_out = line("13", product_id="A", default_service_list_price_usd=4, sspt_pricing=99)
-    source = inputs(installed_base=[held_out], support_cases=[case(5, final_time_to_resolution=9.0)])
+    cases = [case(5, final_time_to_resolution=9.0)]
+    source = inputs(installed_base=[held_out], support_cases=cases)
     assert rows_of(queries.coverage_propensity(spark, source), "score") == [(pytest.approx(0.5),)]
     assert rows_of(queries.missing_price_model(spark, source), "estimated_price") == [(4.0,)]
     [(_, _, hours)] = rows_of(queries.case_resolution_model(spark, source))
@@ -73,7 +76,8 @@ def test_models_answer_even_with_nothing_to_learn_from(spark, inputs):
 def test_segments_are_tight_exact_and_independent_of_row_order(spark, sample_dir, inputs, output):
     segments = queries.account_segments(spark, sample_dir, output_dir=output.path)
     lines = pd.read_parquet(table_path(sample_dir, "installed_base"))
-    mixes = pd.crosstab([lines[name] for name in CUSTOMER], lines.business_entity_name, normalize="index")
+    accounts = [lines[name] for name in CUSTOMER]
+    mixes = pd.crosstab(accounts, lines.business_entity_name, normalize="index")
     result = as_pandas(segments).set_index(list(CUSTOMER)).sort_index()
     assert result.index.equals(mixes.index) and set(result.segment) <= set(range(6))
     gaps = mixes - mixes.groupby(result.segment).transform("mean")
@@ -93,6 +97,15 @@ def test_equal_mixes_share_a_segment(spark, inputs):
     assert rows_of(segments) == [("1", "SAV", 2, 0, 0.0), ("2", "SAV", 1, 0, 0.0)]
 
 
+def test_entities_without_an_axis_of_their_own_still_count(spark, inputs, monkeypatch):
+    monkeypatch.setattr("coverdesk.plans.models.segments.MAX_AXES", 2)
+    lines = [line(str(n), business_entity_name=f"entity {n % 4}") for n in range(10)]
+    segments = queries.account_segments(spark, inputs(installed_base=lines))
+    found = dict(rows_of(segments, "customer_id", "segment"))
+    assert len(found) == 10 and found["0"] != found["1"]
+    assert set(found.values()) == {found["0"], found["1"]}
+
+
 def test_recommendations_find_hidden_families_better_than_popularity(spark, sample_dir):
     visible, hidden = defaultdict(set), {}
     for row in stored_rows(sample_dir, "installed_base"):
@@ -123,7 +136,8 @@ def test_recommendations_find_hidden_families_better_than_popularity(spark, samp
 def test_every_account_is_offered_all_that_it_lacks_if_that_is_little(spark, inputs, model_size):
     ranges = {"1": "abcd", "2": "abc", "3": "ab", "4": "a"}
     lines = [line(owner, product_family=family) for owner in ranges for family in ranges[owner]]
-    owned = recommendations.owned_families(read_table(spark, inputs(installed_base=lines), "installed_base"))
+    source = inputs(installed_base=lines)
+    owned = recommendations.owned_families(read_table(spark, source, "installed_base"))
     offered = recommendations.recommend_families(owned, 2, model_size)
     expected = [("2", 1, "d"), ("3", 1, "c"), ("3", 2, "d"), ("4", 1, "b"), ("4", 2, "c")]
     assert rows_of(offered, "customer_id", "place", "product_family") == expected

@@ -84,9 +84,18 @@ def test_a_hot_group_is_spread_over_tasks(skewed):
     assert largest_task_share(numbered) < 0.12
 
 
+@pytest.mark.usefixtures("separate_tasks")
+def test_a_hot_group_is_cut_even_within_a_millisecond(spark):
+    moments = spark.range(1000).select("id", F.timestamp_micros("id").alias("at"))
+    numbered = OrderedGroups(moments, [], ["at"]).numbered(moments, "number")
+    assert largest_task_share(numbered) < 0.2
+    assert numbered.where("number != id + 1").isEmpty()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, skewed, how):
-    lookup = frame_of(spark, [("hot", 1), ("hot", 2), ("5", 3), (None, 4), ("x", 5)], "key", "price")
+    prices = [("hot", 1), ("hot", 2), ("5", 3), (None, 4), ("x", 5)]
+    lookup = frame_of(spark, prices, "key", "price")
     salted = joins.salted_join(skewed, lookup, ["key"], how)
     assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
@@ -94,7 +103,8 @@ def test_salted_join_equals_plain_join(spark, skewed, how):
 @pytest.mark.usefixtures("separate_tasks")
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, skewed):
     lookup = frame_of(spark, [("hot", 1)], "key", "price")
-    assert largest_task_share(joins.lookup_join(skewed.select("key"), lookup, ["key"], "left")) < 0.15
+    joined = joins.lookup_join(skewed.select("key"), lookup, ["key"], "left")
+    assert largest_task_share(joined) < 0.15
 
 
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, configure):
@@ -105,6 +115,13 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, configure
     assert not joins.fits_broadcast(spark.range(1).selectExpr("explode(sequence(1, 999)) AS id"))
 
 
+def test_facts_are_thinned_out_only_by_a_small_lookup(spark, skewed, configure):
+    wanted = frame_of(spark, [("hot",), ("hot",)], "key")
+    assert joins.Lookup(wanted, ["key"]).thin_out(skewed).count() == ROWS // 3
+    configure({joins.BROADCAST_SETTING: "10"})
+    assert joins.Lookup(wanted, ["key"]).thin_out(skewed).count() == ROWS
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_adaptive_execution_can_split_a_join_with_an_aggregate(skewed, configure, capsys):
     configure(
@@ -130,7 +147,7 @@ def test_most_frequent_ignores_nulls_and_breaks_ties_by_value(spark):
 
 def test_components_follow_long_chains_and_huge_groups(spark):
     order = random.Random(1).sample(range(300), 300)
-    chain = [(member, f"link{place + side}") for place, member in enumerate(order) for side in (0, 1)]
+    chain = [(member, f"link{n + side}") for n, member in enumerate(order) for side in (0, 1)]
     crowd = [(member, "crowd") for member in range(1000, 3000)]
     rows = chain + crowd + crowd[:5] + [(-1, "alone")]
     labelled = graph.with_components(frame_of(spark, rows, "member", "group"), "member", ["group"])
@@ -139,7 +156,8 @@ def test_components_follow_long_chains_and_huge_groups(spark):
 
 
 def test_reach_gives_the_shortest_distance_around_a_ring(spark):
-    ring = frame_of(spark, [(n, (n + side) % 9) for n in range(9) for side in (0, 1)], "member", "group")
+    memberships = [(n, (n + side) % 9) for n in range(9) for side in (0, 1)]
+    ring = frame_of(spark, memberships, "member", "group")
     starts = frame_of(spark, [("a", 0), ("b", 0), ("b", 2), ("c", 99)], "origin", "member")
     reached = graph.within_steps(starts, ring, "origin", ["member"], "group", 2)
     from_a = [("a", 1, 1), ("a", 2, 2), ("a", 7, 2), ("a", 8, 1)]
@@ -152,9 +170,10 @@ def test_one_edit_search_misses_nothing(spark):
 
     def words(name):
         drawn = ["".join(chance.choices("ab", k=chance.randint(8, 11))) for _ in range(250)]
+        short = ["".join(chance.choices("ab", k=n // 4)) for n in range(20)]
         long = "abcdefghijklmnopqrstuvwxyz0"
         edited = [long[:n] + typo + long[n + 1 :] for n in range(28) for typo in ("", "#")]
-        return frame_of(spark, [(word,) for word in [*drawn, long, *edited]], name)
+        return frame_of(spark, [(word,) for word in [*drawn, *short, long, *edited]], name)
 
     left, right = words("typed"), words("known")
     all_pairs = left.crossJoin(right).withColumn("distance", F.levenshtein("typed", "known"))
@@ -162,7 +181,8 @@ def test_one_edit_search_misses_nothing(spark):
     assert rows_of(found) == rows_of(all_pairs.where("distance <= 1").distinct())
 
 
-def test_similar_sets_against_all_pairs(spark):
+@pytest.mark.parametrize("block_size", [similarity.SETS_PER_BLOCK, 2])
+def test_similar_sets_against_all_pairs(spark, block_size):
     chance = random.Random(3)
     themes = [chance.sample(range(200), 12) for _ in range(15)]
     sets = [set(chance.sample(chance.choice(themes), chance.randint(3, 12))) for _ in range(200)]
@@ -174,8 +194,9 @@ def test_similar_sets_against_all_pairs(spark):
         if min(len(x), len(y)) >= 5 and len(x & y) / len(x | y) >= 0.6
     }
     frame = frame_of(spark, rows + rows[:50], "owner", "item")
-    pairs = similarity.similar_sets(frame, ["owner"], "item", 0.6, 5)
-    found = rows_of(pairs, "first.owner", F.col("second.owner").alias("other"), "shared", "similarity")
+    pairs = similarity.similar_sets(frame, ["owner"], "item", 0.6, 5, block_size)
+    other = F.col("second.owner").alias("other")
+    found = rows_of(pairs, "first.owner", other, "shared", "similarity")
     missed = expected - set(found)
     assert len(found) == len(set(found)) and set(found) <= expected
     assert len(missed) <= 0.02 * len(expected)

@@ -30,8 +30,8 @@ def test_every_uplift_rule_with_every_price_missing(spark, inputs):
     )
     lines = [
         line(contract_type=kind, sntc_sspt_offer_flag=offer, service_level=level)
-        | {"product_id": f"no {code}", "multiplier": 1.25, "uplift": "25%", "contract_number": number}
-        for number, (kind, offer, level, code) in enumerate(combinations)
+        | {"product_id": f"no {code}", "multiplier": 1.25, "uplift": "25%", "contract_number": n}
+        for n, (kind, offer, level, code) in enumerate(combinations)
     ]
     source = inputs(installed_base=lines, price_list=price_list)
     assert_matches_sql(queries.support_uplift(spark, source), load_sql("support_uplift"), source)
@@ -39,8 +39,9 @@ def test_every_uplift_rule_with_every_price_missing(spark, inputs):
 
 def test_losses_are_left_out_and_gains_round_half_to_even(spark, inputs):
     amounts = [("1", 9.75), ("1", 10), ("1", 10.01), ("2", 9.65), ("3", 11)]
+    lines = [line(owner, **UPGRADABLE, **{ANNUALIZED_AMOUNT: usd}) for owner, usd in amounts]
     source = inputs(
-        installed_base=[line(owner, **UPGRADABLE, **{ANNUALIZED_AMOUNT: usd}) for owner, usd in amounts],
+        installed_base=lines,
         price_list=[{"product_sku": "P", "sssnt": 10, "l2nbd": 6, "l2swt": 4}],
     )
     for query in (queries.support_opportunity, queries.track_opportunity):
@@ -68,7 +69,9 @@ def test_the_estimate_quotes_each_line_once_at_its_best_offer(spark, inputs):
             uncovered | {"product_id": "unlisted"},
             uncovered | {"product_type": "CABLE"},
         ],
-        price_list=[{"product_sku": "P", "sspt_yorn": "Y", "snt": n, "sssnt": 2 * n} for n in (10, 12)],
+        price_list=[
+            {"product_sku": "P", "sspt_yorn": "Y", "snt": n, "sssnt": 2 * n} for n in (10, 12)
+        ],
     )
     estimates = rows_of(queries.recommended_estimate(spark, source))
     assert estimates == [(1, 3, 1, 10.0, 40.0, 50.0), (2, 0, 0, 0.0, 0.0, 0.0)]
@@ -76,9 +79,21 @@ def test_the_estimate_quotes_each_line_once_at_its_best_offer(spark, inputs):
 
 def test_expert_care_uses_the_given_rates_and_flags_credits(spark, inputs):
     amounts = [("1", "High", 8000), ("1", "Low", 1000), ("2", "High", -400)]
-    lines = [line(n, adjusted_category=band, **{ANNUALIZED_AMOUNT: usd}) for n, band, usd in amounts]
+    lines = [
+        line(n, adjusted_category=band, **{ANNUALIZED_AMOUNT: usd}) for n, band, usd in amounts
+    ]
     installed_base = read_table(spark, inputs(installed_base=lines), "installed_base")
     assert rows_of(opportunities.expert_care(installed_base, {"High": 12.5})) == [
         ("1", "SAV", 1, 8.0, 1.0, "Correct"),
         ("2", "SAV", 1, -0.4, -0.05, "Negative Value"),
     ]
+
+
+def test_a_product_that_is_listed_often_does_not_decide_the_segment(spark, inputs):
+    priced = line(coverage="NOT COVERED", product_id="P", sales_level_2="East")
+    source = inputs(
+        installed_base=[priced, line(sales_level_2="West"), line(sales_level_2="West")],
+        price_list=[{"product_sku": "P", "snt": 1}] * 3,
+    )
+    ranking = queries.opportunity_ranking(spark, source)
+    assert rows_of(ranking, "segment", "total_usd") == [("West", 3.0)]

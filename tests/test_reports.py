@@ -55,15 +55,17 @@ def test_a_stopped_daily_run_is_finished_by_a_restart(spark, inputs, output, cap
     assert finished
 
     moved_on = inputs(**A_DAY | {"sheet_rows": [open_row(4, "4")]})
-    assert rows_of(queries.account_report_run(spark, moved_on, output_dir=output.path)) == DAY_SUMMARY
+    summary = queries.account_report_run(spark, moved_on, output_dir=output.path)
+    assert rows_of(summary) == DAY_SUMMARY
     assert data_files(output / "published_installed_base") == finished
     assert "ALERT" in caplog.text and not (output / "published_support_cases").exists()
     assert rows_of((output / "published_quality").read(), "request_id", "colour") == [(1, "red")]
-    published = (output / "published_telemetry").read()
-    assert published.columns == ["report_key", "request_id", *PUBLISHED_COLUMNS["telemetry"], "run_date"]
+    columns = (output / "published_telemetry").read().columns
+    assert columns == ["report_key", "request_id", *PUBLISHED_COLUMNS["telemetry"], "run_date"]
 
     everything = data_files(output)
-    assert rows_of(queries.account_report_run(spark, moved_on, output_dir=output.path)) == DAY_SUMMARY
+    summary = queries.account_report_run(spark, moved_on, output_dir=output.path)
+    assert rows_of(summary) == DAY_SUMMARY
     assert data_files(output) == everything
 
 
@@ -119,7 +121,8 @@ def test_coverage_of_nothing_and_tied_renewals(spark, inputs):
         ],
         installed_base=[renewal("2025Q2", 4), renewal("2025Q1", 4), renewal(None, 9)],
     )
-    assert rows_of(queries.ib_attributes(spark, source)) == [(1, 0, 0, "2025Q1"), (2, 5, None, None)]
+    attributes = queries.ib_attributes(spark, source)
+    assert rows_of(attributes) == [(1, 0, 0, "2025Q1"), (2, 5, None, None)]
     checks = "coverage_check", "renewal_check", "list_price_check", "colour"
     assert rows_of(queries.report_qa_table(spark, source), *checks) == [
         ("Correct", "Correct", "Correct", "green"),
@@ -188,7 +191,10 @@ def test_a_coverage_rerun_replaces_extracts_and_only_adds_new_serials(spark, inp
 def test_a_failed_backup_names_its_table_and_a_restart_copies_only_that(spark, rough_dir, output):
     good = Folder(spark, table_path(rough_dir, "installed_base"))
     late = output / "late.parquet"
-    pairs = [backup.TablePair("lines", good, output / "a"), backup.TablePair("late", late, output / "b")]
+    pairs = [
+        backup.TablePair("lines", good, output / "a"),
+        backup.TablePair("late", late, output / "b"),
+    ]
     with pytest.raises(backup.BackupError, match="could not back up late"):
         backup.back_up(spark, pairs, date(2024, 3, 5))
     copied = data_files(output / "a")
@@ -210,3 +216,25 @@ def test_the_daily_runs_output_can_be_backed_up(spark, sample_dir, output):
     assert set(inserted) == set(PUBLISHED_TABLES)
     assert inserted["published_requests"] == summary.count()
     assert inserted["published_telemetry"] == summary.agg(F.sum("telemetry_rows")).first()[0]
+
+
+def test_a_backup_check_ignores_row_order_but_nothing_else(spark, output):
+    original = [{"customer_id": "1"}, {"customer_id": "2"}, {}]
+    since = {
+        "reordered": original[::-1],
+        "repeated": [*original, {}],
+        "shifted": [{"customer_id": "1"}, {"cx_usecase_name": "2"}, {}],
+    }
+    tables, backups = output / "tables", output / "backups"
+    for name in since:
+        write_rows((tables / name).path, "lifecycle_stages", original)
+    queries.back_up_tables(spark, tables.path, output_dir=backups.path, pairs=list(since))
+    for name, rows in (since | {"unsaved": original}).items():
+        write_rows((tables / name).path, "lifecycle_stages", rows)
+    check = queries.check_backups(spark, tables.path, backup_dir=backups.path, pairs=tables.names())
+    assert rows_of(check) == [
+        ("reordered", 3, 3, True),
+        ("repeated", 4, 3, False),
+        ("shifted", 3, 3, False),
+        ("unsaved", 3, 0, False),
+    ]

@@ -40,7 +40,8 @@ def test_restricted_requests_wait_rather_than_go_to_another_analyst(spark, input
 
 
 def test_id_lists_keep_order_and_repeats_while_pages_sort_and_merge(spark, inputs):
-    source = inputs(requests=[request(10, "3, 1,", assigned_da="a"), request(9, "3,2", assigned_da="a")])
+    requests = [request(10, "3, 1,", assigned_da="a"), request(9, "3,2", assigned_da="a")]
+    source = inputs(requests=requests)
     lists = queries.id_lists_by_type(spark, source, separator="|")
     assert rows_of(lists) == [("a", "SAV", "3|2|3|1", 4, 2)]
     pages = queries.pending_id_pages(spark, source, page_size=2)
@@ -55,12 +56,16 @@ def test_recent_requests_take_any_condition_and_limit(spark, inputs):
 
 def test_a_duplicate_is_at_most_ninety_days_after_its_predecessor(spark, inputs):
     times = ["2023-01-01", "2023-04-01", "2023-06-30 00:00:00.000001"]
-    source = inputs(requests=[request(n, "5,5,TBD", date_created=at(t)) for n, t in enumerate(times)])
+    requests = [request(n, "5,5,TBD", date_created=at(t)) for n, t in enumerate(times)]
+    source = inputs(requests=requests)
     assert rows_of(queries.duplicate_requests(spark, source)) == [(1, "5", "SAV", 0, 90, False)]
 
 
 def test_a_header_overflows_with_its_twelfth_entry(spark, inputs):
-    requests = [request(1, contract_id="," * 10), request(2, contract_id="," * 11, appliance_id="," * 11)]
+    requests = [
+        request(1, contract_id="," * 10),
+        request(2, contract_id="," * 11, appliance_id="," * 11),
+    ]
     assert rows_of(queries.package_info_check(spark, inputs(requests=requests))) == [
         (1, 11, "contract_id", "Correct"),
         (2, 12, "contract_id", "QA Package Info"),

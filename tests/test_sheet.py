@@ -23,7 +23,8 @@ def test_the_last_cell_of_the_latest_version_gives_a_field(spark, inputs):
         sheet_row(3, cell("Status", " 12.0")),
     ]
     table = queries.sheet_to_rows(spark, inputs(sheet_rows=versions + versions))
-    assert rows_of(table, "row_id", "notes", "status") == [(1, "", ""), (2, "", ""), (3, "", " 12.0")]
+    expected = [(1, "", ""), (2, "", ""), (3, "", " 12.0")]
+    assert rows_of(table, "row_id", "notes", "status") == expected
 
 
 @pytest.mark.parametrize(
@@ -44,7 +45,8 @@ def test_intake_cleans_one_analysts_rows_and_reports_unusable_ones(spark, inputs
         open_row(3, "TBD"),
         open_row(4, "1" * 19),
     ]
-    work = queries.sheet_intake(spark, inputs(sheet_rows=rows), output_dir=output.path, analyst="ana")
+    source = inputs(sheet_rows=rows)
+    work = queries.sheet_intake(spark, source, output_dir=output.path, analyst="ana")
     lists = "sav_list", "gu_list", "cav_list"
     assert rows_of(work, "request_id", *lists) == [(5, ["12"], ["1", "2", "", "1"], [""])]
     assert rows_of((output / "intake_rejects").read(), "row_id") == [(3,), (4,)]
@@ -75,11 +77,22 @@ def test_missing_requests_are_appended_once_with_the_sheets_column_ids(spark, in
     assert sheet[41][-1] == cell("Status", "Validated", 72)
 
 
+def test_new_rows_can_start_with_the_analyst_found_for_them(spark, inputs):
+    source = inputs(
+        sheet_rows=[sheet_row(1, cell("Request ID", "1"))],
+        requests=[request(1), request(2), request(3, assigned_da="bo"), request(4), request(5)],
+    )
+    appended = queries.sheet_insert_assigned(spark, source, cleared_analyst="ana", capacity=2)
+    expected = [("2", "ana"), ("3", "bo"), ("4", "bo"), ("5", None)]
+    assert rows_of(appended, "request_id", "assigned_da") == expected
+
+
 def test_an_update_touches_only_the_named_cells_of_the_lowest_row(spark, inputs, output):
     key, other = cell("Request ID", "1.0"), cell("Status", "first of two", 2)
     upper = [key, cell("Uploaded Time", "never", 9)]
+    lower = [key, other, None, cell("Status", "New", 3), None]
     source = inputs(
-        sheet_rows=[sheet_row(1, *upper), sheet_row(2, key, other, None, cell("Status", "New", 3), None)],
+        sheet_rows=[sheet_row(1, *upper), sheet_row(2, *lower)],
         requests=[request(1, status="Closed"), request(2, status="Closed")],
     )
     options = {"fields": ["Status", "Uploaded Time"], "run_time": at("2024-06-01 12:00:00")}

@@ -1,13 +1,12 @@
 """Stored tables must survive failed, repeated and empty writes."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from coverdesk.sinks.append_table import AppendTable
-from coverdesk.sinks.folders import CHECKPOINT_SETTING, materialize, materialized, shared_root
+from coverdesk.sinks.folders import CHECKPOINT_SETTING, materialize, shared_root
 from coverdesk.sinks.keyed_table import KeyedTable
 from coverdesk.sources.schemas import BIGINT, TEXT, schema_of
 from tests.builders import data_files, rows_of
@@ -62,6 +61,7 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(output, rows):
         table.upsert(rows(ids, str(step)))
         expected = [row for row in expected if row[0] not in ids] + [(n, str(step)) for n in ids]
         assert rows_of(table.read()) == sorted(expected)
+        assert rows_of(table.read_keys(rows([2, 2, 9], ""))) == [r for r in expected if r[0] == 2]
     assert all("snapshot=6" in path for path in table.read().inputFiles())
 
 
@@ -102,9 +102,6 @@ def test_replacing_swaps_whole_contents_and_deletes_nothing(output, rows, failin
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     root = shared_root(spark).removeprefix("file://")
     assert all(root in path for path in materialize(rows([1], "a")).inputFiles())
-    with materialized(rows([1], "a")) as stored:
-        [path] = stored.inputFiles()
-    assert not Path(path.removeprefix("file://")).exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

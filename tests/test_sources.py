@@ -10,8 +10,14 @@ from coverdesk.plans.dashboards.queries import import_portal_exports
 from coverdesk.sources import exports
 from coverdesk.sources.csv_files import csv_writer, read_csv
 from coverdesk.sources.schemas import SCHEMAS
-from coverdesk.sources.tables import SchemaMismatchError, read_verified_table, table_path
-from tests.builders import request, rows_of
+from coverdesk.sources.tables import (
+    SchemaMismatchError,
+    read_table,
+    read_verified_table,
+    table_path,
+)
+from coverdesk.streaming.queries import stream_sheet_upsert
+from tests.builders import cell, request, rows_of, sheet_row
 
 
 @pytest.mark.parametrize("table", SCHEMAS)
@@ -22,10 +28,19 @@ def test_declared_schemas_fit_the_sample_tables(spark, small_dir, table):
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"customer_id": [1]}), table_path(tmp_path, "lifecycle_stages"))
-    with pytest.raises(SchemaMismatchError, match="customer_id should be string but is bigint.*missing"):
+    complaint = "customer_id should be string but is bigint.*missing"
+    with pytest.raises(SchemaMismatchError, match=complaint):
         read_verified_table(spark, str(tmp_path), "lifecycle_stages")
 
 
+def test_a_catalog_can_stand_in_for_the_input_folder(spark, inputs):
+    folder = inputs(sheet_rows=[sheet_row(1, cell("Status", "New"))])
+    spark.catalog.createTable("default.sheet_rows", table_path(folder, "sheet_rows"))
+    listed = read_verified_table(spark, "catalog:default", "sheet_rows")
+    assert rows_of(listed) == rows_of(read_table(spark, folder, "sheet_rows"))
+    assert rows_of(stream_sheet_upsert(spark, "catalog:default"), "status") == [("New",)]
+
+
 def test_csv_keeps_every_character(spark, output):
     # Made-up values that CSV readers tend to damage.
     values = ["007", " a ", " ", "a,b", '"', '""', 'say "hi", ok', "a\nb", "a\r\nb", "a\r", "\n"]
@@ -46,7 +61,8 @@ def write_exports(folder, account_type, line_end="\n", **bodies):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["unix", "windows"])
 def test_only_the_exports_of_requested_types_are_opened(spark, inputs, tmp_path, line_end):
-    folder = write_exports(tmp_path / "exports", "GU", line_end, renewals='007,"A, B",P1,2021,1.50\n')
+    renewals = '007,"A, B",P1,2021,1.50\n'
+    folder = write_exports(tmp_path / "exports", "GU", line_end, renewals=renewals)
     requests = inputs(requests=[request(1, id_type="GU ID"), request(2, id_type="sav id")])
     imported = import_portal_exports(spark, requests, export_dir=folder)
     assert rows_of(imported) == [("renewals", "GU", "007", "A, B", "P1", "2021", 1.5)]

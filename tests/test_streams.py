@@ -67,12 +67,14 @@ def test_a_late_reading_bridges_two_spells(spark, tmp_path, output):
         return rows_of(spells.drop("appliance_id"))
 
     first, last = at("2024-01-25"), at("2024-02-14")
-    assert spells_after("2024-01-25", "2024-02-14") == [(first, first, 1, True), (last, last, 1, True)]
+    apart = [(first, first, 1, True), (last, last, 1, True)]
+    assert spells_after("2024-01-25", "2024-02-14") == apart
     assert spells_after("2024-02-01", "2024-02-14") == [(first, last, 3, True)]
 
 
 def test_matches_reach_exactly_one_week_either_way(spark, tmp_path, output):
-    times = ["2024-01-02 23:59:59.999999", "2024-01-03", "2024-01-10", "2024-01-17", "2024-01-17 00:00:01"]
+    within = "2024-01-03", "2024-01-10", "2024-01-17"
+    times = ["2024-01-02 23:59:59.999999", *within, "2024-01-17 00:00:01"]
     deliver(tmp_path, "support_cases", [case(1, "2024-01-10", current_serial_number="a")])
     for part in (times[:2], times[1:]):
         deliver(tmp_path, "telemetry", [reading("A", time) for time in part])
@@ -83,7 +85,11 @@ def test_matches_reach_exactly_one_week_either_way(spark, tmp_path, output):
 
 def test_a_single_file_comes_in_batches_and_unusable_readings_are_set_aside(spark, inputs, output):
     usable = [reading("A", "2024-01-01 01:00:00"), reading("A", "2024-01-01 02:00:00", "ACTIVE")]
-    unusable = [reading("n/a", "2024-01-01"), reading("B", None), reading("C", "2024-01-01", id=None)]
+    unusable = [
+        reading("n/a", "2024-01-01"),
+        reading("B", None),
+        reading("C", "2024-01-01", id=None),
+    ]
     source = inputs(telemetry=usable + unusable)
     counts = queries.stream_telemetry_daily(spark, source, output_dir=output.path, batches=2)
     assert rows_of(counts, "reading_count", "device_count", "uncovered_devices") == [(2, 1, 0)]
