@@ -61,7 +61,8 @@ def clean_region(text: ColumnOrName) -> Column:
 
 def clean_serial(text: ColumnOrName) -> Column:
     """A serial number, trimmed and upper-cased; null for the placeholders '' and 'N/A'."""
-    return F.nullif(blank_to_null(F.upper(F.trim(text))), F.lit("N/A"))
+    serial = F.upper(F.trim(text))
+    return F.when(~serial.isin("", "N/A"), serial)
 
 
 def clean_name(text: ColumnOrName) -> Column:

@@ -27,7 +27,7 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
-    """The cuts that divide each hot key, along `order`, into slices of like size.
+    """The cuts, ascending, that divide each hot key along `order` into slices of like size.
 
     A slice is a fraction of an even shuffle partition; a key smaller than that gets no cut. The
     cuts come from a sample of fixed size, and there are about `MAX_SLICES` at most. They only
@@ -39,11 +39,12 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     sample = points.sample(sample_size / max(points.count(), sample_size), seed=0)
     place = F.row_number().over(Window.partitionBy("key_hash").orderBy(*points.columns))
     cuts = sample.withColumn("_place", place).where(F.col("_place") % SAMPLES_PER_SLICE == 0)
-    point = F.to_json(F.struct(*points.columns), _JSON_OPTIONS)
-    return [Cut(*row) for row in cuts.select("key_hash", point).collect()]
+    as_json = F.to_json(F.struct(*points.columns), _JSON_OPTIONS)
+    found = cuts.select("key_hash", "_place", as_json).collect()
+    return [Cut(key, point) for key, _, point in sorted(found)]
 
 
-def sorted_points(cuts: Sequence[Cut], point_type: StructType) -> Column:
-    """The cuts' points as one constant array, in ascending order."""
+def points_of(cuts: Sequence[Cut], point_type: StructType) -> Column:
+    """The cuts' points as one constant array."""
     text = f"[{','.join(cut.point for cut in cuts)}]"
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(point_type), _JSON_OPTIONS))
+    return F.from_json(F.lit(text), ArrayType(point_type), _JSON_OPTIONS)

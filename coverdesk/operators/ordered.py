@@ -4,20 +4,24 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coverdesk.functions.numbers import or_zero
-from coverdesk.operators.hot_keys import cut_points, key_hash, sorted_points
+from coverdesk.operators.hot_keys import Cut, cut_points, key_hash, points_of
 from coverdesk.operators.joins import group_join
 
 
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    steps = [1 << bit for bit in reversed(range(length.bit_length()))]
+def _search_steps(cuts: Sequence[Cut], point: Column, point_type: StructType) -> list[Column]:
+    """A binary search for `point` among the cuts. Each step appends one bit to `_slice`.
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    Spark compiles such a chain of columns; a loop inside one expression would be interpreted.
+    """
+    steps = []
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = points_of(cuts[2**bit - 1 :: 2 ** (bit + 1)], point_type)
+        is_past = F.when(F.get(midpoints, "_slice") <= point, 1).otherwise(0)
+        steps.append(2 * F.col("_slice") + is_past)
+    return steps
 
 
 class OrderedGroups:
@@ -38,24 +42,27 @@ class OrderedGroups:
         self._over_slices = Window.partitionBy(*keys, "_hot_key").orderBy("_slice")
         self._cuts = cut_points(sample_from, keys, order)
         self._is_hot = key_hash(keys).isin(sorted({cut.key_hash for cut in self._cuts}))
+        point = F.struct(key_hash(keys), *order)
+        self._steps = _search_steps(self._cuts, point, sample_from.select(point).schema[0].dataType)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, which rises along a hot group's order and is null in other groups."""
-        if not self._cuts:
-            return rows.withColumn("_slice", F.lit(None).cast("int"))
-        point = F.struct(key_hash(self._keys), *self._order)
-        cuts = sorted_points(self._cuts, rows.select(point).schema[0].dataType)
-        number = _count_up_to(cuts, len(self._cuts), point)
-        return rows.withColumn("_slice", F.when(self._is_hot, number))
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, which rises along a hot group's order and is null in other groups.
+
+        The other methods do this themselves. Doing it first lets several share one shuffle.
+        """
+        if "_slice" not in rows.columns:
+            for step in (F.when(self._is_hot, 0), *self._steps):
+                rows = rows.withColumn("_slice", step)
+        return rows
 
     def _with_carried(
         self, rows: DataFrame, summary: Column, carried: Mapping[str, Column]
     ) -> DataFrame:
         """Slice the rows and add the `carried` columns: windows over the slices' `_summary`."""
         if not self._cuts:
-            return self._sliced(rows).withColumns(dict.fromkeys(carried, F.lit(None)))
+            return self.sliced(rows).withColumns(dict.fromkeys(carried, F.lit(None)))
         per_slice = (
-            self._sliced(rows.where(self._is_hot))
+            self.sliced(rows.where(self._is_hot))
             .groupBy(*self._keys, "_slice")
             .agg(summary.alias("_summary"), F.first(key_hash(self._keys)).alias("_hot_key"))
             .withColumns(dict(carried))
@@ -63,7 +70,7 @@ class OrderedGroups:
         )
         # Every cut adds at most two slices, and the number of cuts is bounded.
         bounded = F.broadcast(per_slice)
-        return group_join(self._sliced(rows), bounded, [*self._keys, "_slice"], "left")
+        return group_join(self.sliced(rows), bounded, [*self._keys, "_slice"], "left")
 
     def running_sum(self, rows: DataFrame, value: Column, name: str, total_name: str) -> DataFrame:
         """Add the sum of `value` up to and including each row, and the sum over its group."""
@@ -77,7 +84,8 @@ class OrderedGroups:
             name: or_zero("_before") + amount.over(self._in_slice.rowsBetween(start, 0)),
             total_name: F.coalesce("_overall", amount.over(self._in_slice.rowsBetween(start, end))),
         }
-        return self._with_carried(rows, amount, carried).withColumns(sums).drop("_slice", *carried)
+        summed = self._with_carried(rows, amount, carried).withColumns(sums)
+        return summed.select(*rows.columns, *sums)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's number within its group, from 1."""
@@ -89,11 +97,8 @@ class OrderedGroups:
         summary = F.max_by(value, F.when(value.isNotNull(), F.struct(*self._order)))
         earlier = F.last("_summary", ignorenulls=True).over(self._over_slices.rowsBetween(*before))
         nearby = F.last(value, ignorenulls=True).over(self._in_slice.rowsBetween(*before))
-        return (
-            self._with_carried(rows, summary, {"_before": earlier})
-            .withColumn(name, F.coalesce(nearby, "_before"))
-            .drop("_slice", "_before")
-        )
+        found = F.coalesce(nearby, "_before").alias(name)
+        return self._with_carried(rows, summary, {"_before": earlier}).select(*rows.columns, found)
 
     def joined_text(
         self, rows: DataFrame, text: Column, separator: str, name: str, sums: Mapping[str, Column]
@@ -108,7 +113,7 @@ class OrderedGroups:
             return F.array_join(pieces["_piece"], separator).alias(name)
 
         per_slice = (
-            self._sliced(rows)
+            self.sliced(rows)
             .groupBy(*self._keys, "_slice")
             .agg(joined(text, *self._order), *(F.sum(sums[s]).alias(s) for s in sums))
         )

@@ -75,13 +75,20 @@ def _buckets(set_items: DataFrame, bands: int, length: int) -> DataFrame:
     return signatures.select("set", "size", F.explode("bands").alias("bucket"))
 
 
+def _own_block(member: str) -> Column:
+    return F.pmod(F.xxhash64(member), "blocks")
+
+
+def _every_block() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+
+
 def _bucket_mates(buckets: DataFrame, block_size: int) -> DataFrame:
     """The sets that share a bucket, as `set_a` < `set_b`, once per bucket that they share."""
     shared = buckets.groupBy("bucket").count().where("count > 1")
     blocks = shared.select("bucket", F.ceil(F.col("count") / block_size).alias("blocks"))
     members = group_join(buckets, blocks, ["bucket"])
-    own = F.pmod(F.xxhash64("set"), "blocks")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    own, every = _own_block("set"), _every_block()
     meeting = ["bucket", "block_a", "block_b"]
     first = members.select("set", "size", "bucket", own, every).toDF("set_a", "size_a", *meeting)
     second = members.select("set", "size", "bucket", every, own).toDF("set_b", "size_b", *meeting)
@@ -107,6 +114,19 @@ def _similar_distinct_sets(
     )
 
 
+def _owner_pairs(set_pairs: DataFrame, owners: DataFrame, block_size: int) -> DataFrame:
+    """The owners `a` and `b` of each pair of sets. A set's many owners are taken block by block."""
+    blocks = owners.groupBy("set").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    first = group_join(owners, blocks, ["set"]).select("set", "owner", _own_block("owner"))
+    return (
+        set_pairs.join(blocks.withColumnRenamed("set", "set_a"), "set_a")
+        .withColumn("block", _every_block())
+        .join(owners.toDF("set_b", "b"), "set_b")
+        .join(first.toDF("set_a", "a", "block").hint("merge"), ["set_a", "block"])
+        .where("set_a != set_b OR a < b")
+    )
+
+
 def similar_sets(
     rows: DataFrame,
     owner: Sequence[str],
@@ -134,12 +154,6 @@ def similar_sets(
 
     equal = sets.select("set", "set", "size", F.lit(1.0))
     alike = _similar_distinct_sets(set_items, owners.count(), threshold, block_size)
-    named = owners.select("set", F.struct(*owner))
+    named = owners.select("set", F.struct(*owner).alias("owner"))
     ends = F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second")
-    return (
-        alike.union(equal)
-        .join(named.toDF("set_a", "a"), "set_a")
-        .join(named.toDF("set_b", "b"), "set_b")
-        .where("set_a != set_b OR a < b")
-        .select(*ends, "shared", "similarity")
-    )
+    return _owner_pairs(alike.union(equal), named, block_size).select(*ends, "shared", "similarity")

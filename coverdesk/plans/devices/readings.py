@@ -67,6 +67,7 @@ def contract_history(telemetry: DataFrame) -> DataFrame:
     newest_first = OrderedGroups(readings.withColumn("age", age), ["serial"], ["age"])
     rows = final_readings(readings).withColumns({"age": age, "state": F.struct(*CONTRACT_STATE)})
 
+    rows = newest_first.sliced(rows)
     rows = newest_first.previous(rows, F.struct("collection_date", "state"), "next")
     change = F.when(F.col("next.state") != F.col("state"), F.col("next.collection_date"))
     rows = newest_first.previous(rows, change, "later_change")

@@ -1,6 +1,7 @@
 """Predicting a line's coverage, a case's duration and a missing price."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverdesk.functions.lines import is_covered, is_uncovered
-from coverdesk.functions.numbers import ratio
+from coverdesk.functions.numbers import ratio, total
 from coverdesk.operators.frames import require, union_all
 from coverdesk.operators.joins import lookup_join
+from coverdesk.plans.pricing.rules import open_to_basic_service
 from coverdesk.sinks.folders import Folder, materialize
+from coverdesk.sources.tables import CUSTOMER
 
 COVERAGE_FEATURES = (
     "product_type",
@@ -86,6 +89,21 @@ def with_coverage_score(lines: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(lines).select(*lines.columns, score)
 
 
+def likely_sales(installed_base: DataFrame, model: PipelineModel, run_time: datetime) -> DataFrame:
+    """The service list price of each account's serviceable uncovered lines, also times `score`."""
+    lines = require(installed_base, *CUSTOMER).where(open_to_basic_service(run_time))
+    price = F.col("default_service_list_price_usd")
+    return (
+        with_coverage_score(lines, model)
+        .groupBy(*CUSTOMER)
+        .agg(
+            F.count("*").alias("line_count"),
+            total(price).cast("double").alias("service_list_price"),
+            total(price * F.col("score")).alias("weighted_usd"),
+        )
+    )
+
+
 def fit_resolution(incidents: DataFrame) -> PipelineModel:
     """Learn `actual_hours` on a logarithmic scale, where a few endless cases don't dominate."""
     examples = incidents.groupBy(*RESOLUTION_FEATURES).agg(

@@ -1,22 +1,29 @@
 """Entry points that train a model and apply it.
 
-Each predictive job keeps some rows out of training and includes them in its result, so that the
+Most predictive jobs keep some rows out of training and include them in their result, so that the
 result shows how far the model can be trusted.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverdesk.defaults import RUN_TIME
 from coverdesk.operators.frames import amounts_as_double, require
 from coverdesk.plans.cases.incidents import latest_incidents, resolution_hours
 from coverdesk.plans.models import predictions, recommendations, segments
 from coverdesk.sinks.folders import output_folder
 from coverdesk.sources.tables import CUSTOMER, read_table
 
+# Customers whose id ends in one of these, a fifth of all, are kept out of training. Holding out
+# whole customers keeps each from being in both the training and the test data.
+HELD_OUT_ENDINGS = ("3", "8")
+
 
-def _is_held_out_customer() -> Column:
-    """A fifth of the customers, whole, so that none is in both the training and the test data."""
-    return F.right("customer_id", F.lit(1)).isin("3", "8")
+def _is_held_out(endings: Sequence[str] = HELD_OUT_ENDINGS) -> Column:
+    return F.right("customer_id", F.lit(1)).isin(list(endings))
 
 
 def coverage_propensity(
@@ -26,10 +33,19 @@ def coverage_propensity(
     lines = predictions.labelled_lines(read_table(spark, input_dir, "installed_base"))
     lines = lines.select(*CUSTOMER, "product_id", *predictions.COVERAGE_FEATURES, "covered")
     model = predictions.saved(
-        predictions.fit_coverage(lines.where(~_is_held_out_customer())),
+        predictions.fit_coverage(lines.where(~_is_held_out())),
         output_folder(spark, output_dir) / "models" / "coverage_propensity",
     )
-    return predictions.with_coverage_score(lines.where(_is_held_out_customer()), model)
+    return predictions.with_coverage_score(lines.where(_is_held_out()), model)
+
+
+def likely_coverage_sales(
+    spark: SparkSession, input_dir: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Weigh every account's serviceable uncovered lines by how often such lines get covered."""
+    lines = read_table(spark, input_dir, "installed_base")
+    model = predictions.fit_coverage(predictions.labelled_lines(lines))
+    return predictions.likely_sales(lines, model, run_time)
 
 
 def case_resolution_model(
@@ -72,8 +88,18 @@ def account_segments(
     return segments.distances(mixes, stored.read(profiles.schema))
 
 
-def family_recommendations(spark: SparkSession, input_dir: str, *, places: int = 5) -> DataFrame:
-    """Recommend product families to every account; a fifth have one of their own hidden first."""
+def family_recommendations(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    places: int = 5,
+    held_out_endings: Sequence[str] = HELD_OUT_ENDINGS,
+) -> DataFrame:
+    """Recommend to every account the product families that similar customers own and it doesn't.
+
+    Accounts whose id has one of the `held_out_endings` have one of their families hidden first,
+    to see whether it is found again. Give none to recommend from everything that accounts own.
+    """
     owned = recommendations.owned_families(read_table(spark, input_dir, "installed_base"))
-    visible = recommendations.hide_one(owned, _is_held_out_customer())
+    visible = recommendations.hide_one(owned, _is_held_out(held_out_endings))
     return recommendations.recommend_families(visible, places)

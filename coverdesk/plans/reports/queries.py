@@ -15,7 +15,7 @@ from coverdesk.plans.reports.publishing import (
     report_rows,
 )
 from coverdesk.plans.requests.selection import pending
-from coverdesk.sinks.folders import Folder, output_folder
+from coverdesk.sinks.folders import Folder, materialize, output_folder
 from coverdesk.sources.tables import FACT_TABLES, read_table, read_tables, table_path
 
 
@@ -44,7 +44,7 @@ def _pending_tracker_rows(
 def _publish_pending(
     table: str, spark: SparkSession, input_dir: str, output_dir: str | None, run_date: date
 ) -> DataFrame:
-    receivers = attachment.receivers_of(_pending_links(spark, input_dir))
+    receivers = attachment.receivers_of(materialize(_pending_links(spark, input_dir)))
     rows = report_rows(table, read_table(spark, input_dir, table), receivers)
     return publish(published_table(output_folder(spark, output_dir), table), rows, run_date)
 

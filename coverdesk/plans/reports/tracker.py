@@ -107,11 +107,14 @@ def after_posting(tracker_rows: DataFrame, tracker_calls: DataFrame) -> DataFram
 def close_out(output: Folder, requests: DataFrame, tracker_calls: DataFrame) -> DataFrame:
     """Bring the stored copy `tracker` in line with the call log, and return that copy.
 
-    Only rows that differ from the stored ones are written. `not_uploaded` lists the requests
-    whose reports have to be posted again.
+    The copy first takes in the requests that are new or were modified since. Then only the rows
+    that a call changes are written, so an outcome stays when its calls have left the log.
+    `not_uploaded` lists the requests whose reports have to be posted again.
     """
     copy = KeyedTable(output / "tracker", extended(REQUESTS, attempts=BIGINT), ["request_id"])
-    copy.upsert_changed(after_posting(requests, tracker_calls))
+    copy.upsert_newer(requests.withColumn("attempts", F.lit(0).cast(BIGINT)), "modified")
+    posted = after_posting(copy.read().drop("attempts"), tracker_calls)
+    copy.upsert_changed(posted.where("attempts > 0"))
     tracker = copy.read()
     failed = tracker.where((F.col("attempts") > 0) & (F.col("status") == ON_HOLD))
     to_repost = failed.select("request_id", "assigned_da", "attempts")

@@ -43,9 +43,7 @@ CLOSING_FIELDS = ("Status", "OP Status", "Assigned DA", "Uploaded Time")
 def refreshed_copy(output: Folder, versions: DataFrame) -> KeyedTable:
     """The stored copy of the sheet, after taking in every version newer than its own."""
     copy = KeyedTable(output / "sheet", SHEET_ROWS, ["row_id"])
-    pulled, stored = current_rows(versions, "cells").alias("pulled"), copy.read().alias("stored")
-    known = F.expr("pulled.row_id = stored.row_id AND pulled.modified_at <= stored.modified_at")
-    copy.upsert(pulled.join(stored, known, "left_anti"))
+    copy.upsert_newer(current_rows(versions, "cells"), "modified_at")
     return copy
 
 

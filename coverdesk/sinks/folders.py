@@ -45,6 +45,11 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._files.getFileStatus(self._location).isFile()
 
+    def file_count(self) -> int:
+        """How many files are stored below this path, not counting Spark's success marker."""
+        stored = self._files.getContentSummary(self._location).getFileCount()
+        return stored - (self / "_SUCCESS").exists()
+
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted; none if it doesn't exist."""
         entries = self._files.listStatus(self._location) if self.exists() else []

@@ -91,8 +91,17 @@ class KeyedTable:
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """For a table with one row per key: upsert just the rows that aren't stored as they are."""
-        same = [F.expr(f"given.`{name}` <=> stored.`{name}`") for name in self.schema.names]
-        self.upsert(rows.alias("given").join(self.read().alias("stored"), same, "left_anti"))
+        values = [name for name in self.schema.names if name not in self.keys]
+        self._upsert_unless(rows, [f"given.`{name}` <=> stored.`{name}`" for name in values])
+
+    def upsert_newer(self, rows: DataFrame, time_column: str) -> None:
+        """For a table with one row per key: upsert the rows that are newer than the stored ones."""
+        self._upsert_unless(rows, [f"given.`{time_column}` <= stored.`{time_column}`"])
+
+    def _upsert_unless(self, rows: DataFrame, conditions: Sequence[str]) -> None:
+        same_key = [f"given.`{key}` = stored.`{key}`" for key in self.keys]
+        is_known = F.expr(" AND ".join([*same_key, *conditions]))
+        self.upsert(rows.alias("given").join(self.read().alias("stored"), is_known, "left_anti"))
 
     def merge(
         self,

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
 Loads come up to weeks late and often twice, and the reports must count them all, once. So no job
-has a watermark, and every result is the same for any order and batching of the input.
+has a watermark, and every result is the same for any order and batching of the input. Without a
+watermark nothing could ever leave Spark's state store, so the jobs keep their state in tables.
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverdesk.functions.numbers import total
-from coverdesk.operators.frames import amounts_as_double, cached, union_all
+from coverdesk.operators.frames import amounts_as_double, union_all
 from coverdesk.operators.parallel import run_each
 from coverdesk.plans.reports import tracker
 from coverdesk.plans.reports.attachment import links_by_account, receivers_of
@@ -12,6 +12,7 @@ from coverdesk.plans.reports.publishing import report_rows
 from coverdesk.plans.requests.selection import pending
 from coverdesk.plans.sheet.cells import fields, request_key
 from coverdesk.sinks.append_table import AppendTable
+from coverdesk.sinks.folders import materialize
 from coverdesk.sinks.keyed_table import KeyedTable
 from coverdesk.sources.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, schema_of
 from coverdesk.streaming.history import EventHistory
@@ -35,22 +36,27 @@ UPLOAD_STATUS = schema_of(
 )
 
 
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    content = F.struct(*versions.drop("row_id", "first_modified_at").columns)
+    rows = versions.groupBy("row_id").agg(
+        F.min("first_modified_at").alias("first_modified_at"),
+        F.max_by(content, "modified_at").alias("newest"),
+    )
+    return rows.select("row_id", "first_modified_at", "newest.*")
+
+
 def follow_sheet(job: StreamJob, versions: DataFrame) -> DataFrame:
-    """Keep the table `live_sheet` at each row's newest version. The state is one entry per row."""
-    progress = fields("Status", "OP Status", "Assigned DA")
-    version = F.struct("row_no", F.struct(request_key(), *progress).alias("fields"))
-    rows = (
-        versions.select("row_id", "modified_at", version.alias("version"))
-        .groupBy("row_id")
-        .agg(
-            F.max_by("version", "modified_at").alias("newest"),
-            F.max("modified_at").alias("modified_at"),
-            F.min("modified_at").alias("first_modified_at"),
-        )
-        .select("row_id", "newest.row_no", "modified_at", "first_modified_at", "newest.fields.*")
+    """Keep the table `live_sheet` at each row's newest version, in whatever order they arrive."""
+    rows = versions.select(
+        "row_id",
+        "row_no",
+        "modified_at",
+        F.col("modified_at").alias("first_modified_at"),
+        request_key(),
+        *fields("Status", "OP Status", "Assigned DA"),
     )
     sheet = KeyedTable(job.output / "live_sheet", rows.schema, ["row_id"])
-    job.keep_current(rows, sheet)
+    job.drain(rows, lambda batch, number: sheet.merge(batch, _newest_versions, number))
     return sheet.read()
 
 
@@ -79,7 +85,8 @@ def report_on_arrival(
     """Append each arriving pending request's rows to `live_installed_base` and `live_telemetry`.
 
     Its row in `live_reports` follows once both are stored. A request gets only the accounts that
-    it lists itself, so its report doesn't depend on which others arrive with it.
+    it lists itself, so its report doesn't depend on which others arrive with it. The tracker has
+    one row per request, so none is expected twice.
     """
     facts = {"installed_base": installed_base, "telemetry": telemetry}
     summaries = AppendTable(job.output / "live_reports", "batch")
@@ -132,12 +139,13 @@ def follow_calls(job: StreamJob, calls: DataFrame, requests: DataFrame) -> DataF
     history = EventHistory(job.output / "tracker_call_history", "called_at")
     statuses = KeyedTable(job.output / "upload_status", UPLOAD_STATUS, ["request_id"])
     quarantine = AppendTable(job.output / "tracker_calls_quarantine", "batch")
-    known = requests.select("request_id", F.lit(True).alias("known"))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        with cached(history.add_unseen(batch, number).join(known, "request_id", "left")) as new:
-            quarantine.append(new.where(F.isnull("known")).select(*calls.columns), number)
-            statuses.merge(_status_per_call(new.where("known")), _combine_statuses, number)
+        called = requests.join(batch.select("request_id").distinct(), "request_id", "left_semi")
+        known = called.select("request_id", F.lit(True).alias("known"))
+        new = materialize(history.add_unseen(batch, number).join(known, "request_id", "left"))
+        quarantine.append(new.where(F.isnull("known")).select(*calls.columns), number)
+        statuses.merge(_status_per_call(new.where("known")), _combine_statuses, number)
 
     job.drain(calls, apply_batch)
     return statuses.read().drop("last_call_id")

@@ -6,9 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from coverdesk.operators.frames import cached
 from coverdesk.sinks.folders import Folder
-from coverdesk.sinks.keyed_table import KeyedTable
 from coverdesk.sources.schemas import SCHEMAS
 from coverdesk.sources.tables import catalog_name, table_path
 
@@ -37,7 +35,7 @@ class StreamJob:
         """A source table, or some of its columns, as a stream.
 
         A table that is a folder is followed in place, so later runs pick up files added to it.
-        Spark can't take a single file in parts, so such a table is first copied into several.
+        Spark can't take a single file in parts, so such a table is copied, once, into several.
         """
         if name := catalog_name(input_dir, table):
             reader = self.output.spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
@@ -48,8 +46,7 @@ class StreamJob:
             source = self._own_files / "landing" / table
             per_file = math.ceil(rows.count() / self.batches)
             source.write_once(rows, source.staging(), maxRecordsPerFile=per_file)
-        files = sum(not name.startswith(("_", ".")) for name in source.names())
-        per_batch = min(max(math.ceil(files / self.batches), 1), MAX_FILES_PER_BATCH)
+        per_batch = min(max(math.ceil(source.file_count() / self.batches), 1), MAX_FILES_PER_BATCH)
         reader = self.output.spark.readStream.schema(rows.schema)
         return reader.option("maxFilesPerTrigger", per_batch).parquet(source.path)
 
@@ -61,24 +58,11 @@ class StreamJob:
         """
 
         def handle_cached(batch: DataFrame, number: int) -> None:
-            with cached(batch) as rows:
-                handle(rows, number)
+            try:
+                handle(batch.persist(), number)
+            finally:
+                batch.unpersist()
 
-        self._run(stream, "append", handle_cached)
-
-    def keep_current(self, aggregation: DataFrame, table: KeyedTable) -> None:
-        """Drain a streaming aggregation, upserting the groups that each batch changes."""
-
-        def upsert(changed: DataFrame, number: int) -> None:
-            if number > table.version():
-                table.upsert(changed, number)
-            else:
-                # The rows were stored before a stop, but Spark's state has yet to take them in.
-                changed.write.format("noop").mode("append").save()
-
-        self._run(aggregation, "update", upsert)
-
-    def _run(self, stream: DataFrame, output_mode: str, handle: BatchHandler) -> None:
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+        writer = stream.writeStream.foreachBatch(handle_cached)
         writer = writer.option("checkpointLocation", (self._own_files / "checkpoint").path)
         writer.trigger(availableNow=True).start().awaitTermination()

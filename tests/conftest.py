@@ -1,16 +1,17 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import ExitStack
 from itertools import count
 from pathlib import Path
 
 import pytest
 
-from coverdesk.operators.joins import BROADCAST_SETTING
 from coverdesk.session import build_session
 from coverdesk.sinks.folders import Folder
 from tests.builders import write_tables
 from tests.rough_tables import write_rough_tables
+from tests.running import NO_BROADCASTS, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,25 +36,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for one test."""
-    before = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def no_broadcasts(configure):
-    """Make every join take the path that it takes when both sides are large."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "0"})
+    configure(NO_BROADCASTS)
 
 
 @pytest.fixture(scope="session")

@@ -23,6 +23,19 @@ def test_similar_accounts_against_all_pairs(spark, sample_dir):
     assert len(found) == len(set(found)) >= 0.95 * len(expected)
 
 
+def test_equal_ranges_are_paired_whatever_their_repeats_and_nulls(spark, inputs):
+    ranges = {
+        ("10", "SAV"): [*"abcde", "a", None],
+        ("9", "GU"): "edcba",
+        ("8", "GU"): [*"abcd", None],
+        (None, "GU"): "abcde",
+        ("7", None): "abcde",
+    }
+    lines = [line(*account, product_id=item) for account in ranges for item in ranges[account]]
+    pairs = queries.similar_accounts(spark, inputs(installed_base=lines))
+    assert rows_of(pairs) == [("10", "SAV", "9", "GU", 5, 1.0)]
+
+
 def test_placeholder_contract_numbers_link_nobody(spark, inputs):
     holdings = [("9", 1), ("10", 1), ("10", 2), ("11", 2), ("11", 0), ("12", 0), ("13", None)]
     source = inputs(installed_base=[line(owner, contract_number=n) for owner, n in holdings])

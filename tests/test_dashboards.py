@@ -1,11 +1,16 @@
 """What the dashboards' files hold, and that a refresh replaces them."""
 
 import csv
+from collections import Counter
 from pathlib import Path
 
+import pandas as pd
+
 from coverdesk.plans.dashboards import queries
+from coverdesk.plans.dashboards.feeds import CASE_EXTRACT
 from coverdesk.sources.csv_files import read_csv
-from tests.builders import at, case, line, reading, rows_of
+from coverdesk.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP
+from tests.builders import at, case, line, reading, rows_of, stored_rows
 
 
 def test_an_extract_of_a_vanished_type_does_not_survive_a_refresh(spark, inputs, output):
@@ -45,3 +50,23 @@ def test_lines_are_described_and_priced_by_the_mappings(spark, inputs):
         (None, 0.0, None, at("2100-01-01")),
         ("SP Base", 7.0, "Low", at("2027-04-09")),
     ]
+
+
+def test_extracts_hold_every_case_with_only_its_gaps_filled(spark, rough_dir):
+    fillers = {TEXT: "", INT: 0, BIGINT: 0, DOUBLE: 0.0, TIMESTAMP: None}
+
+    def filled(value, field):
+        return fillers[field.dataType] if pd.isna(value) else value
+
+    expected = [
+        tuple(filled(row[field.name], field) for field in CASE_EXTRACT)
+        for row in stored_rows(rough_dir, "support_cases")
+    ]
+    extracted = queries.case_extracts(spark, rough_dir).toArrow().to_pylist()
+    assert Counter(tuple(row.values()) for row in extracted) == Counter(expected)
+
+
+def test_the_installed_base_csv_reads_back_unchanged(spark, rough_dir, output):
+    returned = queries.installed_base_datasource(spark, rough_dir, output_dir=output.path)
+    stored = read_csv(spark, (output / "datasources" / "installed_base").path, returned.schema)
+    assert rows_of(stored.fillna("")) == rows_of(returned.fillna(""))

@@ -39,6 +39,21 @@ def test_coverage_scores_beat_the_product_types_covered_share(spark, sample_dir,
     assert as_pandas(predictions.with_coverage_score(unseen, model)).score.between(0, 1).all()
 
 
+def test_likely_sales_favour_products_that_others_cover(spark, inputs):
+    def uncovered(owner, kind, price=100):
+        priced = {"product_type": kind, "default_service_list_price_usd": price}
+        return line(owner, coverage="NOT COVERED", **priced)
+
+    others = [line("9", product_type="CHASSIS"), uncovered("9", "FAN", None)] * 20
+    lines = [uncovered("1", "CHASSIS"), uncovered("1", "CABLE"), uncovered("2", "FAN"), {}]
+    sales = queries.likely_coverage_sales(spark, inputs(installed_base=others + lines))
+    assert rows_of(sales) == [
+        ("1", "SAV", 1, 100.0, pytest.approx(100 * 20 / 21, abs=2)),
+        ("2", "SAV", 1, 100.0, pytest.approx(0, abs=2)),
+        ("9", "SAV", 20, 0.0, 0.0),
+    ]
+
+
 def test_predicted_hours_beat_the_mean(spark, sample_dir):
     predicted = as_pandas(queries.case_resolution_model(spark, sample_dir))
     cases = pd.read_parquet(table_path(sample_dir, "support_cases"))
@@ -73,6 +88,16 @@ def test_models_answer_even_with_nothing_to_learn_from(spark, inputs):
     assert rows_of(queries.family_recommendations(spark, source)) == []
 
 
+def test_predictions_stay_in_range_on_rough_tables(spark, rough_dir):
+    scores = as_pandas(queries.coverage_propensity(spark, rough_dir)).score
+    hours = as_pandas(queries.case_resolution_model(spark, rough_dir)).predicted_hours
+    prices = as_pandas(queries.missing_price_model(spark, rough_dir)).estimated_price
+    assert min(map(len, (scores, hours, prices))) > 0
+    assert scores.between(0, 1).all()
+    assert hours.between(0, np.inf, inclusive="left").all()
+    assert prices.between(0, np.inf, inclusive="neither").all()
+
+
 def test_segments_are_tight_exact_and_independent_of_row_order(spark, sample_dir, inputs, output):
     segments = queries.account_segments(spark, sample_dir, output_dir=output.path)
     lines = pd.read_parquet(table_path(sample_dir, "installed_base"))
@@ -132,6 +157,13 @@ def test_recommendations_find_hidden_families_better_than_popularity(spark, samp
     assert len(hidden) >= 50 and hits >= max(1.5 * plain, len(hidden) / 4)
 
 
+def test_only_held_out_accounts_are_offered_a_family_of_their_own(spark, inputs):
+    lines = [line(owner, product_family=family) for owner in "13" for family in "abc"]
+    source = inputs(installed_base=lines)
+    assert rows_of(queries.family_recommendations(spark, source), "customer_id") == [("3",)]
+    assert rows_of(queries.family_recommendations(spark, source, held_out_endings=[])) == []
+
+
 @pytest.mark.parametrize("model_size", [2, 100], ids=["rare families", "all modelled"])
 def test_every_account_is_offered_all_that_it_lacks_if_that_is_little(spark, inputs, model_size):
     ranges = {"1": "abcd", "2": "abc", "3": "ab", "4": "a"}

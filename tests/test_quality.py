@@ -27,12 +27,14 @@ def test_null_profile_counts_every_column(spark, rough_dir, inputs):
     assert rows_of(queries.source_null_profile(spark, inputs(**tables))) == sorted(expected)
 
 
-def test_quantiles_are_real_amounts_near_their_rank(spark, sample_dir):
+@pytest.mark.parametrize("tables", ["sample_dir", "rough_dir"])
+def test_quantiles_are_real_amounts_near_their_rank(spark, request, tables):
+    source = request.getfixturevalue(tables)
     amounts = defaultdict(list)
-    for row in stored_rows(sample_dir, "installed_base"):
+    for row in stored_rows(source, "installed_base"):
         if row["coverage"] == "COVERED" and row[ANNUALIZED_AMOUNT] is not None:
             amounts[row["product_family"]].append(float(row[ANNUALIZED_AMOUNT]))
-    result = rows_of(queries.approx_line_value_quantiles(spark, sample_dir))
+    result = rows_of(queries.approx_line_value_quantiles(spark, source))
     assert len(result) == len(amounts)
     for family, count, least, greatest, *quantiles in result:
         values = sorted(amounts[family])

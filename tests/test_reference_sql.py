@@ -1,10 +1,13 @@
 """Every query that has reference SQL must return exactly what that SQL does."""
 
+from functools import partial
+
 import pytest
 
 from coverdesk.cli import JOBS
 from coverdesk.reference_sql import has_sql, load_sql
 from tests.comparison import assert_matches_sql
+from tests.running import NO_BROADCASTS, changed_settings, plan_of, side_by_side
 
 WITH_SQL = [name for name in JOBS if has_sql(name)]
 
@@ -12,17 +15,31 @@ WITH_SQL = [name for name in JOBS if has_sql(name)]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_matches_sql(result, load_sql(name), sample_dir)
+def check_query(spark, input_dir, name):
+    result = JOBS[name](spark, input_dir)
+    plan = plan_of(result)
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert_matches_sql(result, load_sql(name), input_dir)
+
 
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, sample_dir):
+        yield from side_by_side(request, partial(check_query, spark, sample_dir))
 
-@pytest.mark.usefixtures("no_broadcasts")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_rough_tables_with_shuffled_joins(spark, rough_dir, name, capsys):
-    result = JOBS[name](spark, rough_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE if operator in plan]
-    assert_matches_sql(result, load_sql(name), rough_dir)
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestOnRoughTablesWithShuffledJoins:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, rough_dir):
+        with changed_settings(spark, NO_BROADCASTS):
+            yield from side_by_side(request, partial(check_query, spark, rough_dir))
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, outcomes, name):
+        outcomes[name].result()

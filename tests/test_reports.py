@@ -155,20 +155,21 @@ def test_tracker_rows_keep_the_requests_other_columns(spark, inputs, output):
 
 def test_close_out_changes_only_called_requests_and_only_once(spark, inputs, output):
     calls = [call(1, 1, 500), call(2, 1, 299), call(2, 1, 299), call(9, 2, 200, "2024-03-01")]
-    source = inputs(
-        requests=[request(n, status="On Hold", uploaded_time="earlier") for n in (1, 2, 3)],
-        tracker_calls=[*calls, call(3, 2, 300), call(4, 99, 200)],
-    )
-    for _ in range(2):
-        assert rows_of(queries.tracker_close_out(spark, source, output_dir=output.path)) == [
+    requests = [request(n, status="On Hold", uploaded_time="earlier") for n in (1, 2, 3)]
+    source = inputs(requests=requests, tracker_calls=[*calls, call(3, 2, 300), call(4, 99, 200)])
+    log_emptied = inputs(requests=requests)
+    for folder in (source, source, log_emptied):
+        assert rows_of(queries.tracker_close_out(spark, folder, output_dir=output.path)) == [
             (1, "Closed", "2024-03-04 10:00:00", 2),
             (2, "On Hold", "", 2),
             (3, "On Hold", "earlier", 0),
         ]
     others = [name for name in REQUESTS.names if name not in ("status", "uploaded_time")]
-    first, second = ((output / "tracker" / f"change={n}").read() for n in (0, 1))
-    assert rows_of(first, *others) == rows_of(read_table(spark, source, "requests"), *others)
-    assert second.isEmpty()
+    as_pulled = rows_of(read_table(spark, source, "requests"), *others)
+    tracker = output / "tracker"
+    copied, updated, *later = ((tracker / name).read() for name in tracker.names())
+    assert rows_of(copied, *others) == as_pulled and rows_of(updated, *others) == as_pulled[:2]
+    assert all(change.isEmpty() for change in later)
     assert rows_of((output / "not_uploaded").read(), "request_id") == [(2,)]
 
 

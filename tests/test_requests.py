@@ -31,6 +31,11 @@ def test_assignment_equals_handing_out_one_by_one(spark, sample_dir, capacity):
     assert rows_of(queries.assign_analysts(spark, sample_dir, capacity=capacity)) == expected
 
 
+def test_assignment_copes_with_odd_analysts_and_segments(spark, rough_dir):
+    expected = sorted(assign_one_by_one(stored_rows(rough_dir, "requests"), capacity=3))
+    assert rows_of(queries.assign_analysts(spark, rough_dir, capacity=3)) == expected
+
+
 def test_restricted_requests_wait_rather_than_go_to_another_analyst(spark, inputs):
     restricted = [request(n, lvl2=RESTRICTED_SEGMENT, assigned_da="") for n in (7, 8, 9)]
     requests = [request(1), request(2), request(3, assigned_da="bo"), *restricted]

@@ -87,6 +87,13 @@ def test_unchanged_rows_are_not_written_again(output, rows):
     assert rows_of(table.last_change()) == [(2, "b"), (3, "b")]
 
 
+def test_only_newer_rows_replace_stored_ones(output, rows):
+    table = KeyedTable(output / "table", SCHEMA, ["id"])
+    table.upsert_newer(rows([1, 2], "2024-02"), "value")
+    table.upsert_newer(rows([1, 3], "2024-01").union(rows([2], "2024-03")), "value")
+    assert rows_of(table.read()) == [(1, "2024-02"), (2, "2024-03"), (3, "2024-01")]
+
+
 def test_replacing_swaps_whole_contents_and_deletes_nothing(output, rows, failing):
     folder = output / "extract"
     folder.replace(rows([1, 2], "old").write)

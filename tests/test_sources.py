@@ -35,9 +35,9 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
 
 def test_a_catalog_can_stand_in_for_the_input_folder(spark, inputs):
     folder = inputs(sheet_rows=[sheet_row(1, cell("Status", "New"))])
-    spark.catalog.createTable("default.sheet_rows", table_path(folder, "sheet_rows"))
-    listed = read_verified_table(spark, "catalog:default", "sheet_rows")
-    assert rows_of(listed) == rows_of(read_table(spark, folder, "sheet_rows"))
+    versions = read_table(spark, folder, "sheet_rows")
+    versions.write.saveAsTable("default.sheet_rows")
+    assert rows_of(read_verified_table(spark, "catalog:default", "sheet_rows")) == rows_of(versions)
     assert rows_of(stream_sheet_upsert(spark, "catalog:default"), "status") == [("New",)]
 
 
