@@ -87,4 +87,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if result_dir:
         result.write.parquet(result_dir)
     else:
-        result.show()
+        result.show(truncate=40)

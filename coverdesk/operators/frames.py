@@ -10,8 +10,8 @@ from pyspark.sql.types import DecimalType, StructType
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer recognises as empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = [f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coverdesk.functions.numbers import total
 from coverdesk.operators.frames import require
-from coverdesk.operators.joins import group_join
+from coverdesk.operators.joins import group_join, lookup_join
 from coverdesk.sinks.folders import materialize
 from coverdesk.sources.tables import CUSTOMER
 
@@ -65,13 +65,14 @@ def distances(mixes: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each account's segment, and the Euclidean `distance` from its mix to the segment's mean."""
     mean = F.col("mean_share")
     lengths = profiles.groupBy("segment").agg(F.sum(mean**2).alias("everywhere"))
+    one_per_segment = F.broadcast(lengths)
     accounts = (
-        mixes.join(profiles, ["segment", ENTITY])
+        lookup_join(mixes, profiles, ["segment", ENTITY])
         .groupBy(*CUSTOMER, "line_count", "segment")
         .agg(F.sum((F.col("share") - mean) ** 2).alias("gaps"), F.sum(mean**2).alias("owned"))
     )
     # In the entities where an account has no lines, the gap is the whole mean share.
     elsewhere = F.greatest(F.col("everywhere") - F.col("owned"), F.lit(0.0))
-    return accounts.join(lengths, "segment").select(
+    return accounts.join(one_per_segment, "segment").select(
         *CUSTOMER, "line_count", "segment", F.sqrt(F.col("gaps") + elsewhere).alias("distance")
     )

@@ -1,5 +1,6 @@
 """The commercial rules: which lines may move to which offer, and at which list price."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
@@ -141,8 +142,8 @@ def support_prices() -> Column:
 
 def _places(rules: Mapping[str, Sequence[str]], key: str) -> Column:
     """The places in `support_prices` that the rule for a line's `key` names; null without one."""
-    places = [[SUPPORT_CODES.index(code) for code in codes] for codes in rules.values()]
-    return F.try_element_at(F.map_from_arrays(F.lit(list(rules)), F.lit(places)), key)
+    places = {name: [SUPPORT_CODES.index(code) for code in codes] for name, codes in rules.items()}
+    return F.try_element_at(F.from_json(F.lit(json.dumps(places)), "map<string, array<int>>"), key)
 
 
 def _price_at(places: Column, choice: int) -> Column:

@@ -28,16 +28,18 @@ class KeyedTable:
     keys: Sequence[str]
     compact_after: int = 24
 
-    def _versions(self, kind: str) -> list[int]:
-        names = (name.partition("=") for name in self.folder.names())
-        return sorted(int(number) for prefix, _, number in names if prefix == kind)
+    def _versions(self) -> tuple[int, list[int]]:
+        """The number of the newest snapshot, -1 without one, and those of the changes since."""
+        names = [name.partition("=") for name in self.folder.names()]
+        snapshot = max((int(number) for kind, _, number in names if kind == "snapshot"), default=-1)
+        changes = sorted(int(number) for kind, _, number in names if kind == "change")
+        return snapshot, [number for number in changes if number > snapshot]
 
     def _live_parts(self) -> list[Folder]:
-        """The newest snapshot, if there is one, and then the changes since, oldest first."""
-        start = max(self._versions("snapshot"), default=-1)
-        snapshot = [f"snapshot={start}"] if start >= 0 else []
-        changes = [f"change={number}" for number in self._versions("change") if number > start]
-        return [self.folder / name for name in snapshot + changes]
+        """The folders that make up the table, oldest first."""
+        snapshot, changes = self._versions()
+        base = [self.folder / f"snapshot={snapshot}"] if snapshot >= 0 else []
+        return base + [self.folder / f"change={number}" for number in changes]
 
     def _scan(self, parts: Sequence[Folder]) -> DataFrame:
         """The rows of parts of one kind, each with its part's number as `_version`."""
@@ -50,7 +52,8 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the last upsert; -1 before the first."""
-        return max(self._versions("change") + self._versions("snapshot"), default=-1)
+        snapshot, changes = self._versions()
+        return max(changes, default=snapshot)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later upserts don't affect the returned frame."""

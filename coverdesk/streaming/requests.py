@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coverdesk.functions.numbers import total
 from coverdesk.operators.frames import amounts_as_double, union_all
+from coverdesk.operators.joins import group_join
 from coverdesk.operators.parallel import run_each
 from coverdesk.plans.reports import tracker
 from coverdesk.plans.reports.attachment import links_by_account, receivers_of
@@ -143,7 +144,8 @@ def follow_calls(job: StreamJob, calls: DataFrame, requests: DataFrame) -> DataF
     def apply_batch(batch: DataFrame, number: int) -> None:
         called = requests.join(batch.select("request_id").distinct(), "request_id", "left_semi")
         known = called.select("request_id", F.lit(True).alias("known"))
-        new = materialize(history.add_unseen(batch, number).join(known, "request_id", "left"))
+        unseen = history.add_unseen(batch, number)
+        new = materialize(group_join(unseen, known, ["request_id"], "left"))
         quarantine.append(new.where(F.isnull("known")).select(*calls.columns), number)
         statuses.merge(_status_per_call(new.where("known")), _combine_statuses, number)
 
