@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 from coverdesk.functions import ColumnOrName
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Each key's last row in ascending `order`, in which null comes first."""
-    others = F.struct(*(name for name in rows.columns if name not in keys))
-    last = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_last"))
-    return last.select(*keys, "_last.*")
-
-
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:
@@ -26,6 +19,14 @@ def top_per_key(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Each key's last row in ascending `order`, in which null comes first.
+
+    Like `max_by`, this shuffles one row per key and task, but it lets unused columns be pruned.
+    """
+    return top_per_key(rows, keys, [F.desc(column) for column in order], 1).drop("place")
+
+
 def heaviest(value: str, weight: str) -> Column:
     """Aggregate: the non-null value with the greatest weight, ties to the smallest value."""
     ranking = F.when(F.isnotnull(value), F.struct(-F.col(weight), value))

@@ -64,6 +64,8 @@ def test_publishing_for_few_requests_shuffles_nothing(spark, small_dir, table):
     assert not re.search(r"\bExchange", plan_of(rows))
 
 
-@pytest.mark.parametrize("name", ["top_uncovered_products", "opportunity_ranking"])
+@pytest.mark.parametrize(
+    "name", ["top_uncovered_products", "opportunity_ranking", "sheet_to_rows", "open_case_backlog"]
+)
 def test_rankings_are_cut_short_before_the_shuffle(spark, small_dir, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS[name](spark, small_dir)))
