@@ -19,6 +19,7 @@ from coverdesk.plans.reports.attachment import (
 )
 from coverdesk.plans.requests.accounts import requested_accounts
 from coverdesk.plans.requests.selection import in_process
+from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.folders import Folder
 from coverdesk.sources.schemas import (
     AMOUNT,
@@ -117,12 +118,11 @@ def read_extract(output: Folder, view: str) -> DataFrame:
     return (output / "extracts" / view).read(extended(VIEWS[view], request_id=BIGINT))
 
 
-def _append_new_serials(table: Folder, cases: DataFrame) -> None:
+def _append_new_serials(table: AppendTable, cases: DataFrame) -> None:
     serials = cases.select("request_id", clean_serial("serial_number").alias("serial"))
-    new = require(serials, "serial").distinct()
-    if table.exists():
-        new = new.join(table.read(serials.schema), serials.columns, "left_anti")
-    new.write.mode("append").parquet(table.path)
+    stored = table.read(serials.schema)
+    new = require(serials, "serial").distinct().join(stored, serials.columns, "left_anti")
+    table.append(new, run=max(map(int, table.runs()), default=0) + 1)
 
 
 def _summary(requests: DataFrame, output: Folder, link_prefix: str) -> DataFrame:
@@ -166,5 +166,5 @@ def run(sources: Mapping[str, DataFrame], output: Folder, link_prefix: str) -> D
         (output / "extracts" / view).replace(rows.write.format("parquet"))
 
     run_each(output.spark, write_extract, views)
-    _append_new_serials(output / "case_serials", read_extract(output, "cases"))
+    _append_new_serials(AppendTable(output / "case_serials", "run"), read_extract(output, "cases"))
     return _summary(requests, output, link_prefix)

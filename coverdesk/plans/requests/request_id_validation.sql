@@ -1,5 +1,5 @@
 -- uses: id_pieces
-WITH judged AS (
+WITH tallied AS (
     SELECT request_id, account_id, regexp_full_match(account_id, '[0-9]+') AS well_formed,
            EXISTS (FROM installed_base
                    WHERE customer_id = account_id AND account_identifier = account_type) AS known
@@ -10,7 +10,7 @@ WITH judged AS (
            count(account_id) - count(DISTINCT account_id) AS repeated_count,
            count(DISTINCT account_id) FILTER (NOT well_formed) AS malformed_count,
            count(DISTINCT account_id) FILTER (well_formed AND NOT known) AS unknown_count
-    FROM requests LEFT JOIN judged USING (request_id)
+    FROM requests LEFT JOIN tallied USING (request_id)
     GROUP BY request_id
 )
 SELECT *, CASE WHEN id_count = 0 THEN 'no_ids' WHEN malformed_count > 0 THEN 'malformed'

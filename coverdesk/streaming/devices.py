@@ -68,8 +68,7 @@ def count_daily(job: StreamJob, telemetry: DataFrame) -> DataFrame:
     def apply_batch(batch: DataFrame, number: int) -> None:
         quarantine.append(require(batch, "set_aside").select("set_aside.*"), number)
         usable = batch.where(F.isnull("set_aside")).drop("set_aside")
-        same_days = history.add(usable, number, usable.select(*ACCOUNT_DAY))
-        counts.upsert(_daily_counts(same_days), number)
+        counts.upsert(_daily_counts(history.add(usable, number, ACCOUNT_DAY)), number)
 
     needed = "id", "account_identifier", "serial", "collection_date"
     sightings = with_serial(telemetry).select(
@@ -126,20 +125,16 @@ def track_spells(job: StreamJob, telemetry: DataFrame, run_time: datetime) -> Da
     return spells.read().withColumn("ended", ended)
 
 
-def _nearby_week() -> Column:
-    """An event's own `week` and its two neighbours, which between them hold all its matches."""
-    return F.explode(F.sequence(F.col("week") - 1, F.col("week") + 1)).alias("week")
-
-
 def _new_matches(events: DataFrame) -> DataFrame:
     """The pairs of case and reading of which at least one half is new."""
+    week = period_number(utc_date("at"), MATCH_DAYS)
     readings = events.where(F.isnull("incident_id")).select(
-        "serial", "week", F.col("at").alias("collection_date"), "is_new"
+        "serial", week.alias("week"), F.col("at").alias("collection_date"), "is_new"
     )
     # Joining on the week as well keeps a case from meeting all readings of a long-lived device.
     cases = require(events, "incident_id").select(
         "serial",
-        _nearby_week(),
+        F.explode(F.sequence(week - 1, week + 1)).alias("week"),
         "incident_id",
         F.col("at").alias("incdt_creation_date"),
         F.col("is_new").alias("is_new_case"),
@@ -167,11 +162,10 @@ def match_cases(job: StreamJob, support_cases: DataFrame, telemetry: DataFrame)
         "incident_id",
     )
     readings = device_readings(telemetry).select("serial", F.col("collection_date").alias("at"))
-    events = union_all([require(cases, "serial", "at"), readings])
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        nearby = history.add(batch, number, batch.select("serial", _nearby_week()), MATCH_DAYS)
+        nearby = history.add(batch, number, ["serial"], MATCH_DAYS)
         matches.append(_new_matches(each_once(nearby, number)), number)
 
-    job.drain(events.withColumn("week", period_number(utc_date("at"), MATCH_DAYS)), apply_batch)
+    job.drain(union_all([require(cases, "serial", "at"), readings]), apply_batch)
     return matches.read(MATCHES)

@@ -1,5 +1,6 @@
 """Past events of a stream, stored by time, for jobs that must accept arbitrarily late rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,33 +36,32 @@ class EventHistory:
     time_column: str
 
     def add(
-        self, events: DataFrame, batch: int, wanted: DataFrame, margin_days: int = 0
+        self, events: DataFrame, batch: int, keys: Sequence[str], margin_days: int = 0
     ) -> DataFrame:
         """Store a batch's events and return the related arrivals, each with its `batch`.
 
-        Those are the stored events that agree with a row of `wanted` in its columns. The search
-        covers at least the given events' own days and `margin_days` on either side.
+        Those are the stored events that have the `keys` of a given one. The search covers at
+        least that event's own day and `margin_days` on either side.
         """
-        periods = self._periods(events, margin_days)
         arrivals = events.distinct().withColumn("batch", F.lit(batch).cast(BIGINT))
         writer = arrivals.withColumn("period", self._period()).write.partitionBy("period")
         writer.mode("append").parquet(self.folder.path)
-        stored = self._read(periods, arrivals.schema)
-        return group_join(stored, wanted.distinct(), wanted.columns, "left_semi")
+
+        near = F.sequence(self._period(-margin_days), self._period(margin_days))
+        wanted = events.select(*keys, F.explode(near).alias("period"))
+        # The calendar bounds the number of periods.
+        periods = {period for [period] in wanted.select("period").distinct().collect()}
+        stored = self._read(periods, arrivals.schema).withColumn("period", self._period())
+        return group_join(stored, wanted.distinct(), wanted.columns, "left_semi").drop("period")
 
     def add_unseen(self, events: DataFrame, batch: int) -> DataFrame:
         """Store a batch's events and return, once each, those that no earlier batch brought."""
-        arrivals = self.add(events, batch, wanted=events)
+        arrivals = self.add(events, batch, events.columns)
         return each_once(arrivals, batch).where("is_new").drop("is_new")
 
     def _period(self, days_later: int = 0) -> Column:
         return period_number(utc_date(self.time_column) + days_later, PERIOD_DAYS)
 
-    def _periods(self, events: DataFrame, margin_days: int) -> set[int]:
-        """The periods near the events. The calendar bounds their number."""
-        near = F.sequence(self._period(-margin_days), self._period(margin_days))
-        return {period for [period] in events.select(F.explode(near)).distinct().collect()}
-
     def _read(self, periods: set[int], schema: StructType) -> DataFrame:
         stored = {f"period={period}" for period in periods}.intersection(self.folder.names())
         if not stored:

@@ -186,7 +186,7 @@ def test_a_coverage_rerun_replaces_extracts_and_only_adds_new_serials(spark, inp
     assert rows_of(run(["new"], ["S1", "S2"])) == [(1, 1, 0.0, 0, 0, 2, "r/A&BLtd")]
     extract = coverage_run.read_extract(output, "uncovered")
     assert rows_of(extract.where("request_id = 1"), "product_id") == [("new",)]
-    assert rows_of((output / "case_serials").read()) == [(1, "S1"), (1, "S2")]
+    assert rows_of((output / "case_serials").read()) == [(1, "S1", 1), (1, "S2", 2)]
 
 
 def test_a_failed_backup_names_its_table_and_a_restart_copies_only_that(spark, rough_dir, output):
