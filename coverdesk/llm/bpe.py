@@ -7,6 +7,7 @@ The ids equal those of the tokenizers library.
 """
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import chain, pairwise
@@ -21,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from coverdesk.llm.arrays import Lists, offsets_of, run_starts
+from coverdesk.llm.arrays import Lists, run_starts
 from coverdesk.llm.tasks import arrow_function, text_function
 from coverdesk.llm.tokenizing import MergeTable, WordCache, byte_characters
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 # How byte-level tokenizers split a text into the pieces that no token spans.
 _PIECE = regex.compile(
@@ -37,6 +38,7 @@ _LIBRARY_SPLITTER = ByteLevel(add_prefix_space=False)
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
 _NO_SYMBOL = 2**31 - 1
+_WORDS_PER_SEARCH = 64
 
 
 def _find_pieces(text: str) -> list[str]:
@@ -123,7 +125,10 @@ def _check_supported(definition: dict) -> None:
         splitter.get("add_prefix_space"),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         model.get("ignore_merges"),
-        *(t[flag] for t in definition["added_tokens"] for flag in ("lstrip", "rstrip", "single_word")),
+        *(
+            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            for token in definition["added_tokens"]
+        ),
     ]
     kinds = model.get("type"), splitter.get("type"), splitter.get("use_regex", True)
     if kinds != ("BPE", "ByteLevel", True) or any(options):
@@ -150,17 +155,25 @@ class ByteBpe:
         spelled |= {number: token.encode() for token, number in self._special.items()}
         self._spellings = pa.array([spelled.get(n, b"") for n in range(max(spelled) + 2)])
 
-    def _pieces(self, word: str) -> list[str]:
-        parts = self._around_special(word)
-        if len(parts) == 1:
-            return _find_pieces(word)
-        split = ([part] if part in self._special else _find_pieces(part) for part in parts)
-        return list(chain.from_iterable(split))
-
-    def _encode_words(self, words: list[str]) -> Lists:
-        per_word = [self._pieces(word) for word in words]
+    def _pieces(self, text: str) -> Iterator[str]:
+        parts = self._around_special(text)
+        return chain(*([part] if part in self._special else _find_pieces(part) for part in parts))
+
+    def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each position up to the end, whether a piece starts there whatever comes before."""
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
+        return is_cut
+
+    def _encode_words(self, spellings: pa.Array) -> Lists:
+        # Words that begin with a sure cut don't affect each other, so many are split at once.
+        words = Lists.from_binary(spellings)
+        leads = ~self._sure_cuts(words.values)[words.offsets]
+        leads[::_WORDS_PER_SEARCH] = True
+        runs = Lists(words.values, words.offsets[leads]).to_binary().view(pa.string()).to_pylist()
         # Special tokens are listed first, so that they are the first of the distinct pieces.
-        listed = pa.array([*self._special, *chain.from_iterable(per_word)], pa.string())
+        listed = pa.array(chain(self._special, *map(self._pieces, runs)), pa.string())
         pieces, specials = pc.dictionary_encode(listed), len(self._special)
         raw = Lists.from_binary(pieces.dictionary[specials:])
         merged = PairIndex(Lists(self._byte_ids[raw.values], raw.offsets), self._merges).merge_all()
@@ -169,14 +182,14 @@ class ByteBpe:
             np.concatenate([np.arange(specials), specials + merged.offsets]),
         )
         ids = distinct.take(pieces.indices.to_numpy()[specials:])
-        return Lists(ids.values, ids.offsets[offsets_of([*map(len, per_word)])])
+        first_pieces = np.searchsorted(Lists.from_binary(listed[specials:]).offsets, words.offsets)
+        return Lists(ids.values, ids.offsets[first_pieces])
 
     def encode(self, texts: pa.Array) -> Lists:
         """Each text's ids. Texts are first cut into words, at spaces that surely start a piece."""
         raw = Lists.from_binary(texts)
-        spaces = np.flatnonzero(raw.values[:-1] == ord(" "))
-        is_cut = np.zeros(len(raw.values) + 1, bool)
-        is_cut[spaces[self._starts_word[raw.values[spaces + 1]]]] = is_cut[raw.offsets] = True
+        is_cut = self._sure_cuts(raw.values)
+        is_cut[raw.offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(Lists(raw.values, cuts).to_binary().view(pa.string()))
         numbered = Lists(words.indices.to_numpy(), np.searchsorted(cuts, raw.offsets))

@@ -22,7 +22,7 @@ from coverdesk.llm.tasks import Columns, Group, map_batches, map_groups, text_bl
 from coverdesk.llm.word_tokenizer import encoder_for
 from coverdesk.sinks.folders import materialize
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 FAN_IN = 8
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"

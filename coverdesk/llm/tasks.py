@@ -51,6 +51,7 @@ def arrow_function(
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from function(batch)
+        pa.default_memory_pool().release_unused()
 
     _expose_package(spark)
     return F.arrow_udf(over_batches, result_type)
@@ -82,6 +83,7 @@ def map_batches(
         for columns in function(batches):
             if len(columns) and len(columns[0]):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     _expose_package(rows.sparkSession)
     return rows.mapInArrow(over_partition, result)

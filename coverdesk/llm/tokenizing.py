@@ -7,11 +7,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from coverdesk.llm.arrays import Lists
 
-CACHE_BYTES = 96 << 20
-_ENTRY_OVERHEAD_BYTES = 130
+CACHE_BYTES = 12 << 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,22 +66,20 @@ class WordCache:
     Frequent words come early, so a full cache just stops growing. It never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Lists]) -> None:
-        self._encode, self._room = encode, CACHE_BYTES
-        self._known: dict[str, bytes] = {}
+    def __init__(self, encode: Callable[[pa.Array], Lists]) -> None:
+        self._encode = encode
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def expand(self, words: Lists, spellings: pa.Array) -> Lists:
-        """Each text's 32-bit token ids, given its words as numbers into `spellings`."""
-        distinct = spellings.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        is_new = known.is_null().to_numpy(zero_copy_only=False)
-        new = distinct[is_new].tolist()
-        encoded = self._encode(new).to_binary()
-        cost = 2 * encoded.nbytes + _ENTRY_OVERHEAD_BYTES * len(new)
-        if cost <= self._room:
-            self._known.update(zip(new, encoded.to_numpy(zero_copy_only=False), strict=True))
-            self._room -= cost
-        place = np.where(is_new, len(known) + np.cumsum(is_new) - 1, np.arange(len(known)))
-        per_word = pa.concat_arrays([known, encoded]).take(place[words.values])
-        ids = Lists.from_binary(per_word, np.int32)
+        """Each text's 32-bit token ids, given its words as numbers into the distinct `spellings`."""
+        spellings = spellings.cast(pa.string())
+        met = pc.index_in(self._words, spellings).fill_null(-1).to_numpy()
+        places = np.full(len(spellings), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = spellings.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        known = pa.concat_arrays([self._ids, self._encode(new).to_binary()])
+        if known.nbytes + self._words.nbytes + new.nbytes <= CACHE_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), known
+        ids = Lists.from_binary(known.take(places[words.values]), np.int32)
         return Lists(ids.values, ids.offsets[words.offsets])

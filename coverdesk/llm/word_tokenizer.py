@@ -106,8 +106,7 @@ class _WordBpe:
         word_edges = Lists.from_binary(pa.array(lowered.split(), pa.string())).offsets
         return Lists(merged.values, merged.offsets[np.searchsorted(pieces.offsets, word_edges)])
 
-    def _encode_words(self, spellings: list[str]) -> Lists:
-        words = pa.array(spellings, pa.string())
+    def _encode_words(self, words: pa.Array) -> Lists:
         plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         parts = self._encode_plain(words.filter(plain)), _by_library(self._library, words.filter(~plain))
         places = np.argsort(np.argsort(~plain, kind="stable"), kind="stable")
