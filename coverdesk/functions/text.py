@@ -68,3 +68,8 @@ def clean_serial(text: ColumnOrName) -> Column:
 def clean_name(text: ColumnOrName) -> Column:
     """A company name reduced to its ASCII letters and digits, in lower case."""
     return F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+
+
+def mapping_key(text: ColumnOrName) -> Column:
+    """A code as it is looked up in a mapping kept by hand: without padding, in upper case."""
+    return F.upper(F.trim(text))

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverdesk.operators.frames import union_all
-from coverdesk.operators.joins import group_join
-from coverdesk.sinks.folders import materialize
+from coverdesk.operators.joins import fan_out_join, group_join
+from coverdesk.sinks.folders import materialize, release
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -57,16 +57,21 @@ def with_components(memberships: DataFrame, member: str, group: Sequence[str]) -
     while not edges.isEmpty():
         leaders = materialize(_elect_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = materialize(_simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders)))
+        merged = materialize(_simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders)))
+        release(edges)
+        edges = merged
+    release(edges)
 
     labelled = memberships.withColumn("component", F.col(member))
     if not passes:
         return labelled
     # Later passes are smaller, so resolving them first keeps all joins but the last ones cheap.
-    final = passes.pop()
-    for leaders in reversed(passes):
+    final = passes[-1]
+    for leaders in reversed(passes[:-1]):
         final = _follow(leaders, "leader", final)
-    return materialize(_follow(labelled, "component", final))
+    components = materialize(_follow(labelled, "component", final))
+    release(*passes)
+    return components
 
 
 def within_steps(
@@ -80,16 +85,20 @@ def within_steps(
     """The members that each `origin` reaches from its starting members, with their `distance`.
 
     Members of one group are one step apart; the starting members themselves are left out. This
-    is a breadth-first search for all origins at once. `memberships` must be free of repeats.
+    is a breadth-first search for all origins at once, in which an origin opens each group once and
+    a large group is opened by many tasks. `memberships` must be free of repeats.
     """
     shared = memberships.groupBy(group).count().where("count > 1")
     links = materialize(group_join(memberships, shared, [group], "left_semi"))
     place = [origin, *member]
-    levels = [starts.select(*place, F.lit(0).alias("distance"))]
+    levels, opened = [materialize(starts.select(*place, F.lit(0).alias("distance")))], []
     for distance in range(1, max_steps + 1):
-        groups = group_join(levels[-1], links, member).select(origin, group).distinct()
-        reached = group_join(groups, links, [group]).select(*place).distinct()
+        groups = fan_out_join(levels[-1], links, member).select(origin, group).distinct()
+        if opened:
+            groups = groups.join(union_all(opened), [origin, group], "left_anti")
+        opened.append(materialize(groups))
+        reached = fan_out_join(opened[-1], links, [group]).select(*place).distinct()
         new = reached.join(union_all(levels), place, "left_anti")
-        level = new.withColumn("distance", F.lit(distance))
-        levels.append(materialize(level) if distance < max_steps else level)
+        levels.append(materialize(new.withColumn("distance", F.lit(distance))))
+    release(links, *opened)
     return union_all(levels).where("distance > 0")

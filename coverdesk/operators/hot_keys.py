@@ -26,6 +26,19 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys).alias("key_hash")
 
 
+def _slice_count(rows: DataFrame) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+
+
+def slices_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For each `key_hash` that fills more than one slice, how many. The keys are read once."""
+    counts = rows.groupBy(key_hash(keys)).count()
+    per_slice = counts.agg(F.greatest(F.sum("count") / _slice_count(rows), F.lit(SAMPLES_PER_SLICE)))
+    slices = F.ceil(F.col("count") / per_slice.scalar()).cast("int").alias("slices")
+    return dict(counts.select("key_hash", slices).where("slices > 1").collect())
+
+
 def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
     """The cuts, ascending, that divide each hot key along `order` into slices of like size.
 
@@ -33,8 +46,7 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     cuts come from a sample of fixed size, and there are about `MAX_SLICES` at most. They only
     steer how work is spread, so a poor sample costs time but never changes a result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    sample_size = SAMPLES_PER_SLICE * _slice_count(rows)
     points = rows.select(key_hash(keys), *order)
     sample = points.sample(sample_size / max(points.count(), sample_size), seed=0)
     place = F.row_number().over(Window.partitionBy("key_hash").orderBy(*points.columns))

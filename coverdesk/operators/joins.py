@@ -3,19 +3,24 @@
 The hot key is expected on the left side. `how` can be 'inner', 'left', 'left_semi' or 'left_anti'.
 """
 
-from collections import Counter
 from collections.abc import Sequence
+from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from coverdesk.functions.numbers import or_zero, total
-from coverdesk.operators.hot_keys import cut_points, key_hash
+from coverdesk.operators.hot_keys import key_hash, slices_per_hot_key
+from coverdesk.operators.key_filter import KeyFilter, filter_words
 
 BROADCAST_SETTING = "spark.coverdesk.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# In a join of many rows with many, this many of one side meet this many of the other at a time.
+ROWS_PER_BLOCK = 128
+
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
 
@@ -28,40 +33,55 @@ def _variable_bytes(field: StructField) -> Column | None:
     return or_zero(F.octet_length(F.to_json(field.name)))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows and say whether every executor can be given a copy.
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many bytes they take in memory.
 
     Spark's own estimate is no help here: it is far too high after a join and too low after an
-    explode. The limit is `BROADCAST_SETTING`, in bytes; 0 allows no broadcast at all.
+    explode.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if limit <= 0:
-        return False
     fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.schema))
     variable = [size for size in map(_variable_bytes, rows.schema) if size is not None]
-    [[measured]] = rows.agg(total(sum(variable, fixed))).collect()
-    return measured <= limit
+    [[count, size]] = rows.agg(F.count("*"), total(sum(variable, fixed))).collect()
+    return count, size
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 class Lookup:
     """The smaller side of joins with large tables, which may still be too big to broadcast.
 
-    Its size is measured once, however many tables are joined to it.
+    Its size is measured once, however many tables are joined to it. It `is_small` if that is
+    within `BROADCAST_SETTING`, in bytes; with 0 there, no lookup is.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._rows, self._keys = rows, list(keys)
-        self._is_small = fits_broadcast(rows)
+        self._rows, self._keys, self._filter_lock = rows, list(keys), Lock()
+        self._count, self._bytes = _measure(rows)
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.is_small = limit > 0 and self._bytes <= limit
+
+    @cached_property
+    def _filter(self) -> KeyFilter | None:
+        words = filter_words(self._rows.sparkSession, self._count)
+        return KeyFilter(self._rows, self._keys, words) if words else None
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join without shuffling the facts if the lookup is small, else with hot keys salted."""
-        if self._is_small:
+        if self.is_small:
             return facts.join(F.broadcast(self._rows), self._keys, how)
-        return salted_join(facts, self._rows, self._keys, how)
+        needed = self.thin_out(facts) if how in ("inner", "left_semi") else facts
+        # Hashing saves sorting the facts, but a task's share of the lookup must then fit in memory.
+        hashable = self._bytes <= DEFAULT_BROADCAST_BYTES * _shuffle_partitions(facts) // 4
+        return salted_join(needed, self._rows, self._keys, how, "shuffle_hash" if hashable else "merge")
 
     def thin_out(self, facts: DataFrame) -> DataFrame:
-        """Ahead of a later join, drop the facts without a partner, unless that takes a shuffle."""
-        return self.join(facts, "left_semi") if self._is_small else facts
+        """Ahead of a later join, drop facts without a partner as far as that takes no shuffle."""
+        if self.is_small:
+            return self.join(facts, "left_semi")
+        with self._filter_lock:
+            return self._filter.apply(facts) if self._filter else facts
 
 
 def lookup_join(
@@ -72,7 +92,11 @@ def lookup_join(
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    strategy: str = "merge",
 ) -> DataFrame:
     """A shuffled join that spreads each hot key of `facts` over as many tasks as it fills.
 
@@ -80,15 +104,15 @@ def salted_join(
     row comes from: it separates identical rows, and a retried task gives each row the same salt
     again, which a random number would not.
     """
-    cuts = Counter(cut.key_hash for cut in cut_points(facts, keys))
-    if not cuts:
-        return facts.join(lookup.hint("merge"), list(keys), how)
+    slices = slices_per_hot_key(facts, keys)
+    if not slices:
+        return facts.join(lookup.hint(strategy), list(keys), how)
     key = key_hash(keys)
-    cuts_by_key = F.map_from_arrays(F.lit(list(cuts)), F.lit(list(cuts.values())))
-    last_salt = F.when(key.isin(*cuts), cuts_by_key[key]).otherwise(0)
+    slices_by_key = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))
+    last_salt = F.when(key.isin(*slices), slices_by_key[key] - 1).otherwise(0)
     spread = facts.withColumn("_salt", F.spark_partition_id() % (last_salt + 1))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def group_join(
@@ -103,3 +127,32 @@ def group_join(
     renamed = {key: f"_group_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_size: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """An inner join of distinct rows in which a key may have many on both sides.
+
+    Adaptive execution goes by input bytes, so it would leave a small input with a huge output in
+    one task. Here a large key's rows are dealt into blocks on each side, and every two blocks meet
+    in a partition of their own. Both sides are read twice, so they should be stored.
+    """
+    sides = left.select(*keys, F.lit(True).alias("left")).union(right.select(*keys, F.lit(False)))
+    partitions = _shuffle_partitions(left)
+    blocks = [
+        F.least(F.ceil(F.count_if(F.col("left") == is_left) / block_size), F.lit(partitions))
+        for is_left in (True, False)
+    ]
+    sizes = sides.groupBy(*keys).agg(*blocks).toDF(*keys, "_lefts", "_rights")
+    large = sizes.where("_lefts * _rights > 1")
+    meeting = [*keys, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = group_join(rows, large, keys, "left").fillna(1, ["_lefts", "_rights"])
+        own_block = F.pmod(F.xxhash64(*rows.columns), f"{own}s").alias(own)
+        every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        return sized.select(*rows.columns, own_block, every_block).repartition(partitions, *meeting)
+
+    pairs = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left").hint("merge"), meeting)
+    return pairs.drop("_left", "_right")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverdesk.operators.joins import group_join
@@ -23,6 +23,9 @@ _ITEMS_PER_PART = 100_000
 # A bucket with more sets than this is cut into blocks, and each two blocks meet in their own task.
 SETS_PER_BLOCK = 500
 
+# In a bucket with more sets than this, two sets meet only if they also share a rare item.
+CROWDED_BUCKET = 16
+
 
 def _masked(texts: DataFrame, text: str, length: Column) -> DataFrame:
     """Each text once per segment of a text of `length`, with a `_key` that ignores the segment."""
@@ -75,6 +78,27 @@ def _buckets(set_items: DataFrame, bands: int, length: int) -> DataFrame:
     return signatures.select("set", "size", F.explode("bands").alias("bucket"))
 
 
+def _rarest_items(set_items: DataFrame, wanted: DataFrame, threshold: float) -> DataFrame:
+    """Enough of each wanted set's rarest items that two sets at the threshold must share one."""
+    holders = set_items.groupBy("item").agg(F.count("*").alias("holders"))
+    items = group_join(set_items.join(wanted, "set", "left_semi"), holders, ["item"])
+    rarer = F.row_number().over(Window.partitionBy("set").orderBy("holders", "item")) - 1
+    spare = (1 - threshold + 1e-9) * F.col("size")
+    return items.withColumn("rarer", rarer).where(F.col("rarer") <= spare).select("set", "item")
+
+
+def _split_crowds(buckets: DataFrame, set_items: DataFrame, threshold: float) -> DataFrame:
+    """Divide crowded buckets by rare items, which loses no qualifying pair.
+
+    Sets with a common core land in one bucket however much they differ otherwise.
+    """
+    crowds = materialize(buckets.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET))
+    crowded = buckets.join(crowds, "bucket", "left_semi")
+    by_item = crowded.join(_rarest_items(set_items, crowded.select("set").distinct(), threshold), "set")
+    divided = by_item.select("set", "size", F.xxhash64("bucket", "item").alias("bucket"))
+    return materialize(divided).unionByName(buckets.join(crowds, "bucket", "left_anti"))
+
+
 def _own_block(member: str) -> Column:
     return F.pmod(F.xxhash64(member), "blocks")
 
@@ -95,13 +119,21 @@ def _bucket_mates(buckets: DataFrame, block_size: int) -> DataFrame:
     return first.join(second.hint("merge"), meeting).where("set_a < set_b").drop(*meeting)
 
 
+def candidate_pairs(
+    set_items: DataFrame, set_count: int, threshold: float, block_size: int = SETS_PER_BLOCK
+) -> DataFrame:
+    """The pairs worth counting exactly, among sets given as rows of `set`, `size` and `item`."""
+    buckets = materialize(_buckets(set_items, *_band_shape(set_count, threshold)))
+    mates = _bucket_mates(_split_crowds(buckets, set_items, threshold), block_size)
+    sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+    return mates.where(sizes_allow).distinct()
+
+
 def _similar_distinct_sets(
     set_items: DataFrame, set_count: int, threshold: float, block_size: int
 ) -> DataFrame:
     """Pairs of different sets that share a bucket and, counted exactly, reach the threshold."""
-    buckets = materialize(_buckets(set_items, *_band_shape(set_count, threshold)))
-    sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    candidates = _bucket_mates(buckets, block_size).where(sizes_allow).distinct()
+    candidates = candidate_pairs(set_items, set_count, threshold, block_size)
     items = set_items.select("set", "item")
     similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     return (

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from coverdesk.operators.frames import empty_frame
 from coverdesk.sinks.folders import Folder
+from coverdesk.sinks.runs import DatedRun
 
-Run = date | int | str
+Run = DatedRun | date | int | str
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,8 @@ class AppendTable:
     folder: Folder
     run_column: str = "run_date"
 
-    def _partition(self, run: Run) -> Folder:
+    def partition(self, run: Run) -> Folder:
+        """Where a run's rows are stored."""
         return self.folder / f"{self.run_column}={run}"
 
     def runs(self) -> list[str]:
@@ -33,16 +35,16 @@ class AppendTable:
 
     def holds(self, run: Run) -> bool:
         """Whether the run has been appended."""
-        return self._partition(run).exists()
+        return self.partition(run).exists()
 
     def append(self, rows: DataFrame, run: Run, keep_empty: bool = False) -> bool:
         """Append the run unless it is there already. False means that it had no rows to write."""
-        return self._partition(run).write_once(rows, self.folder.staging(), keep_empty)
+        return self.partition(run).write_once(rows, self.folder.staging(), keep_empty)
 
     def read_run(self, run: Run, schema: StructType) -> DataFrame:
         """The rows that one run appended, if any."""
         if self.holds(run):
-            return self._partition(run).read(schema)
+            return self.partition(run).read(schema)
         return empty_frame(self.folder.spark, schema)
 
     def read(self, schema: StructType) -> DataFrame:

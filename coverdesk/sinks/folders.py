@@ -1,19 +1,29 @@
 """Folders on whichever file system Spark is set up for: outputs and shared scratch space."""
 
+import json
 import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from coverdesk.operators.frames import empty_frame
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # This process's own folder below the shared one.
 _SCRATCH_NAME = f"coverdesk-{uuid4().hex}"
 
+# The scratch folder behind each frame that `materialize` has returned.
+_MATERIALIZED: WeakKeyDictionary[DataFrame, "Folder"] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -39,6 +49,11 @@ class Folder:
         """The last part of the path."""
         return self._location.getName()
 
+    @property
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        return Folder(self.spark, self._location.getParent().toString())
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._files.exists(self._location)
@@ -47,10 +62,10 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._files.getFileStatus(self._location).isFile()
 
-    def file_count(self) -> int:
-        """How many files are stored below this path, not counting Spark's success marker."""
-        stored = self._files.getContentSummary(self._location).getFileCount()
-        return stored - (self / "_SUCCESS").exists()
+    def stamp(self) -> str:
+        """A file's modification time and length, which tell its states apart."""
+        status = self._files.getFileStatus(self._location)
+        return f"{status.getModificationTime()}-{status.getLen()}"
 
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted; none if it doesn't exist."""
@@ -58,8 +73,29 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The Parquet rows in the folder. Giving the schema saves a job that looks it up."""
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path)
+        """The Parquet rows in the folder. Giving the schema saves a job that looks it up.
+
+        In the middle of a `replace`, or after a stop there, these are the new rows.
+        """
+        source = self if self.exists() or not self._successor.exists() else self._successor
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(source.path)
+
+    def read_json(self) -> Any:
+        """The value in the small JSON file at this path."""
+        with closing(self._files.open(self._location)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def write_json(self, value: Any) -> None:
+        """Create a small JSON file at this path, where there must be none yet."""
+        with closing(self._files.create(self._location, False)) as stream:
+            stream.write(json.dumps(value).encode())
+
+    @contextmanager
+    def drafted(self, staging: "Folder") -> Iterator["Folder"]:
+        """A path below `staging` to fill, which moves here by one rename unless that fails."""
+        draft = staging / uuid4().hex
+        yield draft
+        draft._move_to(self)
 
     def write_once(
         self, rows: DataFrame, staging: "Folder", keep_empty: bool = True, **options: str | int
@@ -84,18 +120,25 @@ class Folder:
 
         Nothing is deleted: what was here moves to `_replaced`, beside the folder.
         """
-        draft = self.staging() / uuid4().hex
-        writer.save(draft.path)
-        if self.exists():
-            self._move_to(self._sibling("_replaced") / self.name / uuid4().hex)
-        draft._move_to(self)
+        self.recover()
+        with self._successor.drafted(self.staging()) as draft:
+            writer.save(draft.path)
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish a `replace` whose new content is whole but hasn't been moved here yet."""
+        if self._successor.exists():
+            if self.exists():
+                self._move_to(self.parent / "_replaced" / self.name / uuid4().hex)
+            self._successor._move_to(self)
+
+    @cached_property
+    def _successor(self) -> "Folder":
+        return self.parent / "_incoming" / self.name
 
     def staging(self) -> "Folder":
         """A place for drafts beside this folder, under a name that Spark's readers skip."""
-        return self._sibling("_staging")
-
-    def _sibling(self, name: str) -> "Folder":
-        return Folder(self.spark, self._location.getParent().toString()) / name
+        return self.parent / "_staging"
 
     def _move_to(self, target: "Folder") -> None:
         self._files.mkdirs(target._location.getParent())
@@ -103,6 +146,16 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
+def read_folders(
+    spark: SparkSession, folders: Sequence[Folder], schema: StructType, **options: str
+) -> DataFrame:
+    """The schema's columns from the Parquet rows of any number of folders."""
+    if not folders:
+        return empty_frame(spark, schema)
+    reader = spark.read.schema(schema).options(**options)
+    return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; a local session can do without one."""
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -127,11 +180,30 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return Folder(spark, str(output_dir)) if output_dir else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute the rows once, into shared scratch space, and continue from there.
 
-    This cuts the lineage, and unlike a cache it survives the loss of executors.
+    This cuts the lineage, and unlike a cache it survives the loss of executors. They are read back
+    with their own schema unless another is given.
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder.path)
-    return folder.read(rows.schema)
+    stored = folder.read(schema or rows.schema)
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the scratch space of frames that `materialize` returned and that nothing reads again."""
+    for folder in map(_MATERIALIZED.pop, stored):
+        folder._files.delete(folder._location, True)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed once and kept in scratch space until the block ends."""
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        release(stored)

@@ -1,26 +1,31 @@
 """Tables whose rows are replaced by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverdesk.operators.frames import empty_frame
-from coverdesk.sinks.folders import Folder
+from coverdesk.sinks.buckets import Buckets, configured_buckets
+from coverdesk.sinks.folders import Folder, materialized, read_folders
 from coverdesk.sources.schemas import BIGINT, extended
 
+_LAYOUT_FILE = "_layout.json"
+
+# For each bucket, the snapshot and the changes that make it up, oldest first.
+Parts = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Upserts on plain Parquet.
+    """Upserts on plain Parquet, at a cost that follows the upsert and not the table.
 
-    An upsert stores only its own rows, as `change=N`, so its cost doesn't grow with the table.
-    Reading gives each key the rows of the last change that has it; a key may have several rows
-    but no null part. Every `compact_after` changes, the whole table is stored as `snapshot=N`,
-    and nothing older is read from then on. Stored folders never change, so a stop in the middle
-    of an upsert leaves the previous state readable. A table takes one writer at a time.
+    An upsert stores only its own rows, as `change=N`, divided into buckets by key. Reading gives
+    each key the rows of the last change that has it; a key may have several rows but no null part.
+    Looking up keys opens only their buckets. A bucket that has gathered over `compact_after` parts
+    is stored anew, in `snapshot=N`. Stored folders never change, so a stop in the middle of an
+    upsert leaves the previous state readable. A table takes one writer at a time.
     """
 
     folder: Folder
@@ -28,55 +33,64 @@ class KeyedTable:
     keys: Sequence[str]
     compact_after: int = 24
 
-    def _versions(self) -> tuple[int, list[int]]:
-        """The number of the newest snapshot, -1 without one, and those of the changes since."""
-        names = [name.partition("=") for name in self.folder.names()]
-        snapshot = max((int(number) for kind, _, number in names if kind == "snapshot"), default=-1)
-        changes = sorted(int(number) for kind, _, number in names if kind == "change")
-        return snapshot, [number for number in changes if number > snapshot]
-
-    def _live_parts(self) -> list[Folder]:
-        """The folders that make up the table, oldest first."""
-        snapshot, changes = self._versions()
-        base = [self.folder / f"snapshot={snapshot}"] if snapshot >= 0 else []
-        return base + [self.folder / f"change={number}" for number in changes]
-
-    def _scan(self, parts: Sequence[Folder]) -> DataFrame:
-        """The rows of parts of one kind, each with its part's number as `_version`."""
-        if not parts:
-            return empty_frame(self.folder.spark, extended(self.schema, _version=BIGINT))
-        kind, _, _ = parts[0].name.partition("=")
-        reader = self.folder.spark.read.schema(extended(self.schema, **{kind: BIGINT}))
-        rows = reader.option("basePath", self.folder.path).parquet(*(part.path for part in parts))
-        return rows.withColumnRenamed(kind, "_version")
-
     def version(self) -> int:
         """The number of the last upsert; -1 before the first."""
-        snapshot, changes = self._versions()
-        return max(changes, default=snapshot)
+        names = (name.partition("=") for name in self.folder.names())
+        return max((int(number) for kind, _, number in names if kind == "change"), default=-1)
+
+    def _layout(self) -> tuple[Buckets, Parts]:
+        """The table's buckets and their parts, as the newest part has recorded them."""
+        version = self.version()
+        if version < 0:
+            return Buckets(self.keys, configured_buckets(self.folder.spark)), {}
+        snapshot = self.folder / f"snapshot={version}"
+        newest = snapshot if snapshot.exists() else self.folder / f"change={version}"
+        layout = (newest / _LAYOUT_FILE).read_json()
+        return Buckets(self.keys, layout["buckets"]), layout["parts"]
+
+    def _add_part(self, name: str, rows: DataFrame, buckets: Buckets, kept: Parts) -> Parts:
+        with (self.folder / name).drafted(self.folder.staging()) as draft:
+            parts = kept | {b: [*kept.get(b, []), name] for b in buckets.write(rows, draft)}
+            (draft / _LAYOUT_FILE).write_json({"buckets": buckets.count, "parts": parts})
+        return parts
+
+    def _scan(self, parts: Parts, buckets: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the buckets' oldest parts and of their later ones, with their `change`."""
+        spark = self.folder.spark
+        stacks = [[self.folder / part / b for part in parts[b]] for b in buckets if b in parts]
+        base = read_folders(spark, [stack[0] for stack in stacks], self.schema)
+        later = [folder for stack in stacks for folder in stack[1:]]
+        numbered = extended(self.schema, change=BIGINT)
+        changes = read_folders(spark, later, numbered, basePath=self.folder.path)
+        return base.withColumn("change", F.lit(-1)), changes
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("change")))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _current(self, parts: Parts, buckets: Sequence[str]) -> DataFrame:
+        base, later = self._scan(parts, buckets)
+        unchanged = base.join(later, list(self.keys), "left_anti")
+        changed = self._latest(later) if any(len(parts[b]) > 2 for b in buckets) else later
+        return changed.unionByName(unchanged).drop("change")
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later upserts don't affect the returned frame."""
-        parts = self._live_parts()
-        base, later = self._scan(parts[:1]), self._scan(parts[1:])
-        unchanged = base.join(later, list(self.keys), "left_anti")
-        changed = self._latest(later) if len(parts) > 2 else later
-        return changed.unionByName(unchanged).drop("_version")
+        _, parts = self._layout()
+        return self._current(parts, list(parts))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted`. Other keys' versions are never compared."""
-        parts = self._live_parts()
-        versions = self._scan(parts[:1]).unionByName(self._scan(parts[1:]))
-        found = versions.join(wanted.select(*self.keys).distinct(), list(self.keys))
+        """The current rows of the keys in `wanted`. Other buckets are never opened."""
+        buckets, parts = self._layout()
+        keys = wanted.select(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
+        base, later = self._scan(parts, buckets.holding(keys) if parts else [])
+        found = base.unionByName(later).join(keys.distinct(), list(self.keys))
         return self._latest(found).select(*self.schema.names)
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
-
     def last_change(self) -> DataFrame:
         """The rows that the last upsert stored."""
-        return (self.folder / f"change={self.version()}").read(self.schema)
+        change = self.folder / f"change={self.version()}"
+        return change.read(self.schema).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the rows of every key in `rows`, and add the keys that are new.
@@ -87,10 +101,11 @@ class KeyedTable:
         version = last + 1 if version is None else version
         if version <= last:
             return
-        change = self.folder / f"change={version}"
-        change.write_once(rows.select(*self.schema.names), self.folder.staging())
-        if len(self._live_parts()) > self.compact_after:
-            self.compact()
+        buckets, parts = self._layout()
+        parts = self._add_part(f"change={version}", rows.to(self.schema), buckets, parts)
+        tidy = {bucket: own for bucket, own in parts.items() if len(own) <= self.compact_after}
+        if cluttered := sorted(parts.keys() - tidy.keys()):
+            self._add_part(f"snapshot={version}", self._current(parts, cluttered), buckets, tidy)
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """For a table with one row per key: upsert just the rows that aren't stored as they are."""
@@ -112,11 +127,13 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         version: int | None = None,
     ) -> None:
-        """Upsert what `combine` makes of `rows` together with the stored rows of their keys."""
-        self.upsert(combine(rows.unionByName(self.read_keys(rows))), version)
-
-    def compact(self) -> Folder:
-        """Store the current rows as one plain Parquet folder that any tool can read."""
-        snapshot = self.folder / f"snapshot={self.version()}"
-        snapshot.write_once(self.read(), self.folder.staging())
-        return snapshot
+        """Upsert what `combine` makes of `rows` together with the stored rows of their keys.
+
+        The rows are read once and first combined among themselves, which must do no harm.
+        """
+        combined = combine(rows).select(*self.schema.names)
+        if self.version() < 0:
+            self.upsert(combined, version)
+            return
+        with materialized(combined) as news:
+            self.upsert(combine(news.unionByName(self.read_keys(news))), version)

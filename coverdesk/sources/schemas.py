@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
@@ -306,6 +308,19 @@ CONTRACT_TYPES = schema_of(
     uplift=TEXT,
 )
 
+# The contract types that cover software. Kept by hand in two lists, so a type can be on both.
+SOFTWARE_CONTRACT_TYPES = schema_of(
+    contract_type=TEXT, software_list=TEXT, software_program=TEXT, term_months=INT
+)
+
+# The terms of each combined service contract type. Kept by hand, so a type can come twice.
+COMBINED_SERVICES = schema_of(
+    contract_type=TEXT, bundle_name=TEXT, service_level=TEXT, multiplier=AMOUNT, uplift=TEXT
+)
+
+# Expert care as a share of a line's contract value. A row without a family is its band's default.
+EXPERT_CARE_RATES = schema_of(product_family=TEXT, adjusted_category=TEXT, rate=DecimalType(18, 4))
+
 SCHEMAS = {
     "requests": REQUESTS,
     "sheet_rows": SHEET_ROWS,
@@ -319,4 +334,7 @@ SCHEMAS = {
     "ea_eligibility": EA_ELIGIBILITY,
     "price_list": PRICE_LIST,
     "contract_types": CONTRACT_TYPES,
+    "software_contract_types": SOFTWARE_CONTRACT_TYPES,
+    "combined_services": COMBINED_SERVICES,
+    "expert_care_rates": EXPERT_CARE_RATES,
 }

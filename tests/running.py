@@ -3,6 +3,8 @@
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark.sql import functions as F
+
 from coverdesk.operators.joins import BROADCAST_SETTING
 
 # These make every join take the path that it takes when both sides are large.
@@ -36,6 +38,12 @@ def side_by_side(request, check):
     pool.shutdown(cancel_futures=True)
 
 
+def largest_task_share(frame):
+    """The share of the frame's rows that its busiest task produces."""
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,7 +1,7 @@
 """The generic operators against plain Spark or brute force, and how they spread hot keys."""
 
 import random
-from collections import Counter
+import re
 from itertools import combinations
 
 import pyarrow as pa
@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from coverdesk.operators import graph, groups, joins, similarity
+from coverdesk.operators import graph, groups, joins, key_filter, similarity
 from coverdesk.operators.hot_keys import cut_points
 from coverdesk.operators.ordered import OrderedGroups
 from coverdesk.operators.parallel import run_each
 from tests.builders import rows_of
+from tests.running import largest_task_share, plan_of
 
 ROWS = 6000
 
@@ -22,11 +23,6 @@ def frame_of(spark, rows, *names):
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows, strict=True))), names=names))
 
 
-def largest_task_share(frame):
-    sizes = Counter(task for task, *_ in rows_of(frame, F.spark_partition_id(), "*"))
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the key 'hot' and a third a null key; other keys are small."""
@@ -109,17 +105,35 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, skewed):
 
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, configure):
     configure({joins.BROADCAST_SETTING: "10000"})
-    assert joins.fits_broadcast(spark.range(10).selectExpr("'short' AS text", "array(id) AS ids"))
-    assert not joins.fits_broadcast(spark.range(10).selectExpr("repeat('long', 500) AS text"))
-    assert not joins.fits_broadcast(spark.range(1).selectExpr("sequence(1, 9999) AS ids"))
-    assert not joins.fits_broadcast(spark.range(1).selectExpr("explode(sequence(1, 999)) AS id"))
 
+    def is_small(count, *columns):
+        return joins.Lookup(spark.range(count).selectExpr(*columns), []).is_small
+
+    assert is_small(10, "'short' AS text", "array(id) AS ids")
+    assert not is_small(10, "repeat('long', 500) AS text")
+    assert not is_small(1, "sequence(1, 9999) AS ids")
+    assert not is_small(1, "explode(sequence(1, 999)) AS id")
 
-def test_facts_are_thinned_out_only_by_a_small_lookup(spark, skewed, configure):
-    wanted = frame_of(spark, [("hot",), ("hot",)], "key")
-    assert joins.Lookup(wanted, ["key"]).thin_out(skewed).count() == ROWS // 3
+
+def test_facts_are_thinned_out_by_a_small_lookup_or_a_filter_that_fits(spark, skewed, configure):
+    wanted = spark.range(0, ROWS, 3)
+    assert joins.Lookup(wanted.union(wanted), ["id"]).thin_out(skewed).count() == ROWS // 3
     configure({joins.BROADCAST_SETTING: "10"})
-    assert joins.Lookup(wanted, ["key"]).thin_out(skewed).count() == ROWS
+    filtered = joins.Lookup(wanted, ["id"]).thin_out(skewed)
+    assert filtered.where("id % 3 = 0").count() == ROWS // 3 and filtered.count() < 0.35 * ROWS
+    assert not re.search(r"\bExchange", plan_of(filtered))
+    configure({key_filter.FILTER_SETTING: "100"})
+    assert joins.Lookup(wanted, ["id"]).thin_out(skewed).count() == ROWS
+
+
+def test_a_small_input_with_a_huge_join_result_is_spread_over_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    left = spark.range(1500).selectExpr("if(id < 900, -1, nullif(id % 200, 7)) AS key", "id AS a")
+    right = left.withColumnRenamed("a", "b")
+    joined = joins.fan_out_join(left, right, ["key"])
+    checksum = F.count("*"), F.bit_xor(F.xxhash64("key", "a", "b"))
+    assert joined.agg(*checksum).first() == left.join(right, "key").agg(*checksum).first()
+    assert largest_task_share(joined) < 0.15
 
 
 @pytest.mark.usefixtures("no_broadcasts")
@@ -165,6 +179,30 @@ def test_reach_gives_the_shortest_distance_around_a_ring(spark):
     assert rows_of(reached) == from_a + from_b
 
 
+def test_a_huge_group_is_opened_once_and_by_many_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    large_steps = []
+
+    def watched_join(*arguments):
+        joined = joins.fan_out_join(*arguments)
+        if joined.count() > 100_000 and arguments[-1] == ["group"]:
+            large_steps.append(largest_task_share(joined))
+        return joined
+
+    monkeypatch.setattr(graph, "fan_out_join", watched_join)
+    crowd = spark.range(600).selectExpr("id AS member", "1 AS group")
+    starts = spark.range(300).selectExpr("id AS origin", "id AS member")
+    assert graph.within_steps(starts, crowd, "origin", ["member"], "group", 2).count() == 300 * 599
+    assert len(large_steps) == 1 and large_steps[0] < 0.3
+
+
+def test_sets_that_share_only_a_common_core_are_hardly_ever_compared(spark):
+    count = 2000
+    item = "if(id % 8 < 4, id % 8, id) AS item"
+    set_items = spark.range(8 * count).selectExpr("id DIV 8 AS set", "8 AS size", item)
+    assert similarity.candidate_pairs(set_items, count, 0.6).count() < count
+
+
 def test_one_edit_search_misses_nothing(spark):
     chance = random.Random(2)
 

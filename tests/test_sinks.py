@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverdesk.sinks.append_table import AppendTable
-from coverdesk.sinks.folders import CHECKPOINT_SETTING, materialize, shared_root
+from coverdesk.sinks.buckets import BUCKETS_SETTING, BucketedCopy
+from coverdesk.sinks.folders import (
+    CHECKPOINT_SETTING,
+    Folder,
+    materialize,
+    materialized,
+    shared_root,
+)
 from coverdesk.sinks.keyed_table import KeyedTable
 from coverdesk.sources.schemas import BIGINT, TEXT, schema_of
 from tests.builders import data_files, rows_of
@@ -62,7 +69,24 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(output, rows):
         expected = [row for row in expected if row[0] not in ids] + [(n, str(step)) for n in ids]
         assert rows_of(table.read()) == sorted(expected)
         assert rows_of(table.read_keys(rows([2, 2, 9], ""))) == [r for r in expected if r[0] == 2]
-    assert all("snapshot=6" in path for path in table.read().inputFiles())
+    # Only the bucket of key 2 has had four changes by now.
+    table.upsert(rows([2], "last"))
+    assert rows_of(table.read()) == sorted([r for r in expected if r[0] != 2] + [(2, "last")])
+    assert all("snapshot=7" in path for path in table.read_keys(rows([2], "")).inputFiles())
+    assert rows_of((table.folder / "snapshot=7").read(), "id") == [(2,)]
+
+
+def test_looking_up_one_key_opens_only_its_bucket(output, rows, configure):
+    table = KeyedTable(output / "table", SCHEMA, ["id"])
+    table.upsert(rows(range(200), "a"))
+    copy = BucketedCopy(table.read(), ["id"])
+    configure({BUCKETS_SETTING: "5"})
+    table.upsert(rows(range(100), "b"))
+    found = table.read_keys(rows([7], ""))
+    assert rows_of(found) == [(7, "b")]
+    assert len(found.inputFiles()) == 2 and len(table.read().inputFiles()) == 32
+    nearby = copy.around(rows([7], ""))
+    assert (7, "a") in rows_of(nearby) and len(nearby.inputFiles()) == 1
 
 
 def test_a_repeated_version_is_skipped(output, rows):
@@ -106,6 +130,30 @@ def test_replacing_swaps_whole_contents_and_deletes_nothing(output, rows, failin
     assert {path.name for path in data_files(output / "_replaced")} == old_files
 
 
+def test_a_replace_that_stopped_between_its_renames_is_finished(output, rows, monkeypatch):
+    folder, move = output / "extract", Folder._move_to
+    folder.replace(rows([1], "old").write)
+
+    def move_or_stop(source, target):
+        if target == folder:
+            raise OSError("stopped for the test")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "_move_to", move_or_stop)
+        folder.replace(rows([2], "new").write)
+    assert not folder.exists() and rows_of(folder.read()) == [(2, "new")]
+    folder.replace(rows([3], "newer").write)
+    assert rows_of(folder.read()) == [(3, "newer")]
+
+
+def test_superseded_scratch_data_is_freed(spark, rows):
+    with materialized(rows([1], "a")) as stored:
+        files = [Folder(spark, path) for path in stored.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     root = shared_root(spark).removeprefix("file://")
     assert all(root in path for path in materialize(rows([1], "a")).inputFiles())
