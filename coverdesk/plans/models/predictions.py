@@ -40,8 +40,8 @@ MARKUP_FEATURES = ("product_type", "adjusted_category")
 # Feature values are hashed into this many weights, which bounds a model's size for any data.
 MODEL_WEIGHTS = 2**14
 
-# A kind of product with fewer priced lines than this is given the overall markup.
-MIN_MARKUP_LINES = 1000
+# In each kind of product's markup, the overall markup counts as much as this many priced lines.
+PRIOR_MARKUP_LINES = 5
 
 _TRAINING = {"weightCol": "weight", "regParam": 1e-3, "maxIter": 30, "tol": 1e-4}
 
@@ -122,7 +122,7 @@ def with_estimated_price(lines: DataFrame, priced_lines: DataFrame) -> DataFrame
     """Add `estimated_price`: the service list price times the usual markup of the support upgrade.
 
     The markup is the median among `priced_lines` of the same product type and band, so that
-    mistyped prices don't move it.
+    mistyped prices don't move it. The fewer those lines, the more it leans to the overall median.
     """
     list_price = F.col("default_service_list_price_usd")
     median = F.percentile_approx(ratio(F.col("sspt_pricing"), list_price), 0.5).alias("markup")
@@ -131,7 +131,8 @@ def with_estimated_price(lines: DataFrame, priced_lines: DataFrame) -> DataFrame
             median, F.count("*").alias("lines"), (F.grouping_id() > 0).alias("overall")
         )
     )
-    specific = markups.where(~F.col("overall") & (F.col("lines") >= MIN_MARKUP_LINES))
-    matched = lookup_join(lines, specific.drop("lines", "overall"), MARKUP_FEATURES, "left")
-    markup = F.coalesce("markup", markups.where("overall").select("markup").scalar(), F.lit(1.0))
+    matched = lookup_join(lines, markups.where(~F.col("overall")), MARKUP_FEATURES, "left")
+    usual = F.coalesce(markups.where("overall").select("markup").scalar(), F.lit(1.0))
+    trust = F.col("lines") / (F.col("lines") + PRIOR_MARKUP_LINES)
+    markup = F.coalesce(trust * F.col("markup") + (1 - trust) * usual, usual)
     return matched.select(*lines.columns, (list_price * markup).alias("estimated_price"))

@@ -1,27 +1,21 @@
 """Recommending product families by how often they are owned together with an account's own.
 
-The model is the cosine similarity between families. Each task multiplies its accounts' ownership
-matrix with itself, so pairs of an account's families never become rows.
+The model is the cosine similarity between families. It is a sparse table, with a row only for two
+families that some account owns together, and it covers every family.
 """
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverdesk.operators.frames import require
+from coverdesk.operators.frames import require, union_all
 from coverdesk.operators.groups import top_per_key
+from coverdesk.operators.joins import fan_out_join, group_join
 from coverdesk.operators.ordered import OrderedGroups
-from coverdesk.sinks.folders import materialize
+from coverdesk.sinks.folders import materialize, materialized
 from coverdesk.sources.tables import CUSTOMER
 
 FAMILY = "product_family"
 
-# The similarity matrix covers this many of the most widely owned families, so it is 8 MB at most.
-MAX_MODEL_FAMILIES = 1024
-
 # An account has a family hidden from the model only if it owns at least this many.
 MIN_FAMILIES_TO_HIDE = 3
 
@@ -40,74 +34,41 @@ def hide_one(owned: DataFrame, held_out: Column) -> DataFrame:
     return owned.join(hidden, [*CUSTOMER, FAMILY], "left_anti")
 
 
-def _similarities(baskets: DataFrame, size: int) -> np.ndarray:
-    """The cosine similarity of every two modelled families, by the accounts that own them."""
-
-    def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((size, size))
-        for batch in batches:
-            owns = np.zeros((batch.num_rows, size))
-            owns[batch["basket"].value_parent_indices(), batch["basket"].flatten()] = 1
-            together += owns.T @ owns
-        cells = np.flatnonzero(together)
-        yield pa.record_batch({"cell": cells, "accounts": together.flat[cells]})
-
-    partial = baskets.select("basket").mapInArrow(count_together, "cell bigint, accounts double")
-    counts = partial.groupBy("cell").agg(F.sum("accounts").alias("accounts")).toArrow()
-    together = np.zeros((size, size))
-    together.flat[counts["cell"].to_numpy()] = counts["accounts"].to_numpy()
-    return together / np.sqrt(np.outer(together.diagonal(), together.diagonal()))
-
-
-def _most_similar(owned: DataFrame, families: Sequence[str], places: int) -> DataFrame:
-    """Each account's best missing families among `families`, with `place` and `score`."""
-    spark = owned.sparkSession
-    names = F.lit(list(families))
-    numbering = F.broadcast(spark.range(1).select(F.posexplode(names).alias("number", FAMILY)))
-    numbered = owned.join(numbering, FAMILY, "left")
-    baskets = numbered.groupBy(*CUSTOMER).agg(F.collect_list("number").alias("basket"))
-    model = spark.sparkContext.broadcast(_similarities(baskets, len(families)))
-
-    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owns = np.zeros((batch.num_rows, len(model.value)))
-            owns[batch["basket"].value_parent_indices(), batch["basket"].flatten()] = 1
-            # Rounding keeps the order of a sum from deciding a tie; the stable sort then gives
-            # it to the more widely owned family.
-            scores = np.where(owns > 0, -1, (owns @ model.value).round(9))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-            best_scores = np.take_along_axis(scores, best, axis=1)
-            rows, ranks = np.nonzero(best_scores >= 0)
-            yield pa.record_batch(
-                {
-                    "account": batch["account"].take(rows),
-                    "place": (ranks + 1).astype(np.int32),
-                    "number": best[rows, ranks].astype(np.int32),
-                    "score": best_scores[rows, ranks],
-                }
-            )
-
-    packed = baskets.select(F.struct(*CUSTOMER).alias("account"), "basket")
-    account_type = packed.schema["account"].dataType.simpleString()
-    scored = packed.mapInArrow(
-        recommend, f"account {account_type}, place int, number int, score double"
-    )
-    return scored.select("account.*", "place", F.get(names, "number").alias(FAMILY), "score")
+def _similarities(owned: DataFrame, reach: DataFrame) -> DataFrame:
+    """Each family's cosine `similarity` with every `companion`, by the accounts that own them."""
+    together = fan_out_join(owned, owned.withColumnRenamed(FAMILY, "companion"), CUSTOMER)
+    counts = together.where(F.col(FAMILY) != F.col("companion")).groupBy(FAMILY, "companion").count()
+    sized = group_join(counts, reach, [FAMILY])
+    sized = group_join(sized, reach.toDF("companion", "its_owners"), ["companion"])
+    similarity = F.col("count") / (F.sqrt("owners") * F.sqrt("its_owners"))
+    return sized.select(FAMILY, "companion", "its_owners", similarity.alias("similarity"))
 
 
-def _fill_with_rare(owned: DataFrame, modelled: Sequence[str], places: int) -> DataFrame:
-    """Further places, by popularity, for accounts that own nearly all the modelled families."""
-    is_modelled = F.col(FAMILY).isin(*modelled)
-    rare = owned.where(~is_modelled).groupBy(FAMILY).agg((-F.count("*")).alias("rarity"))
-    rare = OrderedGroups(rare, [], ["rarity", FAMILY]).numbered(rare, "rank")
-    accounts = owned.groupBy(*CUSTOMER).agg(
-        (len(modelled) - F.count_if(is_modelled)).cast("int").alias("filled"),
-        F.count_if(~is_modelled).alias("rare_owned"),
+def _most_similar(owned: DataFrame, similarities: DataFrame, places: int) -> DataFrame:
+    """Each account's best missing families among the companions of its own."""
+    # Rounding keeps the order of a sum from deciding a tie, which goes to the more widely owned.
+    scores = (
+        fan_out_join(owned, similarities, [FAMILY])
+        .groupBy(*CUSTOMER, F.col("companion").alias(FAMILY), "its_owners")
+        .agg(F.round(F.sum("similarity"), 9).alias("score"))
+    )
+    missing = scores.join(owned, [*CUSTOMER, FAMILY], "left_anti")
+    best = top_per_key(missing, CUSTOMER, [F.desc("score"), F.desc("its_owners"), FAMILY], places)
+    return best.select(*CUSTOMER, "place", FAMILY, "score")
+
+
+def _most_popular(owned: DataFrame, offered: DataFrame, reach: DataFrame, places: int) -> DataFrame:
+    """Further places, by popularity, for accounts whose families have too few companions."""
+    rarities = reach.select(FAMILY, (-F.col("owners")).alias("rarity"))
+    ranking = OrderedGroups(rarities, [], ["rarity", FAMILY]).numbered(rarities, "rank")
+    taken = union_all([owned, offered])
+    accounts = taken.groupBy(*CUSTOMER).agg(
+        F.count("place").cast("int").alias("filled"), F.count("*").alias("taken")
     )
-    # Among this many rare families, enough are certain to be missing from the account.
-    far_enough = F.explode(F.sequence(F.lit(1), F.col("rare_owned") + places))
+    # Among this many families, enough are certain to be new to the account.
+    far_enough = F.explode(F.sequence(F.lit(1), F.col("taken") + places))
     candidates = accounts.where(F.col("filled") < places).withColumn("rank", far_enough)
-    missing = candidates.join(rare, "rank").join(owned, [*CUSTOMER, FAMILY], "left_anti")
+    missing = candidates.join(ranking, "rank").join(taken, [*CUSTOMER, FAMILY], "left_anti")
     return (
         top_per_key(missing, CUSTOMER, ["rank"], places)
         .withColumn("place", F.col("place") + F.col("filled"))
@@ -116,19 +77,14 @@ def _fill_with_rare(owned: DataFrame, modelled: Sequence[str], places: int) -> D
     )
 
 
-def recommend_families(
-    owned: DataFrame, places: int, model_size: int = MAX_MODEL_FAMILIES
-) -> DataFrame:
+def recommend_families(owned: DataFrame, places: int) -> DataFrame:
     """For each account, the `places` families it lacks that go best with those that it owns.
 
-    The score adds up a family's similarities with the owned ones. Families too rare for the model
-    score 0 and come last, so an account gets fewer places only if it lacks fewer families.
+    The score adds up a family's similarities with the owned ones. Families that were never seen
+    with those score 0 and come last, so an account gets fewer places only if it lacks fewer.
     """
     owned = materialize(owned)
-    reach = owned.groupBy(FAMILY).count().orderBy(F.desc("count"), FAMILY)
-    common = [row[FAMILY] for row in reach.limit(model_size + 1).collect()]
-    if not common:
-        return owned.select(*CUSTOMER, F.lit(1).alias("place"), FAMILY, F.lit(0.0).alias("score"))
-    modelled = common[:model_size]
-    best = _most_similar(owned, modelled, places)
-    return best if modelled == common else best.union(_fill_with_rare(owned, modelled, places))
+    reach = materialize(owned.groupBy(FAMILY).agg(F.count("*").alias("owners")))
+    with materialized(_similarities(owned, reach)) as similarities:
+        best = materialize(_most_similar(owned, similarities, places))
+    return best.union(_most_popular(owned, best, reach, places))

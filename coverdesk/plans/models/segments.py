@@ -3,43 +3,51 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverdesk.functions.numbers import total
 from coverdesk.operators.frames import require
 from coverdesk.operators.joins import group_join, lookup_join
+from coverdesk.operators.ordered import OrderedGroups
 from coverdesk.sinks.folders import materialize
+from coverdesk.sources.schemas import extended
 from coverdesk.sources.tables import CUSTOMER
 
 ENTITY = "business_entity_name"
-
-# For clustering, this many of the most common entities get an axis each, and any others are
-# hashed onto those axes. Means and distances keep all entities apart.
-MAX_AXES = 64
 ACCOUNTS_PER_TASK = 50_000
 
 
+def _sparse_mixes(counts: DataFrame, entities: DataFrame, entity_count: int) -> DataFrame:
+    """Each account's `line_count`, and its mix as `features` with an axis for every entity."""
+    axes = OrderedGroups(entities, [], [ENTITY]).numbered(entities.select(ENTITY), "axis")
+    accounts = lookup_join(counts, materialize(axes), [ENTITY]).groupBy(*CUSTOMER)
+    entries = F.sort_array(F.collect_list(F.struct("axis", "lines"))).alias("entries")
+    # This is how Spark stores a sparse vector, so it becomes one when it is read back.
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(entity_count).alias("size"),
+        F.expr("transform(entries.axis, axis -> int(axis - 1)) AS indices"),
+        F.expr("transform(entries.lines, lines -> lines / line_count) AS values"),
+    )
+    mixes = accounts.agg(F.sum("lines").alias("line_count"), entries)
+    mixes = mixes.select(*CUSTOMER, "line_count", vector.alias("features"))
+    return materialize(mixes, extended(mixes.schema, features=VectorUDT()))
+
+
 def _assign(counts: DataFrame, segment_count: int) -> DataFrame:
     """Each account's `line_count` and k-means `segment`, from its lines per entity."""
-    reach = counts.groupBy(ENTITY).agg(F.count("*").alias("accounts"))
-    axes = reach.orderBy(F.desc("accounts"), ENTITY).limit(MAX_AXES).collect()
-    line_count = F.sum("lines").alias("line_count")
-    if not axes:
-        return counts.groupBy(*CUSTOMER).agg(line_count, F.lit(0).alias("segment"))
-    own_axis = F.nullifzero(F.array_position(F.lit([row[ENTITY] for row in axes]), F.col(ENTITY)))
-    axis = F.pmod(F.coalesce(own_axis - 1, F.xxhash64(ENTITY)), len(axes))
-    shares = [total("lines", F.col("axis") == n) / F.sum("lines") for n in range(len(axes))]
+    entities = materialize(counts.groupBy(ENTITY).agg(F.count("*").alias("accounts")))
+    [[entity_count, most_accounts]] = entities.agg(F.count("*"), F.max("accounts")).collect()
+    if not entity_count:
+        return counts.select(*CUSTOMER, F.col("lines").alias("line_count"), F.lit(0).alias("segment"))
     # The first centres are drawn by position. Laying the rows out by their content alone makes a
     # rerun give the same split, however the input is stored.
     mixes = (
-        counts.withColumn("axis", axis)
-        .groupBy(*CUSTOMER)
-        .agg(line_count, F.array(*shares).alias("mix"))
-        .repartition(math.ceil(axes[0].accounts / ACCOUNTS_PER_TASK) + 1, *CUSTOMER)
+        _sparse_mixes(counts, entities, entity_count)
+        .repartition(math.ceil(most_accounts / ACCOUNTS_PER_TASK) + 1, *CUSTOMER)
         .sortWithinPartitions(*CUSTOMER)
-        .withColumn("features", array_to_vector("mix"))
     )
     model = KMeans(k=segment_count, seed=0, tol=1e-2, predictionCol="segment").fit(mixes)
     return model.transform(mixes).select(*CUSTOMER, "line_count", "segment")

@@ -122,13 +122,42 @@ def test_equal_mixes_share_a_segment(spark, inputs):
     assert rows_of(segments) == [("1", "SAV", 2, 0, 0.0), ("2", "SAV", 1, 0, 0.0)]
 
 
-def test_entities_without_an_axis_of_their_own_still_count(spark, inputs, monkeypatch):
-    monkeypatch.setattr("coverdesk.plans.models.segments.MAX_AXES", 2)
-    lines = [line(str(n), business_entity_name=f"entity {n % 4}") for n in range(10)]
-    segments = queries.account_segments(spark, inputs(installed_base=lines))
-    found = dict(rows_of(segments, "customer_id", "segment"))
-    assert len(found) == 10 and found["0"] != found["1"]
-    assert set(found.values()) == {found["0"], found["1"]}
+def test_every_entity_has_an_axis_of_its_own(spark, inputs):
+    # Ninety entities that all accounts have a little of, and four rare ones that tell them apart.
+    common = [f"common {n}" for n in range(90)]
+    lines = [
+        line(str(account), business_entity_name=entity)
+        for account in range(120)
+        for entity in common + [f"rare {account % 4}"] * 60
+    ]
+    found = rows_of(queries.account_segments(spark, inputs(installed_base=lines)))
+    assert len({(int(row[0]) % 4, row[3]) for row in found}) == len({row[3] for row in found}) == 4
+    assert max(row[4] for row in found) < 1e-6
+
+
+def test_a_small_kind_of_product_keeps_its_own_markup(spark, inputs):
+    def priced(kind, price, product="P"):
+        prices = {"default_service_list_price_usd": 100, "sspt_pricing": price}
+        return line(kind, product_id=product, product_type=kind, adjusted_category="Mid", **prices)
+
+    lines = [priced("big", 120)] * 3000 + [priced("small", 200)] * 200 + [priced("tiny", 900)]
+    lines += [priced(kind, None) for kind in ("big", "small", "tiny", "unseen")]
+    estimates = queries.missing_price_model(spark, inputs(installed_base=lines))
+    expected = {"big": 120, "small": 198, "tiny": 250, "unseen": 120}
+    assert dict(rows_of(estimates, "customer_id", "estimated_price")) == pytest.approx(expected, abs=1)
+
+
+def test_hidden_families_are_found_among_thousands(spark, inputs):
+    lines = [
+        line(f"{bundle}{ending}", product_family=f"{bundle}-{member}")
+        for bundle in range(400)
+        for ending in "0138"
+        for member in range(5)
+    ]
+    offered = queries.family_recommendations(spark, inputs(installed_base=lines))
+    best = dict(rows_of(offered.where("place = 1 AND score > 0"), "customer_id", "product_family"))
+    assert len(best) == 800 and offered.count() == 1600 * 5
+    assert all(family.startswith(f"{owner[:-1]}-") for owner, family in best.items())
 
 
 def test_recommendations_find_hidden_families_better_than_popularity(spark, sample_dir):
@@ -164,12 +193,11 @@ def test_only_held_out_accounts_are_offered_a_family_of_their_own(spark, inputs)
     assert rows_of(queries.family_recommendations(spark, source, held_out_endings=[])) == []
 
 
-@pytest.mark.parametrize("model_size", [2, 100], ids=["rare families", "all modelled"])
-def test_every_account_is_offered_all_that_it_lacks_if_that_is_little(spark, inputs, model_size):
+def test_every_account_is_offered_all_that_it_lacks_if_that_is_little(spark, inputs):
     ranges = {"1": "abcd", "2": "abc", "3": "ab", "4": "a"}
     lines = [line(owner, product_family=family) for owner in ranges for family in ranges[owner]]
     source = inputs(installed_base=lines)
     owned = recommendations.owned_families(read_table(spark, source, "installed_base"))
-    offered = recommendations.recommend_families(owned, 2, model_size)
+    offered = recommendations.recommend_families(owned, 2)
     expected = [("2", 1, "d"), ("3", 1, "c"), ("3", 2, "d"), ("4", 1, "b"), ("4", 2, "c")]
     assert rows_of(offered, "customer_id", "place", "product_family") == expected
