@@ -44,7 +44,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 # The library has defaults for these that suit a trial, but a scheduled run must never use them.
-ALWAYS_REQUIRED = ("output_dir", "run_date", "run_time")
+ALWAYS_REQUIRED = ("output_dir", "run_date", "run_time", "run_id")
 
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 

@@ -10,6 +10,7 @@ from coverdesk.operators.parallel import run_each
 from coverdesk.plans.quality import mappings, row_counts, validation
 from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.folders import output_folder
+from coverdesk.sinks.runs import DatedRun, RunLog, content_id
 from coverdesk.sources.tables import FACT_TABLES, read_table, read_tables, read_verified_table
 
 QUARANTINE_SUMMARY = """
@@ -47,20 +48,30 @@ def contract_type_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def installed_base_quarantine(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Split a load of the installed base into an accepted table and a quarantine table.
 
-    Stops before writing if a column is missing or mistyped. Returns the quarantined lines.
+    Stops before writing if a column is missing or mistyped. Returns the quarantined lines. Without
+    a `run_id`, a load is known by its content: a day's different loads all land, each of them once.
     """
-    lines = validation.with_reasons(read_verified_table(spark, input_dir, "installed_base"))
-    output = output_folder(spark, output_dir)
-    accepted = AppendTable(output / "installed_base_accepted")
-    quarantine = AppendTable(output / "installed_base_quarantine")
-    loads = {
-        accepted: lines.where("reasons = ''").drop("reasons"),
-        quarantine: lines.where("reasons != ''"),
+    load = read_verified_table(spark, input_dir, "installed_base")
+    output, run = output_folder(spark, output_dir), DatedRun(run_date, run_id or content_id(load))
+    lines = validation.with_reasons(load)
+    parts = {
+        "installed_base_accepted": lines.where("reasons = ''").drop("reasons"),
+        "installed_base_quarantine": lines.where("reasons != ''"),
     }
-    run_each(spark, lambda table: table.append(loads[table], run_date, keep_empty=True), loads)
-    set_aside = quarantine.read_run(run_date, lines.schema)
+
+    def store(name: str) -> DataFrame:
+        table = AppendTable(output / name)
+        RunLog(output, run).once(name, lambda: table.append(parts[name], run, keep_empty=True))
+        return table.read_run(run, parts[name].schema)
+
+    _, set_aside = run_each(spark, store, parts)
     return amounts_as_double(set_aside.select(*QUARANTINE_SUMMARY))

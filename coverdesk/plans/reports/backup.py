@@ -1,46 +1,105 @@
-"""Dated snapshots of whole tables."""
+"""Dated snapshots of whole tables, in folders or in a catalog."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverdesk.operators.frames import union_all
+from coverdesk.functions.numbers import total
+from coverdesk.operators.frames import conform, frame_of, row_hash, union_all
 from coverdesk.operators.parallel import run_each
 from coverdesk.sinks.append_table import AppendTable
+from coverdesk.sinks.catalog_table import CatalogTable
 from coverdesk.sinks.folders import Folder
-from coverdesk.sources.schemas import DATE, schema_of
+from coverdesk.sources.schemas import BIGINT, BOOLEAN, DATE, TEXT, schema_of
+from coverdesk.sources.tables import FACT_TABLES, catalog_name
 
 SUFFIX = "_bkp"
 
+SIZES = schema_of(
+    table_name=TEXT, snapshot_date=DATE, backup_name=TEXT, rows_inserted=BIGINT, rows_total=BIGINT
+)
+COMPARISON = schema_of(
+    table_name=TEXT,
+    snapshot_date=DATE,
+    source_rows=BIGINT,
+    backup_rows=BIGINT,
+    missing_rows=BIGINT,
+    extra_rows=BIGINT,
+    matches=BOOLEAN,
+    same_columns=BOOLEAN,
+)
+
+_SIZE_FILE = "_rows.json"
+
+Table = Folder | CatalogTable
+
 
 class BackupError(RuntimeError):
-    """A table could not be copied."""
+    """A table could not be copied, or differs from its copy."""
+
+
+@contextmanager
+def failing_as(message: str) -> Iterator[None]:
+    """Turn an error of Spark or of the storage into a `BackupError` with this message."""
+    try:
+        yield
+    except (PySparkException, Py4JError, OSError) as error:
+        raise BackupError(message) from error
+
+
+def table_at(spark: SparkSession, place: str, name: str) -> Table:
+    """The table of this name in a folder, or in 'catalog:DATABASE'."""
+    listed = catalog_name(place, name)
+    return CatalogTable(spark, listed) if listed else Folder(spark, str(place)) / name
 
 
 @dataclass(frozen=True)
 class TablePair:
-    """A Parquet table and the table that holds its snapshots."""
+    """A table and the table that holds its copies."""
 
     name: str
-    source: Folder
-    backup: Folder
+    source: Table
+    backup: Table
+
+    @property
+    def backup_name(self) -> str:
+        """The backup's own name, without its folder or database."""
+        in_catalog = isinstance(self.backup, CatalogTable)
+        return self.backup.name.rpartition(".")[2] if in_catalog else self.backup.name
 
     @property
     def snapshots(self) -> AppendTable:
-        """The backup table, partitioned by snapshot date."""
-        return AppendTable(self.backup, "snapshot_date")
+        """The backup's files, partitioned by snapshot date."""
+        in_catalog = isinstance(self.backup, CatalogTable)
+        return AppendTable(self.backup.folder if in_catalog else self.backup, "snapshot_date")
 
 
-def named_pairs(names: Sequence[str], sources: Folder, backups: Folder) -> list[TablePair]:
+def named_pairs(
+    spark: SparkSession, names: Sequence[str], sources: str, backups: str, suffix: str = SUFFIX
+) -> list[TablePair]:
     """The pairs written 'TABLE=BACKUP', or just 'TABLE' for a backup with the usual suffix."""
     return [
-        TablePair(table, sources / table, backups / (twin or table + SUFFIX))
-        for table, _, twin in (name.partition("=") for name in names)
+        TablePair(name, table_at(spark, sources, name), table_at(spark, backups, twin or name + suffix))
+        for name, _, twin in (pair.partition("=") for pair in names)
+    ]
+
+
+def source_pairs(spark: SparkSession, input_dir: str, backups: str) -> list[TablePair]:
+    """The fact tables and the tracker of an input folder or database, each with its backup."""
+    return [
+        TablePair(
+            name,
+            table_at(spark, input_dir, name if catalog_name(input_dir, name) else f"{name}.parquet"),
+            table_at(spark, backups, name + SUFFIX),
+        )
+        for name in (*FACT_TABLES, "requests")
     ]
 
 
@@ -51,51 +110,81 @@ def back_up(spark: SparkSession, pairs: Sequence[TablePair], snapshot_date: date
     """
 
     def copy(pair: TablePair) -> None:
-        try:
-            pair.snapshots.append(pair.source.read(), snapshot_date, keep_empty=True)
-        except (PySparkException, Py4JError, OSError) as error:
-            raise BackupError(f"could not back up {pair.name} to {pair.backup.path}") from error
+        in_catalog = isinstance(pair.backup, CatalogTable)
+        with failing_as(f"could not back up {pair.name} to {pair.backup_name}"):
+            if in_catalog:
+                pair.backup.create(pair.source.read().schema, snapshot_date=DATE)
+            if not pair.snapshots.holds(snapshot_date):
+                pair.snapshots.append(pair.source.read(), snapshot_date, keep_empty=True)
+            if in_catalog:
+                pair.backup.add_partition({"snapshot_date": snapshot_date})
 
-    run_each(spark, copy, [pair for pair in pairs if not pair.snapshots.holds(snapshot_date)])
+    run_each(spark, copy, pairs)
 
 
-def compare_snapshots(pairs: Sequence[TablePair], snapshot_date: date) -> DataFrame:
-    """Whether each table's snapshot of this date is `identical` to the table as it is now.
+def _differences(source: DataFrame, copy: DataFrame) -> tuple[int, int, int, int]:
+    """The rows of each side, and those of each that find no equal partner on the other.
 
-    Row counts and sums of row hashes are compared, so no row is shuffled and order is ignored.
+    Sums of 128-bit row hashes settle the usual case, that nothing differs, without a shuffle.
+    """
+    hashes = union_all(
+        rows.select(row_hash(rows, 1).alias("a"), row_hash(rows, 2).alias("b"), F.lit(side).alias("n"))
+        for side, rows in ((1, source), (-1, copy))
+    )
+    side = F.col("n")
+    balances = (total(F.col(half).cast("decimal(19,0)") * side) for half in "ab")
+    [[*sizes, a, b]] = hashes.agg(F.count_if(side > 0), F.count_if(side < 0), *balances).collect()
+    if a == b == 0:
+        return *sizes, 0, 0
+    surplus = hashes.groupBy("a", "b").agg(F.sum(side).alias("n"))
+    return *sizes, *surplus.agg(total(side, side > 0), total(-side, side < 0)).first()
+
+
+def compare_snapshots(
+    spark: SparkSession, pairs: Sequence[TablePair], snapshot_date: date
+) -> DataFrame:
+    """Each table as it is now against its snapshot of this date, as rows of `COMPARISON`.
+
+    Order doesn't matter and repeats do. If the snapshot's columns aren't the same, it is compared
+    as it reads under the table's. A snapshot that was never taken has no rows and no columns.
     """
 
-    def compare(pair: TablePair) -> DataFrame:
+    def compare(pair: TablePair) -> tuple:
         source = pair.source.read()
-        snapshot = pair.snapshots.read_run(snapshot_date, source.schema)
-        # Spark's hash skips nulls, so their places have to be hashed as well.
-        row_hash = F.xxhash64(*source.columns, *map(F.isnull, source.columns)).cast("decimal(19,0)")
-        hashes = [source.select(row_hash.alias("source")), snapshot.select(row_hash.alias("copy"))]
-        same_sum = F.sum("source").eqNullSafe(F.sum("copy"))
-        return union_all(hashes).agg(
-            F.lit(pair.name).alias("table_name"),
-            F.count("source").alias("source_rows"),
-            F.count("copy").alias("snapshot_rows"),
-            (same_sum & (F.count("source") == F.count("copy"))).alias("identical"),
-        )
+        taken = pair.backup.exists() and pair.snapshots.holds(snapshot_date)
+        stored = pair.snapshots.partition(snapshot_date).read() if taken else spark.range(0).select()
+        lacking = {name: F.lit(None) for name in source.columns if name not in stored.columns}
+        *sizes, missing, extra = _differences(source, conform(stored.withColumns(lacking), source.schema))
+        same_columns = dict(stored.dtypes) == dict(source.dtypes)
+        return pair.name, snapshot_date, *sizes, missing, extra, missing == extra == 0, same_columns
 
-    return union_all(map(compare, pairs))
+    return frame_of(spark, run_each(spark, compare, pairs), COMPARISON)
 
 
-def snapshot_sizes(spark: SparkSession, pairs: Sequence[TablePair]) -> DataFrame:
-    """The rows in each stored snapshot, and in its backup table up to and including it."""
-
-    def entries(pair: TablePair) -> DataFrame:
-        rows = pair.snapshots.read(schema_of(snapshot_date=DATE)).withColumn("row", F.lit(1))
-        # A snapshot of an empty table has a folder but no row to show for it.
-        dates = F.explode(F.lit(pair.snapshots.runs()).cast("array<date>")).alias("snapshot_date")
-        names = {"table_name": F.lit(pair.name), "backup_name": F.lit(pair.backup.name)}
-        return union_all([rows, spark.range(1, numPartitions=1).select(dates)]).withColumns(names)
-
-    so_far = Window.partitionBy("table_name").orderBy("snapshot_date")
-    return (
-        union_all(map(entries, pairs))
-        .groupBy("table_name", "snapshot_date", "backup_name")
-        .agg(F.count("row").alias("rows_inserted"))
-        .withColumn("rows_total", F.sum("rows_inserted").over(so_far))
+def _record_sizes(snapshots: Sequence[Folder]) -> None:
+    """Count these snapshots from their Parquet footers, in one job, and note each one's size."""
+    tagged = union_all(
+        folder.read(schema_of(unread=BIGINT)).select(F.lit(number).alias("snapshot"))
+        for number, folder in enumerate(snapshots)
     )
+    counts = dict(tagged.groupBy("snapshot").count().collect())
+    for number, folder in enumerate(snapshots):
+        with (folder / _SIZE_FILE).drafted(folder.parent.staging()) as draft:
+            draft.write_json(counts.get(number, 0))
+
+
+def snapshot_sizes(spark: SparkSession, pairs: Sequence[TablePair]) -> DataFrame:
+    """The rows in each stored snapshot, and in its backup table up to and including it.
+
+    A snapshot never changes, so it is counted only the first time.
+    """
+    stored = [{day: pair.snapshots.partition(day) for day in pair.snapshots.runs()} for pair in pairs]
+    folders = (folder for snapshots in stored for folder in snapshots.values())
+    if uncounted := [folder for folder in folders if not (folder / _SIZE_FILE).exists()]:
+        _record_sizes(uncounted)
+    rows = []
+    for pair, snapshots in zip(pairs, stored, strict=True):
+        sizes = [(folder / _SIZE_FILE).read_json() for folder in snapshots.values()]
+        for day, size, so_far in zip(snapshots, sizes, accumulate(sizes), strict=True):
+            rows.append((pair.name, date.fromisoformat(day), pair.backup_name, size, so_far))
+    return frame_of(spark, rows, SIZES)

@@ -17,6 +17,7 @@ from coverdesk.plans.reports.attachment import (
     links_by_account,
     receivers_of,
 )
+from coverdesk.plans.reports.publishing import by_request
 from coverdesk.plans.requests.accounts import requested_accounts
 from coverdesk.plans.requests.selection import in_process
 from coverdesk.sinks.append_table import AppendTable
@@ -114,7 +115,7 @@ def of_requested_accounts(view: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def read_extract(output: Folder, view: str) -> DataFrame:
-    """A stored extract. Its files are sorted by `request_id`, so a filter on that skips data."""
+    """A stored extract. A request's rows lie together, so a filter on its id skips the rest."""
     return (output / "extracts" / view).read(extended(VIEWS[view], request_id=BIGINT))
 
 
@@ -162,7 +163,7 @@ def run(sources: Mapping[str, DataFrame], output: Folder, link_prefix: str) -> D
     }
 
     def write_extract(view: str) -> None:
-        rows = attach(views[view], receivers).sortWithinPartitions("request_id")
+        rows = by_request(attach(views[view], receivers))
         (output / "extracts" / view).replace(rows.write.format("parquet"))
 
     run_each(output.spark, write_extract, views)

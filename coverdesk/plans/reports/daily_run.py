@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +10,14 @@ from coverdesk.operators.frames import empty_frame, union_all
 from coverdesk.operators.parallel import run_each
 from coverdesk.plans.reports import metrics, tracker
 from coverdesk.plans.reports.attachment import links_by_id, receivers_of
-from coverdesk.plans.reports.publishing import publish, published_table, report_rows
+from coverdesk.plans.reports.publishing import publish, report_rows
 from coverdesk.plans.requests.selection import pending
 from coverdesk.plans.sheet import intake
 from coverdesk.sinks.append_table import AppendTable
-from coverdesk.sinks.folders import Folder, materialize
+from coverdesk.sinks.folders import Folder, materialized
+from coverdesk.sinks.runs import DatedRun
 from coverdesk.sources.schemas import BIGINT, REQUESTS, TEXT, schema_of
-from coverdesk.sources.tables import FACT_TABLES, with_account
+from coverdesk.sources.tables import FACT_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -40,47 +40,67 @@ def _row_counts(published: Mapping[str, DataFrame]) -> DataFrame:
     return tagged.groupBy("request_id").agg(*counts)
 
 
-def run(
-    sources: Mapping[str, DataFrame], output: Folder, run_date: date, user: str, link_prefix: str
+def _choose_requests(
+    sources: Mapping[str, DataFrame], taken: AppendTable, run: DatedRun, analyst: str | None
 ) -> DataFrame:
-    """Produce the reports of the pending requests that the sheet shows as open; sum them up.
+    """The pending requests that the sheet shows as open and that no run has taken that day."""
+    wanted = intake.worklist(intake.open_work(sources["sheet_rows"], run.run_date), analyst)
+    earlier = taken.read_run(run.run_date, schema_of(request_id=BIGINT))
+    return (
+        pending(sources["requests"])
+        .join(wanted.select("request_id").distinct(), "request_id", "left_semi")
+        .join(earlier, "request_id", "left_anti")
+    )
+
+
+def _publish_reports(
+    sources: Mapping[str, DataFrame], requests: DataFrame, output: Folder, run: DatedRun
+) -> dict[str, DataFrame]:
+    """Publish the seven tables and the quality table side by side; return them as stored."""
+    with materialized(links_by_id(requests)) as links:
+        receivers = receivers_of(links)
+
+        def publish_step(table: str) -> DataFrame:
+            if table == "quality":
+                facts = sources["installed_base"], sources["asset_coverage"]
+                figures = metrics.report_figures(*facts, links, receivers)
+                return publish(output, table, metrics.quality_table(figures, requests), run)
+            return publish(output, table, report_rows(table, sources[table], receivers), run)
+
+        steps = ["quality", *FACT_TABLES]
+        return dict(zip(steps, run_each(output.spark, publish_step, steps), strict=True))
 
-    Every step appends one partition for `run_date` and is skipped if that exists, so a restart
-    finishes what is missing and repeats nothing. The day's requests are stored first, which keeps
-    a restart on the same requests even if the sheet has moved on. The tracker rows come last, so
-    they never point to a report that isn't complete.
+
+def run_reports(
+    sources: Mapping[str, DataFrame],
+    output: Folder,
+    run: DatedRun,
+    user: str,
+    link_prefix: str,
+    analyst: str | None = None,
+) -> DataFrame:
+    """Produce the reports of one analyst's open, pending requests, or everyone's; sum them up.
+
+    A day can have any number of runs, and each takes only requests that the others haven't. Every
+    step appends one partition and is then logged as finished, even without rows, so a restart
+    does what is missing and repeats nothing. The run's requests are stored first, which keeps a
+    restart on the same requests even if the sheet has moved on; without any, the run never begins.
+    The tracker rows come last, so they never point to a report that isn't complete.
     """
-    open_work = intake.worklist(intake.open_work(sources["sheet_rows"], run_date))
-    chosen = pending(sources["requests"]).join(
-        open_work.select("request_id").distinct(), "request_id", "left_semi"
-    )
-    run_requests = AppendTable(output / "run_requests")
-    if not run_requests.append(chosen, run_date):
-        log.info("no pending requests on %s", run_date)
+    taken = AppendTable(output / "run_requests")
+    if not taken.append(_choose_requests(sources, taken, run, analyst), run):
+        log.info("run %s has no pending requests", run)
         return empty_frame(output.spark, SUMMARY)
-    requests = run_requests.read_run(run_date, REQUESTS)
-    links = materialize(links_by_id(requests))
-    receivers = receivers_of(links)
-
-    def of_run_accounts(table: str) -> DataFrame:
-        return receivers.thin_out(with_account(sources[table], table))
-
-    def publish_step(table: str) -> DataFrame:
-        if table == "quality":
-            lines, assets = of_run_accounts("installed_base"), of_run_accounts("asset_coverage")
-            rows = metrics.quality_table(metrics.report_figures(lines, assets, links), requests)
-        else:
-            rows = report_rows(table, sources[table], receivers)
-        return publish(published_table(output, table), rows, run_date)
-
-    steps = [*FACT_TABLES, "quality"]
-    published = dict(zip(steps, run_each(output.spark, publish_step, steps), strict=True))
-    row_counts = _row_counts(published)
-
-    updated = tracker.after_run(requests, row_counts, user, run_date, link_prefix)
+    requests = taken.read_run(run, REQUESTS)
+    counted = _row_counts(_publish_reports(sources, requests, output, run))
+    sizes = AppendTable(output / "run_row_counts")
+    sizes.append(counted, run, keep_empty=True)
+    row_counts = sizes.read_run(run, counted.schema)
+
+    updated = tracker.after_run(requests, row_counts, user, run.run_date, link_prefix)
     posted = tracker.after_posting(updated, sources["tracker_calls"]).drop("attempts")
     return (
-        publish(published_table(output, "requests"), posted, run_date)
+        publish(output, "requests", posted, run)
         .join(row_counts, "request_id", "left")
         .withColumnRenamed("oa_package_type", "package_type")
         .select(*SUMMARY.names)

@@ -9,8 +9,9 @@ from coverdesk.functions.numbers import or_zero, printed_length, ratio, total
 from coverdesk.functions.text import none_of
 from coverdesk.operators.frames import amounts_as_double, union_all
 from coverdesk.operators.groups import heaviest
+from coverdesk.operators.joins import Lookup
 from coverdesk.plans.pricing.rules import open_to_track
-from coverdesk.plans.reports.attachment import request_totals
+from coverdesk.plans.reports.attachment import receivers_of, request_totals
 from coverdesk.plans.requests.accounts import report_key
 from coverdesk.sources.tables import ACCOUNT, with_account
 
@@ -52,10 +53,9 @@ def upgrade_value(installed_base: DataFrame, links: DataFrame) -> DataFrame:
     return totals.select("request_id", *_shown_as_whole("current"), *_shown_as_whole("level2"))
 
 
-def _line_figures(installed_base: DataFrame, links: DataFrame) -> DataFrame:
+def _line_figures(lines: DataFrame, links: DataFrame) -> DataFrame:
     sums = _list_price_measures() | _upgrade_measures()
     quarter = "contract_line_end_quarter"
-    lines = with_account(installed_base, "installed_base")
     per_quarter = request_totals(lines, links, sums | {"renewal": total(ANNUAL_AMOUNT)}, [quarter])
     return per_quarter.groupBy("request_id").agg(
         heaviest(quarter, "renewal").alias("major_renewal"),
@@ -63,29 +63,34 @@ def _line_figures(installed_base: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _coverage_figures(asset_coverage: DataFrame, links: DataFrame) -> DataFrame:
+def _coverage_figures(assets: DataFrame, links: DataFrame) -> DataFrame:
     measures = {
         "covered_rows": F.count_if(is_covered()),
         "ib_value": total("asset_list_amount", is_covered()),
         "all_value": total("asset_list_amount"),
     }
-    totals = request_totals(with_account(asset_coverage, "asset_coverage"), links, measures)
+    totals = request_totals(assets, links, measures)
     covered, everything = F.col("ib_value"), F.col("all_value")
     percentage = F.when(covered == 0, 0.0).otherwise(100 * ratio(covered, everything))
     return totals.where("covered_rows > 0").withColumn("coverage_pct", percentage)
 
 
 def report_figures(
-    installed_base: DataFrame, asset_coverage: DataFrame, links: DataFrame
+    installed_base: DataFrame,
+    asset_coverage: DataFrame,
+    links: DataFrame,
+    receivers: Lookup | None = None,
 ) -> DataFrame:
     """All headline figures of each request with covered assets, from one pass over each table.
 
     `ib_value` is the covered assets' value and `coverage_pct` their share of all assets;
-    `major_renewal` is the quarter in which the most contract value ends.
+    `major_renewal` is the quarter in which the most contract value ends. Accounts without a link
+    are dropped in the scan; pass the links' `receivers` if they are already at hand.
     """
-    figures = _coverage_figures(asset_coverage, links).join(
-        _line_figures(installed_base, links), "request_id", "left"
-    )
+    receivers = receivers or receivers_of(links)
+    lines = receivers.thin_out(with_account(installed_base, "installed_base"))
+    assets = receivers.thin_out(with_account(asset_coverage, "asset_coverage"))
+    figures = _coverage_figures(assets, links).join(_line_figures(lines, links), "request_id", "left")
     upgrade = *_shown_as_whole("current"), *_shown_as_whole("level2")
     shown = "request_id", "ib_value", "coverage_pct", "major_renewal", "list_price", *upgrade
     return amounts_as_double(figures.select(*shown))

@@ -12,8 +12,9 @@ from coverdesk.operators.frames import amounts_as_double, fill_by_type
 from coverdesk.operators.joins import Lookup
 from coverdesk.plans.reports.attachment import attach, with_party_view
 from coverdesk.plans.requests.accounts import report_key
-from coverdesk.sinks.append_table import AppendTable, Run
+from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.folders import Folder
+from coverdesk.sinks.runs import DatedRun, RunLog
 from coverdesk.sources.tables import FACT_TABLES, with_account
 
 log = logging.getLogger(__name__)
@@ -119,14 +120,25 @@ def report_rows(table: str, facts: DataFrame, receivers: Lookup) -> DataFrame:
     return attached.select(report_key(), "request_id", *PUBLISHED_COLUMNS[table])
 
 
-def published_table(output: Folder, table: str, run_column: str = "run_date") -> AppendTable:
-    """Where a fact table's rows, or the tracker's, are published."""
-    return AppendTable(output / f"published_{table}", run_column)
+def by_request(rows: DataFrame) -> DataFrame:
+    """The rows arranged for storing: a request's together, in files sorted by request.
 
+    A filter on `request_id` then skips all other row groups. A huge request gets several files.
+    """
+    return rows.hint("rebalance", "request_id").sortWithinPartitions("request_id")
 
-def publish(target: AppendTable, rows: DataFrame, run: Run) -> DataFrame:
-    """Append a run's rows, once, and return them as stored. No rows means an alert, not a write."""
-    published = amounts_as_double(rows)
-    if not target.append(published, run):
-        log.warning("ALERT: run %s has no rows for %s; nothing written", run, target.folder.path)
+
+def publish(output: Folder, table: str, rows: DataFrame, run: DatedRun) -> DataFrame:
+    """Append a run's rows to `published_TABLE`, once, and return them as stored.
+
+    No rows means an alert, not a write.
+    """
+    target, published = AppendTable(output / f"published_{table}"), amounts_as_double(rows)
+
+    def write() -> bool:
+        if not (written := target.append(by_request(published), run)):
+            log.warning("ALERT: run %s has no rows for %s; nothing written", run, table)
+        return written
+
+    RunLog(output, run).once(table, write)
     return target.read_run(run, published.schema)

@@ -5,18 +5,24 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverdesk.defaults import LEAD_ANALYST, LINK_PREFIX, RUN_DATE
+from coverdesk.defaults import LEAD_ANALYST, LINK_PREFIX, RUN_DATE, RUN_ID
 from coverdesk.functions.verdicts import LENGTH_LIMIT
-from coverdesk.plans.reports import attachment, backup, coverage_run, daily_run, metrics, tracker
-from coverdesk.plans.reports.publishing import (
-    PUBLISHED_TABLES,
-    publish,
-    published_table,
-    report_rows,
+from coverdesk.operators.frames import frame_of
+from coverdesk.plans.reports import (
+    archive,
+    attachment,
+    backup,
+    coverage_run,
+    daily_run,
+    metrics,
+    tracker,
 )
+from coverdesk.plans.reports.publishing import PUBLISHED_TABLES, publish, report_rows
 from coverdesk.plans.requests.selection import pending
-from coverdesk.sinks.folders import Folder, materialize, output_folder
-from coverdesk.sources.tables import FACT_TABLES, read_table, read_tables, table_path
+from coverdesk.sinks.folders import materialize, materialized, output_folder
+from coverdesk.sinks.runs import DatedRun
+from coverdesk.sources.schemas import BIGINT, TEXT, schema_of
+from coverdesk.sources.tables import CATALOG, FACT_TABLES, read_table, read_tables
 
 
 def _pending_requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -29,7 +35,7 @@ def _pending_links(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _pending_figures(spark: SparkSession, input_dir: str) -> DataFrame:
     facts = read_tables(spark, input_dir, "installed_base", "asset_coverage")
-    return metrics.report_figures(*facts, _pending_links(spark, input_dir))
+    return metrics.report_figures(*facts, materialize(_pending_links(spark, input_dir)))
 
 
 def _pending_tracker_rows(
@@ -42,11 +48,11 @@ def _pending_tracker_rows(
 
 
 def _publish_pending(
-    table: str, spark: SparkSession, input_dir: str, output_dir: str | None, run_date: date
+    table: str, spark: SparkSession, input_dir: str, output_dir: str | None, run: DatedRun
 ) -> DataFrame:
-    receivers = attachment.receivers_of(materialize(_pending_links(spark, input_dir)))
-    rows = report_rows(table, read_table(spark, input_dir, table), receivers)
-    return publish(published_table(output_folder(spark, output_dir), table), rows, run_date)
+    with materialized(_pending_links(spark, input_dir)) as links:
+        rows = report_rows(table, read_table(spark, input_dir, table), attachment.receivers_of(links))
+        return publish(output_folder(spark, output_dir), table, rows, run)
 
 
 def account_report_run(
@@ -55,12 +61,19 @@ def account_report_run(
     *,
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
+    run_id: str = RUN_ID,
+    analyst: str | None = None,
     user: str = LEAD_ANALYST,
     link_prefix: str = LINK_PREFIX,
 ) -> DataFrame:
-    """Run the day's reports: publish seven tables, the quality table and the tracker rows."""
+    """Run the open reports: publish seven tables, the quality table and the tracker rows.
+
+    Give each of a day's runs its own `run_id`; the same id again resumes that run. With `analyst`,
+    only the sheet rows assigned to that analyst are taken.
+    """
     sources = {table: read_table(spark, input_dir, table) for table in daily_run.SOURCES}
-    return daily_run.run(sources, output_folder(spark, output_dir), run_date, user, link_prefix)
+    output, run = output_folder(spark, output_dir), DatedRun(run_date, run_id)
+    return daily_run.run_reports(sources, output, run, user, link_prefix, analyst)
 
 
 def coverage_report_run(
@@ -88,52 +101,94 @@ def contract_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def publish_installed_base(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    run_id: str = RUN_ID,
 ) -> DataFrame:
     """Pull, clean and publish the installed-base lines of all pending requests."""
-    return _publish_pending("installed_base", spark, input_dir, output_dir, run_date)
+    run = DatedRun(run_date, run_id)
+    return _publish_pending("installed_base", spark, input_dir, output_dir, run)
 
 
 def publish_coverage(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    run_id: str = RUN_ID,
 ) -> DataFrame:
     """Pull, clean and publish the asset coverage rows of all pending requests."""
-    return _publish_pending("asset_coverage", spark, input_dir, output_dir, run_date)
+    run = DatedRun(run_date, run_id)
+    return _publish_pending("asset_coverage", spark, input_dir, output_dir, run)
 
 
 def publish_cases(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    run_id: str = RUN_ID,
 ) -> DataFrame:
     """Pull, clean and publish the support cases of all pending requests."""
-    return _publish_pending("support_cases", spark, input_dir, output_dir, run_date)
+    run = DatedRun(run_date, run_id)
+    return _publish_pending("support_cases", spark, input_dir, output_dir, run)
 
 
 def publish_telemetry(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    run_id: str = RUN_ID,
 ) -> DataFrame:
     """Pull, clean and publish the collector readings of all pending requests."""
-    return _publish_pending("telemetry", spark, input_dir, output_dir, run_date)
+    run = DatedRun(run_date, run_id)
+    return _publish_pending("telemetry", spark, input_dir, output_dir, run)
 
 
 def publish_lifecycle(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    run_id: str = RUN_ID,
 ) -> DataFrame:
     """Pull, clean and publish the adoption stages of all pending requests."""
-    return _publish_pending("lifecycle_stages", spark, input_dir, output_dir, run_date)
+    run = DatedRun(run_date, run_id)
+    return _publish_pending("lifecycle_stages", spark, input_dir, output_dir, run)
 
 
 def publish_ea_details(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    run_id: str = RUN_ID,
 ) -> DataFrame:
     """Pull, clean and publish the enterprise agreement products of all pending requests."""
-    return _publish_pending("ea_details", spark, input_dir, output_dir, run_date)
+    run = DatedRun(run_date, run_id)
+    return _publish_pending("ea_details", spark, input_dir, output_dir, run)
 
 
 def publish_ea_eligibility(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    run_id: str = RUN_ID,
 ) -> DataFrame:
     """Pull, clean and publish the enterprise agreement eligibility of all pending requests."""
-    return _publish_pending("ea_eligibility", spark, input_dir, output_dir, run_date)
+    run = DatedRun(run_date, run_id)
+    return _publish_pending("ea_eligibility", spark, input_dir, output_dir, run)
 
 
 def ib_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -181,6 +236,7 @@ def tracker_update(
     *,
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
+    run_id: str = RUN_ID,
     user: str = LEAD_ANALYST,
     link_prefix: str = LINK_PREFIX,
 ) -> DataFrame:
@@ -189,7 +245,7 @@ def tracker_update(
     The stored rows have all of a request's columns; those that the update sets are returned.
     """
     rows = _pending_tracker_rows(spark, input_dir, user, run_date, link_prefix)
-    stored = publish(published_table(output_folder(spark, output_dir), "requests"), rows, run_date)
+    stored = publish(output_folder(spark, output_dir), "requests", rows, DatedRun(run_date, run_id))
     return stored.select("request_id", "report_key", *tracker.SET_BY_RUN)
 
 
@@ -221,9 +277,10 @@ def back_up_tables(
     """Append a snapshot of tables in `input_dir` to their backups, and list all snapshots' sizes.
 
     A pair is 'TABLE=BACKUP', or just 'TABLE' for the backup 'TABLE_bkp'. By default the tables
-    are the eight that the daily run publishes, so `input_dir` is that run's output folder.
+    are the eight that the daily run publishes, so `input_dir` is that run's output folder. The
+    tables, the backups or both can be in 'catalog:DATABASE' instead of a folder.
     """
-    tables = backup.named_pairs(pairs, Folder(spark, input_dir), output_folder(spark, output_dir))
+    tables = backup.named_pairs(spark, pairs, input_dir, output_folder(spark, output_dir).path)
     backup.back_up(spark, tables, run_date)
     return backup.snapshot_sizes(spark, tables)
 
@@ -236,9 +293,40 @@ def check_backups(
     run_date: date = RUN_DATE,
     pairs: Sequence[str] = PUBLISHED_TABLES,
 ) -> DataFrame:
-    """Confirm that the snapshots made by `back_up_tables` hold exactly their tables' rows."""
-    tables = backup.named_pairs(pairs, Folder(spark, input_dir), Folder(spark, backup_dir))
-    return backup.compare_snapshots(tables, run_date)
+    """Confirm that the snapshots made by `back_up_tables` hold exactly their tables' rows.
+
+    Fails, naming the tables, if rows are missing or extra or the columns differ. Writes nothing.
+    """
+    tables = backup.named_pairs(spark, pairs, input_dir, backup_dir)
+    comparison = backup.compare_snapshots(spark, tables, run_date)
+    faults = [
+        f"{row.table_name} ({row.missing_rows} rows missing, {row.extra_rows} extra"
+        f"{'' if row.same_columns else ', columns differ'})"
+        for row in comparison.where("NOT (matches AND same_columns)").collect()
+    ]
+    if faults:
+        raise backup.BackupError(f"the snapshot of {run_date} differs from {', '.join(faults)}")
+    return comparison
+
+
+def archive_closed_reports(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    database: str,
+    cutoff: date,
+    pairs: Sequence[str] = tuple(f"published_{table}" for table in FACT_TABLES),
+) -> DataFrame:
+    """Move the rows of requests closed before `cutoff` from published catalog tables to twins.
+
+    `input_dir` has the tracker, and `database` the tables. A pair is 'TABLE=TWIN', or just 'TABLE'
+    for the twin 'TABLE_archive'. Returns how many rows left each table.
+    """
+    place = CATALOG + database.removeprefix(CATALOG)
+    tables = backup.named_pairs(spark, pairs, place, place, archive.SUFFIX)
+    moved = archive.archive(tables, read_table(spark, input_dir, "requests"), cutoff)
+    rows = zip((pair.name for pair in tables), moved, strict=True)
+    return frame_of(spark, rows, schema_of(table_name=TEXT, rows_moved=BIGINT))
 
 
 def backup_published_tables(
@@ -248,13 +336,7 @@ def backup_published_tables(
 
     The returned sizes show that snapshots add up and that the retry added nothing.
     """
-    backups = output_folder(spark, output_dir)
-    pairs = [
-        backup.TablePair(
-            table, Folder(spark, table_path(input_dir, table)), backups / (table + backup.SUFFIX)
-        )
-        for table in (*FACT_TABLES, "requests")
-    ]
+    pairs = backup.source_pairs(spark, input_dir, output_folder(spark, output_dir).path)
     for snapshot_date in (run_date - timedelta(days=1), run_date, run_date):
         backup.back_up(spark, pairs, snapshot_date)
     return backup.snapshot_sizes(spark, pairs)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from coverdesk.functions.dates import parse_date, utc_date, utc_month, working_days
 from coverdesk.functions.text import or_blank
 from coverdesk.operators.ordered import OrderedGroups
+from coverdesk.operators.parallel import run_each
+from coverdesk.sinks.folders import materialize
 
 # How many requests an analyst can have in process, and the segment only one of them may see.
 CAPACITY = 21
@@ -39,12 +41,17 @@ def assign(
     waiting = requests.where(or_blank("assigned_da") == "").select(
         "request_id", F.col("lvl2").eqNullSafe(restricted_segment).alias("restricted")
     )
+    spark = requests.sparkSession
+    free = _free_slots(requests, cleared_analyst, capacity)
+    waiting, free = run_each(spark, materialize, [waiting, free])
     claimed = F.col("slot") - F.col("busy") <= waiting.where("restricted").count()
-    slots = _free_slots(requests, cleared_analyst, capacity).withColumn(
-        "restricted", (F.col("analyst") == cleared_analyst) & claimed
-    )
-    queue = OrderedGroups(waiting, ["restricted"], ["request_id"]).numbered(waiting, "turn")
-    offers = OrderedGroups(slots, ["restricted"], ["slot", "analyst"]).numbered(slots, "turn")
+    slots = free.withColumn("restricted", (F.col("analyst") == cleared_analyst) & claimed)
+    orders = {waiting: ["request_id"], slots: ["slot", "analyst"]}
+
+    def in_turn(rows: DataFrame) -> DataFrame:
+        return OrderedGroups(rows, ["restricted"], orders[rows]).numbered(rows, "turn")
+
+    queue, offers = run_each(spark, in_turn, orders)
     return queue.join(offers, ["restricted", "turn"], "left").select(
         "request_id",
         "restricted",

@@ -22,7 +22,7 @@ from coverdesk.plans.sheet.cells import (
 from coverdesk.plans.sheet.layout import column_map
 from coverdesk.sinks.folders import Folder
 from coverdesk.sinks.keyed_table import KeyedTable
-from coverdesk.sources.schemas import CELL, REQUESTS, SHEET_ROWS
+from coverdesk.sources.schemas import BOOLEAN, CELL, REQUESTS, SHEET_ROWS, TIMESTAMP, extended
 
 # The fields that a new row starts with, and those that change when its request is closed.
 NEW_ROW_FIELDS = (
@@ -39,11 +39,40 @@ NEW_ROW_FIELDS = (
 )
 CLOSING_FIELDS = ("Status", "OP Status", "Assigned DA", "Uploaded Time")
 
+# `modified_at` stays the sheet's own time, by which pulls are compared. A row edited here also has
+# the time of that edit and its cells as they were before. `stand_in` marks a row that was added
+# here; such a row is retired by taking away its cells.
+STORED_ROWS = extended(
+    SHEET_ROWS, edited_at=TIMESTAMP, unedited_cells=SHEET_ROWS["cells"].dataType, stand_in=BOOLEAN
+)
+
+
+def _cleared(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast(STORED_ROWS[name].dataType) for name in names})
+
+
+def _unedited(rows: DataFrame) -> DataFrame:
+    return _cleared(rows, "edited_at", "unedited_cells")
+
+
+def rows_in_use(copy: KeyedTable) -> DataFrame:
+    """The stored sheet without its retired rows."""
+    return copy.read().where(F.isnotnull("cells"))
+
 
 def refreshed_copy(output: Folder, versions: DataFrame) -> KeyedTable:
-    """The stored copy of the sheet, after taking in every version newer than its own."""
-    copy = KeyedTable(output / "sheet", SHEET_ROWS, ["row_id"])
-    copy.upsert_newer(current_rows(versions, "cells"), "modified_at")
+    """The stored copy of the sheet, after taking in every version newer than its own.
+
+    A row that was added here is retired once a pull has brought a row for its request.
+    """
+    copy = KeyedTable(output / "sheet", STORED_ROWS, ["row_id"])
+    pull = _unedited(current_rows(versions, "cells")).withColumn("stand_in", F.lit(False))
+    copy.upsert_newer(pull, "modified_at")
+    keyed = rows_in_use(copy).select("*", request_key())
+    pulled = keyed.where(~F.col("stand_in")).select("request_key").distinct()
+    superseded = keyed.where("stand_in").join(pulled, "request_key", "left_semi")
+    if not superseded.isEmpty():
+        copy.upsert(_cleared(superseded, "cells"))
     return copy
 
 
@@ -75,7 +104,7 @@ def append_missing(copy: KeyedTable, requests: DataFrame, run_time: datetime) ->
 
     New rows get negative row ids, so they can't clash with ids that later pulls bring in.
     """
-    sheet = copy.read()
+    sheet = rows_in_use(copy)
     edges = or_zero(F.max("row_no")), F.least(F.min("row_id"), F.lit(0))
     [[bottom, lowest_id]] = sheet.agg(*edges).collect()
     present = sheet.select(request_key()).distinct()
@@ -87,14 +116,14 @@ def append_missing(copy: KeyedTable, requests: DataFrame, run_time: datetime) ->
         blank.withField("value", _tracker_text(title, run_time))
         for title, blank in _blank_cells(sheet, NEW_ROW_FIELDS).items()
     ]
-    copy.upsert(
-        missing.select(
-            (lowest_id - F.col("number")).alias("row_id"),
-            (bottom + F.col("number")).alias("row_no"),
-            instant(run_time).alias("modified_at"),
-            F.filter(F.array(*cells), lambda cell: cell["value"] != "").alias("cells"),
-        )
+    added = missing.select(
+        (lowest_id - F.col("number")).alias("row_id"),
+        (bottom + F.col("number")).alias("row_no"),
+        instant(run_time).alias("modified_at"),
+        F.filter(F.array(*cells), lambda cell: cell["value"] != "").alias("cells"),
+        F.lit(True).alias("stand_in"),
     )
+    copy.upsert(_unedited(added))
     request_id, *others = (blank_to_null(field(t)).alias(COLUMN_NAMES[t]) for t in NEW_ROW_FIELDS)
     cell_count = F.size("cells").alias("cell_count")
     return copy.last_change().select(request_id, "row_no", *others, cell_count)
@@ -103,21 +132,28 @@ def append_missing(copy: KeyedTable, requests: DataFrame, run_time: datetime) ->
 def update_fields(
     copy: KeyedTable, requests: DataFrame, titles: Sequence[str], run_time: datetime
 ) -> DataFrame:
-    """Copy these fields from each request into its row; return the fields of the whole sheet."""
-    sheet = copy.read()
+    """Copy these fields from each request into its row; return the fields of the whole sheet.
+
+    If a row edited earlier is no longer the row of one of these requests, that edit is undone. The
+    result is thus the same however the pulls were spread over earlier runs.
+    """
+    sheet = rows_in_use(copy)
     news = requests.select(
         F.col("request_id").cast("string").alias("request_key"),
         F.array(*(or_blank(_tracker_text(title, run_time)) for title in titles)).alias("values"),
     )
     in_use = lowest_per_request(sheet.select("row_id", "row_no", request_key()))
     chosen = in_use.join(news, "request_key").select("row_id", "values")
-    edited = sheet.join(chosen, "row_id")
+    edited = sheet.join(chosen, "row_id").withColumns(
+        {"edited_at": instant(run_time), "unedited_cells": F.coalesce("unedited_cells", "cells")}
+    )
     blanks = _blank_cells(sheet, titles)
     for place, title in enumerate(titles):
         cells = with_field(title, F.get("values", place), blanks[title])
         edited = edited.withColumn("cells", cells)
-    copy.upsert(edited.withColumn("modified_at", F.greatest("modified_at", instant(run_time))))
+    outdated = sheet.where(F.isnotnull("edited_at")).join(chosen, "row_id", "left_anti")
+    restored = _unedited(outdated.withColumn("cells", F.col("unedited_cells")))
+    copy.upsert(edited.drop("values").unionByName(restored))
 
-    updated = copy.last_change().select("row_id", F.lit(True).alias("updated"))
-    afterwards = copy.read().select("row_id", request_key(), *fields(*titles))
-    return afterwards.join(updated, "row_id", "left").fillna({"updated": False})
+    updated = F.isnotnull("edited_at").alias("updated")
+    return rows_in_use(copy).select("row_id", request_key(), *fields(*titles), updated)

@@ -57,8 +57,10 @@ def unusable_rows(work: DataFrame) -> DataFrame:
     return work.where(F.isnull("request_id")).select("row_id", "assigned_da", "request_text")
 
 
-def worklist(work: DataFrame) -> DataFrame:
-    """The usable open work, with its id lists as arrays and its region and date cleaned."""
+def worklist(work: DataFrame, analyst: str | None = None) -> DataFrame:
+    """The usable open work of one analyst or of all: id lists as arrays, region and date cleaned."""
+    if analyst is not None:
+        work = work.where(F.col("assigned_da") == analyst)
     arrays = [
         F.split(whole_part(without_spaces(typed)), ",").alias(name)
         for name, typed in ID_ARRAYS.items()

@@ -12,6 +12,7 @@ from coverdesk.plans.requests import selection, workload
 from coverdesk.plans.sheet import audit, edits, intake, layout
 from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.folders import materialize, output_folder
+from coverdesk.sinks.runs import DatedRun, content_id
 from coverdesk.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -25,17 +26,20 @@ def sheet_intake(
     *,
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
+    run_id: str | None = None,
     analyst: str | None = None,
 ) -> DataFrame:
     """Turn recently changed sheet rows into the cleaned worklist of one analyst, or of all.
 
-    Everyone's rows with an unusable request id are appended to the table `intake_rejects`.
+    Everyone's rows with an unusable request id are appended to the table `intake_rejects`: once
+    per `run_id`, or without one, whenever they differ from those of the day's earlier pulls.
     """
     work = intake.open_work(read_table(spark, input_dir, "sheet_rows"), run_date)
     rejects = AppendTable(output_folder(spark, output_dir) / "intake_rejects")
-    if rejects.append(intake.unusable_rows(work), run_date):
+    unusable = intake.unusable_rows(work)
+    if rejects.append(unusable, DatedRun(run_date, run_id or content_id(unusable))):
         log.warning("sheet rows without a usable request id are listed in %s", rejects.folder.path)
-    return intake.worklist(work if analyst is None else work.where(F.col("assigned_da") == analyst))
+    return intake.worklist(work, analyst)
 
 
 def pending_requests(

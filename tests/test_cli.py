@@ -14,16 +14,17 @@ def test_options_get_the_types_of_the_jobs_parameters():
     assert (options.run_date, options.pairs) == (date(2024, 6, 1), ["a", "b=c"])
 
 
-def test_a_job_that_writes_needs_its_output_folder_and_date(capsys):
+def test_a_job_that_writes_needs_its_output_folder_date_and_run_id(capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["account_report_run", "in"])
-    assert "required: --output-dir, --run-date" in capsys.readouterr().err
+    assert "required: --output-dir, --run-date, --run-id" in capsys.readouterr().err
 
 
 def test_a_job_runs_and_stores_its_result(spark, inputs, output, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     source, result = inputs(requests=[request(1)], installed_base=[line()]), output / "result"
     places = ["--output-dir", output.path, "--result-dir", result.path]
-    cli.main(["tracker_update", source, *places, "--run-date", "2024-06-01", "--user", "kim"])
+    run = ["--run-date", "2024-06-01", "--run-id", "noon"]
+    cli.main(["tracker_update", source, *places, *run, "--user", "kim"])
     assert rows_of(result.read(), "assigned_da", "op_complete_date") == [("kim", "2024-06-01")]
-    assert (output / "published_requests" / "run_date=2024-06-01").exists()
+    assert (output / "published_requests" / "run_date=2024-06-01" / "run_id=noon").exists()

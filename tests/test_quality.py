@@ -11,7 +11,7 @@ from coverdesk.functions.lines import ANNUALIZED_AMOUNT
 from coverdesk.plans.quality import queries
 from coverdesk.sources.schemas import SCHEMAS
 from coverdesk.sources.tables import FACT_TABLES, SchemaMismatchError, read_table, table_path
-from tests.builders import rows_of, stored_rows
+from tests.builders import line, rows_of, stored_rows
 
 
 def test_null_profile_counts_every_column(spark, rough_dir, inputs):
@@ -53,6 +53,16 @@ def test_accepted_and_quarantined_lines_add_up_to_the_load(spark, rough_dir, out
     assert rows_of(accepted.union(set_aside)) == rows_of(load)
 
 
+def test_two_loads_of_one_day_both_land_and_each_only_once(spark, inputs, output):
+    for product in ("morning", "afternoon", "morning"):
+        lines = [line(product_id=product), line(product_id=product, coverage="?")]
+        source = inputs(installed_base=lines)
+        set_aside = queries.installed_base_quarantine(spark, source, output_dir=output.path)
+        assert rows_of(set_aside, "product_id", "reasons") == [(product, "bad_coverage")]
+    accepted = (output / "installed_base_accepted").read()
+    assert rows_of(accepted, "product_id") == [("afternoon",), ("morning",)]
+
+
 def test_a_load_without_a_declared_column_is_not_written(spark, inputs, output):
     source = inputs(installed_base=[{}])
     path = table_path(source, "installed_base")

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,12 +62,35 @@ def test_a_stopped_daily_run_is_finished_by_a_restart(spark, inputs, output, cap
     assert "ALERT" in caplog.text and not (output / "published_support_cases").exists()
     assert rows_of((output / "published_quality").read(), "request_id", "colour") == [(1, "red")]
     columns = (output / "published_telemetry").read().columns
-    assert columns == ["report_key", "request_id", *PUBLISHED_COLUMNS["telemetry"], "run_date"]
+    keys, run = ["report_key", "request_id"], ["run_date", "run_id"]
+    assert columns == [*keys, *PUBLISHED_COLUMNS["telemetry"], *run]
 
     everything = data_files(output)
-    summary = queries.account_report_run(spark, moved_on, output_dir=output.path)
+    with_a_case = inputs(**A_DAY | {"support_cases": [case(1)]})
+    summary = queries.account_report_run(spark, with_a_case, output_dir=output.path)
     assert rows_of(summary) == DAY_SUMMARY
-    assert data_files(output) == everything
+    assert data_files(output) == everything and "skipped support_cases" in caplog.text
+    steps = dict(rows_of(spark.read.json((output / "run_log").path), "step", "outcome"))
+    assert len(steps) == 9 and (steps["support_cases"], steps["requests"]) == ("empty", "written")
+
+
+def test_later_runs_of_a_day_take_only_the_requests_that_are_left(spark, inputs, output):
+    sheet = [open_row(1, "1"), open_row(2, "2", analyst="bo")]
+    source = inputs(**A_DAY | {"sheet_rows": sheet})
+    for run_id, analyst, taken in [("bo", "bo", [2]), ("noon", None, [1]), ("night", None, [])]:
+        options = {"output_dir": output.path, "run_id": run_id, "analyst": analyst}
+        summary = queries.account_report_run(spark, source, **options)
+        assert rows_of(summary) == [DAY_SUMMARY[n - 1] for n in taken]
+    lines = (output / "published_installed_base").read()
+    assert rows_of(lines, "request_id", "run_id") == [(1, "noon"), (1, "noon"), (2, "bo")]
+
+
+def test_a_requests_published_rows_lie_together_in_order(spark, sample_dir, output, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    queries.publish_installed_base(spark, sample_dir, output_dir=output.path)
+    files = [pq.read_table(path)["request_id"].to_pylist() for path in data_files(output)]
+    assert len(files) > 1 and all(ids == sorted(ids) for ids in files)
+    assert sum(len(set(ids)) for ids in files) == len(set().union(*files))
 
 
 def test_a_day_without_pending_requests_writes_nothing(spark, inputs, output):
@@ -224,6 +248,7 @@ def test_a_backup_check_ignores_row_order_but_nothing_else(spark, output):
     since = {
         "reordered": original[::-1],
         "repeated": [*original, {}],
+        "retyped": original,
         "shifted": [{"customer_id": "1"}, {"cx_usecase_name": "2"}, {}],
     }
     tables, backups = output / "tables", output / "backups"
@@ -232,10 +257,16 @@ def test_a_backup_check_ignores_row_order_but_nothing_else(spark, output):
     queries.back_up_tables(spark, tables.path, output_dir=backups.path, pairs=list(since))
     for name, rows in (since | {"unsaved": original}).items():
         write_rows((tables / name).path, "lifecycle_stages", rows)
-    check = queries.check_backups(spark, tables.path, backup_dir=backups.path, pairs=tables.names())
-    assert rows_of(check) == [
-        ("reordered", 3, 3, True),
-        ("repeated", 4, 3, False),
-        ("shifted", 3, 3, False),
-        ("unsaved", 3, 0, False),
+    write_rows((tables / "retyped").path, "ea_details", [])
+    files = data_files(output)
+    pairs = backup.named_pairs(spark, tables.names(), tables.path, backups.path)
+    assert rows_of(backup.compare_snapshots(spark, pairs, date(2024, 3, 5)).drop("snapshot_date")) == [
+        ("reordered", 3, 3, 0, 0, True, True),
+        ("repeated", 4, 3, 1, 0, False, True),
+        ("retyped", 0, 3, 0, 3, False, False),
+        ("shifted", 3, 3, 1, 1, False, True),
+        ("unsaved", 3, 0, 3, 0, False, False),
     ]
+    with pytest.raises(backup.BackupError, match=r"from repeated \(1 rows missing, 0 extra\)$"):
+        queries.check_backups(spark, tables.path, backup_dir=backups.path, pairs=list(since)[:2])
+    assert data_files(output) == files

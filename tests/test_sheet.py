@@ -4,15 +4,17 @@ from datetime import date
 
 import pytest
 
-from coverdesk.plans.sheet import queries
+from coverdesk.plans.sheet import edits, queries
 from coverdesk.sinks.keyed_table import KeyedTable
-from coverdesk.sources.schemas import SHEET_ROWS
 from tests.builders import at, cell, open_row, request, rows_of, sheet_row
 
 
+def stored_sheet(output):
+    return edits.rows_in_use(KeyedTable(output / "sheet", edits.STORED_ROWS, ["row_id"]))
+
+
 def stored_cells(output):
-    sheet = KeyedTable(output / "sheet", SHEET_ROWS, ["row_id"]).read()
-    return dict(rows_of(sheet, "row_no", "cells"))
+    return dict(rows_of(stored_sheet(output), "row_no", "cells"))
 
 
 def test_the_last_cell_of_the_latest_version_gives_a_field(spark, inputs):
@@ -103,6 +105,28 @@ def test_an_update_touches_only_the_named_cells_of_the_lowest_row(spark, inputs,
         assert stored_cells(output) == {1: upper, 2: [key, other, None, *news]}
 
 
+def test_after_late_versions_an_update_equals_a_fresh_one(spark, inputs, output):
+    def row(row_id, key, day):
+        return sheet_row(row_id, cell("Request ID", key), cell("Status", "New"), modified=day)
+
+    requests = [request(1, status="Closed"), request(3, status="Closed")]
+    early = [row(1, "1", "2024-01-01"), row(2, "3", "2024-01-01")]
+    for versions in (early, [*early, row(1, "2", "2024-02-01"), row(3, "3", "2024-02-01")]):
+        source = inputs(sheet_rows=versions, requests=requests)
+        result = queries.sheet_field_update(spark, source, output_dir=output.path)
+    assert rows_of(result) == rows_of(queries.sheet_field_update(spark, source))
+    assert rows_of(result, "row_id", "status") == [(1, "New"), (2, "New"), (3, "Closed")]
+
+
+def test_a_pulled_row_replaces_its_stand_in(spark, inputs, output):
+    rows = [sheet_row(n, cell("Request ID", f"{n}.0")) for n in (1, 2)]
+    for pulled in (rows[:1], rows):
+        source = inputs(sheet_rows=pulled, requests=[request(1), request(2), request(3)])
+        appended = queries.sheet_insert_missing(spark, source, output_dir=output.path)
+    assert rows_of(appended) == []
+    assert rows_of(stored_sheet(output), "row_no", "row_id") == [(1, 1), (2, 2), (3, -2)]
+
+
 def test_a_field_that_the_tracker_lacks_is_refused(spark, inputs):
     with pytest.raises(ValueError, match="Notes"):
         queries.sheet_field_update(spark, inputs(), fields=["Notes"])
