@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from coverdesk.functions.dates import MICROS_PER_DAY, instant, period_number, utc_date
 from coverdesk.functions.text import clean_serial
 from coverdesk.operators.frames import require, union_all
+from coverdesk.operators.joins import fan_out_join
 from coverdesk.plans.devices.readings import ACTIVE, device_readings, with_serial
 from coverdesk.sinks.append_table import AppendTable
+from coverdesk.sinks.folders import materialized
 from coverdesk.sinks.keyed_table import KeyedTable
 from coverdesk.sources.schemas import BIGINT, DATE, TEXT, TIMESTAMP, schema_of
 from coverdesk.streaming.history import EventHistory, each_once
@@ -125,11 +127,17 @@ def track_spells(job: StreamJob, telemetry: DataFrame, run_time: datetime) -> Da
     return spells.read().withColumn("ended", ended)
 
 
-def _new_matches(events: DataFrame) -> DataFrame:
-    """The pairs of case and reading of which at least one half is new."""
+def new_matches(events: DataFrame) -> DataFrame:
+    """The pairs of case and reading of which at least one half is new.
+
+    New cases meet all readings, and old cases only a second copy of the new readings.
+    """
     week = period_number(utc_date("at"), MATCH_DAYS)
     readings = events.where(F.isnull("incident_id")).select(
-        "serial", week.alias("week"), F.col("at").alias("collection_date"), "is_new"
+        "serial",
+        week.alias("week"),
+        F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))).alias("is_new_case"),
+        F.col("at").alias("collection_date"),
     )
     # Joining on the week as well keeps a case from meeting all readings of a long-lived device.
     cases = require(events, "incident_id").select(
@@ -141,9 +149,8 @@ def _new_matches(events: DataFrame) -> DataFrame:
     )
     offset = F.unix_micros("collection_date") - F.unix_micros("incdt_creation_date")
     return (
-        readings.join(cases, ["serial", "week"])
+        fan_out_join(readings, cases, ["serial", "week", "is_new_case"])
         .where(F.abs(offset) <= MATCH_DAYS * MICROS_PER_DAY)
-        .where("is_new OR is_new_case")
         .withColumn("phase", F.when(offset < 0, "before").otherwise("after"))
         .select(*MATCHES.names)
     )
@@ -165,7 +172,8 @@ def match_cases(job: StreamJob, support_cases: DataFrame, telemetry: DataFrame)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         nearby = history.add(batch, number, ["serial"], MATCH_DAYS)
-        matches.append(_new_matches(each_once(nearby, number)), number)
+        with materialized(each_once(nearby, number)) as events:
+            matches.append(new_matches(events), number)
 
     job.drain(union_all([require(cases, "serial", "at"), readings]), apply_batch)
     return matches.read(MATCHES)

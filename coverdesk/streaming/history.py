@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverdesk.functions.dates import period_number, utc_date
-from coverdesk.operators.frames import empty_frame
 from coverdesk.operators.joins import group_join
-from coverdesk.sinks.folders import Folder
+from coverdesk.sinks.folders import Folder, read_folders
 from coverdesk.sources.schemas import BIGINT
 
 PERIOD_DAYS = 28
@@ -64,7 +63,4 @@ class EventHistory:
 
     def _read(self, periods: set[int], schema: StructType) -> DataFrame:
         stored = {f"period={period}" for period in periods}.intersection(self.folder.names())
-        if not stored:
-            return empty_frame(self.folder.spark, schema)
-        paths = [(self.folder / name).path for name in sorted(stored)]
-        return self.folder.spark.read.schema(schema).parquet(*paths)
+        return read_folders(self.folder.spark, [self.folder / name for name in sorted(stored)], schema)

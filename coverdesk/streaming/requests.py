@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from coverdesk.functions.numbers import total
 from coverdesk.operators.frames import amounts_as_double, union_all
+from coverdesk.operators.groups import last_per_key
 from coverdesk.operators.joins import group_join
 from coverdesk.operators.parallel import run_each
 from coverdesk.plans.reports import tracker
 from coverdesk.plans.reports.attachment import links_by_account, receivers_of
-from coverdesk.plans.reports.publishing import report_rows
+from coverdesk.plans.reports.publishing import by_request, report_rows
 from coverdesk.plans.requests.selection import pending
 from coverdesk.plans.sheet.cells import fields, request_key
 from coverdesk.sinks.append_table import AppendTable
-from coverdesk.sinks.folders import materialize
+from coverdesk.sinks.buckets import BucketedCopy
+from coverdesk.sinks.folders import materialized
 from coverdesk.sinks.keyed_table import KeyedTable
 from coverdesk.sources.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, schema_of
+from coverdesk.sources.tables import ACCOUNT, with_account
 from coverdesk.streaming.history import EventHistory
 from coverdesk.streaming.runner import StreamJob
 
@@ -86,26 +89,36 @@ def report_on_arrival(
     """Append each arriving pending request's rows to `live_installed_base` and `live_telemetry`.
 
     Its row in `live_reports` follows once both are stored. A request gets only the accounts that
-    it lists itself, so its report doesn't depend on which others arrive with it. The tracker has
-    one row per request, so none is expected twice.
+    it lists itself, so its report doesn't depend on which others arrive with it. One that arrives
+    again is not reported twice. The facts are laid out by account once per run, and a batch reads
+    only the buckets of its own accounts.
     """
-    facts = {"installed_base": installed_base, "telemetry": telemetry}
-    summaries = AppendTable(job.output / "live_reports", "batch")
+    facts = {
+        table: BucketedCopy(with_account(rows, table), ACCOUNT)
+        for table, rows in {"installed_base": installed_base, "telemetry": telemetry}.items()
+    }
+    summaries = KeyedTable(job.output / "live_reports", REPORT_SUMMARY, ["request_id"])
 
-    def publish_batch(batch: DataFrame, number: int) -> None:
-        receivers = receivers_of(links_by_account(batch))
+    def publish(new: DataFrame, number: int) -> None:
+        links = links_by_account(new)
+        receivers = receivers_of(links)
 
         def store(table: str) -> DataFrame:
-            rows = report_rows(table, facts[table], receivers)
+            rows = report_rows(table, facts[table].around(links), receivers)
             target = AppendTable(job.output / f"live_{table}", "batch")
-            target.append(rows, number)
+            target.append(by_request(rows), number)
             return target.read_run(number, rows.schema)
 
         lines, readings = run_each(job.output.spark, store, facts)
-        summaries.append(_report_summary(batch, lines, readings), number)
+        summaries.upsert(_report_summary(new, lines, readings), number)
+
+    def publish_batch(batch: DataFrame, number: int) -> None:
+        unreported = batch.join(summaries.read_keys(batch), "request_id", "left_anti")
+        with materialized(last_per_key(unreported, ["request_id"], ["modified"])) as new:
+            publish(new, number)
 
     job.drain(pending(requests), publish_batch)
-    return summaries.read(REPORT_SUMMARY)
+    return summaries.read()
 
 
 def _status_per_call(calls: DataFrame) -> DataFrame:
@@ -145,9 +158,9 @@ def follow_calls(job: StreamJob, calls: DataFrame, requests: DataFrame) -> DataF
         called = requests.join(batch.select("request_id").distinct(), "request_id", "left_semi")
         known = called.select("request_id", F.lit(True).alias("known"))
         unseen = history.add_unseen(batch, number)
-        new = materialize(group_join(unseen, known, ["request_id"], "left"))
-        quarantine.append(new.where(F.isnull("known")).select(*calls.columns), number)
-        statuses.merge(_status_per_call(new.where("known")), _combine_statuses, number)
+        with materialized(group_join(unseen, known, ["request_id"], "left")) as new:
+            quarantine.append(new.where(F.isnull("known")).select(*calls.columns), number)
+            statuses.merge(_status_per_call(new.where("known")), _combine_statuses, number)
 
     job.drain(calls, apply_batch)
     return statuses.read().drop("last_call_id")

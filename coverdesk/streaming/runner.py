@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from coverdesk.sinks.folders import Folder
+from coverdesk.sinks.folders import Folder, read_folders
 from coverdesk.sources.schemas import SCHEMAS
 from coverdesk.sources.tables import catalog_name, table_path
 
@@ -35,20 +35,31 @@ class StreamJob:
         """A source table, or some of its columns, as a stream.
 
         A table that is a folder is followed in place, so later runs pick up files added to it.
-        Spark can't take a single file in parts, so such a table is copied, once, into several.
+        Spark can't take a single file in parts or notice that it changed, so the rows that such a
+        table has gained since the last run are copied into several new files.
         """
         if name := catalog_name(input_dir, table):
             reader = self.output.spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
             return reader.table(name).to(SCHEMAS[table]).select(*columns or "*")
         source = Folder(self.output.spark, table_path(input_dir, table))
         rows = source.read(SCHEMAS[table]).select(*columns or "*")
-        if source.is_file():
-            source = self._own_files / "landing" / table
+        files = self._land(source, rows, table) if source.is_file() else source
+        reader = self.output.spark.read.schema(rows.schema)
+        file_count = len(reader.parquet(files.path).inputFiles())
+        per_batch = min(max(math.ceil(file_count / self.batches), 1), MAX_FILES_PER_BATCH)
+        stream = self.output.spark.readStream.schema(rows.schema)
+        return stream.option("maxFilesPerTrigger", per_batch).parquet(files.path)
+
+    def _land(self, file: Folder, rows: DataFrame, table: str) -> Folder:
+        """Store what this state of the file adds to earlier ones; return a pattern for them all."""
+        landing = self._own_files / "landing" / table
+        states, state = landing.names(), file.stamp()
+        if state not in states:
+            landed = read_folders(rows.sparkSession, [landing / s for s in states], rows.schema)
+            gained = rows.exceptAll(landed) if states else rows
             per_file = math.ceil(rows.count() / self.batches)
-            source.write_once(rows, source.staging(), maxRecordsPerFile=per_file)
-        per_batch = min(max(math.ceil(source.file_count() / self.batches), 1), MAX_FILES_PER_BATCH)
-        reader = self.output.spark.readStream.schema(rows.schema)
-        return reader.option("maxFilesPerTrigger", per_batch).parquet(source.path)
+            (landing / state).write_once(gained, landing.staging(), maxRecordsPerFile=per_file)
+        return landing / "*"
 
     def drain(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Hand over everything that has arrived since the last run, in batches, and return.

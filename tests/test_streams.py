@@ -10,9 +10,10 @@ from coverdesk.reference_sql import load_sql
 from coverdesk.sinks.folders import Folder
 from coverdesk.sources.schemas import SCHEMAS
 from coverdesk.sources.tables import table_path
-from coverdesk.streaming import queries
-from tests.builders import at, case, reading, request, rows_of, stored_rows, write_rows
+from coverdesk.streaming import devices, queries
+from tests.builders import at, case, line, reading, request, rows_of, stored_rows, write_rows
 from tests.comparison import assert_matches_sql
+from tests.running import largest_task_share
 
 # Each stream's sources, and the table that a batch writes last.
 STREAMS = {
@@ -43,16 +44,16 @@ def test_stops_before_and_after_a_write_lose_and_repeat_nothing(
         for part in [rows[::2], rows[1::2]] if table in streamed else [rows]:
             deliver(source, table, part)
 
-    write_once, stops = Folder.write_once, ["after", "before"]
+    move, stops = Folder._move_to, ["after", "before"]
 
-    def write_with_stops(folder, *arguments):
-        if Path(folder.path).parent.name != last_table or folder.exists() or not stops:
-            return write_once(folder, *arguments)
+    def move_with_stops(draft, target):
+        if Path(target.path).parent.name != last_table or not stops:
+            return move(draft, target)
         if stops.pop(0) == "after":
-            write_once(folder, *arguments)
+            move(draft, target)
         raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(Folder, "write_once", write_with_stops)
+    monkeypatch.setattr(Folder, "_move_to", move_with_stops)
     stream = getattr(queries, name)
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
@@ -60,6 +61,39 @@ def test_stops_before_and_after_a_write_lose_and_repeat_nothing(
     assert_matches_sql(stream(spark, source, output_dir=output.path), load_sql(name), source)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_rerun_on_a_grown_single_file_equals_a_fresh_run(spark, rough_dir, inputs, output, name):
+    tables = {table: stored_rows(rough_dir, table) for table in SCHEMAS}
+    source = inputs(**tables)
+    for step in (2, 1):
+        for table in STREAMS[name][0]:
+            write_rows(table_path(source, table), table, tables[table][::step])
+        result = getattr(queries, name)(spark, source, output_dir=output.path, batches=1)
+    assert_matches_sql(result, load_sql(name), source)
+
+
+def test_a_request_that_changes_while_pending_is_reported_once(spark, inputs, output):
+    source = inputs(installed_base=[line()])
+    for comment in ("new", "edited"):
+        write_rows(table_path(source, "requests"), "requests", [request(1, comments=comment)])
+        reports = queries.stream_request_reports(spark, source, output_dir=output.path)
+    assert rows_of(reports, "request_id", "installed_base_rows") == [(1, 1)]
+    assert (output / "live_installed_base").read().count() == 1
+
+
+def test_a_hot_device_is_matched_by_many_tasks_and_old_halves_never_meet(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    events = spark.range(1600).selectExpr(
+        "'HOT' AS serial",
+        "timestamp_seconds(id) AS at",
+        "if(id % 2 = 0, id, NULL) AS incident_id",
+        "id >= 800 AS is_new",
+    )
+    matches = devices.new_matches(events)
+    assert matches.count() == 800 * 800 - 400 * 400
+    assert largest_task_share(matches) < 0.15
+
+
 def test_a_late_reading_bridges_two_spells(spark, tmp_path, output):
     def spells_after(*days):
         deliver(tmp_path, "telemetry", [reading("A", day, appliance_id="C") for day in days])
