@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverdesk.functions.lines import current_amount, support_end
-from coverdesk.operators.frames import amounts_as_double, conform, fill_by_type
+from coverdesk.functions.text import blank_to_null, mapping_key
+from coverdesk.operators.frames import amounts_as_double, conform, fill_by_type, union_all
 from coverdesk.operators.groups import most_frequent
 from coverdesk.operators.joins import lookup_join
 from coverdesk.plans.pricing.rules import support_prices, with_prices, with_uplift_price
@@ -90,6 +91,19 @@ def line_feed(
     )
 
 
+def with_service_kind(lines: DataFrame, software_types: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Add the `software_list` and the combined service's `bundle_name` of each contract type.
+
+    Where a mapping gives a type several values, they are joined by '/', so no line is repeated.
+    """
+    listed = union_all([software_types, bundles]).groupBy(mapping_key("contract_type").alias("code"))
+    names = "software_list", "bundle_name"
+    values = (F.array_join(F.sort_array(F.collect_set(name)), "/") for name in names)
+    kinds = listed.agg(*map(blank_to_null, values)).toDF("code", *names)
+    coded = lines.withColumn("code", mapping_key("contract_type"))
+    return lookup_join(coded, kinds, ["code"], "left").drop("code")
+
+
 def coverage_feed(asset_coverage: DataFrame) -> DataFrame:
     """Every asset coverage row, with 0 for missing numbers and the quantity cut to whole units."""
     whole_units = F.col("item_quantity").cast("bigint")

@@ -1,9 +1,13 @@
 WITH rated AS (
     SELECT customer_id, account_identifier,
            coalesce(annualized_extended_contract_line_list_usd_amount, 0)::DECIMAL(28, 2) AS amount,
-           CASE adjusted_category WHEN 'High' THEN 0.15 WHEN 'Mid' THEN 0.1 WHEN 'Low' THEN 0.05 END
-               AS rate
-    FROM installed_base
+           coalesce(
+               (SELECT min(rate) FROM expert_care_rates r
+                WHERE upper(trim(r.product_family, ' ')) = upper(trim(l.product_family, ' '))),
+               (SELECT min(rate) FROM expert_care_rates r
+                WHERE r.product_family IS NULL AND r.adjusted_category = l.adjusted_category)
+           ) AS rate
+    FROM installed_base l
     WHERE customer_id IS NOT NULL AND account_identifier IS NOT NULL AND coverage = 'COVERED'
 )
 SELECT customer_id, account_identifier, count(*) AS line_count, sum(amount) / 1000 AS contract_kusd,

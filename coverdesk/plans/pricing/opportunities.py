@@ -1,6 +1,5 @@
 """The yearly revenue that could be won from an account."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,9 +7,11 @@ from pyspark.sql import functions as F
 
 from coverdesk.functions.lines import current_amount, is_appliance, is_covered
 from coverdesk.functions.numbers import or_zero, total
+from coverdesk.functions.text import mapping_key
 from coverdesk.functions.verdicts import sign_check
 from coverdesk.operators.frames import amounts_as_double, require
 from coverdesk.operators.groups import heaviest, top_per_key
+from coverdesk.operators.joins import lookup_join
 from coverdesk.plans.pricing import rules
 from coverdesk.plans.reports.attachment import links_by_account, request_totals
 from coverdesk.sinks.folders import materialize
@@ -19,10 +20,6 @@ from coverdesk.sources.tables import CUSTOMER, with_account
 LEVEL2_CODES = ("l2nbd", "l2swt")
 OPPORTUNITIES = ("baseline_usd", "support_usd", "track_usd")
 
-# Expert care as a percentage of the covered contract value, per product band. These are planning
-# assumptions, not list prices; pass the agreed rates to `expert_care`.
-EXPERT_CARE_PERCENT = {"High": 15, "Mid": 10, "Low": 5}
-
 
 def _in_thousands(usd: Column) -> Column:
     return (usd / 1000).cast("double")
@@ -179,25 +176,26 @@ def recommended_service(
     )
 
 
-def expert_care(
-    installed_base: DataFrame, percent_by_band: Mapping[str, float] = EXPERT_CARE_PERCENT
-) -> DataFrame:
+def expert_care(installed_base: DataFrame, rates: DataFrame) -> DataFrame:
     """What expert care on top of each account's covered lines is worth, in thousands of USD.
 
-    Credits count against the value, so the result comes with a check of its sign. Lines of a band
-    without a rate are left out.
+    A line's yearly value is charged at its family's rate, or else at its band's default; a line
+    with neither is left out. A rate that is listed twice counts at its lower value. Credits count
+    against the total, so the result comes with a check of its sign.
     """
-    band = F.col("adjusted_category")
-    percent = F.coalesce(*(F.when(band == name, rate) for name, rate in percent_by_band.items()))
-    usd = F.sum(current_amount() * percent.cast("decimal(5,2)")).cast("double") / 100
+    family, band = mapping_key("product_family"), "adjusted_category"
+    own_rates = rates.groupBy(family.alias("family")).agg(F.min("rate").alias("own_rate"))
+    defaults = rates.where(F.isnull("product_family")).groupBy(band).agg(F.min("rate").alias("rate"))
+    lines = require(installed_base, *CUSTOMER).where(is_covered()).withColumn("family", family)
+    rated = lookup_join(lookup_join(lines, own_rates, ["family"], "left"), defaults, [band], "left")
+    rate = F.coalesce("own_rate", "rate")
     return (
-        require(installed_base, *CUSTOMER)
-        .where(is_covered() & band.isin(*percent_by_band))
+        rated.where(rate.isNotNull())
         .groupBy(*CUSTOMER)
         .agg(
             F.count("*").alias("line_count"),
             _in_thousands(F.sum(current_amount())).alias("contract_kusd"),
-            _in_thousands(usd).alias("opportunity_kusd"),
+            _in_thousands(F.sum(current_amount() * rate).cast("double")).alias("opportunity_kusd"),
         )
         .withColumn("sign_check", sign_check(F.col("opportunity_kusd")))
     )

@@ -1,13 +1,17 @@
 """Entry points for line prices and sales opportunities."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverdesk.defaults import RUN_TIME
+from coverdesk.operators.frames import frame_of
 from coverdesk.plans.pricing import line_prices, opportunities
 from coverdesk.plans.reports.attachment import links_by_id
 from coverdesk.plans.requests.selection import in_process, pending
+from coverdesk.sources.schemas import EXPERT_CARE_RATES
 from coverdesk.sources.tables import read_table, read_tables
 
 
@@ -92,6 +96,17 @@ def recommended_estimate(
     return opportunities.recommended_service(requests, lines, prices, run_time)
 
 
-def expert_care_opportunity(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate each account's expert-care opportunity in thousands of USD, and check its sign."""
-    return opportunities.expert_care(read_table(spark, input_dir, "installed_base"))
+def expert_care_opportunity(
+    spark: SparkSession, input_dir: str, *, percents: Sequence[str] = ()
+) -> DataFrame:
+    """Estimate each account's expert-care opportunity in thousands of USD, and check its sign.
+
+    The rates are those of the table `expert_care_rates`. To try others, give `percents` per band
+    instead, such as 'High=12.5'.
+    """
+    given = [(None, band, Decimal(rate) / 100) for band, rate in (p.split("=") for p in percents)]
+    if given:
+        rates = frame_of(spark, given, EXPERT_CARE_RATES)
+    else:
+        rates = read_table(spark, input_dir, "expert_care_rates")
+    return opportunities.expert_care(read_table(spark, input_dir, "installed_base"), rates)

@@ -3,10 +3,9 @@
 from itertools import product
 
 from coverdesk.functions.lines import ANNUALIZED_AMOUNT
-from coverdesk.plans.pricing import opportunities, queries, rules
+from coverdesk.plans.pricing import queries, rules
 from coverdesk.reference_sql import load_sql
 from coverdesk.sources.schemas import SUPPORT_CODES
-from coverdesk.sources.tables import read_table
 from tests.builders import at, line, request, rows_of
 from tests.comparison import assert_matches_sql
 
@@ -82,13 +81,26 @@ def test_expert_care_uses_the_given_rates_and_flags_credits(spark, inputs):
     lines = [
         line(n, adjusted_category=band, **{ANNUALIZED_AMOUNT: usd}) for n, band, usd in amounts
     ]
-    installed_base = read_table(spark, inputs(installed_base=lines), "installed_base")
-    assert rows_of(opportunities.expert_care(installed_base, {"High": 12.5})) == [
+    source = inputs(installed_base=lines)
+    assert rows_of(queries.expert_care_opportunity(spark, source, percents=["High=12.5"])) == [
         ("1", "SAV", 1, 8.0, 1.0, "Correct"),
         ("2", "SAV", 1, -0.4, -0.05, "Negative Value"),
     ]
 
 
+def test_expert_care_prefers_a_familys_own_rate_to_its_bands(spark, inputs):
+    rates = [(" own ", 0.2), ("OWN", 0.3), ("free", 0), ("blank", None), (None, 0.1)]
+    amount = {"adjusted_category": "High", ANNUALIZED_AMOUNT: 1000}
+    source = inputs(
+        installed_base=[line(n, product_family=n, **amount) for n in ("Own", "free", "blank", "new")],
+        expert_care_rates=[
+            {"product_family": name, "adjusted_category": "High", "rate": rate} for name, rate in rates
+        ],
+    )
+    found = rows_of(queries.expert_care_opportunity(spark, source), "customer_id", "opportunity_kusd")
+    assert dict(found) == {"Own": 0.2, "free": 0, "blank": 0.1, "new": 0.1}
+
+
 def test_a_product_that_is_listed_often_does_not_decide_the_segment(spark, inputs):
     priced = line(coverage="NOT COVERED", product_id="P", sales_level_2="East")
     source = inputs(

@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from coverdesk.cli import JOBS
 from coverdesk.reference_sql import has_sql, load_sql
@@ -15,11 +16,23 @@ WITH_SQL = [name for name in JOBS if has_sql(name)]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check_query(spark, input_dir, name):
-    result = JOBS[name](spark, input_dir)
-    plan = plan_of(result)
+def checked(frame):
+    plan = plan_of(frame)
     assert not [operator for operator in UNSCALABLE if operator in plan]
-    assert_matches_sql(result, load_sql(name), input_dir)
+    return frame
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes(spark):
+    """Check the plan of everything that a job stores, not just of what it returns."""
+    with pytest.MonkeyPatch.context() as patch:
+        writer = property(lambda frame: DataFrameWriter(checked(frame)))
+        patch.setattr(type(spark.range(0)), "write", writer)
+        yield
+
+
+def check_query(spark, input_dir, name):
+    assert_matches_sql(checked(JOBS[name](spark, input_dir)), load_sql(name), input_dir)
 
 
 class TestOnSampleTables:
