@@ -13,6 +13,7 @@ windows mostly share one. That divides the corpus' suffixes into independent gro
 Besides short rows per run, only the surroundings of repeated text are shuffled.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -28,13 +29,14 @@ from coverdesk.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, whole_text, with_
 from coverdesk.llm.expressions import let
 from coverdesk.llm.suffix_array import SuffixArray
 from coverdesk.llm.tasks import Columns, Group, map_batches, map_groups, text_blocks
-from coverdesk.operators.joins import group_join, lookup_join
-from coverdesk.sinks.folders import materialize
+from coverdesk.operators.joins import Lookup, group_join, lookup_join
+from coverdesk.sinks.folders import materialize, release
 
 SLICE_BYTES = 512 << 10
 
 # Windows are hashed, and small groups are sorted together, in portions that fit a CPU cache.
 _PORTION = 1 << 16
+_SPANS_PER_BATCH = 10_000
 _BASE = 0x9E3779B97F4A7C15
 
 _RUNS = f"{KEY_SCHEMA}, start int, windows int, anchor bigint, sightings int"
@@ -93,13 +95,15 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
 
 def _suspect_pieces(texts: DataFrame, length: int, slice_bytes: int) -> DataFrame:
     """The bytes of each run whose anchor recurs, with its `slice`: -1 if the anchor needs none."""
-    runs = materialize(_runs(texts, length)).withColumn("size", F.col("windows") + length - 1)
+    stored = materialize(_runs(texts, length))
+    runs = stored.withColumn("size", F.col("windows") + length - 1)
     load = F.sum("sightings").alias("seen"), F.ceil(F.sum("size") / slice_bytes).alias("slices")
-    recurring = runs.groupBy("anchor").agg(*load).where("seen > 1").drop("seen")
+    recurring = materialize(runs.groupBy("anchor").agg(*load).where("seen > 1").drop("seen"))
     dealt = F.when(F.col("slices") > 1, F.pmod(F.xxhash64(*KEY, "start"), "slices")).otherwise(-1)
     run = F.struct("anchor", dealt.cast("int").alias("slice"), "start", "size")
-    suspects = lookup_join(runs, materialize(recurring), ["anchor"])
+    suspects = lookup_join(runs, recurring, ["anchor"])
     per_text = materialize(suspects.groupBy(*KEY).agg(F.collect_set(run).alias("runs")))
+    release(stored, recurring)
 
     def cut_out(data: Column) -> Column:
         def with_piece(run: Column) -> Column:
@@ -108,7 +112,8 @@ def _suspect_pieces(texts: DataFrame, length: int, slice_bytes: int) -> DataFram
         return F.transform("runs", with_piece)
 
     pieces = F.inline(let(F.col("text").cast("binary"), cut_out))
-    return lookup_join(texts, per_text, KEY).select(*KEY, pieces).drop("size")
+    affected = Lookup(per_text.select(*KEY), KEY).thin_out(texts)
+    return affected.join(per_text.hint("merge"), list(KEY)).select(*KEY, pieces).drop("size")
 
 
 def _mark(pieces: list[tuple], length: int, keep_first: bool, sliced: bool) -> Iterator[Columns]:
@@ -138,11 +143,30 @@ def _mark(pieces: list[tuple], length: int, keep_first: bool, sliced: bool) -> I
         yield ids[owners], variants[owners], leading, leading + length, digests
 
 
+def _first_two_copies(pieces: Iterator[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """Of pieces in text order: the first two with the same bytes, and whole spans for the others.
+
+    A third copy has nothing to tell the suffix array that the second hasn't.
+    """
+    copies, needed, spans = Counter(), [], []
+    for (*key, start, content), _ in groupby(pieces):
+        copies[content] += 1
+        if copies[content] > 2:
+            spans.append((*key, start, start + len(content), None))
+        else:
+            needed.append((*key, start, content))
+    return needed, spans
+
+
 def _marks(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
     def mark_groups(groups: Iterator[Group]) -> Iterator[Columns]:
-        waiting, waiting_bytes = [], 0
+        waiting, waiting_bytes, settled = [], 0, []
         for (_, number), members in groups:
-            own = [piece for piece, _ in groupby(members)]
+            own, spans = _first_two_copies(members)
+            settled += spans
+            if len(settled) >= _SPANS_PER_BATCH:
+                yield list(zip(*settled, strict=True))
+                settled = []
             if number >= 0:
                 yield from _mark(own, length, keep_first, sliced=True)
                 continue
@@ -151,6 +175,7 @@ def _marks(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
             if waiting_bytes >= 2 * _PORTION:
                 yield from _mark(waiting, length, keep_first, sliced=False)
                 waiting, waiting_bytes = [], 0
+        yield list(zip(*settled, strict=True))
         if waiting:
             yield from _mark(waiting, length, keep_first, sliced=False)
 
@@ -194,6 +219,7 @@ def with_repeated_spans(
     marks = materialize(_marks(pieces, min_bytes, keep_first))
     late = _across_slices(marks.where("digest IS NOT NULL"), keep_first)
     spans = materialize(_maximal(marks.where("digest IS NULL").unionByName(late)))
+    release(marks)
     return with_findings(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
 
 

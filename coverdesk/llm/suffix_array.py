@@ -59,9 +59,11 @@ class SuffixArray:
             keys = _paired(self._ranks[width], width)
             width *= 2
             self._ranks[width] = keys.astype(np.uint32) if width < 4 else _dense_ranks(keys)
-        self.order, _ = _sort_order(_paired(self._ranks[width], width)[starts])
-        suffixes = starts[self.order]
-        self.common_prefixes = np.minimum(self._common_prefix(suffixes[:-1], suffixes[1:]), depth)
+        self.order, keys = _sort_order(_paired(self._ranks[width], width)[starts])
+        unequal = np.flatnonzero(keys[:-1] != keys[1:])
+        lengths = self._common_prefix(starts[self.order[unequal]], starts[self.order[unequal + 1]])
+        self.common_prefixes = np.full(len(starts) - 1, depth, np.int32)
+        self.common_prefixes[unequal] = np.minimum(lengths, depth)
 
     def _common_prefix(self, these: np.ndarray, those: np.ndarray) -> np.ndarray:
         lengths = np.zeros(len(these), np.int64)
