@@ -64,7 +64,8 @@ class BlockRules:
         """The block's label by itself. `article_zone` is 0 on a page that marks no article."""
         length = F.length(block["text"])
         in_article = (article_zone > 0) & (block["zone"] == article_zone)
-        links = F.when(in_article, self.max_link_density_in_article).otherwise(self.max_link_density)
+        lenient = F.when(in_article, self.max_link_density_in_article)
+        links = lenient.otherwise(self.max_link_density)
 
         def by_stop_words(density: Column) -> Column:
             return (
@@ -107,7 +108,10 @@ def _inherited(labels: Column) -> Column:
             .otherwise(F.repeat(F.lit(BAD), length))
         )
 
-    resolved = let(stretches, lambda s: F.transform(s, lambda own, n: resolve(own, F.get(s, n + 1))))
+    def resolve_all(every: Column) -> Column:
+        return F.transform(every, lambda stretch, n: resolve(stretch, F.get(every, n + 1)))
+
+    resolved = let(stretches, resolve_all)
     return F.substr(F.array_join(resolved, ""), F.lit(2))
 
 
@@ -124,7 +128,8 @@ def _main_text(blocks: Column, rules: BlockRules) -> Column:
         def good_texts(judged: Column) -> Column:
             labels = F.array_join(F.transform(judged, lambda b: rules.label(b, article_zone)), "")
             final = F.split(let(labels, _inherited), "")
-            return F.zip_with(judged["text"], final, lambda t, f: F.when((f == GOOD) & (t != ""), t))
+            kept = F.zip_with(judged["text"], final, lambda text, own: F.when(own == GOOD, text))
+            return F.array_remove(kept, "")
 
         return F.array_join(let(F.filter(blocks, is_neighbour), good_texts), "\n")
 

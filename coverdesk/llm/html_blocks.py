@@ -32,7 +32,9 @@ _CONTENT_NAME = re.compile(r"(?<![a-z])(article\w*|content|entry|main|post|story
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-BLOCK_TYPE = "struct<text: string, link_chars: int, zone: int, heading: boolean, furniture: boolean>"
+BLOCK_TYPE = (
+    "struct<text: string, link_chars: int, zone: int, heading: boolean, furniture: boolean>"
+)
 
 
 class _Context(NamedTuple):
@@ -103,7 +105,8 @@ class _BlockParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or (tag == "br" and self._after_break):
             self._end_block()
-        while tag in _BLOCKS and self._stack[-1].block in ("p", *_IMPLIED_ENDS.get(tag, "").split()):
+        ended = ("p", *_IMPLIED_ENDS.get(tag, "").split()) if tag in _BLOCKS else ()
+        while self._stack[-1].block in ended:
             self.handle_endtag(self._stack[-1].block)
         if tag == "br":
             self._parts.append(" ")

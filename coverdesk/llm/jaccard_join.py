@@ -125,7 +125,8 @@ class MetricJoin:
         divided = Lookup(
             materialize(loads.groupBy("region").agg(pays.alias("pays")).where("pays")), ["region"]
         )
-        cells = divided.join(entries, "left_semi").withColumn("region", F.xxhash64("region", "cell"))
+        own_region = F.xxhash64("region", "cell")
+        cells = divided.join(entries, "left_semi").withColumn("region", own_region)
         return cells.select(*_MEMBER), divided.join(members, "left_anti").select(*_MEMBER)
 
     def _joined_in_tasks(self, members: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ class MetricJoin:
         return map_groups(loaded, ["region"], join, "a bigint, b bigint", [F.xxhash64("node")])
 
     def links(self, members: DataFrame) -> DataFrame:
-        """Pairs of nodes, `a` and `b`, that connect what the similar pairs of any region connect."""
+        """Pairs of nodes, `a` and `b`, that connect all that the regions' similar pairs do."""
         links, leaves = [], []
         for depth in count():
             members = materialize(self._unsettled(members))

@@ -64,7 +64,8 @@ def _pack_groups(items: DataFrame, capacity: int) -> DataFrame:
         for (group,), members in groups:
             names, sizes = zip(*members, strict=True)
             waiting, bin_names, fills, bins, offsets = iter(names), {}, {}, [], []
-            for size, count, number, offset in best_fit_decreasing(Counter(sizes).items(), capacity):
+            placements = best_fit_decreasing(Counter(sizes).items(), capacity)
+            for size, count, number, offset in placements:
                 first, *_ = islice(waiting, count)
                 bin_names.setdefault(number, first)
                 fills[number] = offset + count * size

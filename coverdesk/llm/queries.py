@@ -64,7 +64,7 @@ def bpe_round_trip(
     return bpe.with_round_trip(_documents(spark, input_dir), tokenizer).select(
         "doc_id",
         F.size("tokens.ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.expr("sha2(array_join(cast(tokens.ids AS array<string>), ','), 256) AS ids_sha256"),
         F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
@@ -87,7 +87,8 @@ def embedding_neighbours(
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of these documents lies in the training sequences, with its ids' CRC-32."""
-    pieces = packing.token_pieces(docs, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    pieces = packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -133,4 +134,4 @@ def balanced_shards(spark: SparkSession, input_dir: str, *, shards: int = 16) ->
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = with_main_text(read_corpus_table(spark, input_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")

@@ -135,4 +135,5 @@ def starting_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
     )
     hopeful = group_join(entered, extremes, ["region"])
-    return hopeful.where("reach >= least_size AND size <= most_reach").select("region", "node", "size")
+    may_link = "reach >= least_size AND size <= most_reach"
+    return hopeful.where(may_link).select("region", "node", "size")

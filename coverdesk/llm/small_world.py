@@ -104,12 +104,14 @@ class SmallWorld:
         entries = np.zeros(len(new), np.int64)
         for layer in reversed(self.layers):
             members = new[new < len(layer)]
-            found, scores = self._walk(layer, self.vectors[new], entries, beam if len(members) else 1)
+            width = beam if len(members) else 1
+            found, scores = self._walk(layer, self.vectors[new], entries, width)
             entries = found[:, 0]
             if not len(members):
                 continue
             # The nodes of one batch can't find each other in the graph yet, so they meet directly.
-            found, scores, own = found[: len(members)], scores[: len(members)], self.vectors[members]
+            found, scores = found[: len(members)], scores[: len(members)]
+            own = self.vectors[members]
             among = np.where(np.eye(len(members), dtype=bool), -np.inf, own @ own.T)
             nodes = np.hstack([found, np.broadcast_to(members, among.shape)])
             scores = np.hstack([np.where(found < new[0], scores, -np.inf), among])

@@ -32,7 +32,7 @@ class MergeTable:
 
     def __init__(self, model: dict) -> None:
         ids = model["vocab"]
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self.rules = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges]).reshape(-1, 3)
         self.no_rank = len(self.rules)
         # A hash table with linear probing, so sparse that nearly every search takes one step.
@@ -71,7 +71,7 @@ class WordCache:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def expand(self, words: Lists, spellings: pa.Array) -> Lists:
-        """Each text's 32-bit token ids, given its words as numbers into the distinct `spellings`."""
+        """Each text's 32-bit token ids, given its words as numbers into distinct `spellings`."""
         spellings = spellings.cast(pa.string())
         met = pc.index_in(self._words, spellings).fill_null(-1).to_numpy()
         places = np.full(len(spellings), -1)

@@ -108,7 +108,8 @@ class _WordBpe:
 
     def _encode_words(self, words: pa.Array) -> Lists:
         plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        parts = self._encode_plain(words.filter(plain)), _by_library(self._library, words.filter(~plain))
+        others = _by_library(self._library, words.filter(~plain))
+        parts = self._encode_plain(words.filter(plain)), others
         places = np.argsort(np.argsort(~plain, kind="stable"), kind="stable")
         encoded = pa.concat_arrays([part.to_binary() for part in parts]).take(places)
         return Lists.from_binary(encoded, np.int32)

@@ -18,8 +18,8 @@ LIBRARY = Tokenizer.from_file(FILE)
 VOCABULARY = bpe.ByteBpe(Path(FILE).read_text(encoding="utf-8"))
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0  　​﻿᠎",
-    *"a e 0 - = . ' 's 'll 'S é é ß 你 🙂 < <| the ing <|endoftext|>".split(),
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000\u200b\ufeff\u180e",
+    *"a e 0 - = . ' 's 'll 'S é e\u0301 ß 你 🙂 < <| the ing <|endoftext|>".split(),
 ]
 
 
@@ -70,7 +70,8 @@ def test_odd_rows_survive_the_round_trip(spark):
 
 def test_any_ids_decode_like_the_library(spark):
     lists = [[50256, 64], library_ids("🙂")[:1], [64, 99_999, 65], []]
-    rows = spark.createDataFrame([[ids] for ids in (*lists, None, [64, None, -1])], "ids array<int>")
+    odd = [None, [64, None, -1]]
+    rows = spark.createDataFrame([[ids] for ids in lists + odd], "ids array<int>")
     expected = [LIBRARY.decode(ids, skip_special_tokens=False) for ids in lists] + ["", "a"]
     assert [row.decoded for row in bpe.with_decoded_text(rows, FILE).collect()] == expected
 

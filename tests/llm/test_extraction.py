@@ -16,7 +16,8 @@ KEYWORDS = "cheap flights hotels cruises rentals tickets tours resorts deals off
 
 
 def extracted(spark, *pages):
-    frame = with_clashes(spark.createDataFrame([[page, "old"] for page in pages], "html string, text string"))
+    rows = [[page, "old"] for page in pages]
+    frame = with_clashes(spark.createDataFrame(rows, "html string, text string"))
     return [row.text.split("\n") for row in with_main_text(frame.coalesce(1)).collect()]
 
 

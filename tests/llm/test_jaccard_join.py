@@ -125,7 +125,7 @@ def test_one_row_of_each_class_stays(spark):
     docs = with_clashes(documents(spark, rows))
     kept = jaccard_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter({rows[1], *ODD_ROWS})
+    assert Counter(kept.select("doc_id", "text").collect()) == Counter({rows[1], *ODD_ROWS})
 
 
 def test_an_empty_table(spark):

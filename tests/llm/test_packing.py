@@ -79,7 +79,7 @@ def test_the_tree_stays_shallow_when_bins_arrive_in_order():
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
 def test_sequences_hold_exactly_the_library_ids(spark, name):
-    awkward = "ΟΔΟΣ  İ é ́a\xa0b\x1cc\x85d It'S 's <|endoftext|>x <|ENDOFTEXT|> 123"
+    awkward = "ΟΔΟΣ  İ e\u0301 \u0301a\xa0b\x1cc\x85d It'S 's <|endoftext|>x <|ENDOFTEXT|> 123"
     rows = [*ODD_ROWS, (1, awkward), (2, prose(1, 30_000)), (3, "a " * 63), (4, "a " * 64)]
     pieces = packing.token_pieces(with_clashes(documents(spark, rows)), tokenizer_path(name), 64)
     expected = list(expected_pieces(rows, name, 64))
@@ -148,7 +148,7 @@ def test_a_huge_group_gets_its_own_shard_and_the_others_stay_even(spark, tmp_pat
 
 
 def test_the_sample_corpus_is_sharded_evenly(spark, sample_dir):
-    texts = dict(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(row[:2] for row in read_corpus_table(spark, sample_dir, "documents").collect())
     found = queries.balanced_shards(spark, sample_dir).collect()
     assert sorted(row[:4] for row in found) == [
         (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes")

@@ -63,6 +63,7 @@ def test_stages_take_odd_rows_and_empty_tables(spark, small_dir, name, stage):
 def test_the_whole_run_packs_only_clean_documents(spark, sample_dir):
     packed = corpus_pipeline.run(spark, sample_dir).where("piece = 0").select("doc_id", "piece")
     labelled = read_corpus_table(spark, sample_dir, "labels").join(packed, "doc_id", "left")
-    shares = labelled.groupBy(F.expr("quality = 1 AND toxic = 0")).agg(F.count("piece") / F.count("*"))
+    is_clean = F.expr("quality = 1 AND toxic = 0")
+    shares = labelled.groupBy(is_clean).agg(F.count("piece") / F.count("*"))
     kept = dict(shares.collect())
     assert kept[True] > 0.8 and kept[False] < 0.03
