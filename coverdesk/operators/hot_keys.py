@@ -34,7 +34,8 @@ def _slice_count(rows: DataFrame) -> int:
 def slices_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each `key_hash` that fills more than one slice, how many. The keys are read once."""
     counts = rows.groupBy(key_hash(keys)).count()
-    per_slice = counts.agg(F.greatest(F.sum("count") / _slice_count(rows), F.lit(SAMPLES_PER_SLICE)))
+    even_share = F.sum("count") / _slice_count(rows)
+    per_slice = counts.agg(F.greatest(even_share, F.lit(SAMPLES_PER_SLICE)))
     slices = F.ceil(F.col("count") / per_slice.scalar()).cast("int").alias("slices")
     return dict(counts.select("key_hash", slices).where("slices > 1").collect())
 

@@ -74,7 +74,8 @@ class Lookup:
         needed = self.thin_out(facts) if how in ("inner", "left_semi") else facts
         # Hashing saves sorting the facts, but a task's share of the lookup must then fit in memory.
         hashable = self._bytes <= DEFAULT_BROADCAST_BYTES * _shuffle_partitions(facts) // 4
-        return salted_join(needed, self._rows, self._keys, how, "shuffle_hash" if hashable else "merge")
+        strategy = "shuffle_hash" if hashable else "merge"
+        return salted_join(needed, self._rows, self._keys, how, strategy)
 
     def thin_out(self, facts: DataFrame) -> DataFrame:
         """Ahead of a later join, drop facts without a partner as far as that takes no shuffle."""
@@ -154,5 +155,6 @@ def fan_out_join(
         every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
         return sized.select(*rows.columns, own_block, every_block).repartition(partitions, *meeting)
 
-    pairs = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left").hint("merge"), meeting)
+    lefts, rights = dealt(left, "_left", "_right"), dealt(right, "_right", "_left")
+    pairs = lefts.join(rights.hint("merge"), meeting)
     return pairs.drop("_left", "_right")

@@ -40,7 +40,7 @@ class KeyFilter:
 
         places = rows.groupBy(self._row.alias("_row"), self._place.alias("place"))
         filled = places.agg(F.bit_or(self._mask).alias("bits")).groupBy("_row")
-        sparse = filled.agg(F.map_from_entries(F.collect_list(F.struct("place", "bits"))).alias("m"))
+        sparse = filled.agg(F.expr("map_from_entries(collect_list(struct(place, bits))) AS m"))
         dense = f"transform(sequence(0, {_WORDS_PER_ROW - 1}), n -> coalesce(m[n], 0)) AS _words"
         self._bits = F.broadcast(materialize(sparse.selectExpr("_row", dense)))
 

@@ -94,7 +94,8 @@ def _split_crowds(buckets: DataFrame, set_items: DataFrame, threshold: float) ->
     """
     crowds = materialize(buckets.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET))
     crowded = buckets.join(crowds, "bucket", "left_semi")
-    by_item = crowded.join(_rarest_items(set_items, crowded.select("set").distinct(), threshold), "set")
+    rarest = _rarest_items(set_items, crowded.select("set").distinct(), threshold)
+    by_item = crowded.join(rarest, "set")
     divided = by_item.select("set", "size", F.xxhash64("bucket", "item").alias("bucket"))
     return materialize(divided).unionByName(buckets.join(crowds, "bucket", "left_anti"))
 

@@ -96,7 +96,8 @@ def with_service_kind(lines: DataFrame, software_types: DataFrame, bundles: Data
 
     Where a mapping gives a type several values, they are joined by '/', so no line is repeated.
     """
-    listed = union_all([software_types, bundles]).groupBy(mapping_key("contract_type").alias("code"))
+    mappings = union_all([software_types, bundles])
+    listed = mappings.groupBy(mapping_key("contract_type"))
     names = "software_list", "bundle_name"
     values = (F.array_join(F.sort_array(F.collect_set(name)), "/") for name in names)
     kinds = listed.agg(*map(blank_to_null, values)).toDF("code", *names)

@@ -57,7 +57,7 @@ def telemetry_datasource(
 def installed_base_datasource(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the installed base, enriched from the price list and three contract mappings, as CSV."""
+    """Write the installed base, enriched from the price list and the contract mappings, as CSV."""
     sources = read_tables(spark, input_dir, "installed_base", "contract_types", "price_list")
     kinds = read_tables(spark, input_dir, "software_contract_types", "combined_services")
     lines = feeds.with_service_kind(feeds.line_feed(*sources), *kinds)

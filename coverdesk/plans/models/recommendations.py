@@ -37,7 +37,7 @@ def hide_one(owned: DataFrame, held_out: Column) -> DataFrame:
 def _similarities(owned: DataFrame, reach: DataFrame) -> DataFrame:
     """Each family's cosine `similarity` with every `companion`, by the accounts that own them."""
     together = fan_out_join(owned, owned.withColumnRenamed(FAMILY, "companion"), CUSTOMER)
-    counts = together.where(F.col(FAMILY) != F.col("companion")).groupBy(FAMILY, "companion").count()
+    counts = together.where(f"{FAMILY} != companion").groupBy(FAMILY, "companion").count()
     sized = group_join(counts, reach, [FAMILY])
     sized = group_join(sized, reach.toDF("companion", "its_owners"), ["companion"])
     similarity = F.col("count") / (F.sqrt("owners") * F.sqrt("its_owners"))

@@ -7,7 +7,6 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverdesk.functions.numbers import total
 from coverdesk.operators.frames import require
 from coverdesk.operators.joins import group_join, lookup_join
 from coverdesk.operators.ordered import OrderedGroups
@@ -41,7 +40,7 @@ def _assign(counts: DataFrame, segment_count: int) -> DataFrame:
     entities = materialize(counts.groupBy(ENTITY).agg(F.count("*").alias("accounts")))
     [[entity_count, most_accounts]] = entities.agg(F.count("*"), F.max("accounts")).collect()
     if not entity_count:
-        return counts.select(*CUSTOMER, F.col("lines").alias("line_count"), F.lit(0).alias("segment"))
+        return counts.selectExpr(*CUSTOMER, "lines AS line_count", "0 AS segment")
     # The first centres are drawn by position. Laying the rows out by their content alone makes a
     # rerun give the same split, however the input is stored.
     mixes = (

@@ -185,7 +185,7 @@ def expert_care(installed_base: DataFrame, rates: DataFrame) -> DataFrame:
     """
     family, band = mapping_key("product_family"), "adjusted_category"
     own_rates = rates.groupBy(family.alias("family")).agg(F.min("rate").alias("own_rate"))
-    defaults = rates.where(F.isnull("product_family")).groupBy(band).agg(F.min("rate").alias("rate"))
+    defaults = rates.where(family.isNull()).groupBy(band).agg(F.min("rate").alias("rate"))
     lines = require(installed_base, *CUSTOMER).where(is_covered()).withColumn("family", family)
     rated = lookup_join(lookup_join(lines, own_rates, ["family"], "left"), defaults, [band], "left")
     rate = F.coalesce("own_rate", "rate")

@@ -23,7 +23,7 @@ _MOVED_FILE = "_moved.json"
 
 
 def _batches(twin: CatalogTable) -> list[Folder]:
-    cutoffs = [twin.folder / name for name in twin.folder.names() if name.startswith("cutoff_date=")]
+    cutoffs = [twin.folder / name for name in twin.folder.names() if "cutoff_date=" in name]
     return [cutoff / name for cutoff in cutoffs for name in cutoff.names()]
 
 
@@ -61,7 +61,8 @@ def archive(pairs: Sequence[TablePair], requests: DataFrame, cutoff: date) -> li
     step, and only what that batch holds is then removed. A restart completes an interrupted move
     before it starts another, so no row is lost or doubled, even if the tracker has changed since.
     """
-    long_closed = requests.where((F.col("status") == CLOSED) & (F.col("modified") < instant(cutoff)))
+    is_old = F.col("modified") < instant(cutoff)
+    long_closed = requests.where((F.col("status") == CLOSED) & is_old)
     closed = Lookup(long_closed.select("request_id"), ["request_id"])
 
     def move(pair: TablePair) -> int:

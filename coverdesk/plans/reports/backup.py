@@ -18,7 +18,7 @@ from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.catalog_table import CatalogTable
 from coverdesk.sinks.folders import Folder
 from coverdesk.sources.schemas import BIGINT, BOOLEAN, DATE, TEXT, schema_of
-from coverdesk.sources.tables import FACT_TABLES, catalog_name
+from coverdesk.sources.tables import CATALOG, FACT_TABLES, catalog_name
 
 SUFFIX = "_bkp"
 
@@ -86,17 +86,20 @@ def named_pairs(
 ) -> list[TablePair]:
     """The pairs written 'TABLE=BACKUP', or just 'TABLE' for a backup with the usual suffix."""
     return [
-        TablePair(name, table_at(spark, sources, name), table_at(spark, backups, twin or name + suffix))
+        TablePair(
+            name, table_at(spark, sources, name), table_at(spark, backups, twin or name + suffix)
+        )
         for name, _, twin in (pair.partition("=") for pair in names)
     ]
 
 
 def source_pairs(spark: SparkSession, input_dir: str, backups: str) -> list[TablePair]:
     """The fact tables and the tracker of an input folder or database, each with its backup."""
+    ending = "" if str(input_dir).startswith(CATALOG) else ".parquet"
     return [
         TablePair(
             name,
-            table_at(spark, input_dir, name if catalog_name(input_dir, name) else f"{name}.parquet"),
+            table_at(spark, input_dir, name + ending),
             table_at(spark, backups, name + SUFFIX),
         )
         for name in (*FACT_TABLES, "requests")
@@ -128,7 +131,7 @@ def _differences(source: DataFrame, copy: DataFrame) -> tuple[int, int, int, int
     Sums of 128-bit row hashes settle the usual case, that nothing differs, without a shuffle.
     """
     hashes = union_all(
-        rows.select(row_hash(rows, 1).alias("a"), row_hash(rows, 2).alias("b"), F.lit(side).alias("n"))
+        rows.select(row_hash(rows, 1), row_hash(rows, 2), F.lit(side)).toDF("a", "b", "n")
         for side, rows in ((1, source), (-1, copy))
     )
     side = F.col("n")
@@ -152,9 +155,11 @@ def compare_snapshots(
     def compare(pair: TablePair) -> tuple:
         source = pair.source.read()
         taken = pair.backup.exists() and pair.snapshots.holds(snapshot_date)
-        stored = pair.snapshots.partition(snapshot_date).read() if taken else spark.range(0).select()
+        nothing = spark.range(0).select()
+        stored = pair.snapshots.partition(snapshot_date).read() if taken else nothing
         lacking = {name: F.lit(None) for name in source.columns if name not in stored.columns}
-        *sizes, missing, extra = _differences(source, conform(stored.withColumns(lacking), source.schema))
+        snapshot = conform(stored.withColumns(lacking), source.schema)
+        *sizes, missing, extra = _differences(source, snapshot)
         same_columns = dict(stored.dtypes) == dict(source.dtypes)
         return pair.name, snapshot_date, *sizes, missing, extra, missing == extra == 0, same_columns
 
@@ -178,7 +183,8 @@ def snapshot_sizes(spark: SparkSession, pairs: Sequence[TablePair]) -> DataFrame
 
     A snapshot never changes, so it is counted only the first time.
     """
-    stored = [{day: pair.snapshots.partition(day) for day in pair.snapshots.runs()} for pair in pairs]
+    tables = [pair.snapshots for pair in pairs]
+    stored = [{day: table.partition(day) for day in table.runs()} for table in tables]
     folders = (folder for snapshots in stored for folder in snapshots.values())
     if uncounted := [folder for folder in folders if not (folder / _SIZE_FILE).exists()]:
         _record_sizes(uncounted)

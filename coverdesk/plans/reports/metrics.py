@@ -90,7 +90,8 @@ def report_figures(
     receivers = receivers or receivers_of(links)
     lines = receivers.thin_out(with_account(installed_base, "installed_base"))
     assets = receivers.thin_out(with_account(asset_coverage, "asset_coverage"))
-    figures = _coverage_figures(assets, links).join(_line_figures(lines, links), "request_id", "left")
+    of_lines = _line_figures(lines, links)
+    figures = _coverage_figures(assets, links).join(of_lines, "request_id", "left")
     upgrade = *_shown_as_whole("current"), *_shown_as_whole("level2")
     shown = "request_id", "ib_value", "coverage_pct", "major_renewal", "list_price", *upgrade
     return amounts_as_double(figures.select(*shown))

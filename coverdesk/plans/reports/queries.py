@@ -51,7 +51,8 @@ def _publish_pending(
     table: str, spark: SparkSession, input_dir: str, output_dir: str | None, run: DatedRun
 ) -> DataFrame:
     with materialized(_pending_links(spark, input_dir)) as links:
-        rows = report_rows(table, read_table(spark, input_dir, table), attachment.receivers_of(links))
+        receivers = attachment.receivers_of(links)
+        rows = report_rows(table, read_table(spark, input_dir, table), receivers)
         return publish(output_folder(spark, output_dir), table, rows, run)
 
 

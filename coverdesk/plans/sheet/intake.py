@@ -58,7 +58,7 @@ def unusable_rows(work: DataFrame) -> DataFrame:
 
 
 def worklist(work: DataFrame, analyst: str | None = None) -> DataFrame:
-    """The usable open work of one analyst or of all: id lists as arrays, region and date cleaned."""
+    """The usable open work of one analyst or of all, with id lists as arrays and fields cleaned."""
     if analyst is not None:
         work = work.where(F.col("assigned_da") == analyst)
     arrays = [

@@ -42,7 +42,8 @@ class CatalogTable:
     def create(self, schema: StructType, **partitions: DataType) -> None:
         """Create the table, partitioned by further columns, unless it exists."""
         self._sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({extended(schema, **partitions).toDDL()})"
+            "CREATE TABLE IF NOT EXISTS IDENTIFIER(:name)"
+            f" ({extended(schema, **partitions).toDDL()})"
             f" USING parquet PARTITIONED BY ({', '.join(partitions)})"
         )
 
@@ -58,6 +59,7 @@ class CatalogTable:
     def replace(self, rows: DataFrame, order: str) -> None:
         """Swap in new rows, which may derive from the old ones, with files sorted by `order`."""
         partitions = self.partition_columns()
-        arranged = rows.hint("rebalance", *partitions, order).sortWithinPartitions(*partitions, order)
+        layout = *partitions, order
+        arranged = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
         self.folder.replace(arranged.write.format("parquet").partitionBy(*partitions))
         self.spark.catalog.refreshTable(self.name)

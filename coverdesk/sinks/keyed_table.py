@@ -102,7 +102,8 @@ class KeyedTable:
         if version <= last:
             return
         buckets, parts = self._layout()
-        parts = self._add_part(f"change={version}", rows.to(self.schema), buckets, parts)
+        typed = rows.to(self.schema.toNullable())
+        parts = self._add_part(f"change={version}", typed, buckets, parts)
         tidy = {bucket: own for bucket, own in parts.items() if len(own) <= self.compact_after}
         if cluttered := sorted(parts.keys() - tidy.keys()):
             self._add_part(f"snapshot={version}", self._current(parts, cluttered), buckets, tidy)

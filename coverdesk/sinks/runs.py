@@ -24,7 +24,7 @@ class DatedRun:
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9._@-]+", self.run_id):
-            raise ValueError(f"a run id has only letters, digits and . _ @ -, unlike {self.run_id!r}")
+            raise ValueError(f"run id {self.run_id!r} may have only letters, digits and . _ @ -")
 
     def __str__(self) -> str:
         """The run's partition, as it follows 'run_date=' in a path."""

@@ -63,4 +63,5 @@ class EventHistory:
 
     def _read(self, periods: set[int], schema: StructType) -> DataFrame:
         stored = {f"period={period}" for period in periods}.intersection(self.folder.names())
-        return read_folders(self.folder.spark, [self.folder / name for name in sorted(stored)], schema)
+        folders = [self.folder / name for name in sorted(stored)]
+        return read_folders(self.folder.spark, folders, schema)

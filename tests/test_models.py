@@ -144,7 +144,8 @@ def test_a_small_kind_of_product_keeps_its_own_markup(spark, inputs):
     lines += [priced(kind, None) for kind in ("big", "small", "tiny", "unseen")]
     estimates = queries.missing_price_model(spark, inputs(installed_base=lines))
     expected = {"big": 120, "small": 198, "tiny": 250, "unseen": 120}
-    assert dict(rows_of(estimates, "customer_id", "estimated_price")) == pytest.approx(expected, abs=1)
+    found = dict(rows_of(estimates, "customer_id", "estimated_price"))
+    assert found == pytest.approx(expected, abs=1)
 
 
 def test_hidden_families_are_found_among_thousands(spark, inputs):

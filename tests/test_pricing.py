@@ -92,12 +92,16 @@ def test_expert_care_prefers_a_familys_own_rate_to_its_bands(spark, inputs):
     rates = [(" own ", 0.2), ("OWN", 0.3), ("free", 0), ("blank", None), (None, 0.1)]
     amount = {"adjusted_category": "High", ANNUALIZED_AMOUNT: 1000}
     source = inputs(
-        installed_base=[line(n, product_family=n, **amount) for n in ("Own", "free", "blank", "new")],
+        installed_base=[
+            line(name, product_family=name, **amount) for name in ("Own", "free", "blank", "new")
+        ],
         expert_care_rates=[
-            {"product_family": name, "adjusted_category": "High", "rate": rate} for name, rate in rates
+            {"product_family": name, "adjusted_category": "High", "rate": rate}
+            for name, rate in rates
         ],
     )
-    found = rows_of(queries.expert_care_opportunity(spark, source), "customer_id", "opportunity_kusd")
+    result = queries.expert_care_opportunity(spark, source)
+    found = rows_of(result, "customer_id", "opportunity_kusd")
     assert dict(found) == {"Own": 0.2, "free": 0, "blank": 0.1, "new": 0.1}
 
 

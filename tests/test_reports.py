@@ -260,7 +260,8 @@ def test_a_backup_check_ignores_row_order_but_nothing_else(spark, output):
     write_rows((tables / "retyped").path, "ea_details", [])
     files = data_files(output)
     pairs = backup.named_pairs(spark, tables.names(), tables.path, backups.path)
-    assert rows_of(backup.compare_snapshots(spark, pairs, date(2024, 3, 5)).drop("snapshot_date")) == [
+    comparison = backup.compare_snapshots(spark, pairs, date(2024, 3, 5))
+    assert rows_of(comparison.drop("snapshot_date")) == [
         ("reordered", 3, 3, 0, 0, True, True),
         ("repeated", 4, 3, 1, 0, False, True),
         ("retyped", 0, 3, 0, 3, False, False),

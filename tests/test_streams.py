@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coverdesk.reference_sql import load_sql
-from coverdesk.sinks.folders import Folder
+from coverdesk.sinks.folders import Folder, materialize
 from coverdesk.sources.schemas import SCHEMAS
 from coverdesk.sources.tables import table_path
 from coverdesk.streaming import devices, queries
@@ -89,7 +89,7 @@ def test_a_hot_device_is_matched_by_many_tasks_and_old_halves_never_meet(spark,
         "if(id % 2 = 0, id, NULL) AS incident_id",
         "id >= 800 AS is_new",
     )
-    matches = devices.new_matches(events)
+    matches = devices.new_matches(materialize(events))
     assert matches.count() == 800 * 800 - 400 * 400
     assert largest_task_share(matches) < 0.15
 

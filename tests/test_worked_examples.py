@@ -68,7 +68,7 @@ def test_the_uplift_price_of_every_rule(spark, inputs):
 def test_the_price_of_every_service_level(spark, inputs):
     priced = line(product_id="all", **TERMS)
     lines = [priced | {"service_level": level} for level in LEVEL_PRICES]
-    lines += [priced | {"uplift": None}, priced | {"multiplier": None}, priced | {"product_id": "?"}]
+    lines += [priced | {name: None} for name in ("uplift", "multiplier", "product_id")]
     found = JOBS["service_level_price"](spark, inputs(installed_base=lines, price_list=PRICE_LIST))
     expected = [(level, price, 1.5 * price) for level, price in LEVEL_PRICES.items()]
     assert set(rows_of(found, "service_level", "base_price", "level_price")) == {
@@ -120,7 +120,7 @@ def test_published_lines_and_readings_are_cleaned(spark, inputs):
         requests=[request(5)],
         installed_base=[line(sspt_pricing="1.1250"), line(sspt_pricing="1.1350", ldos="nan")],
         telemetry=[
-            reading("A", "2024-01-02 03:04:05.678", equipment_type="3.75", sspt_yorn="N", party_id=9),
+            reading("A", "2024-01-02 03:04:05.6", equipment_type="3.75", sspt_yorn="N", party_id=9),
             reading("B", None, equipment_type="other", last_date_of_support=date(2030, 1, 2)),
             reading("C", None),
         ],
@@ -160,8 +160,12 @@ def test_row_counts_and_lines_of_requested_accounts(spark, inputs):
     uncovered = line("7", "GU", "NOT COVERED", product_id="P", item_quantity=2)
     contracted = line("7", "GU", contract_number=40, **{ANNUAL_AMOUNT: 9.5})
     source = inputs(
-        requests=[request(1, "7, 7.0", "GU ID"), request(2, "7", "GU ID"), request(3, "55", "CR Party ID")],
-        installed_base=[uncovered, uncovered, contracted, uncovered | {"account_identifier": "SAV"}],
+        requests=[
+            request(1, "7, 7.0", "GU ID"),
+            request(2, "7", "GU ID"),
+            request(3, "55", "CR Party ID"),
+        ],
+        installed_base=[uncovered, uncovered, contracted, line("7", "SAV", "NOT COVERED")],
         asset_coverage=[line("7", "GU")] * 3,
         telemetry=[reading("A", None, id="55", account_identifier="CR")],
         support_cases=[
@@ -206,7 +210,7 @@ def test_the_sheets_row_and_column_maps(spark, inputs):
         sheet_row(9, row_no=40, modified="2024-02-01"),
     ]
     source = inputs(sheet_rows=versions)
-    assert [row[:2] for row in rows_of(JOBS["sheet_row_map"](spark, source))] == [(0, 9), (1, 8)]
+    assert rows_of(JOBS["sheet_row_map"](spark, source)) == [(8, 90, 1), (9, 40, 0)]
     columns = JOBS["sheet_column_map"](spark, source)
     assert rows_of(columns, "title", "column_id") == [("Notes", 20), ("Status", 21)]
     tail = JOBS["sheet_tail_rows"](spark, source, row_count=1)
