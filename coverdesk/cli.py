@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
 
@@ -36,7 +36,9 @@ SUBJECTS = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: job
     for subject in SUBJECTS
     for name, job in inspect.getmembers(subject, inspect.isfunction)
@@ -62,11 +64,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """The command line: one subcommand per job."""
     parser = argparse.ArgumentParser(prog="coverdesk", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = job.__doc__.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.add_argument("input_dir", help="the source tables' folder, or catalog:DATABASE")
@@ -77,13 +79,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name, and store its result or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("coverdesk").setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"coverdesk {name}"), **options)
+    result = jobs[name](build_session(f"coverdesk {name}"), **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:
