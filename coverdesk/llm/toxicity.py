@@ -24,7 +24,7 @@ STEM_LETTERS = 4
 STEPS = 600
 BATCH_SIZE = 256
 LEARNING_RATE = 0.1
-WEIGHT_PENALTY = 2e-5
+WEIGHT_PENALTY = 2e-6
 FACTOR_PENALTY = 2e-4
 
 # A term's lean towards one label counts as far as it exceeds this many standard errors.
@@ -39,8 +39,10 @@ def hashed_terms(texts: pa.Array) -> Lists:
     spaced = np.frombuffer(raw.values.tobytes().translate(_PUNCTUATION_TO_SPACE), np.uint8)
     words, spellings = split_words(Lists(spaced, raw.offsets).to_binary().view(pa.string()))
     plain = pc.replace_substring_regex(pc.utf8_lower(spellings), r"\pP+", "")
-    stems = pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS)
-    hashes = np.stack([hash_strings(plain), ~hash_strings(stems)], axis=1)
+    whole = hash_strings(plain)
+    stems = ~hash_strings(pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS))
+    has_stem = pc.utf8_length(plain).to_numpy() >= STEM_LETTERS
+    hashes = np.stack([whole, np.where(has_stem, stems, whole)], axis=1)
     terms = (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int32)
     return Lists(terms[words.values].ravel(), 2 * words.offsets).distinct()
 
@@ -108,7 +110,7 @@ def _telling_terms(texts: Lists, labels: np.ndarray, limit: int) -> tuple[np.nda
     centre = (toxic + DOUBT**2 / 2) / (seen + DOUBT**2)
     margin = DOUBT * np.sqrt(toxic * (1 - toxic / seen) + DOUBT**2 / 4) / (seen + DOUBT**2)
     share = np.clip(usual, centre - margin, centre + margin)
-    lean = np.abs(np.log(share / (1 - share) * (1 - usual) / usual)) * (seen > 2)
+    lean = np.abs(np.log(share * (1 - usual) / (usual * (1 - share)))) * (seen > 2)
     best = np.argsort(-lean * np.sqrt(seen), kind="stable")[: min(limit, np.count_nonzero(lean))]
     return terms[best], lean[best]
 

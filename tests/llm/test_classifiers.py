@@ -55,9 +55,12 @@ def test_held_out_documents_are_classified_well(spark, query, label, threshold):
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
+    held_out = [row for row in rows if row.held_out and row[label] is not None]
+    assert np.mean([row.predicted == row[label] for row in held_out]) >= 0.98
+    # Some junk is labelled toxic although no insult is left in its text.
+    learnable = [row for row in held_out if label == "quality" or row.quality]
     for value in (0, 1):
-        judged = [row.predicted == value for row in rows if row.held_out and row[label] == value]
-        assert np.mean(judged) >= 0.9
+        assert np.mean([row.predicted == value for row in learnable if row[label] == value]) >= 0.9
 
 
 @pytest.mark.parametrize("train", [queries.toxicity_model, queries.quality_model])
