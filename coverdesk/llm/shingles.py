@@ -19,8 +19,8 @@ from coverdesk.llm.corpus import KEY, KEY_SCHEMA
 from coverdesk.llm.tasks import ROW_BYTES, Columns, Group, map_batches, map_groups, text_blocks
 from coverdesk.operators.joins import group_join
 
-# A block has at most 2^16 rows, so two bytes say whose shingle it is.
-_BLOCK_BYTES = ROW_BYTES << 16
+# A block has at most 2^15 rows, so two bytes say whose shingle it is.
+_BLOCK_BYTES = ROW_BYTES << 15
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 
 
