@@ -8,15 +8,15 @@ windows mostly share one. That divides the corpus' suffixes into independent gro
 2. The other runs' bytes meet by anchor. Each task sorts their suffixes, and a window is a later
    copy if its longest previous factor is the whole window.
 3. An anchor with too many runs is dealt over several slices. The windows that come first in their
-   slice are then compared across slices by a 128-bit digest, in an ordinary aggregation.
+   slice are dealt again by a 128-bit digest, into as many parts, and compared across slices there.
 
 Besides short rows per run, only the surroundings of repeated text are shuffled.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +29,24 @@ from coverdesk.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, whole_text, with_
 from coverdesk.llm.expressions import let
 from coverdesk.llm.suffix_array import SuffixArray
 from coverdesk.llm.tasks import Columns, Group, map_batches, map_groups, text_blocks
-from coverdesk.operators.joins import Lookup, group_join, lookup_join
+from coverdesk.operators.joins import Lookup, lookup_join
 from coverdesk.sinks.folders import materialize, release
 
 SLICE_BYTES = 512 << 10
 
 # Windows are hashed, and small groups are sorted together, in portions that fit a CPU cache.
 _PORTION = 1 << 16
-_SPANS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 _BASE = 0x9E3779B97F4A7C15
 
 _RUNS = f"{KEY_SCHEMA}, start int, windows int, anchor bigint, sightings int"
-_MARKS = f"{KEY_SCHEMA}, start int, end int, digest binary"
+_SPANS = f"{KEY_SCHEMA}, start int, end int"
+
+# A mark is either a repeated span, or a slice's first occurrences for one `part`, as records.
+_MARKS = f"{_SPANS}, part bigint, leaders binary"
+_LEADER = np.dtype(
+    [("high", "i8"), ("low", "i8"), ("id", "i8"), ("variant", "i4"), ("start", "i4")]
+)
 
 
 @lru_cache(maxsize=1)
@@ -66,7 +72,8 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _runs_of_portion(texts: Lists, begin: int, length: int) -> Columns:
     """The runs among a portion of the texts' windows: row, start, windows, anchor, sightings."""
-    anchors, ends_with_anchor = _anchors(texts.values[begin : begin + _PORTION + length - 1], length)
+    portion = texts.values[begin : begin + _PORTION + length - 1]
+    anchors, ends_with_anchor = _anchors(portion, length)
     is_start = run_starts(anchors)
     borders = np.concatenate([texts.offsets, texts.offsets - length + 1]) - begin
     is_start[borders[(borders >= 0) & (borders < len(anchors))]] = True
@@ -76,8 +83,8 @@ def _runs_of_portion(texts: Lists, begin: int, length: int) -> Columns:
     sightings = 1 + np.bincount(recurring, minlength=len(starts))
     rows = np.searchsorted(texts.offsets, begin + starts, "right") - 1
     in_one_text = begin + starts + length <= texts.offsets[rows + 1]
-    windows = np.diff(starts, append=len(anchors))
-    runs = rows, begin + starts - texts.offsets[rows], windows, anchors[starts].view("i8"), sightings
+    offsets, windows = begin + starts - texts.offsets[rows], np.diff(starts, append=len(anchors))
+    runs = rows, offsets, windows, anchors[starts].view(np.int64), sightings
     return [column[in_one_text] for column in runs]
 
 
@@ -94,13 +101,13 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _suspect_pieces(texts: DataFrame, length: int, slice_bytes: int) -> DataFrame:
-    """The bytes of each run whose anchor recurs, with its `slice`: -1 if the anchor needs none."""
+    """The bytes of each run whose anchor recurs, with its `slice` of the anchor's `slices`."""
     stored = materialize(_runs(texts, length))
     runs = stored.withColumn("size", F.col("windows") + length - 1)
     load = F.sum("sightings").alias("seen"), F.ceil(F.sum("size") / slice_bytes).alias("slices")
     recurring = materialize(runs.groupBy("anchor").agg(*load).where("seen > 1").drop("seen"))
-    dealt = F.when(F.col("slices") > 1, F.pmod(F.xxhash64(*KEY, "start"), "slices")).otherwise(-1)
-    run = F.struct("anchor", dealt.cast("int").alias("slice"), "start", "size")
+    dealt = F.pmod(F.xxhash64(*KEY, "start"), "slices").alias("slice")
+    run = F.struct("anchor", "slices", dealt, "start", "size")
     suspects = lookup_join(runs, recurring, ["anchor"])
     per_text = materialize(suspects.groupBy(*KEY).agg(F.collect_set(run).alias("runs")))
     release(stored, recurring)
@@ -116,8 +123,22 @@ def _suspect_pieces(texts: DataFrame, length: int, slice_bytes: int) -> DataFram
     return affected.join(per_text.hint("merge"), list(KEY)).select(*KEY, pieces).drop("size")
 
 
-def _mark(pieces: list[tuple], length: int, keep_first: bool, sliced: bool) -> Iterator[Columns]:
-    """The repeated spans among pieces and, for a slice, the digests of its first occurrences."""
+def _span_marks(*columns: Sequence[int]) -> Columns:
+    return *columns, *[[None] * len(columns[0])] * 2
+
+
+def _leader_marks(leaders: np.ndarray, anchor: int, slices: int) -> Columns:
+    part = leaders["low"] % slices ^ anchor
+    order = part.argsort()
+    parts, firsts = np.unique(part[order], return_index=True)
+    packed = Lists(leaders[order], np.append(firsts, len(order))).to_binary()
+    return *[[None] * len(parts)] * 4, parts, packed
+
+
+def _mark(
+    pieces: list[tuple], length: int, keep_first: bool, anchor: int = 0, slices: int = 1
+) -> Iterator[Columns]:
+    """The repeated spans among pieces and, if they are one of several slices, their leaders."""
     *places, contents = zip(*sorted(pieces), strict=True)
     ids, variants, starts = map(np.array, places)
     distinct = list(dict.fromkeys(contents))
@@ -134,13 +155,13 @@ def _mark(pieces: list[tuple], length: int, keep_first: bool, sliced: bool) -> I
     firsts = changes[repeated[changes]]
     lasts = np.append(changes[1:], len(piece))[repeated[changes]] - 1
     owners = piece[firsts]
-    no_digests = pa.nulls(len(firsts), pa.binary())
-    yield ids[owners], variants[owners], position[firsts], position[lasts] + length, no_digests
-    if sliced:
-        owners, leading = piece[~is_later_copy], position[~is_later_copy]
-        originals = suffixes[~is_later_copy].tolist()
-        digests = [xxhash.xxh3_128_digest(data[at : at + length]) for at in originals]
-        yield ids[owners], variants[owners], leading, leading + length, digests
+    yield _span_marks(ids[owners], variants[owners], position[firsts], position[lasts] + length)
+    if slices > 1:
+        owners, originals = piece[~is_later_copy], suffixes[~is_later_copy].tolist()
+        digests = b"".join([xxhash.xxh3_128_digest(data[at : at + length]) for at in originals])
+        halves = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        fields = [*halves, ids[owners], variants[owners], position[~is_later_copy]]
+        yield _leader_marks(np.asarray(np.rec.fromarrays(fields, _LEADER)), anchor, slices)
 
 
 def _first_two_copies(pieces: Iterator[tuple]) -> tuple[list[tuple], list[tuple]]:
@@ -152,7 +173,7 @@ def _first_two_copies(pieces: Iterator[tuple]) -> tuple[list[tuple], list[tuple]
     for (*key, start, content), _ in groupby(pieces):
         copies[content] += 1
         if copies[content] > 2:
-            spans.append((*key, start, start + len(content), None))
+            spans.append((*key, start, start + len(content)))
         else:
             needed.append((*key, start, content))
     return needed, spans
@@ -161,36 +182,46 @@ def _first_two_copies(pieces: Iterator[tuple]) -> tuple[list[tuple], list[tuple]
 def _marks(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
     def mark_groups(groups: Iterator[Group]) -> Iterator[Columns]:
         waiting, waiting_bytes, settled = [], 0, []
-        for (_, number), members in groups:
+        for (anchor, slices, _), members in groups:
             own, spans = _first_two_copies(members)
             settled += spans
-            if len(settled) >= _SPANS_PER_BATCH:
-                yield list(zip(*settled, strict=True))
+            if len(settled) >= _ROWS_PER_BATCH:
+                yield _span_marks(*zip(*settled, strict=True))
                 settled = []
-            if number >= 0:
-                yield from _mark(own, length, keep_first, sliced=True)
+            if slices > 1:
+                yield from _mark(own, length, keep_first, anchor, slices)
                 continue
             waiting += own
             waiting_bytes += sum(len(piece[-1]) for piece in own)
             if waiting_bytes >= 2 * _PORTION:
-                yield from _mark(waiting, length, keep_first, sliced=False)
+                yield from _mark(waiting, length, keep_first)
                 waiting, waiting_bytes = [], 0
-        yield list(zip(*settled, strict=True))
+        if settled:
+            yield _span_marks(*zip(*settled, strict=True))
         if waiting:
-            yield from _mark(waiting, length, keep_first, sliced=False)
+            yield from _mark(waiting, length, keep_first)
 
-    return map_groups(pieces, ["anchor", "slice"], mark_groups, _MARKS, [*KEY, "start"])
+    return map_groups(pieces, ["anchor", "slices", "slice"], mark_groups, _MARKS, [*KEY, "start"])
 
 
-def _across_slices(leaders: DataFrame, keep_first: bool) -> DataFrame:
-    """The windows that come first in their own slice but also occur in another."""
-    recurring = leaders.groupBy("digest").count().where("count > 1").drop("count")
-    repeated = lookup_join(leaders, materialize(recurring), ["digest"], "left_semi")
-    if not keep_first:
-        return repeated
-    place = F.struct(*KEY, "start")
-    firsts = repeated.groupBy("digest").agg(F.min(place).alias("first"))
-    return group_join(repeated, firsts, ["digest"]).where(place != F.col("first")).drop("first")
+def _across_slices(leaders: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """The spans of windows that come first in their own slice but also occur in another.
+
+    A part is folded a few slices at a time, so only its distinct windows are held.
+    """
+
+    def compare(groups: Iterator[Group]) -> Iterator[Columns]:
+        for _, members in groups:
+            firsts = b""
+            for cells in batched((cell for [cell] in members), _ROWS_PER_BATCH):
+                windows = np.frombuffer(b"".join([firsts, *cells]), _LEADER)
+                windows = windows[np.lexsort([windows[name] for name in reversed(_LEADER.names)])]
+                is_first = run_starts(windows["high"]) | run_starts(windows["low"])
+                stays = is_first if keep_first else is_first & np.roll(is_first, -1)
+                copies, firsts = windows[~stays], windows[is_first].tobytes()
+                yield copies["id"], copies["variant"], copies["start"], copies["start"] + length
+
+    return map_groups(leaders.select("part", "leaders"), ["part"], compare, _SPANS)
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
@@ -217,14 +248,14 @@ def with_repeated_spans(
     """
     pieces = _suspect_pieces(keyed_texts(docs), min_bytes, slice_bytes)
     marks = materialize(_marks(pieces, min_bytes, keep_first))
-    late = _across_slices(marks.where("digest IS NOT NULL"), keep_first)
-    spans = materialize(_maximal(marks.where("digest IS NULL").unionByName(late)))
+    late = _across_slices(marks.where("part IS NOT NULL"), min_bytes, keep_first)
+    spans = materialize(_maximal(marks.where("part IS NULL").select(*late.columns).union(late)))
     release(marks)
     return with_findings(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False) -> Column:
-    """The bytes of a non-null text outside its `spans`, which can first shrink to whole characters."""
+    """The bytes of a non-null text outside its `spans`, which may shrink to whole characters."""
 
     def outside(data: Column) -> Column:
         def moved(position: Column, direction: int) -> Column:

@@ -1,4 +1,4 @@
-"""Suffix arrays and longest-previous-factor arrays (Crochemore and Ilie, 2008) of a task's bytes."""
+"""Suffix arrays and longest-previous-factor arrays (Crochemore and Ilie, 2008) within a task."""
 
 import numpy as np
 
@@ -40,7 +40,8 @@ def _shared_with_previous_smaller(places: np.ndarray, shared: np.ndarray, floor:
     moving = np.flatnonzero(shared >= floor)
     while len(moving := moving[places[pointer[moving]] > places[moving]]):
         passed = pointer[moving]
-        shared[moving], pointer[moving] = np.minimum(shared[moving], shared[passed]), pointer[passed]
+        shared[moving] = np.minimum(shared[moving], shared[passed])
+        pointer[moving] = pointer[passed]
         moving = moving[shared[moving] >= floor]
     return shared
 
