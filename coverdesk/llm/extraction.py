@@ -71,7 +71,8 @@ class BlockRules:
             return (
                 F.when((density >= self.high_stop_density) & (length > self.long_length), GOOD)
                 .when((density >= self.low_stop_density) | in_article, NEAR_GOOD)
-                .otherwise(BAD)
+                .when(length > self.long_length, BAD)
+                .otherwise(SHORT)
             )
 
         return (
@@ -79,8 +80,7 @@ class BlockRules:
             .when(length == 0, GOOD)
             .when(block["heading"] & (in_article | (block["link_chars"] == 0)), HEADING)
             .when((block["zone"] < article_zone) | (block["link_chars"] > links * length), BAD)
-            .when(~in_article & block["text"].contains("©"), BAD)
-            .when(length < self.short_length, SHORT)
+            .when((length < self.short_length) | block["text"].contains("©"), SHORT)
             .otherwise(let(self._stop_density(block["text"]), by_stop_words))
         )
 

@@ -77,7 +77,7 @@ class _BlockParser(HTMLParser):
         self.blocks: list[tuple] = []
         self._stack, self._open = [_Context()], Counter()
         self._parts: list[str] = []
-        self._link_chars, self._after_break = 0, False
+        self._link_chars, self._after_break, self._titled = 0, False, False
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
@@ -90,6 +90,13 @@ class _BlockParser(HTMLParser):
         if inner.zone > outer.zone:
             self.blocks.append(("", 0, inner.zone, False, inner.furniture))
 
+    def _free_article(self) -> None:
+        """The article with the page's title is no furniture, even in a form or an unclosed menu."""
+        for depth in reversed(range(len(self._stack))):
+            self._stack[depth] = self._stack[depth]._replace(furniture=False)
+            if self._stack[depth].tag == "article":
+                return
+
     def _leave_element(self) -> None:
         if self._stack[-1].tag in _BLOCKS:
             self._end_block()
@@ -118,6 +125,10 @@ class _BlockParser(HTMLParser):
         invisible = "hidden" in given or bool(_INVISIBLE_STYLE.search(given.get("style") or ""))
         if tag == "a":
             self.handle_endtag("a")
+        if tag == "h1" and not self._titled:
+            if self._open["article"] and not self._open["aside"]:
+                self._free_article()
+            self._titled = not self._stack[-1].furniture
         self._stack.append(_inside(self._stack[-1], tag, names, invisible))
         self._open[tag] += 1
         self._mark_edge(*self._stack[-2:])

@@ -22,8 +22,8 @@ def extracted(spark, *pages):
 
 
 def test_blocks_are_judged_by_links_length_and_stop_words(spark):
-    page = f"{LINKS}<p>{PROSE}<p>{KEYWORDS}<p><a href=x>{OTHER}</a><p>{OTHER}<p>© {PROSE}"
-    assert extracted(spark, page) == [[PROSE, OTHER]]
+    page = f"{LINKS}<p>{PROSE}<p>{KEYWORDS * 3}<p>{OTHER}<p><a>{OTHER}</a><p>{PROSE}<p>© {PROSE}"
+    assert extracted(spark, page) == [[PROSE, OTHER, PROSE]]
 
 
 def test_short_blocks_follow_their_nearest_decided_neighbours(spark):
@@ -57,6 +57,11 @@ def test_furniture_goes_even_when_it_reads_like_prose(spark):
     assert extracted(spark, page) == [expected]
 
 
+def test_a_titled_article_is_found_inside_a_wrapper_that_looks_like_furniture(spark):
+    page = f"<form><div class=sidebar-left>{LINKS}<article><h1>Flood</h1><p>Brief.</article>{OTHER}"
+    assert extracted(spark, page) == [["Flood", "Brief."]]
+
+
 def test_references_white_space_and_broken_markup(spark):
     page = (
         "<article><p> Fish &amp;\n chips&nbsp;&#233;&#x41; &lt;b&gt; <b>un<i>clo</b>sed<br>line"
