@@ -3,7 +3,7 @@
 from datetime import date
 
 from coverdesk.cli import JOBS
-from coverdesk.functions.lines import ANNUAL_AMOUNT
+from coverdesk.functions.lines import ANNUAL_AMOUNT, ANNUALIZED_AMOUNT
 from tests.builders import at, case, cell, line, open_row, reading, request, rows_of, sheet_row
 
 PRICES = {
@@ -242,3 +242,73 @@ def test_dashboard_sources_fill_numbers_and_add_bands(spark, inputs):
     assert rows_of(JOBS["subscription_datasource"](spark, source), *shown) == [(0, "Mid")]
     lines = JOBS["installed_base_datasource"](spark, source)
     assert rows_of(lines, "software_list", "bundle_name") == [("Expert/Standard", "Care")]
+
+
+def test_id_pieces_and_request_lookups(spark, inputs):
+    calls = [{"call_id": n, "request_id": n % 2, "called_at": at("2024-03-01")} for n in range(4)]
+    source = inputs(
+        requests=[request(1, " 12.0,,1;2 ", "CAV ID"), request(2, id_type="sav id")],
+        tracker_calls=calls,
+    )
+    assert rows_of(JOBS["request_account_ids"](spark, source)) == [
+        (1, 0, 4, "CAV", " 12.0", "12.0"),
+        (1, 1, 4, "CAV", "", ""),
+        (1, 2, 4, "CAV", "1;2 ", "1;2"),
+    ]
+    found = rows_of(JOBS["request_lookup"](spark, source), "request_id", "found", "id_type")
+    assert found == [(0, False, None), (1, True, "CAV ID")]
+
+
+def test_pulls_look_back_over_the_weekend(spark, inputs):
+    friday, monday = "2024-03-01 23:59:59", "2024-03-04"
+    versions = [sheet_row(1, modified=day) for day in (friday, friday, monday)]
+    windows = rows_of(JOBS["sheet_lookback_windows"](spark, inputs(sheet_rows=versions)))
+    assert [(run.day, since.day, *counts) for run, since, *counts in windows] == [
+        (2, 1, 1, 1),
+        (3, 2, 0, 0),
+        (4, 29, 1, 1),
+        (5, 1, 2, 1),
+    ]
+
+
+def test_cases_and_lines_against_the_contract_type_mapping(spark, inputs):
+    source = inputs(
+        contract_types=[{"contract_type": "SNT", "convertsto": to} for to in ("A", "B")] + [{}],
+        price_list=[{"product_sku": "P", "adjusted_category": "Low", "l2nbd": 4}],
+        support_cases=[case(1, contract_type="SNT", sr_product_id="P"), case(2)],
+        installed_base=[line(contract_type="SNT", convertsto=to) for to in "BCC"],
+    )
+    shown = "incident_id", "convertsto", "product_band", "l2nbd"
+    cases = rows_of(JOBS["case_datasource"](spark, source), *shown)
+    assert cases == [(1, "A", "Low", 4), (1, "B", "Low", 4), (2, None, None, None)]
+    drift = rows_of(JOBS["contract_type_drift"](spark, source))
+    assert drift == [("SNT", "convertsto", "C", "differs", 2)]
+
+
+def test_only_unrenewed_cover_that_ends_within_90_days_is_expiring(spark, inputs):
+    def covered(serial, seen, end):
+        terms = {"contract_number": 7, "contract_line_end_date": date.fromisoformat(end), "snt": 2}
+        return reading(serial, seen, "ACTIVE", **terms)
+
+    readings = [
+        covered("today", "2024-01-01", "2024-03-05"),
+        covered("day 90", "2024-01-01", "2024-06-03"),
+        covered("day 91", "2024-01-01", "2024-06-04"),
+        covered("renewed", "2024-01-01", "2024-04-01"),
+        covered("renewed", "2024-02-01", "2025-04-01"),
+    ]
+    expiring = rows_of(JOBS["expiring_device_contracts"](spark, inputs(telemetry=readings)))
+    assert expiring == [("1", "SAV", 7, 2, date(2024, 3, 5), 4)]
+
+
+def test_a_requests_three_opportunities(spark, inputs):
+    offer = {"contract_type": "SNT", "sntc_sspt_offer_flag": "SP Base", "convertsto": "SSSNT"}
+    product = {"product_id": "P", "eligible": "Y", "adjusted_category": "High"}
+    covered = line("1", **offer, **product, **{ANNUALIZED_AMOUNT: 10})
+    source = inputs(
+        requests=[request(1, "1,2")],
+        installed_base=[covered, covered, line("2", coverage="NOT COVERED", **product)],
+        price_list=[{"product_sku": "P", "snt": 5, "sssnt": 13, "l2nbd": 20, "l2swt": 1}],
+    )
+    shown = "request_id", "baseline_usd", "support_usd", "track_usd"
+    assert rows_of(JOBS["request_opportunities"](spark, source), *shown) == [(1, 5, 6, 22)]
