@@ -88,13 +88,28 @@ def _runs_of_portion(texts: Lists, begin: int, length: int) -> Columns:
     return [column[in_one_text] for column in runs]
 
 
+def _recut(rows: np.ndarray, starts: np.ndarray, *measures: np.ndarray) -> Columns:
+    """Join the runs that portions cut apart, and cut overlong ones by their own length instead.
+
+    A text's runs then don't depend on its place in a block, so a repeated row gives the same ones.
+    """
+    windows, anchors, sightings = measures
+    firsts = np.flatnonzero(run_starts(rows) | run_starts(anchors))
+    joined = Lists(windows, np.append(firsts, len(rows)))
+    windows, sightings = joined.sums(windows), joined.sums(sightings)
+    parts = -(-windows // _PORTION)
+    run, skipped = np.repeat(np.arange(len(parts)), parts), _PORTION * ranges(0 * parts, parts)
+    first, own_windows = firsts[run], np.minimum(windows[run] - skipped, _PORTION)
+    return rows[first], starts[first] + skipped, own_windows, anchors[first], sightings[run]
+
+
 def _runs(texts: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in text_blocks(batches):
             raw = Lists.from_binary(block["text"])
             begins = range(0, len(raw.values) - length + 1, _PORTION)
             if portions := [_runs_of_portion(raw, begin, length) for begin in begins]:
-                rows, *rest = map(np.concatenate, zip(*portions, strict=True))
+                rows, *rest = _recut(*map(np.concatenate, zip(*portions, strict=True)))
                 yield *(block[name].take(rows) for name in KEY), *rest
 
     return map_batches(texts, find, _RUNS)

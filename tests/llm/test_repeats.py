@@ -88,6 +88,12 @@ def test_very_long_texts_and_a_passage_in_every_document(spark, no_broadcasts):
     assert_spans_are_right(spark, rows, 50, True, slice_bytes=10_000)
 
 
+def test_a_long_row_that_comes_twice_does_not_repeat_itself(spark):
+    rows = [(1, prose(1, 40_000))] * 2
+    marked = repeats.with_repeated_spans(documents(spark, rows).coalesce(1))
+    assert [row.spans for row in marked.collect()] == [[], []]
+
+
 def test_removal_keeps_the_first_copy_and_whole_characters(spark):
     # é and © end with the same byte, and é and è begin with the same one.
     passage = "x" + prose(1, 20)
