@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,11 +66,14 @@ def census(texts: DataFrame, words: int) -> DataFrame:
         return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # A task's rosters travel together. Should a retry form other blocks, the rosters of one
+        # attempt still list every row once, and counts without a roster only lower the bound.
+        own_bucket = -1 - TaskContext.get().partitionId()
         for block in text_blocks(batches, _BLOCK_BYTES):
             sets = shingle_sets(block["text"], words)
             roster = np.stack([*(block[name].to_numpy() for name in KEY), sets.sizes]).tobytes()
             name = xxhash.xxh3_64_intdigest(roster) >> 1
-            yield [-1 - name], [name], [roster], [b""], [b""], [b""]
+            yield [own_bucket], [name], [roster], [b""], [b""], [b""]
             even = sets.where(sets.values & np.uint64(1) == 0)
             once = _single(even.values)
             single, shared = even.values[once], np.sort(np.delete(even.values, once))
