@@ -7,23 +7,21 @@ place; the groups themselves are ranked within their size and joined to the plan
 from collections import Counter
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverdesk.llm.best_fit import Placement, best_fit_decreasing
 from coverdesk.llm.corpus import whole_text
+from coverdesk.operators.frames import frame_of
 from coverdesk.operators.joins import group_join, lookup_join
 from coverdesk.operators.ordered import OrderedGroups
-from coverdesk.sinks.folders import Folder, materialize
+from coverdesk.sinks.folders import Folder, materialize, release
+from coverdesk.sources.schemas import BIGINT, INT, schema_of
 
 # Sizes are rounded up to this many significant bits. That wastes under 0.05% of a shard and
 # limits the histogram to 2,048 entries per doubling of the size, or about 110,000 in all.
 SIZE_BITS = 12
 
-# Groups of one size meet the plan in pages of this many, so that the join needs no range.
-_PAGE = 256
-
 
 def text_size() -> Column:
     """The text's bytes in UTF-8, plus one for a separator."""
@@ -60,17 +58,28 @@ def _plan_for_count(histogram: Sequence[tuple[int, int]], shards: int) -> list[P
         slack += slack // 2 + 1
 
 
-def _plan_pages(groups: DataFrame, plan: list[Placement]) -> DataFrame:
-    """The plan as rows: which `shard` takes the ranks `first` to `last` of a `bulk`, by `page`."""
-    placed: Counter[int] = Counter()
-    rows = []
+def _homes(groups: DataFrame, plan: Sequence[Placement]) -> DataFrame:
+    """Each `group`'s `shard`: the placements of a `bulk` take its groups' ranks in turn.
+
+    The ranks are cut into as many pages as there are placements, so that the join needs no range.
+    """
+    placed, shares, spans = Counter(), Counter(size for size, *_ in plan), []
     for size, count, shard, _ in plan:
-        first, placed[size] = placed[size] + 1, placed[size] + count
-        rows.append({"bulk": size, "first": first, "last": placed[size], "shard": shard})
-    schema = pa.schema({"bulk": "int64", "first": "int64", "last": "int64", "shard": "int32"})
-    pages = F.expr(f"explode(sequence(`first` DIV {_PAGE}, `last` DIV {_PAGE}))")
-    planned = groups.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
-    return planned.withColumn("page", pages)
+        spans.append((size, placed[size] + 1, placed[size] + count, shard))
+        placed[size] += count
+    step = {size: -(-placed[size] // shares[size]) for size in placed}
+    pages = [
+        (size, page, first, last, shard)
+        for size, first, last, shard in spans
+        for page in range(first // step[size], last // step[size] + 1)
+    ]
+    spark, bounds = groups.sparkSession, dict.fromkeys(["bulk", "page", "first", "last"], BIGINT)
+    steps = frame_of(spark, step.items(), schema_of(bulk=BIGINT, step=BIGINT))
+    ranked = OrderedGroups(groups, ["bulk"], ["draw"]).numbered(groups, "rank")
+    paged = lookup_join(ranked, steps, ["bulk"]).withColumn("page", F.expr("rank DIV step"))
+    planned = frame_of(spark, pages, schema_of(**bounds, shard=INT))
+    offered = lookup_join(paged, planned, ["bulk", "page"])
+    return offered.where("rank BETWEEN `first` AND `last`").select("group", "shard")
 
 
 def with_shards(
@@ -107,11 +116,8 @@ def with_shards(
     else:
         plan = list(best_fit_decreasing(histogram, capacity))
 
-    ranked = OrderedGroups(groups, ["bulk"], ["draw"]).numbered(groups, "rank")
-    paged = ranked.withColumn("page", F.expr(f"rank DIV {_PAGE}"))
-    offered = lookup_join(paged, _plan_pages(groups, plan), ["bulk", "page"])
-    homes = offered.where("rank BETWEEN `first` AND `last`").select("group", "shard")
-    housed = materialize(group_join(sized, homes, ["group"]).select("shard", "number", "row"))
+    housed = materialize(group_join(sized, _homes(groups, plan), ["group"]).drop("size", "group"))
+    release(sized, groups)
     slotted = OrderedGroups(housed, ["shard"], ["number"]).numbered(housed, "place")
     return slotted.select(
         *(F.col("row")[name].alias(name) for name in kept),
