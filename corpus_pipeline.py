@@ -14,7 +14,7 @@ from coverdesk.llm.jaccard_join import drop_near_duplicates
 from coverdesk.llm.quality import with_quality
 from coverdesk.llm.repeats import remove_repeats
 from coverdesk.llm.toxicity import with_toxicity
-from coverdesk.sinks.folders import materialize
+from coverdesk.sinks.folders import materialize, release
 
 # Fifty words of four letters, each with its space.
 REPEAT_BYTES = 250
@@ -63,6 +63,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            release(previous)
     return docs
