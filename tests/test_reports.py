@@ -191,7 +191,7 @@ def test_close_out_changes_only_called_requests_and_only_once(spark, inputs, out
     others = [name for name in REQUESTS.names if name not in ("status", "uploaded_time")]
     as_pulled = rows_of(read_table(spark, source, "requests"), *others)
     tracker = output / "tracker"
-    copied, updated, *later = ((tracker / name).read() for name in tracker.names())
+    copied, updated, *later = ((tracker / name).read(REQUESTS) for name in tracker.names())
     assert rows_of(copied, *others) == as_pulled and rows_of(updated, *others) == as_pulled[:2]
     assert all(change.isEmpty() for change in later)
     assert rows_of((output / "not_uploaded").read(), "request_id") == [(2,)]
