@@ -109,12 +109,22 @@ class Folder:
             return True
         draft = staging / uuid4().hex
         rows.write.options(**options).parquet(draft.path)
-        if not keep_empty and draft.read(rows.schema).isEmpty():
+        if not keep_empty and not draft._has_rows():
             self._files.delete(draft._location, True)
             return False
         draft._move_to(self)
         return True
 
+    def _has_rows(self) -> bool:
+        """Whether a write stored rows. Only its first file can be empty, and the footer tells."""
+        parts = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")("part-*")
+        files = self._files.listStatus(self._location, parts)
+        if len(files) != 1:
+            return len(files) > 1
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._files.getConf(), files[0].getPath())) as file:
+            return file.getRecordCount() > 0
+
     def replace(self, writer: DataFrameWriter) -> None:
         """Give the folder new content, keeping the old content readable until the new is whole.
 
