@@ -168,8 +168,10 @@ class ByteBpe:
 
     def _encode_words(self, spellings: pa.Array) -> Lists:
         # Words that begin with a sure cut don't affect each other, so many are split at once.
+        # A lone space only looks like such a cut because of the word that happens to follow it.
         words = Lists.from_binary(spellings)
         leads = ~self._sure_cuts(words.values)[words.offsets]
+        leads[:-1] |= words.sizes == 1
         leads[::_WORDS_PER_SEARCH] = True
         runs = Lists(words.values, words.offsets[leads]).to_binary().view(pa.string()).to_pylist()
         # Special tokens are listed first, so that they are the first of the distinct pieces.

@@ -61,7 +61,7 @@ def _inside(outer: _Context, tag: str, names: str, invisible: bool) -> _Context:
     zone = {"article": 3, "main": 2}.get(tag, is_block and bool(_CONTENT_NAME.search(names)))
     return _Context(
         tag=tag,
-        block=tag if is_block else outer.block,
+        block=tag if is_block or tag in _UNSEEN else outer.block,
         zone=max(outer.zone, int(zone)),
         unseen=outer.unseen or invisible or tag in _UNSEEN or (named_furniture and not is_block),
         furniture=furniture or (outer.furniture and tag != "main"),

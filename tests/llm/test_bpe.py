@@ -2,10 +2,11 @@
 
 import hashlib
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -15,7 +16,8 @@ from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 
 FILE = tokenizing.tokenizer_path(queries.BYTE_TOKENIZER)
 LIBRARY = Tokenizer.from_file(FILE)
-VOCABULARY = bpe.ByteBpe(Path(FILE).read_text(encoding="utf-8"))
+DEFINITION = Path(FILE).read_text(encoding="utf-8")
+VOCABULARY, UNCACHED = bpe.ByteBpe(DEFINITION), bpe.ByteBpe(DEFINITION)
 
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000\u200b\ufeff\u180e",
@@ -51,9 +53,18 @@ def test_runs_of_one_symbol_merge_from_the_left():
     assert VOCABULARY.encode(pa.array(texts)).to_arrow().to_pylist() == [*map(library_ids, texts)]
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=3).map("".join), min_size=1))
+@example(["a\n", " ", "b"])
+def test_neighbouring_texts_do_not_affect_each_other(texts):
+    with patch.object(tokenizing, "CACHE_BYTES", -1):
+        ids = UNCACHED.encode(pa.array(texts))
+    assert ids.to_arrow().to_pylist() == [library_ids(text) for text in texts]
+
+
 def test_a_full_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 9000)
-    vocabulary = bpe.ByteBpe(Path(FILE).read_text(encoding="utf-8"))
+    vocabulary = bpe.ByteBpe(DEFINITION)
     for text in (prose(seed, 50, 200) for seed in range(5)):
         assert vocabulary.encode(pa.array([text])).values.tolist() == library_ids(text)
 

@@ -65,7 +65,7 @@ def test_a_titled_article_is_found_inside_a_wrapper_that_looks_like_furniture(sp
 def test_references_white_space_and_broken_markup(spark):
     page = (
         "<article><p> Fish &amp;\n chips&nbsp;&#233;&#x41; &lt;b&gt; <b>un<i>clo</b>sed<br>line"
-        "<br> <br>next</span></div><![odd]><!-- <p>no --><p>1 < 2"
+        "<br> <br>next</span></div><![odd]><!-- <p>no --><p>1 < 2<noscript><p>no</noscript>"
     )
     assert extracted(spark, page) == [["Fish & chips éA <b> unclosed line", "next", "1 < 2"]]
 

@@ -4,8 +4,10 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +18,7 @@ from coverdesk.llm import packing, queries, sharding
 from coverdesk.llm.best_fit import best_fit_decreasing
 from coverdesk.llm.corpus import read_corpus_table
 from coverdesk.llm.tokenizing import tokenizer_path
+from coverdesk.llm.word_tokenizer import encoder_for
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 
 
@@ -77,6 +80,18 @@ def test_the_tree_stays_shallow_when_bins_arrive_in_order():
     assert len(list(best_fit_decreasing(sizes, 200_000))) == len(sizes)
 
 
+def test_words_are_tokenized_like_the_library():
+    file, chance = tokenizer_path(queries.WORD_TOKENIZER), random.Random(0)
+    encode, library = encoder_for(Path(file).read_text(encoding="utf-8")), Tokenizer.from_file(file)
+    fragments = [*map(chr, range(0x190)), *(["a", "e", "th", " ", " ", "'s", "!", "\u0301"] * 60)]
+    batches = [[""], [" \n"], ["a" * n for n in range(70)], ["a"], ["你"]]
+    for _ in range(3):
+        batches.append(["".join(chance.choices(fragments, k=n % 40)) for n in range(900)])
+    for texts in batches:
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encode(pa.array(texts)).to_arrow().to_pylist() == expected
+
+
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
 def test_sequences_hold_exactly_the_library_ids(spark, name):
     awkward = "ΟΔΟΣ  İ e\u0301 \u0301a\xa0b\x1cc\x85d It'S 's <|endoftext|>x <|ENDOFTEXT|> 123"
