@@ -32,6 +32,9 @@ _CONTENT_NAME = re.compile(r"(?<![a-z])(article\w*|content|entry|main|post|story
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Python refuses to read a number of thousands of digits; to browsers it is an unknown character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 BLOCK_TYPE = (
     "struct<text: string, link_chars: int, zone: int, heading: boolean, furniture: boolean>"
 )
@@ -156,6 +159,6 @@ def page_blocks(html: str) -> list[tuple]:
     """
     parser = _BlockParser()
     # Browsers read an SGML marked section as a comment, where some Python versions give up.
-    parser.feed(html.replace("<![", "<!_["))
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<!_["))
     parser.close()
     return parser.blocks

@@ -68,6 +68,7 @@ def test_references_white_space_and_broken_markup(spark):
         "<br> <br>next</span></div><![odd]><!-- <p>no --><p>1 < 2<noscript><p>no</noscript>"
     )
     assert extracted(spark, page) == [["Fish & chips éA <b> unclosed line", "next", "1 < 2"]]
+    assert extracted(spark, f"<article>&#{'9' * 5000};") == [["\ufffd"]]
 
 
 def test_empty_repeated_and_very_long_pages(spark):
