@@ -11,6 +11,7 @@ import numpy as np
 
 BATCH = 256
 _NO_NODE = -1
+_SAME_DIRECTION = 1 - 1e-14
 
 
 def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +74,8 @@ class SmallWorld:
         new direction, which keeps clusters connected. It is taken only if places are left.
         """
         candidates = self.vectors[nodes]
-        shadows = candidates @ candidates.transpose(0, 2, 1) > scores[:, None, :]
+        to_beat = np.minimum(scores, _SAME_DIRECTION)[:, None, :]
+        shadows = candidates @ candidates.transpose(0, 2, 1) > to_beat
         chosen = nodes != _NO_NODE
         for place in range(nodes.shape[1] - 1):
             chosen[:, place + 1 :] &= ~(shadows[:, place, place + 1 :] & chosen[:, place, None])

@@ -44,6 +44,14 @@ def test_one_graph_finds_nearly_all_true_neighbours(clusters):
     assert np.mean([len(set(a) & set(b)) for a, b in zip(exact, found)]) / 5 >= 0.97
 
 
+def test_a_crowd_with_one_direction_does_not_trap_the_search():
+    vectors = np.random.default_rng(0).normal(size=(1500, 16))
+    vectors[::2] = np.eye(16)[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = SmallWorld.build(vectors, degree=16, beam=64).search(vectors[1:400:2], 128)[:, 0]
+    assert (found == np.arange(1, 400, 2)).mean() >= 0.95
+
+
 def test_shard_results_are_merged_and_a_stored_index_works(spark, tmp_path):
     chance = np.random.default_rng(0)
     vectors = chance.normal(size=(3000, 32)) * chance.uniform(0.1, 9, (3000, 1))
