@@ -11,7 +11,7 @@ from coverdesk.defaults import LEAD_ANALYST, RUN_DATE, RUN_TIME
 from coverdesk.plans.requests import selection, workload
 from coverdesk.plans.sheet import audit, edits, intake, layout
 from coverdesk.sinks.append_table import AppendTable
-from coverdesk.sinks.folders import materialize, output_folder
+from coverdesk.sinks.folders import materialize, materialized, output_folder
 from coverdesk.sinks.runs import DatedRun, content_id
 from coverdesk.sources.tables import read_table, read_tables
 
@@ -36,9 +36,9 @@ def sheet_intake(
     """
     work = intake.open_work(read_table(spark, input_dir, "sheet_rows"), run_date)
     rejects = AppendTable(output_folder(spark, output_dir) / "intake_rejects")
-    unusable = intake.unusable_rows(work)
-    if rejects.append(unusable, DatedRun(run_date, run_id or content_id(unusable))):
-        log.warning("sheet rows without a usable request id are listed in %s", rejects.folder.path)
+    with materialized(intake.unusable_rows(work)) as unusable:
+        if rejects.append(unusable, DatedRun(run_date, run_id or content_id(unusable))):
+            log.warning("sheet rows without a usable request id are in %s", rejects.folder.path)
     return intake.worklist(work, analyst)
 
 
