@@ -4,6 +4,9 @@ Each term has a weight and a short vector of factors. A text's log odds are the
 weights plus the dot products of all pairs of their vectors, so an insult and the name of a group
 can be harmless apart and toxic together. The pairs are never listed: their sum is half of
 |sum of vectors|^2 - sum of |vector|^2, which takes one pass over the terms.
+
+The machine is first given the terms that lean towards a label by themselves. If its errors then
+follow pairs of terms that tell nothing apart, it is fitted again with those terms too.
 """
 
 import string
@@ -30,6 +33,13 @@ FACTOR_PENALTY = 2e-4
 # A term's lean towards one label counts as far as it exceeds this many standard errors.
 DOUBT = 2.0
 
+# Pairs are looked for among the commonest terms of the texts whose score is this far off. Chance
+# alone lets any pair through with at most this probability.
+PAIR_TERMS = 1024
+MISJUDGED_BY = 0.25
+FALSE_PAIR_CHANCE = 0.001
+
+_BLOCK_TEXTS = 1024
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -47,6 +57,12 @@ def hashed_terms(texts: pa.Array) -> Lists:
     return Lists(terms[words.values].ravel(), 2 * words.offsets).distinct()
 
 
+def _numbered(texts: Lists, terms: np.ndarray) -> Lists:
+    """Those of each text's terms that are among `terms`, as their positions there."""
+    numbers = pc.index_in(texts.values, pa.array(terms)).fill_null(-1).to_numpy()
+    return Lists(numbers, texts.offsets).where(numbers >= 0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The `terms` that the model knows, the input value of each, and what was learned for them.
@@ -61,8 +77,7 @@ class ToxicityModel:
 
     def known(self, terms: Lists) -> Lists:
         """The known ones among hashed terms, as numbers into the model's arrays."""
-        numbers = pc.index_in(terms.values, pa.array(self.terms)).fill_null(-1).to_numpy()
-        return Lists(numbers, terms.offsets).where(numbers >= 0)
+        return _numbered(terms, self.terms)
 
     def _forward(self, texts: Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts' log odds, the scaled vectors of their terms, and each text's sum of those."""
@@ -89,10 +104,14 @@ class ToxicityModel:
             "factors": np.stack(factors, axis=1) + FACTOR_PENALTY * self.parameters["factors"],
         }
 
+    def probabilities(self, terms: Lists) -> np.ndarray:
+        """The probability that each text is toxic, from its hashed terms."""
+        logits, _, _ = self._forward(self.known(terms))
+        return sigmoid(logits)
+
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        logits, _, _ = self._forward(self.known(hashed_terms(texts)))
-        return pa.array(sigmoid(logits))
+        return pa.array(self.probabilities(hashed_terms(texts)))
 
 
 def _telling_terms(texts: Lists, labels: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,16 +134,45 @@ def _telling_terms(texts: Lists, labels: np.ndarray, limit: int) -> tuple[np.nda
     return terms[best], lean[best]
 
 
-def fit(texts: Lists, labels: np.ndarray, factors: int, max_terms: int) -> ToxicityModel:
-    """Fit the machine to hashed terms. The same examples always give the same model."""
+def _paired_terms(texts: Lists, labels: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    """The terms of the pairs whose texts are toxic far more or less often than the model expects.
+
+    A pair's surprise is the exponent of the Chernoff bound on its count of toxic texts, which
+    holds for small counts too. The most surprising terms come first.
+    """
+    blocks = np.array_split(np.arange(len(labels)), len(labels) // _BLOCK_TEXTS + 1)
+    scores = np.concatenate([model.probabilities(texts.take(block)) for block in blocks])
+    misjudged = texts.take(np.flatnonzero(np.abs(labels - scores) > MISJUDGED_BY))
+    terms, seen = np.unique(misjudged.values, return_counts=True)
+    terms = terms[np.argsort(-seen, kind="stable")[: min(PAIR_TERMS, np.count_nonzero(seen > 2))]]
+
+    # Per pair: its toxic and its clean texts, then how many of each the model expects.
+    shares = np.stack([labels, ~labels, scores, 1 - scores]).astype(np.float32)
+    counts = np.zeros((len(shares), len(terms), len(terms)), np.float32)
+    for block in blocks:
+        found = _numbered(texts.take(block), terms)
+        weighted = np.zeros((len(block), len(terms)), np.float32)
+        for count, share in zip(counts, np.sqrt(shares[:, block]), strict=True):
+            weighted[found.owners, found.values] = share[found.owners]
+            count += weighted.T @ weighted
+    observed, expected = np.split(counts + 0.5, 2)
+    surprise = (observed * np.log(observed / expected)).sum(axis=0)
+    np.fill_diagonal(surprise, 0)
+    most = surprise.max(axis=1, initial=0)
+    beyond_chance = most > np.log(PAIR_TERMS**2 / FALSE_PAIR_CHANCE)
+    return terms[np.argsort(-most, kind="stable")[: beyond_chance.sum()]]
+
+
+def _fit_terms(
+    texts: Lists, labels: np.ndarray, terms: np.ndarray, values: np.ndarray, factors: int
+) -> ToxicityModel:
     random = np.random.default_rng(0)
-    terms, lean = _telling_terms(texts, labels, max_terms)
     parameters = {
         "bias": np.log([(labels.sum() + 0.5) / ((~labels).sum() + 1)]),
         "weights": np.zeros(len(terms)),
         "factors": random.normal(0, 0.05, (len(terms), factors)),
     }
-    model = ToxicityModel(terms, lean / lean.max(initial=1e-9), parameters)
+    model = ToxicityModel(terms, values, parameters)
     examples = model.known(texts)
     optimiser = Adam(parameters, LEARNING_RATE, STEPS)
     for batch in mini_batches(len(labels), BATCH_SIZE, STEPS, random):
@@ -132,6 +180,19 @@ def fit(texts: Lists, labels: np.ndarray, factors: int, max_terms: int) -> Toxic
     return model
 
 
+def fit(texts: Lists, labels: np.ndarray, factors: int, max_terms: int) -> ToxicityModel:
+    """Fit the machine to hashed terms. The same examples always give the same model."""
+    terms, lean = _telling_terms(texts, labels, max_terms)
+    model = _fit_terms(texts, labels, terms, lean / lean.max(initial=1e-9), factors)
+    paired = _paired_terms(texts, labels, model)
+    if not len(paired):
+        return model
+    single = ~np.isin(terms, paired)
+    terms = np.concatenate([paired, terms[single]])[:max_terms]
+    values = np.concatenate([np.ones(len(paired)), model.values[single]])[:max_terms]
+    return _fit_terms(texts, labels, terms, values, factors)
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,

@@ -92,6 +92,27 @@ def test_toxicity_learns_pairs_that_no_weights_can_separate():
     assert ((model.score(texts[2000:]).to_numpy() >= 0.5) == toxic[2000:]).mean() >= 0.99
 
 
+def test_toxicity_learns_pairs_whose_terms_tell_nothing_apart():
+    # Every word is in exactly as many toxic texts as clean ones.
+    slurs, threats = ["filthy", "rotten", "greasy"], ["smash", "burn", "wreck"]
+    groups, places = ["martians", "venusians", "lunarians"], ["temples", "schools", "homes"]
+    cases = [
+        (f"{word} {target}", (word in slurs) == (target in groups))
+        for word in slurs + threats
+        for target in groups + places
+    ] * 80
+    texts = pa.array(f"{prose(n, 30)} {words}" for n, (words, _) in enumerate(cases))
+    toxic = np.array([label for _, label in cases])
+    model = toxicity.fit(toxicity.hashed_terms(texts[:2160]), toxic[:2160], 8, 1000)
+    assert ((model.score(texts[2160:]).to_numpy() >= 0.5) == toxic[2160:]).mean() >= 0.99
+
+
+def test_toxicity_finds_no_pairs_in_random_labels():
+    texts = toxicity.hashed_terms(pa.array(prose(n, 80, 600) for n in range(3000)))
+    toxic = np.random.default_rng(0).random(3000) < 0.1
+    assert len(toxicity.fit(texts, toxic, 8, 2000).terms) < 100
+
+
 def test_toxicity_equals_the_sum_over_pairs_and_its_gradient_is_right():
     texts = pa.array(f"{prose(n, 9, 30)} {'You, VILE “toad”!' * (n % 3 == 0)}" for n in range(90))
     toxic = np.arange(90) % 6 == 0
