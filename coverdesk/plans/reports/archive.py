@@ -10,9 +10,8 @@ from coverdesk.functions.dates import instant
 from coverdesk.operators.joins import Lookup
 from coverdesk.operators.parallel import run_each
 from coverdesk.plans.reports.backup import TablePair, failing_as
-from coverdesk.plans.reports.publishing import by_request
 from coverdesk.plans.reports.tracker import CLOSED
-from coverdesk.sinks.catalog_table import CatalogTable
+from coverdesk.sinks.catalog_table import CatalogTable, small_splits
 from coverdesk.sinks.folders import Folder, materialized
 from coverdesk.sources.schemas import DATE, INT
 
@@ -27,15 +26,24 @@ def _batches(twin: CatalogTable) -> list[Folder]:
     return [cutoff / name for cutoff in cutoffs for name in cutoff.names()]
 
 
-def _complete_move(table: CatalogTable, twin: CatalogTable, batch: Folder) -> None:
-    """Show a stored batch in the twin, and then take exactly its rows out of the table."""
+def _complete_move(
+    table: CatalogTable, twin: CatalogTable, batch: Folder, copied_from: set[str] | None = None
+) -> None:
+    """Show a stored batch in the twin, and then take exactly its rows out of the table.
+
+    While the table has just the files that the batch was `copied_from`, the batch holds every row
+    of its requests. Otherwise they may have gained rows, and whole rows have to be compared.
+    """
     twin.add_partition(dict(folder.name.split("=") for folder in (batch.parent, batch)))
     live = table.read()
     archived = batch.read(live.schema)
     with materialized(archived.select("request_id").distinct()) as ids:
         requests = Lookup(ids, ["request_id"])
-        added_since = requests.join(live, "left_semi").select(*live.columns).exceptAll(archived)
-        table.replace(added_since.unionByName(requests.join(live, "left_anti")), "request_id")
+        remaining = requests.join(live, "left_anti").select(*live.columns)
+        if set(live.inputFiles()) != copied_from:
+            candidates = requests.join(live, "left_semi").select(*live.columns)
+            remaining = candidates.exceptAll(archived).unionByName(remaining)
+        table.replace(remaining, "request_id")
     (batch / _MOVED_FILE).write_json({"table": table.name})
 
 
@@ -46,11 +54,13 @@ def _archive_table(table: CatalogTable, twin: CatalogTable, closed: Lookup, cuto
     for batch in earlier:
         if not (batch / _MOVED_FILE).exists():
             _complete_move(table, twin, batch)
-    due = by_request(closed.join(table.read(), "left_semi"))
+    live = table.read()
+    files = set(live.inputFiles())
+    due = closed.join(live, "left_semi").sortWithinPartitions("request_id")
     batch = twin.folder / f"cutoff_date={cutoff}" / f"archive_batch={len(earlier)}"
     if not batch.write_once(due, twin.folder.staging(), keep_empty=False):
         return 0
-    _complete_move(table, twin, batch)
+    _complete_move(table, twin, batch, copied_from=files)
     return batch.read(due.schema).count()
 
 
@@ -69,4 +79,5 @@ def archive(pairs: Sequence[TablePair], requests: DataFrame, cutoff: date) -> li
         with failing_as(f"could not archive {pair.name} to {pair.backup_name}"):
             return _archive_table(pair.source, pair.backup, closed, cutoff)
 
-    return run_each(requests.sparkSession, move, pairs)
+    with small_splits(requests.sparkSession):
+        return run_each(requests.sparkSession, move, pairs)

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import functions as F
 
@@ -47,3 +48,19 @@ def largest_task_share(frame):
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_shuffled(spark, job):
+    """How many rows the Spark jobs that `job` starts write to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for number in jobs for stage in tracker.getJobInfo(number).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(engine.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)

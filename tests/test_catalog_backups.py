@@ -3,11 +3,14 @@
 from datetime import date
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from coverdesk.plans.reports import backup, queries
+from coverdesk.sinks.catalog_table import SPLIT_SETTING, CatalogTable
 from coverdesk.sinks.folders import Folder
 from tests.builders import at, data_files, request, rows_of
+from tests.running import rows_shuffled
 
 
 @pytest.fixture
@@ -59,3 +62,35 @@ def test_a_stopped_archive_loses_and_repeats_nothing(
     assert rows_of(spark.table(f"{database}.lines_archive").drop("archive_batch")) == [
         (n, "x", n // 2, date(2024, 1, 3 + n // 2)) for n in (0, 0, 1, 1, 2, 2)
     ]
+
+
+def archive_first_request(spark, inputs, database, table):
+    source = inputs(requests=[request(0, status="Closed", modified=at("2024-01-01"))])
+    options = {"database": database, "cutoff": date(2024, 2, 1), "pairs": [table]}
+    return queries.archive_closed_reports(spark, source, **options)
+
+
+def test_archiving_sorts_the_files_without_shuffling_their_rows(spark, database, inputs, output):
+    mixed = spark.range(0, 6000, 1, 2).selectExpr("id AS line", "id % 3 AS request_id")
+    mixed.write.saveAsTable(f"{database}.mixed")
+    splits = spark.conf.get(SPLIT_SETTING)
+    shuffled = rows_shuffled(spark, lambda: archive_first_request(spark, inputs, database, "mixed"))
+    assert 0 < shuffled < 100 and spark.conf.get(SPLIT_SETTING) == splits
+    assert rows_of(spark.table(f"{database}.mixed")) == rows_of(mixed.where("request_id > 0"))
+    moved = spark.table(f"{database}.mixed_archive")
+    assert rows_of(moved, *mixed.columns) == rows_of(mixed.where("request_id = 0"))
+    files = [pq.read_table(file)["request_id"].to_pylist() for file in data_files(output / "mixed")]
+    assert files and all(ids == sorted(ids) for ids in files)
+
+
+def test_rows_published_after_the_copy_stay_in_the_table(spark, database, inputs, monkeypatch):
+    add_partition = CatalogTable.add_partition
+
+    def publish_meanwhile(twin, values):
+        spark.sql(f"INSERT INTO {database}.lines VALUES (0, 'x', 0), (0, 'late', 2)")
+        add_partition(twin, values)
+
+    monkeypatch.setattr(CatalogTable, "add_partition", publish_meanwhile)
+    assert rows_of(archive_first_request(spark, inputs, database, "lines")) == [("lines", 2)]
+    left = spark.table(f"{database}.lines").where("request_id = 0")
+    assert rows_of(left) == [(0, "late", 2), (0, "x", 0)]
