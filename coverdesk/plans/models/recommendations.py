@@ -7,9 +7,10 @@ families that some account owns together, and it covers every family.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverdesk.functions.numbers import total
 from coverdesk.operators.frames import require, union_all
 from coverdesk.operators.groups import top_per_key
-from coverdesk.operators.joins import fan_out_join, group_join
+from coverdesk.operators.joins import Lookup, fan_out_join, group_join
 from coverdesk.operators.ordered import OrderedGroups
 from coverdesk.sinks.folders import materialize, materialized
 from coverdesk.sources.tables import CUSTOMER
@@ -19,6 +20,9 @@ FAMILY = "product_family"
 # An account has a family hidden from the model only if it owns at least this many.
 MIN_FAMILIES_TO_HIDE = 3
 
+# A task holds the sums of about this many pairs of account and family at most, to avoid spilling.
+SCORES_PER_TASK = 500_000
+
 
 def owned_families(installed_base: DataFrame) -> DataFrame:
     """The distinct pairs of account and product family."""
@@ -35,24 +39,46 @@ def hide_one(owned: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _similarities(owned: DataFrame, reach: DataFrame) -> DataFrame:
-    """Each family's cosine `similarity` with every `companion`, by the accounts that own them."""
+    """Each family's cosine `similarity` with every `companion`, by the accounts that own them.
+
+    A family is one of its own companions.
+    """
     together = fan_out_join(owned, owned.withColumnRenamed(FAMILY, "companion"), CUSTOMER)
-    counts = together.where(f"{FAMILY} != companion").groupBy(FAMILY, "companion").count()
+    counts = together.groupBy(FAMILY, "companion").count()
     sized = group_join(counts, reach, [FAMILY])
     sized = group_join(sized, reach.toDF("companion", "its_owners"), ["companion"])
     similarity = F.col("count") / (F.sqrt("owners") * F.sqrt("its_owners"))
     return sized.select(FAMILY, "companion", "its_owners", similarity.alias("similarity"))
 
 
+def _with_companions(owned: DataFrame, similarities: DataFrame) -> DataFrame:
+    """Each owned family once per companion, which makes many times the rows of either side.
+
+    If the model can be broadcast, whole accounts are dealt out to tasks first. These rows are then
+    made, added up and ranked in one task, and never shuffled.
+    """
+    model = Lookup(similarities, [FAMILY])
+    if not model.is_small:
+        return fan_out_join(owned, similarities, [FAMILY])
+    sizes = total(F.col("its_owners")), F.count_if(F.col(FAMILY) == F.col("companion"))
+    [[terms, families]] = similarities.agg(*sizes).collect()
+    scores = min(terms, families * owned.select(*CUSTOMER).distinct().count())
+    usual = int(owned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return model.join(owned.repartition(max(usual, scores // SCORES_PER_TASK + 1), *CUSTOMER))
+
+
 def _most_similar(owned: DataFrame, similarities: DataFrame, places: int) -> DataFrame:
     """Each account's best missing families among the companions of its own."""
     # Rounding keeps the order of a sum from deciding a tie, which goes to the more widely owned.
-    scores = (
-        fan_out_join(owned, similarities, [FAMILY])
-        .groupBy(*CUSTOMER, F.col("companion").alias(FAMILY), "its_owners")
-        .agg(F.round(F.sum("similarity"), 9).alias("score"))
+    score = F.round(F.sum("similarity"), 9).alias("score")
+    is_owned = F.bool_or(F.col(FAMILY) == F.col("companion")).alias("is_owned")
+    missing = (
+        _with_companions(owned, similarities)
+        .groupBy(*CUSTOMER, "companion", "its_owners")
+        .agg(score, is_owned)
+        .where("NOT is_owned")
+        .withColumnRenamed("companion", FAMILY)
     )
-    missing = scores.join(owned, [*CUSTOMER, FAMILY], "left_anti")
     best = top_per_key(missing, CUSTOMER, [F.desc("score"), F.desc("its_owners"), FAMILY], places)
     return best.select(*CUSTOMER, "place", FAMILY, "score")
 

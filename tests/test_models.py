@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from coverdesk.plans.models import predictions, queries, recommendations
 from coverdesk.sources.tables import CUSTOMER, read_table, table_path
 from tests.builders import case, line, rows_of, stored_rows
+from tests.running import NO_BROADCASTS, rows_shuffled
 
 
 def as_pandas(frame):
@@ -202,3 +203,20 @@ def test_every_account_is_offered_all_that_it_lacks_if_that_is_little(spark, inp
     offered = recommendations.recommend_families(owned, 2)
     expected = [("2", 1, "d"), ("3", 1, "c"), ("3", 2, "d"), ("4", 1, "b"), ("4", 2, "c")]
     assert rows_of(offered, "customer_id", "place", "product_family") == expected
+
+
+def test_scores_are_added_up_without_being_shuffled(spark, configure):
+    accounts, families, found = 2000, 60, []
+    owned = spark.range(0, 3 * accounts, 1, 1).selectExpr(
+        "string(id DIV 3) AS customer_id",
+        "'GU' AS account_identifier",
+        f"string(pmod(hash(id), {families})) AS product_family",
+    )
+
+    def recommend():
+        found.append(rows_of(recommendations.recommend_families(owned.distinct(), 2)))
+
+    assert 0 < rows_shuffled(spark, recommend) < accounts * families / 2
+    configure(NO_BROADCASTS)
+    recommend()
+    assert len(found[0]) == 2 * accounts and found[0] == found[1]
