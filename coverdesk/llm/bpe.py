@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding, with a pair occurrence index.
 
-The usual encoder finishes one word at a time. Here the distinct words of a partition's block lie
+The usual encoder finishes one word at a time. Here the distinct words of thousands of texts lie
 in one linked list, an index maps every mergeable pair to all its positions, and each rank is
 applied to all of them at once. A merge only enters its two new neighbouring pairs in the index.
 The ids equal those of the tokenizers library.
@@ -10,46 +10,30 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from coverdesk.llm.arrays import Lists, run_starts
-from coverdesk.llm.tasks import arrow_function, text_function
+from coverdesk.llm.byte_pieces import PieceSplitter
+from coverdesk.llm.tasks import arrow_function, blocks, valid_text
 from coverdesk.llm.tokenizing import MergeTable, WordCache, byte_characters
 
-BLOCK_BYTES = 4 << 20
-
-# How byte-level tokenizers split a text into the pieces that no token spans.
-_PIECE = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-_LIBRARY_SPLITTER = ByteLevel(add_prefix_space=False)
-
-# The bytes with which a white space character can begin in UTF-8.
-_WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+# Applying a rank has a fixed cost, so this much text has its distinct pieces merged together,
+STRETCH_BYTES = 40 << 20
+# in pair indexes over about this many bytes of pieces each.
+INDEX_BYTES = 3 << 20
+# Work on every byte or token is done in blocks that stay in the processor's cache.
+BLOCK_BYTES = 256 << 10
 
 _NO_SYMBOL = 2**31 - 1
-_WORDS_PER_SEARCH = 64
-
-
-def _find_pieces(text: str) -> list[str]:
-    """Split text without special tokens into pieces.
-
-    Whether a character that is new to Unicode is a letter depends on who is asked, so text with
-    anything unprintable is left to the library's own, slower splitter.
-    """
-    if text.isascii() or text.replace("\n", "").isprintable():
-        return _PIECE.findall(text)
-    return [text[start:end] for _, (start, end) in _LIBRARY_SPLITTER.pre_tokenize_str(text)]
+_PAIRS_PER_STEP = 1 << 16
 
 
 class PairIndex:
@@ -60,20 +44,23 @@ class PairIndex:
     """
 
     def __init__(self, pieces: Lists, merges: MergeTable) -> None:
-        self._merges = merges
+        self._merges, self._rank_type = merges, np.min_scalar_type(merges.no_rank)
         self._fences = pieces.offsets + np.arange(len(pieces.offsets))
         self._symbols = np.insert(pieces.values.astype(np.int64), pieces.offsets, _NO_SYMBOL)
         positions = np.arange(len(self._symbols))
         self._before, self._after = positions - 1, positions + 1
         self._occurrences: dict[int, bytearray] = {}
         self._active_ranks: list[int] = []
-        self._enter(positions[:-1])
+        for start in range(0, len(positions) - 1, _PAIRS_PER_STEP):
+            self._enter(positions[:-1][start : start + _PAIRS_PER_STEP])
 
     def _enter(self, positions: np.ndarray) -> None:
         """Add the pairs that start at these positions to their ranks' lists."""
         symbols, occurrences = self._symbols, self._occurrences
         ranks = self._merges.ranks(symbols[positions], symbols[self._after[positions]])
-        order = ranks.argsort()[: np.count_nonzero(ranks != self._merges.no_rank)]
+        # On 16 bits, a stable sort is a radix sort.
+        order = ranks.astype(self._rank_type).argsort(kind="stable")
+        order = order[: np.count_nonzero(ranks != self._merges.no_rank)]
         ranks, packed = ranks[order], positions[order].tobytes()
         starts = run_starts(ranks).nonzero()[0]
         edges = pairwise([*(starts * positions.itemsize).tolist(), len(packed)])
@@ -144,58 +131,64 @@ class ByteBpe:
         self._merges = MergeTable(definition["model"])
         self._byte_ids = np.array([ids[character] for character in characters], np.int32)
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        names = map(regex.escape, sorted(self._special, key=len, reverse=True))
-        self._around_special = regex.compile(f"({'|'.join(names) or '(?!)'})").split
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[[*_WHITE_SPACE_LEADS, *(s.encode()[0] for s in self._special)]] = False
-        self._words = WordCache(self._encode_words)
+        self._splitter = PieceSplitter(self._special)
+        self._words = WordCache(self._merge_pieces)
 
         byte_of = {character: byte for byte, character in enumerate(characters)}
         spelled = {n: bytes(map(byte_of.get, t)) for t, n in ids.items() if t not in self._special}
         spelled |= {number: token.encode() for token, number in self._special.items()}
         self._spellings = pa.array([spelled.get(n, b"") for n in range(max(spelled) + 2)])
 
-    def _pieces(self, text: str) -> Iterator[str]:
-        parts = self._around_special(text)
-        return chain(*([part] if part in self._special else _find_pieces(part) for part in parts))
-
-    def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
-        """For each position up to the end, whether a piece starts there whatever comes before."""
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
-        return is_cut
-
-    def _encode_words(self, spellings: pa.Array) -> Lists:
-        # Words that begin with a sure cut don't affect each other, so many are split at once.
-        # A lone space only looks like such a cut because of the word that happens to follow it.
-        words = Lists.from_binary(spellings)
-        leads = ~self._sure_cuts(words.values)[words.offsets]
-        leads[:-1] |= words.sizes == 1
-        leads[::_WORDS_PER_SEARCH] = True
-        runs = Lists(words.values, words.offsets[leads]).to_binary().view(pa.string()).to_pylist()
-        # Special tokens are listed first, so that they are the first of the distinct pieces.
-        listed = pa.array(chain(self._special, *map(self._pieces, runs)), pa.string())
-        pieces, specials = pc.dictionary_encode(listed), len(self._special)
-        raw = Lists.from_binary(pieces.dictionary[specials:])
-        merged = PairIndex(Lists(self._byte_ids[raw.values], raw.offsets), self._merges).merge_all()
-        distinct = Lists(
-            np.concatenate([np.fromiter(self._special.values(), np.int32), merged.values]),
-            np.concatenate([np.arange(specials), specials + merged.offsets]),
-        )
-        ids = distinct.take(pieces.indices.to_numpy()[specials:])
-        first_pieces = np.searchsorted(Lists.from_binary(listed[specials:]).offsets, words.offsets)
-        return Lists(ids.values, ids.offsets[first_pieces])
+    def _merge_pieces(self, pieces: pa.Array) -> Lists:
+        raw = Lists.from_binary(pieces)
+        symbols = Lists(self._byte_ids[raw.values], raw.offsets)
+        is_special = pc.is_in(pieces, pa.array(self._special, pa.string()))
+        if is_special.true_count:
+            keep = np.ones(len(raw.values), bool)
+            for number in pc.indices_nonzero(is_special).to_pylist():
+                start, end = raw.offsets[number : number + 2]
+                symbols.values[start] = self._special[pieces[number].as_py()]
+                keep[start + 1 : end] = False
+            symbols = symbols.where(keep)
+        return PairIndex(symbols, self._merges).merge_all()
+
+    def _split(self, texts: pa.Array) -> tuple[Lists, pa.Array]:
+        """Each text's pieces, as numbers into the distinct pieces."""
+        raw, cuts = Lists.from_binary(texts), []
+        for block in blocks(texts, BLOCK_BYTES):
+            starts = self._splitter.starts(Lists.from_binary(texts[block]))
+            cuts.append((starts + raw.offsets[block.start]).astype(np.int32))
+        edges = raw.offsets.astype(np.int32)
+        cuts = np.concatenate([*cuts, edges[-1:]])
+        pieces = pc.dictionary_encode(Lists(raw.values, cuts).to_binary().view(pa.string()))
+        return Lists(pieces.indices.to_numpy(), np.searchsorted(cuts, edges)), pieces.dictionary
+
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of these distinct pieces, as one binary value."""
+        index_numbers = Lists.from_binary(pieces).offsets[:-1] // INDEX_BYTES
+        packed = [pa.array([], pa.binary())]
+        for start, end in pairwise([*np.flatnonzero(run_starts(index_numbers)), len(pieces)]):
+            alone = Lists(np.arange(end - start), np.arange(end - start + 1))
+            packed.append(self._words.expand(alone, pieces[start:end]).to_binary())
+        return pa.concat_arrays(packed)
+
+    def _encode_together(self, texts: pa.Array, parts: list[slice]) -> Iterator[Lists]:
+        """The ids of each part of the texts. A piece is merged once, however many parts have it."""
+        numbered, pieces = self._split(texts)
+        packed = self._packed_ids(pieces)
+        for part in parts:
+            edges = numbered.offsets[part.start : part.stop + 1]
+            ids = Lists.from_binary(packed.take(numbered.values[edges[0] : edges[-1]]), np.int32)
+            yield Lists(ids.values, ids.offsets[edges - edges[0]])
 
     def encode(self, texts: pa.Array) -> Lists:
-        """Each text's ids. Texts are first cut into words, at spaces that surely start a piece."""
-        raw = Lists.from_binary(texts)
-        is_cut = self._sure_cuts(raw.values)
-        is_cut[raw.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pc.dictionary_encode(Lists(raw.values, cuts).to_binary().view(pa.string()))
-        numbered = Lists(words.indices.to_numpy(), np.searchsorted(cuts, raw.offsets))
-        return self._words.expand(numbered, words.dictionary)
+        """Each text's ids, all at once."""
+        return next(self._encode_together(texts, [slice(0, len(texts))]))
+
+    def encode_blocks(self, texts: pa.Array) -> Iterator[Lists]:
+        """Each text's ids, a block at a time and in bounded memory however many texts there are."""
+        for rows in blocks(texts, STRETCH_BYTES):
+            yield from self._encode_together(texts[rows], blocks(texts[rows], BLOCK_BYTES))
 
     def decode(self, ids: Lists) -> pa.Array:
         """The texts. Unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD."""
@@ -225,11 +218,11 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, name: str = "ids") -> D
     """
     definition = _broadcast_definition(docs, tokenizer_file)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        return _vocabulary(definition.value).encode(texts).to_arrow()
+    def encode(texts: pa.Array) -> Iterator[pa.Array]:
+        return (ids.to_arrow() for ids in _vocabulary(definition.value).encode_blocks(texts))
 
-    ids = text_function(docs.sparkSession, encode, "array<int>", BLOCK_BYTES)
-    return docs.withColumn(name, ids("text"))
+    ids = arrow_function(docs.sparkSession, encode, "array<int>")
+    return docs.withColumn(name, ids(valid_text("text")))
 
 
 def with_decoded_text(
@@ -255,12 +248,12 @@ def with_round_trip(docs: DataFrame, tokenizer_file: str, name: str = "tokens")
     """
     definition = _broadcast_definition(docs, tokenizer_file)
 
-    def there_and_back(texts: pa.Array) -> pa.Array:
+    def there_and_back(texts: pa.Array) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(definition.value)
-        ids = vocabulary.encode(texts)
-        fields = {"ids": ids.to_arrow(), "decoded": vocabulary.decode(ids)}
-        return pa.record_batch(fields).to_struct_array()
+        for ids in vocabulary.encode_blocks(texts):
+            fields = {"ids": ids.to_arrow(), "decoded": vocabulary.decode(ids)}
+            yield pa.record_batch(fields).to_struct_array()
 
     result_type = "struct<ids: array<int>, decoded: string>"
-    both = text_function(docs.sparkSession, there_and_back, result_type, BLOCK_BYTES)
-    return docs.withColumn(name, both("text"))
+    both = arrow_function(docs.sparkSession, there_and_back, result_type)
+    return docs.withColumn(name, both(valid_text("text")))

@@ -102,3 +102,36 @@ def test_digests_of_the_sample_corpus(spark, sample_dir):
         for ids in [library_ids(row.text)]
     }
     assert set(queries.bpe_round_trip(spark, sample_dir).collect()) == expected
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("'strevmld \n\xa0.1é", max_size=12), min_size=1))
+@example(["it'", "s", "we'r", "e", "<|endof", "text|>", "a  <|endoftext|>'s", "'<|endoftext|> "])
+def test_contractions_and_special_tokens_end_with_their_text(texts):
+    assert VOCABULARY.encode(pa.array(texts)).to_arrow().to_pylist() == [*map(library_ids, texts)]
+
+
+def test_a_word_is_merged_once_whatever_follows_it():
+    vocabulary = bpe.ByteBpe(DEFINITION)
+    vocabulary.encode(pa.array([" one, two.\nthree"]))
+    with patch.object(bpe, "PairIndex", wraps=bpe.PairIndex) as index:
+        ids = vocabulary.encode(pa.array([" two, one.\nthree"]))
+    assert ids.values.tolist() == library_ids(" two, one.\nthree")
+    assert sum(len(call.args[0].values) for call in index.call_args_list) == 0
+
+
+def test_blocks_share_one_pair_index(monkeypatch):
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 500)
+    with patch.object(bpe, "PairIndex", wraps=bpe.PairIndex) as index:
+        blocks = list(VOCABULARY.encode_blocks(pa.array([prose(n, 100) for n in range(20)])))
+    assert len(blocks) == 20 and index.call_count == 1
+
+
+def test_sizes_of_blocks_and_indexes_change_nothing(monkeypatch):
+    sizes = {"STRETCH_BYTES": 3000, "INDEX_BYTES": 200, "BLOCK_BYTES": 500, "_PAIRS_PER_STEP": 7}
+    for name, size in sizes.items():
+        monkeypatch.setattr(bpe, name, size)
+    texts = ["", *(prose(seed, 10 * seed) for seed in range(15)), "a" * 4001, *[""] * 30]
+    blocks = bpe.ByteBpe(DEFINITION).encode_blocks(pa.array(texts))
+    found = [ids for block in blocks for ids in block.to_arrow().to_pylist()]
+    assert found == [*map(library_ids, texts)]
