@@ -9,6 +9,7 @@ QUERIES = (
     queries.quality_scores,
     queries.near_duplicate_classes,
     queries.repeated_bytes,
+    queries.texts_without_repeats,
     queries.embedding_neighbours,
     queries.bpe_round_trip,
     queries.packed_pieces,

@@ -31,7 +31,9 @@ def corpus_dir(sample_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicate_classes, queries.repeated_bytes])
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicate_classes, queries.repeated_bytes, queries.texts_without_repeats]
+)
 def test_matches_sql(spark, corpus_dir, query):
     with duckdb.connect() as database:
         database.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")

@@ -119,3 +119,19 @@ def test_digests_of_the_sample_corpus(spark, small_dir):
         size = len(text.encode())
         expected.add((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert set(queries.repeated_bytes(spark, small_dir).collect()) == expected
+
+
+def test_texts_without_repeats_show_what_was_cut_and_what_stays(spark, tmp_path):
+    # é and © end with the same byte, and é and è begin with the same one.
+    long, short = prose(1, 200)[:400], prose(2, 200)[:399]
+    texts = [f"é{long}é", f"a©{long}èb", long, f"<{short}>", f"[{short}]", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.texts_without_repeats(spark, str(tmp_path)).orderBy("doc_id")
+    assert found.select("n_removed", "has_repeats", "text").collect() == [
+        (402, True, "éé"),
+        (402, True, "a©èb"),
+        (400, True, ""),
+        (0, False, texts[3]),
+        (0, False, texts[4]),
+        (0, False, ""),
+    ]
