@@ -1,12 +1,14 @@
 """Moving the reports of long-closed requests from the published catalog tables to their twins."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverdesk.functions.dates import instant
+from coverdesk.operators.frames import empty_frame
 from coverdesk.operators.joins import Lookup
 from coverdesk.operators.parallel import run_each
 from coverdesk.plans.reports.backup import TablePair, failing_as
@@ -26,8 +28,23 @@ def _batches(twin: CatalogTable) -> list[Folder]:
     return [cutoff / name for cutoff in cutoffs for name in cutoff.names()]
 
 
+@contextmanager
+def _requests_of(archived: DataFrame, chosen_by: Lookup | None) -> Iterator[Lookup]:
+    """A batch's requests. They are stored and measured unless a small lookup chose them."""
+    ids = archived.select("request_id").distinct()
+    if chosen_by and chosen_by.is_small:
+        yield chosen_by.narrowed_to(ids)
+    else:
+        with materialized(ids) as stored:
+            yield Lookup(stored, ["request_id"])
+
+
 def _complete_move(
-    table: CatalogTable, twin: CatalogTable, batch: Folder, copied_from: set[str] | None = None
+    table: CatalogTable,
+    twin: CatalogTable,
+    batch: Folder,
+    copied_from: set[str] | None = None,
+    chosen_by: Lookup | None = None,
 ) -> None:
     """Show a stored batch in the twin, and then take exactly its rows out of the table.
 
@@ -37,8 +54,7 @@ def _complete_move(
     twin.add_partition(dict(folder.name.split("=") for folder in (batch.parent, batch)))
     live = table.read()
     archived = batch.read(live.schema)
-    with materialized(archived.select("request_id").distinct()) as ids:
-        requests = Lookup(ids, ["request_id"])
+    with _requests_of(archived, chosen_by) as requests:
         remaining = requests.join(live, "left_anti").select(*live.columns)
         if set(live.inputFiles()) != copied_from:
             candidates = requests.join(live, "left_semi").select(*live.columns)
@@ -47,7 +63,9 @@ def _complete_move(
     (batch / _MOVED_FILE).write_json({"table": table.name})
 
 
-def _archive_table(table: CatalogTable, twin: CatalogTable, closed: Lookup, cutoff: date) -> int:
+def _archive_table(
+    table: CatalogTable, twin: CatalogTable, closed: Lookup, cutoff: date
+) -> DataFrame:
     table.folder.recover()
     twin.create(table.read().schema, cutoff_date=DATE, archive_batch=INT)
     earlier = _batches(twin)
@@ -59,12 +77,12 @@ def _archive_table(table: CatalogTable, twin: CatalogTable, closed: Lookup, cuto
     due = closed.join(live, "left_semi").sortWithinPartitions("request_id")
     batch = twin.folder / f"cutoff_date={cutoff}" / f"archive_batch={len(earlier)}"
     if not batch.write_once(due, twin.folder.staging(), keep_empty=False):
-        return 0
-    _complete_move(table, twin, batch, copied_from=files)
-    return batch.read(due.schema).count()
+        return empty_frame(table.spark, due.schema)
+    _complete_move(table, twin, batch, copied_from=files, chosen_by=closed)
+    return batch.read(due.schema)
 
 
-def archive(pairs: Sequence[TablePair], requests: DataFrame, cutoff: date) -> list[int]:
+def archive(pairs: Sequence[TablePair], requests: DataFrame, cutoff: date) -> list[DataFrame]:
     """Move all rows of requests that are closed and unchanged since before `cutoff`, midnight UTC.
 
     Returns the rows moved from each table. They are first appended to its twin as a batch, in one
@@ -73,11 +91,12 @@ def archive(pairs: Sequence[TablePair], requests: DataFrame, cutoff: date) -> li
     """
     is_old = F.col("modified") < instant(cutoff)
     long_closed = requests.where((F.col("status") == CLOSED) & is_old)
-    closed = Lookup(long_closed.select("request_id"), ["request_id"])
+    with materialized(long_closed.select("request_id")) as ids:
+        closed = Lookup(ids, ["request_id"])
 
-    def move(pair: TablePair) -> int:
-        with failing_as(f"could not archive {pair.name} to {pair.backup_name}"):
-            return _archive_table(pair.source, pair.backup, closed, cutoff)
+        def move(pair: TablePair) -> DataFrame:
+            with failing_as(f"could not archive {pair.name} to {pair.backup_name}"):
+                return _archive_table(pair.source, pair.backup, closed, cutoff)
 
-    with small_splits(requests.sparkSession):
-        return run_each(requests.sparkSession, move, pairs)
+        with small_splits(requests.sparkSession):
+            return run_each(requests.sparkSession, move, pairs)

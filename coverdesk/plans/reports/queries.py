@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coverdesk.defaults import LEAD_ANALYST, LINK_PREFIX, RUN_DATE, RUN_ID
 from coverdesk.functions.verdicts import LENGTH_LIMIT
-from coverdesk.operators.frames import frame_of
+from coverdesk.operators.frames import empty_frame, union_all
 from coverdesk.plans.reports import (
     archive,
     attachment,
@@ -326,8 +327,11 @@ def archive_closed_reports(
     place = CATALOG + database.removeprefix(CATALOG)
     tables = backup.named_pairs(spark, pairs, place, place, archive.SUFFIX)
     moved = archive.archive(tables, read_table(spark, input_dir, "requests"), cutoff)
-    rows = zip((pair.name for pair in tables), moved, strict=True)
-    return frame_of(spark, rows, schema_of(table_name=TEXT, rows_moved=BIGINT))
+    counts = (
+        rows.select(F.lit(pair.name).alias("table_name"), F.count("*").alias("rows_moved"))
+        for pair, rows in zip(tables, moved, strict=True)
+    )
+    return union_all([empty_frame(spark, schema_of(table_name=TEXT, rows_moved=BIGINT)), *counts])
 
 
 def backup_published_tables(

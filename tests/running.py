@@ -50,8 +50,8 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_shuffled(spark, job):
-    """How many rows the Spark jobs that `job` starts write to shuffles."""
+def stages_run(spark, job):
+    """The metrics of each stage of the Spark jobs that `job` starts."""
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -63,4 +63,14 @@ def rows_shuffled(spark, job):
     jobs = engine.statusTracker().getJobIdsForTag(tag)
     stages = {stage for number in jobs for stage in tracker.getJobInfo(number).stageIds}
     known = filter(tracker.getStageInfo, stages)
-    return sum(engine.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+    return [engine.statusStore().lastStageAttempt(number) for number in known]
+
+
+def rows_shuffled(spark, job):
+    """How many rows the Spark jobs that `job` starts write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_run(spark, job))
+
+
+def rows_read(spark, job):
+    """How many rows the Spark jobs that `job` starts read from storage."""
+    return sum(stage.inputRecords() for stage in stages_run(spark, job))

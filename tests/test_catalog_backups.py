@@ -10,7 +10,7 @@ from coverdesk.plans.reports import backup, queries
 from coverdesk.sinks.catalog_table import SPLIT_SETTING, CatalogTable
 from coverdesk.sinks.folders import Folder
 from tests.builders import at, data_files, request, rows_of
-from tests.running import rows_shuffled
+from tests.running import NO_BROADCASTS, rows_read, rows_shuffled, stages_run
 
 
 @pytest.fixture
@@ -94,3 +94,37 @@ def test_rows_published_after_the_copy_stay_in_the_table(spark, database, inputs
     assert rows_of(archive_first_request(spark, inputs, database, "lines")) == [("lines", 2)]
     left = spark.table(f"{database}.lines").where("request_id = 0")
     assert rows_of(left) == [(0, "late", 2), (0, "x", 0)]
+
+
+def test_archiving_reads_the_tracker_and_the_moved_rows_once(spark, database, inputs):
+    tables, rows = ["first", "second"], spark.range(1000).selectExpr("id % 2 AS request_id")
+    for table in tables:
+        rows.write.saveAsTable(f"{database}.{table}")
+    source = inputs(requests=[request(0, status="Closed"), *map(request, range(1, 300))])
+    options = {"database": database, "cutoff": date(2024, 2, 1), "pairs": tables}
+    read = rows_read(spark, lambda: queries.archive_closed_reports(spark, source, **options))
+    tracker, copy, batch, rewrite = 300, 1000, 500, 1000
+    assert read == pytest.approx(tracker + len(tables) * (copy + batch + rewrite), abs=10)
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_archiving_with_null_and_repeated_request_ids(spark, database, inputs, configure, settings):
+    configure(settings)
+    spark.sql(f"INSERT INTO {database}.lines VALUES (NULL, 'x', 0), (0, NULL, 0)")
+    spark.table(f"{database}.lines").limit(0).write.saveAsTable(f"{database}.empty")
+    closed = [request(n, status="Closed") for n in (0, 0, None, 9)]
+    source = inputs(requests=[*closed, request(0), request(1, status=None)])
+    options = {"database": database, "cutoff": date(2024, 2, 1), "pairs": ["lines", "empty"]}
+    first, again = (queries.archive_closed_reports(spark, source, **options) for _ in range(2))
+    assert rows_of(first) == [("empty", 0), ("lines", 3)]
+    assert rows_of(again) == [("empty", 0), ("lines", 0)]
+    left = rows_of(spark.table(f"{database}.lines"), "request_id")
+    assert left == [(n,) for n in (None, 1, 1, 2, 2, 3, 3)]
+
+
+def test_partition_columns_are_found_without_a_job(spark, database):
+    table = CatalogTable(spark, f"{database}.nested")
+    columns = "a INT DEFAULT 3, `b c` INT, d INT"
+    spark.sql(f"CREATE TABLE {table.name} ({columns}) USING parquet PARTITIONED BY (d, `b c`)")
+    assert table.partition_columns() == ["d", "b c"]
+    assert not stages_run(spark, table.partition_columns)
