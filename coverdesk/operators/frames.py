Read a table and its snapshots once when checking backups

Symptom: check_backups read 16,965,910 rows to back up and check tables of 2.1 million.
Evidence: The event log shows each table decoded and hashed once per snapshot date, and both sides again when a snapshot differed.
Fix: compare_snapshots takes several dates and hashes every side once. The hashes stay on the executors' disks while the checksums and any pairing off use them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1887 -> 1499 s, shuffle 4.36 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 7.01 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 8673 -> 6548 s, shuffle 22.09 -> 22.25 GB, spill 13.20 -> 12.21 GB, read 47.90 -> 41.94 GB, longest task 49 -> 50 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1710 -> 1426 s, shuffle 4.38 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 7.00 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -1,9 +1,11 @@
 """Reshaping whole frames by their column types, and putting frames together."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,6 +34,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, kept on the executors' disks from their first use until the block ends.
+
+    They take no storage memory, and what a lost executor held is computed again.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def require(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike `dropna`, this reaches the scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

@@ -4,15 +4,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverdesk.functions.numbers import total
-from coverdesk.operators.frames import conform, frame_of, row_hash, union_all
+from coverdesk.operators.frames import conform, frame_of, kept_on_disk, row_hash, union_all
 from coverdesk.operators.parallel import run_each
 from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.catalog_table import CatalogTable
@@ -125,45 +125,76 @@ def back_up(spark: SparkSession, pairs: Sequence[TablePair], snapshot_date: date
     run_each(spark, copy, pairs)
 
 
-def _differences(source: DataFrame, copy: DataFrame) -> tuple[int, int, int, int]:
-    """The rows of each side, and those of each that find no equal partner on the other.
+def _checksum(side: int) -> Column:
+    """Aggregate: the `size` of one side, and the sums of both halves of its row hashes."""
+    own = F.col("side") == side
+    sums = (total(F.col(half).cast("decimal(19,0)"), own).alias(half) for half in "ab")
+    return F.struct(F.count_if(own).alias("size"), *sums)
 
-    Sums of 128-bit row hashes settle the usual case, that nothing differs, without a shuffle.
+
+def _leftovers(hashes: DataFrame, side: int) -> tuple[int, int]:
+    """How many rows of side 0, and of this side, find no equal partner on the other."""
+    sign, n = F.when(F.col("side") == 0, 1).otherwise(-1), F.col("n")
+    both = hashes.where(F.col("side").isin(0, side))
+    surplus = both.groupBy("a", "b").agg(F.sum(sign).alias("n"))
+    return surplus.agg(total(n, n > 0), total(-n, n < 0)).first()
+
+
+def _differences(source: DataFrame, copies: Sequence[DataFrame]) -> list[tuple[int, int, int, int]]:
+    """For each copy: the source's rows, its own, and those of each that the other lacks.
+
+    Every side is read once, into 128-bit row hashes. Their sums settle the usual case, that
+    nothing differs, without a shuffle; only the hashes of a copy that differs are paired off.
     """
-    hashes = union_all(
-        rows.select(row_hash(rows, 1), row_hash(rows, 2), F.lit(side)).toDF("a", "b", "n")
-        for side, rows in ((1, source), (-1, copy))
-    )
-    side = F.col("n")
-    balances = (total(F.col(half).cast("decimal(19,0)") * side) for half in "ab")
-    [[*sizes, a, b]] = hashes.agg(F.count_if(side > 0), F.count_if(side < 0), *balances).collect()
-    if a == b == 0:
-        return *sizes, 0, 0
-    surplus = hashes.groupBy("a", "b").agg(F.sum(side).alias("n"))
-    return *sizes, *surplus.agg(total(side, side > 0), total(-side, side < 0)).first()
+    sides = [
+        rows.select(row_hash(rows, 1), row_hash(rows, 2), F.lit(side)).toDF("a", "b", "side")
+        for side, rows in enumerate([source, *copies])
+    ]
+    differences = []
+    with kept_on_disk(union_all(sides)) as hashes:
+        [[original, *checksums]] = hashes.agg(*map(_checksum, range(len(sides)))).collect()
+        for side, copy in enumerate(checksums, 1):
+            sizes = original.size, copy.size
+            if copy == original:
+                leftovers = 0, 0
+            elif 0 in sizes:
+                leftovers = sizes
+            else:
+                leftovers = _leftovers(hashes, side)
+            differences.append((*sizes, *leftovers))
+    return differences
+
+
+def _read_snapshot(pair: TablePair, day: date, source: DataFrame) -> tuple[DataFrame, bool]:
+    """A snapshot as it reads under its table's columns, and whether those are its own."""
+    taken = pair.backup.exists() and pair.snapshots.holds(day)
+    nothing = source.sparkSession.range(0).select()
+    stored = pair.snapshots.partition(day).read() if taken else nothing
+    lacking = {name: F.lit(None) for name in source.columns if name not in stored.columns}
+    same_columns = dict(stored.dtypes) == dict(source.dtypes)
+    return conform(stored.withColumns(lacking), source.schema), same_columns
 
 
 def compare_snapshots(
-    spark: SparkSession, pairs: Sequence[TablePair], snapshot_date: date
+    spark: SparkSession, pairs: Sequence[TablePair], snapshot_date: date, *more_dates: date
 ) -> DataFrame:
-    """Each table as it is now against its snapshot of this date, as rows of `COMPARISON`.
+    """Each table as it is now against its snapshot of each date, as rows of `COMPARISON`.
 
     Order doesn't matter and repeats do. If the snapshot's columns aren't the same, it is compared
     as it reads under the table's. A snapshot that was never taken has no rows and no columns.
     """
+    days = snapshot_date, *more_dates
 
-    def compare(pair: TablePair) -> tuple:
+    def compare(pair: TablePair) -> list[tuple]:
         source = pair.source.read()
-        taken = pair.backup.exists() and pair.snapshots.holds(snapshot_date)
-        nothing = spark.range(0).select()
-        stored = pair.snapshots.partition(snapshot_date).read() if taken else nothing
-        lacking = {name: F.lit(None) for name in source.columns if name not in stored.columns}
-        snapshot = conform(stored.withColumns(lacking), source.schema)
-        *sizes, missing, extra = _differences(source, snapshot)
-        same_columns = dict(stored.dtypes) == dict(source.dtypes)
-        return pair.name, snapshot_date, *sizes, missing, extra, missing == extra == 0, same_columns
-
-    return frame_of(spark, run_each(spark, compare, pairs), COMPARISON)
+        snapshots, alike = zip(*(_read_snapshot(pair, day, source) for day in days), strict=True)
+        found = zip(days, _differences(source, snapshots), alike, strict=True)
+        return [
+            (pair.name, day, *sizes, missing, extra, missing == extra == 0, same_columns)
+            for day, (*sizes, missing, extra), same_columns in found
+        ]
+
+    return frame_of(spark, chain.from_iterable(run_each(spark, compare, pairs)), COMPARISON)
 
 
 def _record_sizes(snapshots: Sequence[Folder]) -> None:

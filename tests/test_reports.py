@@ -1,16 +1,19 @@
 """The report runs: what they write, in which order, and what a restart does."""
 
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from coverdesk.functions.lines import ANNUAL_AMOUNT, ANNUALIZED_AMOUNT
+from coverdesk.operators.frames import frame_of
 from coverdesk.plans.reports import backup, coverage_run, queries
 from coverdesk.plans.reports.publishing import PUBLISHED_COLUMNS, PUBLISHED_TABLES
 from coverdesk.sinks.folders import Folder
-from coverdesk.sources.schemas import REQUESTS
+from coverdesk.sources.schemas import REQUESTS, schema_of
 from coverdesk.sources.tables import read_table, table_path
 from tests.builders import (
     at,
@@ -23,6 +26,7 @@ from tests.builders import (
     rows_of,
     write_rows,
 )
+from tests.running import rows_read, rows_shuffled
 
 
 def call(call_id, request_id, http_status, called="2024-03-04 10:00:00"):
@@ -271,3 +275,39 @@ def test_a_backup_check_ignores_row_order_but_nothing_else(spark, output):
     with pytest.raises(backup.BackupError, match=r"from repeated \(1 rows missing, 0 extra\)$"):
         queries.check_backups(spark, tables.path, backup_dir=backups.path, pairs=list(since)[:2])
     assert data_files(output) == files
+
+
+def with_snapshots(output, rows, *snapshots):
+    """A table of these rows with its backup, and the dates of the snapshots stored there."""
+    pair = backup.TablePair("lines", output / "lines", output / "lines_bkp")
+    rows.write.parquet(pair.source.path)
+    days = [date(2024, 3, 1 + number) for number in range(len(snapshots))]
+    for day, snapshot in zip(days, snapshots, strict=True):
+        pair.snapshots.append(snapshot, day, keep_empty=True)
+    return [pair], days
+
+
+def test_a_backup_check_reads_the_table_and_each_snapshot_once(spark, output):
+    rows = spark.range(1000)
+    pairs, days = with_snapshots(output, rows, spark.range(1, 1001), rows, spark.range(2, 1002))
+    for checked in (days[:1], days):
+        read = rows_read(spark, partial(backup.compare_snapshots, spark, pairs, *checked))
+        assert read // 1000 == 1 + len(checked)
+    assert rows_shuffled(spark, lambda: backup.compare_snapshots(spark, pairs, days[1])) < 1000
+
+
+def test_snapshots_with_null_repeated_and_no_rows_are_told_apart(spark, output):
+    def table(*values):
+        return frame_of(spark, [(value,) for value in values], schema_of(hours=DoubleType()))
+
+    nan = float("nan")
+    snapshots = table(1, nan, 1, None), table(None, None, 1, 1), table(), table(1, 1, 1, nan)
+    pairs, days = with_snapshots(output, table(None, nan, 1, 1), *snapshots)
+    comparison = backup.compare_snapshots(spark, pairs, *days, date(2024, 4, 1))
+    assert [row[2:] for row in rows_of(comparison)] == [
+        (4, 4, 0, 0, True, True),
+        (4, 4, 1, 1, False, True),
+        (4, 0, 4, 0, False, True),
+        (4, 4, 1, 1, False, True),
+        (4, 0, 4, 0, False, False),
+    ]
