@@ -15,7 +15,7 @@ from coverdesk.plans.requests.selection import pending
 from coverdesk.plans.sheet import intake
 from coverdesk.sinks.append_table import AppendTable
 from coverdesk.sinks.folders import Folder, materialized
-from coverdesk.sinks.runs import DatedRun
+from coverdesk.sinks.runs import DatedRun, RunLog
 from coverdesk.sources.schemas import BIGINT, REQUESTS, TEXT, schema_of
 from coverdesk.sources.tables import FACT_TABLES
 
@@ -32,9 +32,12 @@ SUMMARY = schema_of(
 )
 
 
-def _row_counts(published: Mapping[str, DataFrame]) -> DataFrame:
+def _row_counts(output: Folder, run: DatedRun) -> DataFrame:
     tagged = union_all(
-        published[table].select("request_id", F.lit(1).alias(table)) for table in FACT_TABLES
+        AppendTable(output / f"published_{table}")
+        .read_run(run, schema_of(request_id=BIGINT))
+        .select("request_id", F.lit(1).alias(table))
+        for table in FACT_TABLES
     )
     counts = [F.count(table).alias(name) for table, name in ROW_COUNTS.items()]
     return tagged.groupBy("request_id").agg(*counts)
@@ -55,8 +58,11 @@ def _choose_requests(
 
 def _publish_reports(
     sources: Mapping[str, DataFrame], requests: DataFrame, output: Folder, run: DatedRun
-) -> dict[str, DataFrame]:
-    """Publish the seven tables and the quality table side by side; return them as stored."""
+) -> None:
+    """Publish those of the seven tables and the quality table that are missing, side by side."""
+    steps = [step for step in ("quality", *FACT_TABLES) if not RunLog(output, run).skips(step)]
+    if not steps:
+        return
     with materialized(links_by_id(requests)) as links:
         receivers = receivers_of(links)
 
@@ -67,8 +73,7 @@ def _publish_reports(
                 return publish(output, table, metrics.quality_table(figures, requests), run)
             return publish(output, table, report_rows(table, sources[table], receivers), run)
 
-        steps = ["quality", *FACT_TABLES]
-        return dict(zip(steps, run_each(output.spark, publish_step, steps), strict=True))
+        run_each(output.spark, publish_step, steps)
 
 
 def run_reports(
@@ -92,7 +97,8 @@ def run_reports(
         log.info("run %s has no pending requests", run)
         return empty_frame(output.spark, SUMMARY)
     requests = taken.read_run(run, REQUESTS)
-    counted = _row_counts(_publish_reports(sources, requests, output, run))
+    _publish_reports(sources, requests, output, run)
+    counted = _row_counts(output, run)
     sizes = AppendTable(output / "run_row_counts")
     sizes.append(counted, run, keep_empty=True)
     row_counts = sizes.read_run(run, counted.schema)

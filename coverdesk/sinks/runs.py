@@ -44,16 +44,22 @@ class RunLog:
     output: Folder
     run: DatedRun
 
+    def _entry(self, step: str) -> Folder:
+        return self.output / "run_log" / f"run_date={self.run}" / f"{step}.json"
+
+    def skips(self, step: str) -> bool:
+        """Whether a step is finished, with a warning if it is."""
+        if finished := self._entry(step).exists():
+            log.warning("skipped %s: run %s has done it; new input needs a new id", step, self.run)
+        return finished
+
     def once(self, step: str, write: Callable[[], bool]) -> None:
         """Do a step unless it is finished. `write` says whether there were rows to write.
 
         A step without rows is finished too, so it stays empty if its sources change later.
         """
-        steps = self.output / "run_log"
-        entry = steps / f"run_date={self.run}" / f"{step}.json"
-        if entry.exists():
-            log.warning("skipped %s: run %s has done it; new input needs a new id", step, self.run)
+        if self.skips(step):
             return
         outcome = "written" if write() else "empty"
-        with entry.drafted(steps.staging()) as draft:
+        with self._entry(step).drafted((self.output / "run_log").staging()) as draft:
             draft.write_json({"step": step, "outcome": outcome})

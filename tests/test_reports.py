@@ -26,7 +26,7 @@ from tests.builders import (
     rows_of,
     write_rows,
 )
-from tests.running import rows_read, rows_shuffled
+from tests.running import NO_BROADCASTS, rows_read, rows_shuffled
 
 
 def call(call_id, request_id, http_status, called="2024-03-04 10:00:00"):
@@ -89,6 +89,31 @@ def test_later_runs_of_a_day_take_only_the_requests_that_are_left(spark, inputs,
     assert rows_of(lines, "request_id", "run_id") == [(1, "noon"), (1, "noon"), (2, "bo")]
 
 
+def test_restarting_a_finished_run_reads_nothing(spark, inputs, output):
+    run = partial(queries.account_report_run, spark, inputs(**A_DAY), output_dir=output.path)
+    assert rows_read(spark, run) > 0
+    assert rows_read(spark, run) == 0
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_a_runs_quality_table_with_null_and_repeated_rows(
+    spark, inputs, output, configure, settings
+):
+    configure(settings)
+    priced = line("1", default_service_list_price_usd=-1, contract_line_end_quarter="2025Q1")
+    source = inputs(
+        sheet_rows=[open_row(n, str(n)) for n in (1, 2, 3)],
+        requests=[request(1), request(1), request(2, "2"), request(3, None)],
+        installed_base=[priced, priced, line(None), line("2", None)],
+        asset_coverage=[line("1", asset_list_amount=5), line("2"), line(None)],
+    )
+    summary = queries.account_report_run(spark, source, output_dir=output.path)
+    assert rows_of(summary, "request_id", "installed_base_rows") == [(1, 4), (1, 4), (2, 0), (3, 0)]
+    expected = queries.report_qa_table(spark, source)
+    stored = rows_of((output / "published_quality").read(), *expected.columns)
+    assert len(stored) == 3 and stored == rows_of(expected)
+
+
 def test_a_requests_published_rows_lie_together_in_order(spark, sample_dir, output, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     queries.publish_installed_base(spark, sample_dir, output_dir=output.path)
